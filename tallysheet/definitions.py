@@ -9,10 +9,13 @@ from pathlib import Path
 _PACKAGE = Path(__file__).parent
 
 
-def sql_definitions() -> dict[str, str]:
-    """One self-contained statement per job, over views named like the source tables."""
+def over_typed_sources(query: str) -> str:
+    """Make a query of the typed views self-contained. It then needs only views named like the source tables."""
     views = (_PACKAGE / "typed_sources.sql").read_text(encoding="utf-8")
-    return {
-        path.stem: f"{views}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
-        for path in sorted(_PACKAGE.glob("*/**/*.sql"))
-    }
+    return f"{views}SELECT * FROM (\n{query})"
+
+
+def sql_definitions() -> dict[str, str]:
+    """The statement of every job that has one, by the job's name."""
+    paths = sorted(_PACKAGE.glob("*/**/*.sql"))
+    return {path.stem: over_typed_sources(path.read_text(encoding="utf-8")) for path in paths}

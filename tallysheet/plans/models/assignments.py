@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +14,7 @@ from tallysheet.operators.timesheets import dated_assignments
 from tallysheet.operators.windows import exact_quantiles
 from tallysheet.plans.models.learning import LABELS, TRAINING_CUTOFF, fit_label_model, with_group_effect
 from tallysheet.sources.tables import Tables
-from tallysheet.sources.workspace import new_folder, save_measured
+from tallysheet.sources.workspace import materialize, new_folder, save_measured
 
 # A period longer than this is taken for a mistyped year when estimating hours.
 _PLAUSIBLE_DAYS = 90
@@ -77,23 +76,24 @@ def score_accuracy_risk(assignments: DataFrame, cutoff: date, low: float = 0.9)
         training=F.count("target"),
         low=F.count_if(F.col("target") < low),
     )
-    training, later = examples.where(F.col("target").isNotNull()), examples.where(F.col("first_day") >= cutoff)
+    is_training, is_later = F.col("target").isNotNull(), F.col("first_day") >= cutoff
     if found["low"] in (0, found["training"]):
         base_rate = (found["low"] + 1) / (found["training"] + 2)
-        return later.select("row_id", "is_low", F.lit(base_rate).alias("risk"))
-
-    model = fit_label_model(training, LABELS)
-    estimates = VectorAssembler(inputCols=["expected", "worker_id_effect", "project_effect"], outputCol="features")
-
-    def with_features(rows: DataFrame) -> DataFrame:
-        rows = model.transform(rows).drop("hashed")
-        for key in ("worker_id", "project"):
-            rows = with_group_effect(rows, model.transform(training), key, F.col("target") - F.col("expected"))
-        return estimates.transform(rows)
-
-    labelled = with_features(training).withColumn("label", F.col("is_low").cast("double"))
-    scored = LogisticRegression(regParam=1e-3, tol=1e-4).fit(labelled).transform(with_features(later))
-    return scored.select("row_id", "is_low", vector_to_array("probability")[1].alias("risk"))
+        return examples.where(is_later).select("row_id", "is_low", F.lit(base_rate).alias("risk"))
+
+    model = fit_label_model(examples.where(is_training), LABELS)
+    estimates = ["expected", "worker_id_effect", "project_effect"]
+    rows = materialize(model.transform(examples).drop("hashed", *LABELS), "accuracy-estimates")
+    rated = rows.where(is_training)
+    for key in ("worker_id", "project"):
+        rows = with_group_effect(rows, rated, key, F.col("target") - F.col("expected"))
+
+    labelled = rows.where(is_training).withColumn("label", F.col("is_low").cast("double"))
+    features = VectorAssembler(inputCols=estimates, outputCol="features").transform(labelled)
+    fitted = LogisticRegression(regParam=1e-3, tol=1e-4).fit(features)
+    log_odds = sum(F.col(name) * float(weight) for name, weight in zip(estimates, fitted.coefficients))
+    risk = 1 / (1 + F.exp(-log_odds - fitted.intercept))
+    return rows.where(is_later).select("row_id", "is_low", risk.alias("risk"))
 
 
 def predict_assignment_hours(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -77,7 +77,8 @@ def build_project_report(
         .agg(*remote_and_inhouse_hours(), *work_types.hours_per_type(types))
         .join(total_batch_logs(logs), "batch", "left")
         .join(industries, "batch", "left")
-        .fillna({"industry": NOT_SET, "task_count": 1, "batch_tasks": 1, **dict.fromkeys(_LOG_HOURS, 0.0)})
+        .fillna({"industry": NOT_SET, "task_count": 1, "batch_tasks": 1})
+        .transform(convert, _LOG_HOURS, F.zeroifnull)
     )
 
     batch_totals = ["remote_hours", "inhouse_hours", *type_columns]

@@ -16,7 +16,14 @@ log = logging.getLogger(__name__)
 
 # RFC 4180 quoting, under which white space, quotes, backslashes and line breaks survive a round trip.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_READING = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
+_READING = {
+    **_DIALECT,
+    "multiLine": True,
+    "mode": "FAILFAST",
+    "unescapedQuoteHandling": "RAISE_ERROR",
+    # By default NUL plays this part and vanishes from quoted cells.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 
 def write_sheet(rows: DataFrame, headers: Mapping[str, str], location: str, order: Sequence[str] = ()) -> int:

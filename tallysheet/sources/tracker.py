@@ -66,6 +66,9 @@ def listed_tasks(pages: DataFrame) -> DataFrame:
 
 def _read_documents(spark: SparkSession, location: str, shape: str, json_lines: bool) -> DataFrame:
     texts = spark.read.text(location, wholetext=not json_lines).select("value", "_metadata.file_path")
+    # Spark passes over a file without content, which here is an answer that was never saved.
+    if not json_lines and texts.count() < max(len(texts.inputFiles()), 1):
+        raise ValueError(f"{location} is empty or holds an empty file")
     complaint = F.raise_error(F.concat(F.lit("unreadable tracker answer in "), "file_path"))
     return _with_document(texts, F.col("value"), shape).select(
         F.coalesce("document", complaint).alias("document")
