@@ -3,12 +3,13 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import fields
+from functools import partial
 
 from tallysheet.jobs import JOBS
-from tallysheet.plans.reports.publish import Locations, publish
-from tallysheet.schema import INDUSTRY_FIELD
+from tallysheet.plans.reports.publish import Layout, Locations, publish
+from tallysheet.schema import ASSIGNMENT_HEADERS, INDUSTRY_FIELD, LOG_HEADERS
 from tallysheet.session import build_session
 
 
@@ -27,7 +28,20 @@ def _run(options: argparse.Namespace) -> None:
 
 def _publish(options: argparse.Namespace) -> None:
     locations = Locations(**{field.name: getattr(options, field.name) for field in fields(Locations)})
-    publish(build_session("publish"), locations, options.industry_field, options.json_lines)
+    layout = Layout(
+        ASSIGNMENT_HEADERS | dict(options.assignment_header),
+        LOG_HEADERS | dict(options.log_header),
+        options.industry_field,
+        options.json_lines,
+    )
+    publish(build_session("publish"), locations, layout)
+
+
+def _header(columns: Collection[str], argument: str) -> tuple[str, str]:
+    column, _, title = argument.partition("=")
+    if column not in columns or not title:
+        raise argparse.ArgumentTypeError(f"expected COLUMN=TITLE with one of the columns {', '.join(columns)}")
+    return column, title
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -46,6 +60,15 @@ def _parser() -> argparse.ArgumentParser:
     both = commands.add_parser("publish", help="build both reports from CSV and JSON files, replacing earlier ones")
     for field in fields(Locations):
         both.add_argument(f"--{field.name.replace('_', '-')}", required=True, metavar="LOCATION")
+    for option, columns in (("--assignment-header", ASSIGNMENT_HEADERS), ("--log-header", LOG_HEADERS)):
+        both.add_argument(
+            option,
+            action="append",
+            default=[],
+            type=partial(_header, columns),
+            metavar="COLUMN=TITLE",
+            help="read a column from under another title; may be repeated",
+        )
     both.add_argument("--industry-field", default=INDUSTRY_FIELD, help="the id of the tracker's industry dropdown")
     both.add_argument("--json-lines", action="store_true", help="task pages are one to a line, not one to a file")
     both.set_defaults(command=_publish)

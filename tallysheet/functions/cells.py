@@ -42,10 +42,11 @@ def label(cell: str) -> Column:
 def fingerprint(*columns: str) -> Column:
     """A SHA-256 digest that is equal exactly where all the cells are, null being equal to ``''``.
 
-    It stands in for wide rows in shuffles. Each cell is prefixed by its length, so none can run into the next.
+    It stands in for wide rows in shuffles. The cells' lengths enter it too, so none can run into the next.
     """
-    prefixed = ", ".join(f"coalesce(octet_length(`{name}`) || ':' || `{name}`, '0:')" for name in columns)
-    return F.expr(f"coalesce(unhex(sha2(concat({prefixed}), 256)), x'')")
+    texts = [f"coalesce(`{name}`, '')" for name in columns]
+    lengths = ", ".join(f"octet_length({cell})" for cell in texts)
+    return F.expr(f"unhex(sha2(concat({', '.join(texts)}, ':', xxhash64({lengths})), 256))")
 
 
 def _number_sql(cell: str) -> str:
@@ -77,34 +78,44 @@ def finite_number(cell: str) -> Column:
     return F.expr(f"coalesce(nanvl({value} - {value} + {value}, 0D), 0D)")
 
 
+def _score_sql(cell: str) -> str:
+    without_sign = _number_sql(f"replace({cell}, '%')")
+    return f"if(contains({cell}, '%') AND contains({cell}, ','), NULL, {without_sign})"
+
+
+def _ratio_sql(score: str) -> str:
+    clamped = f"least(greatest(0D, {score} / if({score} > 1, 100, 1)), 1D)"
+    # What looks like a tie is settled by the double's exact value. Unlike round and bround,
+    # format_number does that, and errs at 0.00005 alone.
+    return f"""
+        CASE WHEN {clamped} * 1e4 % 1 != 0.5D THEN rint({clamped} * 1e4) / if({score} IS NULL, NULL, 1e4)
+             WHEN {score} = 0.00005D THEN 0.0001D
+             ELSE double(format_number({clamped}, 4))
+        END"""
+
+
 def try_score(cell: str) -> Column:
     """The number in a ratio cell, before scaling. ``%`` is ignored, but is junk beside a comma."""
-    has_both = f"contains(`{cell}`, '%') AND contains(`{cell}`, ',')"
-    value = _number_sql(f"replace(`{cell}`, '%')")
-    return F.expr(f"if({has_both}, NULL, {value})")
+    return F.expr(_score_sql(f"`{cell}`"))
 
 
-def ratio(cell: str) -> Column:
-    """A ratio from 0 to 1 with four places, 0 if the cell has none.
+def try_ratio(cell: str) -> Column:
+    """A ratio from 0 to 1, rounded to four places.
 
     Size alone sets the scale: anything above 1 is a percentage. So ``95%``, ``95`` and ``0.95`` agree,
     and ``1%`` is 1.
     """
-    score = try_score(cell)
-    scaled = score / F.when(score > 1, 100).otherwise(1)
-    clamped = F.least(F.greatest(F.lit(0.0), scaled), F.lit(1.0))
-    # Unlike round and bround, format_number rounds the double's exact value. It errs at 0.00005 alone.
-    return F.when(score == 0.00005, 0.0001).otherwise(F.format_number(clamped, 4).cast("double"))
+    return F.expr(_ratio_sql(_score_sql(f"`{cell}`")))
 
 
-def try_ratio(cell: str) -> Column:
-    """Like :func:`ratio`, but null where the cell holds no rating."""
-    return F.when(try_score(cell).isNotNull(), ratio(cell))
+def ratio(cell: str) -> Column:
+    """The cell's ratio, 0 if it has none."""
+    return F.coalesce(try_ratio(cell), F.lit(0.0))
 
 
 def plain_ratio(cell: str) -> Column:
     """The ratio as the project report reads it: a cell with ``%`` is no number and counts 0."""
-    return F.when(F.col(cell).contains("%"), 0.0).otherwise(ratio(cell))
+    return F.coalesce(F.expr(_ratio_sql(_number_sql(f"`{cell}`"))), F.lit(0.0))
 
 
 def try_timestamp(cell: str) -> Column:

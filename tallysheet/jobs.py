@@ -31,15 +31,12 @@ from tallysheet.plans.models.forecast import forecast_industry_hours
 from tallysheet.plans.models.industries import infer_missing_industry
 from tallysheet.plans.models.recommendations import recommend_workers
 from tallysheet.plans.models.segments import worker_activity_segments
-from tallysheet.plans.quality.batches import (
-    batch_name_suggestions,
-    duplicate_task_inflation,
-    report_reconciliation,
-    unmapped_batches,
-)
+from tallysheet.plans.quality.batches import batch_name_suggestions, duplicate_task_inflation, unmapped_batches
 from tallysheet.plans.quality.cells import cell_quality_profile, validate_assignments
 from tallysheet.plans.quality.inputs import sheet_header_drift, task_listing_completeness
-from tallysheet.plans.quality.rows import log_outliers, repeated_assignments
+from tallysheet.plans.quality.labels import month_label_drift, stale_industry_labels
+from tallysheet.plans.quality.reconciliation import logged_hours_reconciliation, report_reconciliation
+from tallysheet.plans.quality.rows import final_hours_mismatches, log_outliers, overlong_work_days, repeated_assignments
 from tallysheet.plans.reports.exports import export_project_sheet, export_worker_month_sheet, republish_empty_report
 from tallysheet.plans.reports.project import project_report
 from tallysheet.plans.reports.publish import publish_reports
@@ -59,7 +56,7 @@ from tallysheet.plans.workforce.calendars import (
     worker_bench_gaps,
 )
 from tallysheet.plans.workforce.engagement import worker_cohort_retention, worker_rolling_utilization
-from tallysheet.plans.workforce.people import resolve_worker_identities, worker_directory
+from tallysheet.plans.workforce.people import assigned_vs_logged_by_person, resolve_worker_identities, worker_directory
 from tallysheet.plans.workforce.pools import staffing_pools
 from tallysheet.plans.workforce.scorecards import lead_scorecard, top_workers_by_industry
 from tallysheet.streaming.budgets import stream_budget_alerts
@@ -94,13 +91,18 @@ JOBS = {
         duplicate_task_inflation,
         unmapped_batches,
         batch_name_suggestions,
-        report_reconciliation,
         validate_assignments,
         cell_quality_profile,
         sheet_header_drift,
         task_listing_completeness,
+        stale_industry_labels,
+        month_label_drift,
+        report_reconciliation,
+        logged_hours_reconciliation,
         repeated_assignments,
         log_outliers,
+        final_hours_mismatches,
+        overlong_work_days,
         merge_assignment_edits,
         refresh_worker_month_report,
         month_restatements,
@@ -128,6 +130,7 @@ JOBS = {
         worker_cohort_retention,
         worker_directory,
         resolve_worker_identities,
+        assigned_vs_logged_by_person,
         staffing_pools,
         lead_scorecard,
         top_workers_by_industry,

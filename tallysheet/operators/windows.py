@@ -1,12 +1,10 @@
-"""Ordered windows and exact quantiles over groups too large for one task."""
+"""Ordered windows over groups too large for one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BANDS_PER_DOUBLING = 256
-
 
 def sliced_window(
     rows: DataFrame,
@@ -53,37 +51,3 @@ def sliced_window(
     sliced = rows.withColumn("_slice", slice_by)
     slices = sliced.groupBy(*keys, "_slice").agg(*[value.alias(name) for name, value in summary.items()])
     return sliced.join(slices.withColumns(carried), [*keys, "_slice"]).withColumns(result).drop("_slice")
-
-
-def size_band(value: Column) -> Column:
-    """A slice for finite numbers of any scale: values within a band differ by about a quarter percent."""
-    return (F.signum(value) * F.log2(F.abs(value) + 1) * _BANDS_PER_DOUBLING).cast("int")
-
-
-def exact_quantiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: Column,
-    quantiles: Mapping[str, float],
-    weight: str | None = None,
-) -> DataFrame:
-    """One row per key with ``value_count`` and each named quantile of a finite, non-null value.
-
-    Quantile ``q`` is the value at place ``q * (n - 1)`` of the sorted values, interpolated linearly.
-    ``weight`` names a column that says how many values a row stands for. Spark's ``percentile`` holds a
-    group's values in one task's memory; this counts them and ranks the counts band by band.
-    """
-    counts = rows.groupBy(*keys, value.cast("double").alias("value")).agg(
-        (F.sum(weight) if weight else F.count("*")).alias("n")
-    )
-    ranked = sliced_window(counts, keys, ["value"], size_band(F.col("value")), summed=["n"])
-
-    def quantile(q: float) -> Column:
-        place = (F.col("total_n") - 1) * q
-        below = F.min(F.when(F.col("running_n") > F.floor(place), F.col("value")))
-        above = F.min(F.when(F.col("running_n") > F.ceil(place), F.col("value")))
-        return below + (above - below) * F.max(place - F.floor(place))
-
-    return ranked.groupBy(*keys).agg(
-        F.sum("n").alias("value_count"), *[quantile(q).alias(name) for name, q in quantiles.items()]
-    )

@@ -1,6 +1,6 @@
 """Credited hours over time. Every measure is shared by days, so these tables can be summed."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallysheet.functions import cells
@@ -9,10 +9,11 @@ from tallysheet.functions.calendar import day_count, month_label, month_of
 from tallysheet.operators.columns import convert
 from tallysheet.operators.industries import join_industry
 from tallysheet.operators.periods import prorate_by_month
+from tallysheet.operators.quantiles import exact_quantiles
 from tallysheet.operators.timesheets import dated_assignments, dated_entries, typed_assignments
-from tallysheet.operators.windows import exact_quantiles
 from tallysheet.schema import MEASURES, WORKED_HOURS
 from tallysheet.sources.tables import Tables
+from tallysheet.sources.workspace import materialize
 
 
 def total_batch_months(assignments: DataFrame) -> DataFrame:
@@ -114,9 +115,10 @@ def measure_turnaround(assignments: DataFrame, industries: DataFrame) -> DataFra
         .agg(day_count(F.min("first_day"), F.max("last_day")).alias("days"), F.sum("final_hours").alias("hours"))
     )
     sizes = join_industry(batches, industries).unpivot("industry", ["days", "hours"], "unit", "size")
+    sizes = materialize(sizes, "batch-sizes")
     quantiles = exact_quantiles(sizes, ["industry", "unit"], F.col("size"), {"median": 0.5, "p90": 0.9, "max": 1})
 
-    def pick(statistic: str, unit: str):
+    def pick(statistic: str, unit: str) -> Column:
         return F.max(F.when(F.col("unit") == unit, F.col(statistic))).alias(f"{statistic}_{unit}")
 
     return quantiles.groupBy("industry").agg(

@@ -7,6 +7,7 @@ import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallysheet.functions import cells
 from tallysheet.functions.arithmetic import NEGLIGIBLE
@@ -15,11 +16,12 @@ from tallysheet.operators.columns import convert
 from tallysheet.operators.joins import last_per_key
 from tallysheet.operators.periods import expand_months, prorate_by_month, with_period
 from tallysheet.operators.timesheets import typed_assignments
+from tallysheet.plans.reports.inputs import ReportInputs
 from tallysheet.plans.reports.worker_month import build_worker_month_report
 from tallysheet.schema import ROW_CELLS
 from tallysheet.sources.stored import StoredTable, replace_partitions, write_partitions
 from tallysheet.sources.tables import Tables
-from tallysheet.sources.workspace import new_folder
+from tallysheet.sources.workspace import Scratch, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -75,18 +77,23 @@ def touched_months(assignments: DataFrame, edits: DataFrame) -> list[str]:
     return sorted(row[0] for row in months.collect())
 
 
-def refresh_report(
-    assignments: DataFrame, edits: DataFrame, logs: DataFrame, tasks: DataFrame, location: str
-) -> list[str]:
+def store_report(inputs: ReportInputs, location: str) -> StructType:
+    """Create or fully replace the worker-month report as a table partitioned by month; return its schema."""
+    report = build_worker_month_report(inputs)
+    write_partitions(report, location, "report_month", keep_others=False)
+    return report.schema
+
+
+def refresh_report(inputs: ReportInputs, edits: DataFrame, location: str) -> list[str]:
     """Rebuild the touched months of a worker-month report stored by month, and return those months.
 
-    The files of other months stay as they are. Nothing is computed from the stored report, so running
-    again after a stop repairs it.
+    ``inputs`` are those that the stored report reflects, and ``edits`` the changes since. The files of other
+    months stay as they are. Nothing is computed from the stored report, so a rerun after a stop repairs it.
     """
-    months = touched_months(assignments, edits)
+    months = touched_months(inputs.assignments, edits)
     if months:
-        rebuilt = build_worker_month_report(edited_sheet(assignments, edits), logs, tasks, months)
-        replace_partitions(rebuilt, location, "report_month", months)
+        edited = inputs.with_assignments(edited_sheet(inputs.assignments, edits))
+        replace_partitions(build_worker_month_report(edited, months), location, "report_month", months)
     log.info("refreshed %d months of %s", len(months), location)
     return months
 
@@ -128,12 +135,12 @@ def merge_assignment_edits(spark: SparkSession, sf_dir: str) -> DataFrame:
 def refresh_worker_month_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the worker-month report, refresh it after the late edits and return its totals per month."""
     tables, location = Tables(spark, sf_dir), new_folder(spark, "worker-month-report")
-    assignments, logs, tasks = tables.assignments, tables.time_logs, tables.industry_tasks
-    report = build_worker_month_report(assignments, logs, tasks)
-    write_partitions(report, location, "report_month", keep_others=False)
-    months = refresh_report(assignments, tables.assignment_edits, logs, tasks, location)
+    with Scratch(spark) as scratch:
+        inputs = ReportInputs.from_tables(tables).condensed(scratch.keep)
+        schema = store_report(inputs, location)
+        months = refresh_report(inputs, tables.assignment_edits, location)
     return (
-        spark.read.schema(report.schema)
+        spark.read.schema(schema)
         .parquet(location)
         .groupBy("report_month")
         .agg(

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tallysheet.functions import cells
 from tallysheet.functions.calendar import day_count
 from tallysheet.operators.columns import convert
+from tallysheet.operators.quantiles import exact_quantiles
 from tallysheet.operators.timesheets import dated_assignments
-from tallysheet.operators.windows import exact_quantiles
 from tallysheet.plans.models.learning import LABELS, TRAINING_CUTOFF, fit_label_model, with_group_effect
 from tallysheet.sources.tables import Tables
 from tallysheet.sources.workspace import materialize, new_folder, save_measured

@@ -1,11 +1,10 @@
-"""Auditing the lookup from batch names to tasks, and its effect on the reports."""
+"""Auditing the lookup from batch names to tasks: shared names, misses and likely typos."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallysheet.functions import cells
 from tallysheet.functions.arithmetic import hours, sums
-from tallysheet.functions.calendar import months_apart
 from tallysheet.operators.industries import first_listed
 from tallysheet.operators.joins import first_per_key
 from tallysheet.operators.spelling import one_edit_pairs
@@ -86,43 +85,6 @@ def suggest_batch_names(assignments: DataFrame, logs: DataFrame, tasks: DataFram
     )
 
 
-def reconcile_reports(assignments: DataFrame, tasks: DataFrame) -> DataFrame:
-    """Per batch, the sheet's hours beside what each report makes of them.
-
-    The reports count a batch once per task. The worker-month report also drops rows without a period
-    and repeats billing hours in every month.
-    """
-
-    def total(value: Column) -> Column:
-        return F.zeroifnull(F.sum(value))
-
-    dropped, final_hours = F.col("first_day").isNull(), F.col("final_hours")
-    month_count = months_apart("first_day", "last_day") + 1
-    reported = {
-        "project_hours": total(final_hours),
-        "dropped_hours": total(F.when(dropped, final_hours)),
-        "merged_hours": total(F.when(~dropped, final_hours)),
-        "project_billing": total(F.col("billing_hours")),
-        "merged_billing": total(F.col("billing_hours") * month_count),
-    }
-    batches = (
-        typed_assignments(assignments)
-        .groupBy("batch")
-        .agg(F.count_if(dropped).alias("dropped_rows"), *[value.alias(n) for n, value in reported.items()])
-    )
-    return (
-        batches.join(tasks.groupBy("batch").agg(F.count("*").alias("task_factor")), "batch", "left")
-        .fillna({"task_factor": 1})
-        .select(
-            "batch",
-            "task_factor",
-            "dropped_rows",
-            F.col("project_hours").alias("sheet_hours"),
-            *[(F.col(name) * F.col("task_factor")).alias(name) for name in reported],
-        )
-    )
-
-
 def duplicate_task_inflation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find batches that several tasks share by name, and the hours this adds to the reports."""
     tables = Tables(spark, sf_dir)
@@ -139,9 +101,3 @@ def batch_name_suggestions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Suggest the intended task name for each mistyped batch."""
     tables = Tables(spark, sf_dir)
     return suggest_batch_names(tables.assignments, tables.time_logs, tables.tasks)
-
-
-def report_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Explain per batch why the sheet and the two reports disagree."""
-    tables = Tables(spark, sf_dir)
-    return reconcile_reports(tables.assignments, tables.tasks)

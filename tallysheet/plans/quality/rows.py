@@ -1,20 +1,23 @@
-"""Finding rows that distort the totals: pasted copies and implausible form entries."""
+"""Finding rows that distort the totals: pasted copies, wrong sums and implausible form entries."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallysheet.functions import cells
+from tallysheet.functions.arithmetic import NEGLIGIBLE, in_hours, sums
+from tallysheet.operators.columns import where_present
 from tallysheet.operators.joins import lookup
-from tallysheet.operators.timesheets import typed_entries
-from tallysheet.operators.windows import exact_quantiles
-from tallysheet.schema import SHEET_COLUMNS
+from tallysheet.operators.quantiles import exact_quantiles
+from tallysheet.operators.timesheets import dated_entries, typed_assignments, typed_entries
+from tallysheet.schema import MINUTES_PER_DAY, SHEET_COLUMNS
 from tallysheet.sources.tables import Tables
 from tallysheet.sources.workspace import materialize
 
 
 def find_repeated_rows(assignments: DataFrame) -> DataFrame:
     """Every assignment that equals an earlier row in all sheet columns, with that original's id."""
-    rows = assignments.withColumn("content", cells.fingerprint(*SHEET_COLUMNS))
+    rows = typed_assignments(assignments.withColumn("content", cells.fingerprint(*SHEET_COLUMNS)))
+    rows = materialize(rows.select("content", "row_id", "batch", "worker_id", "final_hours"), "row-digests")
     groups = (
         rows.groupBy("content")
         .agg(F.min("row_id").alias("original_row_id"), F.count("*").alias("copies"))
@@ -23,14 +26,7 @@ def find_repeated_rows(assignments: DataFrame) -> DataFrame:
     return (
         lookup(rows, groups, ["content"], "inner")
         .where(F.col("row_id") != F.col("original_row_id"))
-        .select(
-            "row_id",
-            "original_row_id",
-            "copies",
-            cells.text("batch").alias("batch"),
-            cells.text("worker_id").alias("worker_id"),
-            cells.finite_number("final_hours").alias("final_hours"),
-        )
+        .select("row_id", "original_row_id", "copies", "batch", "worker_id", "final_hours")
     )
 
 
@@ -70,6 +66,32 @@ def find_outlying_entries(logs: DataFrame, min_entries: int = 20, max_deviations
     )
 
 
+def find_wrong_totals(assignments: DataFrame) -> DataFrame:
+    """Assignments whose final hours, as the cells read, are not effective hours plus bonus less penalty."""
+    expected = F.col("effective_hours") + F.col("bonus") - F.col("penalty")
+    excess = F.col("final_hours") - expected
+    rows = typed_assignments(assignments).select(
+        "row_id",
+        "batch",
+        "worker_id",
+        "final_hours",
+        expected.alias("expected_hours"),
+        F.when(F.abs(excess) > NEGLIGIBLE, excess).alias("excess_hours"),
+    )
+    return where_present(rows, "excess_hours")
+
+
+def find_overlong_days(logs: DataFrame, max_minutes: float = MINUTES_PER_DAY) -> DataFrame:
+    """Work days whose entries add up to too much. The largest entry tells one typo from many repeats."""
+    return (
+        dated_entries(logs.where(cells.is_filled("worker_id")))
+        .groupBy("worker_id", "work_day")
+        .agg(F.count("*").alias("entry_count"), *sums("logged_min"), F.max("logged_min").alias("largest_entry_min"))
+        .where(F.col("logged_min") > max_minutes)
+        .select("worker_id", "work_day", "entry_count", *in_hours("logged", "largest_entry"))
+    )
+
+
 def repeated_assignments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find assignment rows pasted more than once, which both reports count again."""
     return find_repeated_rows(Tables(spark, sf_dir).assignments)
@@ -78,3 +100,13 @@ def repeated_assignments(spark: SparkSession, sf_dir: str) -> DataFrame:
 def log_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Flag form entries far from their worker's usual total, such as seconds typed for minutes."""
     return find_outlying_entries(Tables(spark, sf_dir).time_logs)
+
+
+def final_hours_mismatches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find assignments whose final hours do not follow from their other cells, before they are paid."""
+    return find_wrong_totals(Tables(spark, sf_dir).assignments)
+
+
+def overlong_work_days(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find days on which a worker logged more than 24 hours."""
+    return find_overlong_days(Tables(spark, sf_dir).time_logs)

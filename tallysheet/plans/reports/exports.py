@@ -1,21 +1,22 @@
 """Exporting each report as a sheet, and reading back what its readers will find there."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallysheet.functions import cells
 from tallysheet.operators.periods import with_period
 from tallysheet.plans.reports import project, worker_month
+from tallysheet.plans.reports.inputs import ReportInputs
 from tallysheet.sources import sheets
 from tallysheet.sources.tables import Tables
-from tallysheet.sources.workspace import new_folder
+from tallysheet.sources.workspace import Scratch, new_folder
 
 
 def profile_sheet_columns(spark: SparkSession, location: str, key_count: int) -> DataFrame:
     """One row per column of a sheet: its header, its blank cells and, after the keys, its total."""
     header = sheets.read_header(spark, location)
 
-    def profile(place: int, title: str):
+    def profile(place: int, title: str) -> Column:
         cell = F.col(f"cell_{place}")
         total = F.coalesce(F.sum(cell.cast("double")), F.lit(0.0)) if place >= key_count else F.lit(None)
         return F.struct(
@@ -31,16 +32,16 @@ def profile_sheet_columns(spark: SparkSession, location: str, key_count: int) ->
 
 def export_project_sheet(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the project report as a sheet, and return control totals of its columns."""
-    tables, location = Tables(spark, sf_dir), new_folder(spark, "project-sheet")
-    report = project.build_project_report(tables.assignments, tables.time_logs, tables.industry_tasks)
+    location = new_folder(spark, "project-sheet")
+    report = project.build_project_report(ReportInputs.from_tables(Tables(spark, sf_dir)))
     project.write_project_sheet(report, location)
     return profile_sheet_columns(spark, location, len(project.KEYS))
 
 
 def export_worker_month_sheet(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the worker-month report as a sheet, and return the main cells of its numbered lines."""
-    tables, location = Tables(spark, sf_dir), new_folder(spark, "worker-month-sheet")
-    _export_worker_months(tables, tables.assignments, location)
+    location = new_folder(spark, "worker-month-sheet")
+    _export_worker_months(ReportInputs.from_tables(Tables(spark, sf_dir)), location)
     return sheets.with_line_numbers(sheets.read_sheet(spark, location, worker_month.HEADERS)).select(
         "line_no",
         "report_month",
@@ -57,19 +58,19 @@ def export_worker_month_sheet(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def republish_empty_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the worker-month report, then an empty one over it, and tell what each run left behind."""
-    tables, location = Tables(spark, sf_dir), new_folder(spark, "worker-month-sheet")
-    without_period = with_period(tables.assignments).where(F.col("first_day").isNull())
-    found = []
-    for run_no, assignments in enumerate((tables.assignments, without_period), start=1):
-        _export_worker_months(tables, assignments, location)
-        header = sheets.read_header(spark, location)
-        data_rows = sheets.read_lines(spark, location, header).count()
-        found.append((run_no, data_rows, len(header), header[0], header[-1]))
+    location, found = new_folder(spark, "worker-month-sheet"), []
+    with Scratch(spark) as scratch:
+        everything = ReportInputs.from_tables(Tables(spark, sf_dir)).condensed(scratch.keep)
+        without_period = with_period(everything.assignments).where(F.col("first_day").isNull())
+        for run_no, inputs in enumerate((everything, everything.with_assignments(without_period)), start=1):
+            _export_worker_months(inputs, location)
+            header = sheets.read_header(spark, location)
+            data_rows = sheets.read_lines(spark, location, header).count()
+            found.append((run_no, data_rows, len(header), header[0], header[-1]))
     return spark.createDataFrame(
         found, "run_no int, data_rows bigint, header_columns int, first_header string, last_header string"
     )
 
 
-def _export_worker_months(tables: Tables, assignments: DataFrame, location: str) -> None:
-    report = worker_month.build_worker_month_report(assignments, tables.time_logs, tables.industry_tasks)
-    worker_month.write_worker_month_sheet(report, location)
+def _export_worker_months(inputs: ReportInputs, location: str) -> None:
+    worker_month.write_worker_month_sheet(worker_month.build_worker_month_report(inputs), location)

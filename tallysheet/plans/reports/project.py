@@ -9,9 +9,9 @@ from tallysheet.functions import cells
 from tallysheet.functions.arithmetic import row_total, sums
 from tallysheet.operators import work_types
 from tallysheet.operators.columns import convert, null_non_finite
-from tallysheet.operators.industries import task_counts
 from tallysheet.operators.joins import lookup
 from tallysheet.operators.timesheets import typed_assignments
+from tallysheet.plans.reports.inputs import ReportInputs
 from tallysheet.plans.reports.summaries import remote_and_inhouse_hours, total_batch_logs
 from tallysheet.schema import ASSIGNMENT_HEADERS, MEASURES, NOT_SET
 from tallysheet.sources.sheets import write_sheet
@@ -49,33 +49,30 @@ HEADERS = {
 _LOG_HOURS = ("logged_hours", "other_hours", "core_hours")
 
 
-def build_project_report(
-    assignments: DataFrame, logs: DataFrame, tasks: DataFrame, types: Sequence[str] | None = None
-) -> DataFrame:
-    """One row per combination of :data:`KEYS`, with one ``type_`` column per work type.
+def build_project_report(inputs: ReportInputs, types: Sequence[str] | None = None) -> DataFrame:
+    """One row per booking, which is a combination of :data:`KEYS`, with one ``type_`` column per work type.
 
-    ``tasks`` has one ``(batch, industry)`` row per task, and an assignment counts once for each task named
-    like its batch. Dates are grouped as typed. The columns from ``remote_hours`` on are totals of the whole
-    batch and repeat on each of its rows, so they cannot be summed down the report. Passing ``types`` fixes
-    the work type columns and saves the pass that finds them.
+    An assignment counts once for each task named like its batch. Dates are grouped as typed. The columns
+    from ``remote_hours`` on are totals of the whole batch and repeat on each of its rows, so they cannot be
+    summed down the report. Passing ``types`` fixes the work type columns and saves the pass that finds them.
     """
     if types is None:
-        types = work_types.observed_work_types(assignments)
+        types = work_types.observed_work_types(inputs.assignments)
     type_columns = [work_types.type_column(name) for name in types]
 
-    sheet = typed_assignments(assignments, cells.number).withColumns(
+    sheet = typed_assignments(inputs.assignments, cells.number).withColumns(
         {"work_type": work_types.work_type(), "accuracy": cells.plain_ratio("accuracy")}
     )
     bookings = sheet.groupBy(*[key for key in KEYS if key != "industry"]).agg(
         *sums(*MEASURES), F.avg("accuracy").alias("accuracy")
     )
-    industries = task_counts(tasks).withColumn(
+    industries = inputs.task_counts.withColumn(
         "batch_tasks", F.sum("task_count").over(Window.partitionBy("batch"))
     )
     batches = (
         sheet.groupBy("batch")
         .agg(*remote_and_inhouse_hours(), *work_types.hours_per_type(types))
-        .join(total_batch_logs(logs), "batch", "left")
+        .join(total_batch_logs(inputs.minutes), "batch", "left")
         .join(industries, "batch", "left")
         .fillna({"industry": NOT_SET, "task_count": 1, "batch_tasks": 1})
         .transform(convert, _LOG_HOURS, F.zeroifnull)
@@ -111,6 +108,5 @@ def write_project_sheet(report: DataFrame, location: str) -> int:
 
 def project_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the project report with a column per work type, and return it with the rare types folded."""
-    tables = Tables(spark, sf_dir)
-    report = build_project_report(tables.assignments, tables.time_logs, tables.industry_tasks)
+    report = build_project_report(ReportInputs.from_tables(Tables(spark, sf_dir)))
     return fold_work_types(materialize(report, "project-report"))

@@ -1,7 +1,8 @@
 """The whole reporting job: sheet and tracker files in, both reports out."""
 
 import logging
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, field
 from itertools import permutations
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from tallysheet import schema
 from tallysheet.functions import cells
 from tallysheet.operators.industries import warn_if_undefined, with_task_industry
 from tallysheet.plans.reports import project, worker_month
+from tallysheet.plans.reports.inputs import ReportInputs
 from tallysheet.sources import files, sheets, tracker
 from tallysheet.sources.tables import Tables
 from tallysheet.sources.workspace import Scratch, new_folder
@@ -30,37 +32,45 @@ class Locations:
     merged_report: str
 
 
-def publish(
-    spark: SparkSession,
-    locations: Locations,
-    industry_field: str = schema.INDUSTRY_FIELD,
-    json_lines: bool = False,
-) -> None:
+@dataclass(frozen=True)
+class Layout:
+    """How the input files are laid out, where a team's differ from the usual ones.
+
+    The headers map column names to the titles that they stand under. The tracker's pages are one to a
+    file, or one to a line if ``json_lines`` is set.
+    """
+
+    assignment_headers: Mapping[str, str] = field(default_factory=schema.ASSIGNMENT_HEADERS.copy)
+    log_headers: Mapping[str, str] = field(default_factory=schema.LOG_HEADERS.copy)
+    industry_field: str = schema.INDUSTRY_FIELD
+    json_lines: bool = False
+
+
+def publish(spark: SparkSession, locations: Locations, layout: Layout = Layout()) -> None:
     """Build both reports from the input files and replace both outputs.
 
     Every input is first read whole into a snapshot. So an unreadable file stops the job before any output
     is touched, text is parsed once, and both reports see the same data even if a file changes meanwhile.
     The outputs depend on the inputs alone: after a stop, running again repairs them.
-
-    The tracker's pages are one to a file, or one to a line if ``json_lines`` is set.
     """
     _check(spark, locations)
-    inputs = {
-        "assignments": sheets.read_sheet(
-            spark, locations.assignments, schema.ASSIGNMENT_HEADERS, schema.ABSENT_ASSIGNMENT_CELL
-        ),
-        "time logs": sheets.read_sheet(spark, locations.time_logs, schema.LOG_HEADERS, schema.ABSENT_LOG_CELL),
-        "tasks": tracker.read_task_files(spark, locations.task_pages, json_lines),
-        "field definitions": tracker.read_field_file(spark, locations.field_defs),
-    }
+    assignments = sheets.read_sheet(
+        spark, locations.assignments, layout.assignment_headers, schema.ABSENT_ASSIGNMENT_CELL
+    )
+    logs = sheets.read_sheet(spark, locations.time_logs, layout.log_headers, schema.ABSENT_LOG_CELL)
+    tasks = tracker.read_task_files(spark, locations.task_pages, layout.json_lines)
+    field_defs = tracker.read_field_file(spark, locations.field_defs)
+
     with Scratch(spark) as scratch:
-        assignments, logs, tasks, field_defs = (_snapshot(scratch, *named) for named in inputs.items())
-        warn_if_undefined(field_defs, industry_field)
-        tasks = with_task_industry(tasks, field_defs, industry_field)
-        projects = project.build_project_report(assignments, logs, tasks)
-        worker_months = worker_month.build_worker_month_report(assignments, logs, tasks)
-        project.write_project_sheet(projects, locations.project_report)
-        worker_month.write_worker_month_sheet(worker_months, locations.merged_report)
+        field_defs = _snapshot(scratch, "field definitions", field_defs)
+        warn_if_undefined(field_defs, layout.industry_field)
+        tasks = _snapshot(scratch, "tasks", tasks.select("batch", "custom_fields"))
+        tasks = with_task_industry(tasks, field_defs, layout.industry_field)
+        inputs = ReportInputs.of(_snapshot(scratch, "assignments", assignments), logs, tasks).condensed(scratch.keep)
+        log.info("read %d time logs", inputs.minutes.agg(F.zeroifnull(F.sum("entry_count"))).first()[0])
+
+        project.write_project_sheet(project.build_project_report(inputs), locations.project_report)
+        worker_month.write_worker_month_sheet(worker_month.build_worker_month_report(inputs), locations.merged_report)
 
 
 def _check(spark: SparkSession, locations: Locations) -> None:
@@ -113,7 +123,7 @@ def publish_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
         merged_report=f"{folder}/Merged",
     )
     export_inputs(Tables(spark, sf_dir), locations)
-    publish(spark, locations, json_lines=True)
+    publish(spark, locations, Layout(json_lines=True))
     return control_totals(spark, "Project Report", locations.project_report, project.HEADERS).union(
         control_totals(spark, "Merged", locations.merged_report, worker_month.HEADERS)
     )

@@ -10,6 +10,7 @@ from tallysheet.functions import cells
 from tallysheet.functions.arithmetic import hours, sums
 from tallysheet.operators import work_types
 from tallysheet.operators.columns import null_non_finite
+from tallysheet.operators.industries import task_counts
 from tallysheet.operators.joins import lookup
 from tallysheet.operators.periods import prorate_by_month
 from tallysheet.operators.timesheets import typed_assignments, typed_entries
@@ -59,30 +60,24 @@ def unpivot_work_types(wide: DataFrame) -> DataFrame:
     return wide.select("batch", F.inline(F.array(*type_cells).cast(cell_type)))
 
 
-def total_batch_logs(logs: DataFrame) -> DataFrame:
-    """Logged, core and other hours per batch, whatever the worker or date."""
-    entries = typed_entries(logs, cells.number)
+def total_batch_logs(entries: DataFrame) -> DataFrame:
+    """Logged, core and other hours of typed entries per batch, whatever the worker or date."""
     return entries.groupBy("batch").agg(F.count("*").alias("entry_count"), *hours("logged", "core", "other"))
 
 
-def total_worker_logs(logs: DataFrame) -> DataFrame:
-    """Hours per activity and in all for each batch and worker, whatever the date."""
-    return (
-        typed_entries(logs, cells.number)
-        .groupBy("batch", "worker_id")
-        .agg(F.count("*").alias("entry_count"), *hours(*ACTIVITIES, "logged"))
-    )
+def total_worker_logs(entries: DataFrame) -> DataFrame:
+    """Hours of typed entries per activity and in all, for each batch and worker, whatever the date."""
+    return entries.groupBy("batch", "worker_id").agg(F.count("*").alias("entry_count"), *hours(*ACTIVITIES, "logged"))
 
 
 def pair_with_tasks(assignments: DataFrame, tasks: DataFrame) -> DataFrame:
     """One row per assignment and task named like its batch, or one ``Not Set`` row without such a task."""
     rows = assignments.select("row_id", cells.text("batch").alias("batch"))
-    counts = tasks.groupBy("batch", "industry").agg(F.count("*").cast("int").alias("task_count"))
-    industry = F.coalesce("industry", F.lit(NOT_SET))
-    return lookup(rows, counts, ["batch"]).select(
+    industry, copies = F.coalesce("industry", F.lit(NOT_SET)), F.coalesce("task_count", F.lit(1)).cast("int")
+    return lookup(rows, task_counts(tasks), ["batch"]).select(
         "row_id",
         "batch",
-        F.explode(F.array_repeat(industry, F.coalesce("task_count", F.lit(1)))).alias("industry"),
+        F.explode(F.array_repeat(industry, copies)).alias("industry"),
         F.col("task_count").isNotNull().alias("has_task"),
     )
 
@@ -117,12 +112,14 @@ def work_type_pivot(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def log_hours_by_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Logged hours of every batch, also of those that the reports drop for lack of assignments."""
-    return null_non_finite(total_batch_logs(Tables(spark, sf_dir).time_logs))
+    entries = typed_entries(Tables(spark, sf_dir).time_logs, cells.number)
+    return null_non_finite(total_batch_logs(entries))
 
 
 def log_hours_by_worker(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Activity hours of every batch and worker, also of pairs that the reports drop."""
-    return null_non_finite(total_worker_logs(Tables(spark, sf_dir).time_logs))
+    entries = typed_entries(Tables(spark, sf_dir).time_logs, cells.number)
+    return null_non_finite(total_worker_logs(entries))
 
 
 def assignment_industry(spark: SparkSession, sf_dir: str) -> DataFrame:

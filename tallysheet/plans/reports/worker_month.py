@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tallysheet.functions import cells
 from tallysheet.functions.arithmetic import sums
 from tallysheet.operators.columns import convert, null_non_finite
-from tallysheet.operators.industries import join_industry, task_counts
+from tallysheet.operators.industries import join_industry
 from tallysheet.operators.joins import lookup
 from tallysheet.operators.periods import prorate_by_month, touches_any
 from tallysheet.operators.timesheets import dated_assignments
+from tallysheet.plans.reports.inputs import ReportInputs
 from tallysheet.plans.reports.summaries import total_worker_logs
 from tallysheet.schema import ACTIVITIES, ASSIGNMENT_HEADERS, LOG_HEADERS, MEASURES, WORKED_HOURS
 from tallysheet.sources.sheets import write_sheet
@@ -47,20 +48,18 @@ HEADERS = {
 }
 
 
-def build_worker_month_report(
-    assignments: DataFrame, logs: DataFrame, tasks: DataFrame, months: Sequence[str] = ()
-) -> DataFrame:
-    """One row per combination of :data:`KEYS`. Assignments without a period drop out.
+def build_worker_month_report(inputs: ReportInputs, months: Sequence[str] = ()) -> DataFrame:
+    """One row per combination of :data:`KEYS`, in all months or the listed ones.
 
-    ``tasks`` has one ``(batch, industry)`` row per task, and an assignment counts once for each task named
-    like its batch. Only effective and final hours are shared between months. Bonus, penalty and billing
-    hours appear in full in every month, and so does all the time that the worker ever logged on the batch,
-    which is null if there is none. Listing ``months`` builds the rows of those months alone.
+    An assignment counts once for each task named like its batch, and not at all without a period. Only
+    effective and final hours are shared between months. Bonus, penalty and billing hours appear in full in
+    every month, and so does all the time that the worker ever logged on the batch, which is null if there
+    is none.
 
     The period is part of the key, so rows are totalled and joined first and spread over months last. No
     shuffle carries the spread rows.
     """
-    sheet = dated_assignments(assignments, cells.number)
+    sheet = dated_assignments(inputs.assignments, cells.number)
     if months:
         sheet = sheet.where(touches_any(months))
     bookings = (
@@ -76,10 +75,10 @@ def build_worker_month_report(
         .agg(*sums(*MEASURES), F.avg("accuracy").alias("accuracy"))
     )
     report = (
-        join_industry(bookings, task_counts(tasks))
+        join_industry(bookings, inputs.task_counts)
         .fillna({"task_count": 1})
         .transform(convert, MEASURES, lambda name: F.col(name) * F.col("task_count"))
-        .transform(lookup, total_worker_logs(logs), ["batch", "worker_id"])
+        .transform(lookup, total_worker_logs(inputs.minutes), ["batch", "worker_id"])
         .transform(prorate_by_month, WORKED_HOURS)
         .select(*HEADERS)
         .transform(null_non_finite)
@@ -94,6 +93,5 @@ def write_worker_month_sheet(report: DataFrame, location: str) -> int:
 
 def worker_month_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the worker-month report and return it."""
-    tables = Tables(spark, sf_dir)
-    report = build_worker_month_report(tables.assignments, tables.time_logs, tables.industry_tasks)
+    report = build_worker_month_report(ReportInputs.from_tables(Tables(spark, sf_dir)))
     return materialize(report, "worker-month-report")

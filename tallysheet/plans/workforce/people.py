@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tallysheet.functions import cells
 from tallysheet.functions.arithmetic import distinct_filled, sums
+from tallysheet.operators.columns import add_missing_columns, convert
 from tallysheet.operators.joins import lookup, stack
 from tallysheet.operators.timesheets import typed_assignments
+from tallysheet.plans.analytics.logged import compare_with_assigned
 from tallysheet.sources.tables import Tables
 from tallysheet.sources.workspace import materialize
 
@@ -98,6 +100,14 @@ def resolve_people(assignments: DataFrame, logs: DataFrame) -> DataFrame:
     )
 
 
+def under_person_ids(rows: DataFrame, people: DataFrame) -> DataFrame:
+    """Rows of either sheet with the id of their resolved person as ``worker_id``, blank if there is none."""
+    alias = ["worker_id", "worker_name"]
+    typed = convert(add_missing_columns(rows, alias, ""), alias, cells.text)
+    resolved = lookup(typed, people.select(*alias, "person_id"), alias)
+    return resolved.withColumn("worker_id", cells.text("person_id")).select(rows.columns)
+
+
 def _id_key() -> Column:
     """An id's upper-cased letters and digits without leading zeros; null if it has none."""
     plain = F.regexp_replace(F.upper("worker_id"), r"[^\p{L}\p{N}]+", "")
@@ -129,3 +139,11 @@ def resolve_worker_identities(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group the mistyped ids and name variants of both sheets into persons."""
     tables = Tables(spark, sf_dir)
     return resolve_people(tables.assignments, tables.time_logs)
+
+
+def assigned_vs_logged_by_person(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Compare credited with logged hours per batch and person, so that a mistyped id hides no match."""
+    tables = Tables(spark, sf_dir)
+    people = materialize(resolve_people(tables.assignments, tables.time_logs), "people")
+    assignments, logs = under_person_ids(tables.assignments, people), under_person_ids(tables.time_logs, people)
+    return compare_with_assigned(assignments, logs).withColumnRenamed("worker_id", "person_id")

@@ -87,6 +87,8 @@ def read_sheet(spark: SparkSession, location: str, headers: Mapping[str, str], a
     header = read_header(spark, location)
     places = {title: place for place, title in enumerate(header)}
     found = [cells.text(f"cell_{places[t]}").alias(name) for name, t in headers.items() if t in places]
+    if missing := [title for title in headers.values() if title not in places]:
+        log.warning("%s lacks the columns %s; they read as %r", location, missing, absent)
     lines = read_lines(spark, location, header).select(*found)
     return add_missing_columns(lines, headers, absent).select(*headers)
 

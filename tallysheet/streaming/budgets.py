@@ -38,7 +38,10 @@ def find_alerts(days: DataFrame, budgets: DataFrame, thresholds: Sequence[int] =
         .withColumn("threshold_percent", F.explode(F.lit(list(thresholds))))
         .where(reached)
         .groupBy("batch", "threshold_percent", "budget_hours")
-        .agg(F.min("work_day").alias("reached_day"), (F.min_by("minutes_so_far", "work_day") / 60).alias("hours_by_then"))
+        .agg(
+            F.min("work_day").alias("reached_day"),
+            (F.min_by("minutes_so_far", "work_day") / 60).alias("hours_by_then"),
+        )
     )
 
 
@@ -77,5 +80,5 @@ def stream_budget_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the time logs against the batches' budgets, and return the alerts that stand at the end."""
     tables, folder = Tables(spark, sf_dir), new_folder(spark, "budget-alerts")
     budgets = materialize(batch_budgets(tables.assignments), "budgets")
-    replay(tables.time_logs, "log_id", lambda entries: watch_budgets(entries, budgets, folder))
+    replay(lambda entries: watch_budgets(entries, budgets, folder), tables.time_logs)
     return read_alerts(spark, folder)

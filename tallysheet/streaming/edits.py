@@ -79,5 +79,5 @@ def stream_edited_month_hours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the sheet's edits into prorated hours per project and month, and return that table."""
     tables, folder = Tables(spark, sf_dir), new_folder(spark, "project-months")
     assignments = tables.assignments
-    replay(tables.assignment_edits, "edit_id", lambda edits: track_project_months(edits, assignments, folder))
+    replay(lambda edits: track_project_months(edits, assignments, folder), tables.assignment_edits)
     return read_project_months(spark, folder)

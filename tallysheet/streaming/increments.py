@@ -1,9 +1,9 @@
 """Reading arriving files as a stream, and replaying a table through a streaming job."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -12,12 +12,12 @@ from tallysheet.sources.workspace import Scratch
 
 StreamingJob = Callable[[DataFrame], DataStreamWriter]
 
+_SMALL_FILE_ROWS = 25_000
 
-def arriving_files(
-    spark: SparkSession, landing: str, schema: StructType | str, max_bytes: int = 64 * 2**30
-) -> DataFrame:
-    """The Parquet files that appear in a folder. A backlog is taken in increments of about ``max_bytes``."""
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes).parquet(landing)
+
+def arriving_files(spark: SparkSession, landing: str, schema: StructType | str, max_files: int = 1000) -> DataFrame:
+    """The Parquet files that appear in a folder. A backlog is taken in increments of ``max_files``."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(landing)
 
 
 def for_each_increment(stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
@@ -49,21 +49,23 @@ def catch_up(writer: DataStreamWriter) -> None:
         query.stop()
 
 
-def replay(table: DataFrame, id_column: str, job: StreamingJob, deliveries: int = 3) -> None:
-    """Backfill a streaming job from a table, delivered in id ranges.
+def replay(job: StreamingJob, *deliveries: DataFrame, increments: int = 3) -> None:
+    """Backfill a streaming job from stored rows, each delivery arriving as files over several increments.
 
     The job stops after each delivery and resumes from its checkpoint, as it would on a schedule.
     """
-    spark = table.sparkSession
+    spark = deliveries[0].sparkSession
     with Scratch(spark) as scratch:
         landing = scratch.new_location()
-        for delivery in _id_ranges(table, id_column, deliveries):
-            delivery.write.mode("append").parquet(landing)
-            catch_up(job(arriving_files(spark, landing, table.schema)))
-
-
-def _id_ranges(table: DataFrame, id_column: str, count: int) -> Iterator[DataFrame]:
-    lowest, highest = table.agg(F.zeroifnull(F.min(id_column)), F.zeroifnull(F.max(id_column))).first()
-    width = (highest - lowest) // count + 1
-    for start in range(lowest, highest + 1, width):
-        yield table.where(F.col(id_column).between(start, min(start + width - 1, highest)))
+        for number, rows in enumerate(deliveries):
+            folder = f"{landing}/{number}"
+            rows.write.option("maxRecordsPerFile", _file_rows(rows, increments)).parquet(folder)
+            file_count = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+            catch_up(job(arriving_files(spark, f"{landing}/*", rows.schema, ceil(file_count / increments))))
+
+
+def _file_rows(rows: DataFrame, increments: int) -> int:
+    """Rows to a file, so that an increment has a file for every core as long as none gets tiny."""
+    per_increment = rows.count() / increments
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return ceil(per_increment / min(cores, 1 + per_increment // _SMALL_FILE_ROWS))

@@ -113,14 +113,15 @@ def read_submissions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_log_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stream the time logs into a typed table and a quarantine, and return their control totals."""
-    folder = new_folder(spark, "log-intake")
-    replay(Tables(spark, sf_dir).time_logs, "log_id", lambda entries: ingest_entries(entries, folder))
+    """Stream the time logs into a typed table and a quarantine, with a restart halfway; return control totals."""
+    logs, folder = Tables(spark, sf_dir).time_logs, new_folder(spark, "log-intake")
+    is_early = F.col("log_id") <= logs.agg(F.zeroifnull(F.avg("log_id")).cast("long")).first()[0]
+    replay(lambda entries: ingest_entries(entries, folder), logs.where(is_early), logs.where(~is_early), increments=2)
     return intake_totals(spark, folder)
 
 
 def stream_log_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the time logs without their double clicks, and return the submissions kept."""
     folder = new_folder(spark, "submissions")
-    replay(Tables(spark, sf_dir).time_logs, "log_id", lambda entries: deduplicate_entries(entries, folder))
+    replay(lambda entries: deduplicate_entries(entries, folder), Tables(spark, sf_dir).time_logs)
     return read_submissions(spark, folder)

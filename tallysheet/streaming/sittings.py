@@ -85,5 +85,5 @@ def read_sittings(spark: SparkSession, folder: str) -> DataFrame:
 def stream_submission_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the time logs into sittings, which show who fills in many days at once from memory."""
     folder = new_folder(spark, "sittings")
-    replay(Tables(spark, sf_dir).time_logs, "log_id", lambda entries: track_sittings(entries, folder))
+    replay(lambda entries: track_sittings(entries, folder), Tables(spark, sf_dir).time_logs)
     return read_sittings(spark, folder)

@@ -105,7 +105,7 @@ def read_downtime(spark: SparkSession, folder: str) -> DataFrame:
 def stream_worker_month_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the time logs into activity hours per batch, worker and month, and return that table."""
     folder = new_folder(spark, "worker-month-totals")
-    replay(Tables(spark, sf_dir).time_logs, "log_id", lambda entries: total_worker_months(entries, folder))
+    replay(lambda entries: total_worker_months(entries, folder), Tables(spark, sf_dir).time_logs)
     return read_worker_months(spark, folder)
 
 
@@ -113,12 +113,12 @@ def stream_daily_industry_hours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the time logs into daily hours per industry, and return that table."""
     tables, folder = Tables(spark, sf_dir), new_folder(spark, "daily-industry-hours")
     industries = materialize(tables.industries, "industries")
-    replay(tables.time_logs, "log_id", lambda entries: total_industry_days(entries, industries, folder))
+    replay(lambda entries: total_industry_days(entries, industries, folder), tables.time_logs)
     return read_industry_days(spark, folder)
 
 
 def stream_downtime_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the time logs into sliding 24-hour windows of downtime, in which outages stand out."""
     folder = new_folder(spark, "downtime")
-    replay(Tables(spark, sf_dir).time_logs, "log_id", lambda entries: watch_downtime(entries, folder))
+    replay(lambda entries: watch_downtime(entries, folder), Tables(spark, sf_dir).time_logs)
     return read_downtime(spark, folder)

@@ -15,6 +15,7 @@ BATCHES = ["B1", "B1", "B1", "b1", "B1 ", "B2", "B3", "B4", "007", "7", "", None
 WORKERS = ["W01", "W01", "W01", "W02", "W03", "W04", "w01", "W-01", "01", "W01 ", "", None, " "]
 NAMES = ["Ada Lund", " Ada Lund", "Lund, Ada", "ADA LUND", "Bo Ek", "Bo", " ", "", None]
 LABELS = ["A", "A", "A", "a", "A\t", "x\ry", "", None]
+MONTH_LABELS = ["January", "January", "feb 2024", "Sep-24", " Sep-25\t", "Q3", "Later", "", None]
 RESOURCES = ["Remote", "remote", " Remote\n", "REMOTE ", " remote", "Remot", "Inhouse", "", None]
 WORK_TYPES = ["Annotation", "qc", "QC ", "Q.C.", "tracking", "Project", "DL", "a`b", "é", "50%", "", None]
 NUMBERS = ["8", "8", "2.5", "0", "40", "007", ".5", "6.", "+4", "-3", "1e1", "1,200", " 2\t", "3 ", "", None,
@@ -62,6 +63,8 @@ def _assignment(rng: random.Random) -> dict:
         **{name: rng.choice(LABELS) for name in schema.ROW_CELLS},
         **{name: _number(rng, infinite=0.02) for name in schema.MEASURES},
         "batch": rng.choice(BATCHES),
+        "month_label": rng.choice(MONTH_LABELS),
+        "industry": rng.choice(["Retail", " health", "Other", "", None]),
         "worker_id": rng.choice(WORKERS),
         "worker_name": rng.choice(NAMES),
         "resource_type": rng.choice(RESOURCES),

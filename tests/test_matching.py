@@ -3,9 +3,11 @@
 from collections import Counter, defaultdict
 
 import pytest
+from pandas.testing import assert_frame_equal
 
+from tallysheet.plans.analytics.logged import assigned_vs_logged
 from tallysheet.plans.quality.batches import batch_name_suggestions
-from tallysheet.plans.workforce.people import resolve_people, resolve_worker_identities
+from tallysheet.plans.workforce.people import assigned_vs_logged_by_person, resolve_people, resolve_worker_identities
 from tallysheet.plans.workforce.pools import staffing_pools
 from tests.brute_force import components, edit_distance
 from tests.support import frame, query_typed, records, values
@@ -70,3 +72,14 @@ def test_every_mistyped_id_finds_its_person(spark, sample_folder):
     assert [(found.assignment_count.sum(), found.entry_count.sum())] == query_typed(
         sample_folder, "SELECT (SELECT count(*) FROM assignments) AS rows, count(*) FROM time_logs"
     )
+
+
+def test_persons_reunite_logs_and_assignments_without_losing_any(spark, sample_folder):
+    by_id = assigned_vs_logged(spark, sample_folder).toPandas()
+    by_id["person_id"] = ("W" + by_id.worker_id.str.extract(r"(\d+)")[0]).fillna("")
+    amounts = ["assignment_count", "entry_count", "effective_hours", "logged_hours"]
+    expected = by_id.groupby(["batch", "person_id"])[amounts].sum()
+
+    by_person = assigned_vs_logged_by_person(spark, sample_folder).toPandas()
+    assert len(by_person) < len(by_id)
+    assert_frame_equal(by_person.set_index(["batch", "person_id"]).sort_index()[amounts].fillna(0), expected)

@@ -24,7 +24,8 @@ def change_later_rows(sheet, columns, change):
 @pytest.mark.parametrize("tables", ["odd_folder", "sample_folder"])
 def test_adjusted_accuracy_is_the_penalised_least_squares_solution(request, spark, tables):
     folder = request.getfixturevalue(tables)
-    rows = query_typed(folder, "SELECT worker_id, batch, rating FROM sheet WHERE rating >= 0 AND '' NOT IN (worker_id, batch)")
+    rated = "sheet WHERE rating IS NOT NULL AND '' NOT IN (worker_id, batch)"
+    rows = query_typed(folder, f"SELECT worker_id, batch, rating FROM {rated}")
     subjects = sorted({("worker", row[0]) for row in rows} | {("batch", row[1]) for row in rows})
     design = np.array([[s in (("worker", w), ("batch", b)) for s in subjects] for w, b, _ in rows], dtype=float)
     ratings = np.array([row[2] for row in rows])

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tallysheet.operators.graphs import connected_components, roll_up_forest
 from tallysheet.operators.joins import lookup
+from tallysheet.operators.quantiles import exact_quantiles
 from tallysheet.operators.spelling import one_edit_pairs
-from tallysheet.operators.windows import exact_quantiles, sliced_window
+from tallysheet.operators.windows import sliced_window
 from tallysheet.sources.workspace import Scratch
 from tests.brute_force import components, edit_distance
 from tests.support import values

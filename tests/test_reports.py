@@ -3,6 +3,7 @@
 import pytest
 
 from tallysheet.operators.work_types import observed_work_types, type_columns
+from tallysheet.plans.reports.inputs import ReportInputs
 from tallysheet.plans.reports.project import build_project_report
 from tallysheet.plans.reports.worker_month import build_worker_month_report
 from tests.support import frame, records, values
@@ -32,7 +33,7 @@ TASKS = [("B1", "Health"), ("B2", "Energy")]
 def inputs(spark):
     def build(assignments=ASSIGNMENTS, logs=LOGS, tasks=TASKS):
         task_rows = spark.createDataFrame(tasks, "batch string, industry string")
-        return frame(spark, "assignments", assignments), frame(spark, "time_logs", logs), task_rows
+        return ReportInputs.of(frame(spark, "assignments", assignments), frame(spark, "time_logs", logs), task_rows)
 
     return build
 
@@ -43,7 +44,7 @@ def approx(*rows):
 
 def test_project_report_totals_each_booking(inputs):
     columns = "batch start_date industry effective_hours bonus penalty final_hours accuracy billing_hours"
-    assert values(build_project_report(*inputs()), columns) == approx(
+    assert values(build_project_report(inputs()), columns) == approx(
         ("B1", "2024-01-22", "Health", 50, 5, 1, 54, 0.425, 62),
         ("B1", "2024-02-05", "Health", 8, 0, 0, 8, 0.9, 8),
         ("B2", "2023-12-31", "Energy", 62, 2, 0, 124, 1, 100),
@@ -53,7 +54,7 @@ def test_project_report_totals_each_booking(inputs):
 
 
 def test_project_report_repeats_batch_totals(inputs):
-    report = build_project_report(*inputs())
+    report = build_project_report(inputs())
     assert report.columns[20:] == ["type_ANNOTATION", "type_QC", "type_REVIEW", "type_TRACKING"]
     assert values(report, " ".join(["batch", *report.columns[15:]])) == [
         *[("B1", 54, 8, 6, 1.5, 4.5, 44, 18, 0, 0)] * 2,
@@ -63,8 +64,9 @@ def test_project_report_repeats_batch_totals(inputs):
 
 
 def test_worker_month_report_shares_hours_and_repeats_the_rest(inputs):
-    columns = "report_month batch worker_id resource_type final_hours bonus accuracy billing_hours qa_hours logged_hours"
-    assert values(build_worker_month_report(*inputs()), columns) == approx(
+    keys = "report_month batch worker_id resource_type"
+    amounts = "final_hours bonus accuracy billing_hours qa_hours logged_hours"
+    assert values(build_worker_month_report(inputs()), f"{keys} {amounts}") == approx(
         ("2023-12", "B2", "W1", " REMOTE ", 2, 2, 1, 100, 0, 1.5),
         ("2024-01", "B1", "W1", "REMOTE", 27, 5, 0.9, 62, 0.5, 5),
         ("2024-01", "B2", "W1", " REMOTE ", 62, 2, 1, 100, 0, 1.5),
@@ -77,28 +79,28 @@ def test_worker_month_report_shares_hours_and_repeats_the_rest(inputs):
 
 def test_a_batch_counts_once_per_task_but_its_logs_do_not(inputs):
     given = inputs(assignments=ASSIGNMENTS[:2], tasks=[("B1", "Health"), ("B1", "Health"), ("B1", "Retail")])
-    assert values(build_project_report(*given), "industry final_hours accuracy remote_hours logged_hours") == approx(
+    assert values(build_project_report(given), "industry final_hours accuracy remote_hours logged_hours") == approx(
         ("Health", 108, 0.425, 162, 6), ("Retail", 54, 0.425, 162, 6)
     )
-    january = build_worker_month_report(*given, months=["2024-01"])
+    january = build_worker_month_report(given, months=["2024-01"])
     assert values(january, "industry final_hours logged_hours") == [("Health", 54, 5), ("Retail", 27, 5)]
 
 
 def test_without_logs_or_tasks(inputs):
     given = inputs(logs=[], tasks=[])
-    assert set(values(build_project_report(*given), "industry logged_hours")) == {("Not Set", 0)}
-    assert set(values(build_worker_month_report(*given), "industry logged_hours")) == {("Not Set", None)}
+    assert set(values(build_project_report(given), "industry logged_hours")) == {("Not Set", 0)}
+    assert set(values(build_worker_month_report(given), "industry logged_hours")) == {("Not Set", None)}
 
 
 def test_opposite_infinities_blank_a_total(inputs):
     logs = records("batch worker_id qa_min break_min", ("B2", "W1", "inf", "30"), ("B2", "W1", "-inf", "30"))
-    report = build_project_report(*inputs(assignments=ASSIGNMENTS[3:4], logs=logs))
+    report = build_project_report(inputs(assignments=ASSIGNMENTS[3:4], logs=logs))
     assert values(report, "logged_hours core_hours other_hours") == [(None, None, 1)]
 
 
 def test_any_text_can_be_a_work_type(inputs):
     types = ["", "Project", "Q.C.", "Q%2EC%2E", "QC ", "k", "\N{KELVIN SIGN}"]
-    report = build_project_report(*inputs(assignments=[{"work_type": name, "final_hours": "1"} for name in types]))
+    report = build_project_report(inputs(assignments=[{"work_type": name, "final_hours": "1"} for name in types]))
     assert list(type_columns(report).values()) == sorted(name.upper() for name in types)
     assert values(report, " ".join(type_columns(report))) == [(1,) * len(types)]
 

@@ -19,7 +19,8 @@ def folder(request) -> str:
 @pytest.fixture
 def crowded_logs(spark):
     """More batches and workers than the sketches can hold exactly."""
-    batch = "CASE WHEN id % 3 = 1 THEN 'hot' WHEN id % 498 = 0 THEN 'heavy' WHEN id % 1002 = 3 THEN 'light' ELSE string(id) END"
+    batch = """CASE WHEN id % 3 = 1 THEN 'hot' WHEN id % 498 = 0 THEN 'heavy' WHEN id % 1002 = 3 THEN 'light'
+                    ELSE string(id) END"""
     rows = spark.range(0, 300_000, 1, 6).select(
         F.expr(batch).alias("batch"),
         F.expr("'W' || id % 90000").alias("worker_id"),

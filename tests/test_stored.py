@@ -9,7 +9,7 @@ import pytest
 from tallysheet.definitions import sql_definitions
 from tallysheet.plans.changes import assignments as sheet_changes
 from tallysheet.plans.changes import industries as task_changes
-from tallysheet.plans.reports.worker_month import build_worker_month_report
+from tallysheet.plans.reports.inputs import ReportInputs
 from tallysheet.sources import stored, workspace
 from tallysheet.sources.tables import Tables
 from tests.support import assert_same_rows, frame, records, run_sql, values
@@ -88,12 +88,13 @@ def test_refresh_replaces_touched_months_and_drops_emptied_ones(spark, tmp_path)
     sheet = frame(spark, "assignments", records("start_date final_hours", ("2024-01-05", "1"), ("2024-02-05", "2")))
     moved = {"row_id": 2, "edited_at": datetime(2026, 1, 1), "is_deleted": False, "start_date": "2024-03-05"}
     edits = frame(spark, "assignment_edits", [moved | {"final_hours": "3"}])
-    logs, tasks = frame(spark, "time_logs", []), spark.createDataFrame([], "batch string, industry string")
-    stored.write_partitions(build_worker_month_report(sheet, logs, tasks), str(tmp_path), "report_month", keep_others=False)
+    no_tasks = spark.createDataFrame([], "batch string, industry string")
+    inputs = ReportInputs.of(sheet, frame(spark, "time_logs", []), no_tasks)
+    sheet_changes.store_report(inputs, str(tmp_path))
     january = data_files(tmp_path / "report_month=2024-01")
 
     for _ in range(2):
-        assert sheet_changes.refresh_report(sheet, edits, logs, tasks, str(tmp_path)) == ["2024-02", "2024-03"]
+        assert sheet_changes.refresh_report(inputs, edits, str(tmp_path)) == ["2024-02", "2024-03"]
         assert values(spark.read.parquet(str(tmp_path)), "report_month final_hours") == [("2024-01", 1), ("2024-03", 3)]
     assert data_files(tmp_path / "report_month=2024-01") == january
 

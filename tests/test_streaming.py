@@ -49,7 +49,7 @@ class Landing:
     def __init__(self, spark, folder, declared=schema.TIME_LOGS):
         folder.mkdir()
         self.names = (folder / f"{n}.parquet" for n in count())
-        self.stream = arriving_files(spark, str(folder), declared, max_bytes=1)
+        self.stream = arriving_files(spark, str(folder), declared, max_files=1)
 
     def deliver(self, table) -> None:
         pq.write_table(table, next(self.names))
