@@ -38,14 +38,13 @@ def warn_if_undefined(field_defs: DataFrame, field_id: str) -> None:
 
 def decode_dropdown(rows: DataFrame, field_defs: DataFrame) -> DataFrame:
     """Replace the column ``field``, an ``(id, value)`` or null, by its ``value_kind`` and ``label``."""
-    options = field_options(field_defs).select(
-        F.col("field_id").alias("_defined_id"), "option_ids", "option_names"
-    )
+    options = field_options(field_defs).select(F.col("field_id").alias("_field_id"), "option_ids", "option_names")
     value = F.col("field.value")
+    value_kind = F.when(F.col("field").isNull(), "absent").otherwise(json_kind(value))
     label = dropdown_label(value, F.col("value_kind"), F.col("option_ids"), F.col("option_names"))
     return (
-        rows.withColumn("value_kind", F.when(F.col("field").isNull(), "absent").otherwise(json_kind(value)))
-        .join(options, F.col("field.id") == F.col("_defined_id"), "left")
+        rows.withColumns({"_field_id": F.col("field.id"), "value_kind": value_kind})
+        .transform(lookup, options, ["_field_id"])
         .withColumn("label", F.coalesce(label, F.lit(NOT_SET)))
         .drop("field", *options.columns)
     )

@@ -1,16 +1,18 @@
-"""Many-to-one joins, and reducing a table to one row per key."""
+"""Joins that survive hot keys, and reducing a table to one row per key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallysheet.operators.columns import where_present
+
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join facts, in which one key may hold most rows, to a table with few rows per key.
 
-    Nothing is broadcast by force. Adaptive execution broadcasts the table if it measures small, and
-    otherwise splits a hot key's partition over many tasks. It can only split a join that reads two
+    Nothing is broadcast by force. Spark broadcasts the table if it is under the size threshold, and otherwise
+    adaptive execution splits a hot key's partition over many tasks. It can only split a join that reads two
     shuffles of its own, which is not so when a neighbouring aggregation shares the join's partitioning.
     Joining on the keys' hash as well rules that sharing out. The keys must have equal types on both sides.
     """
@@ -22,6 +24,19 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     )
 
 
+def lookup_matches(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like :func:`lookup`, without the facts that find nothing. An inner join could broadcast the facts."""
+    return where_present(lookup(facts, table.withColumn("_found", F.lit(True)), keys), "_found").drop("_found")
+
+
+def large(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the facts, so that it is never broadcast.
+
+    Spark estimates sizes from compressed files, and takes many millions of narrow rows for a few megabytes.
+    """
+    return rows.hint("merge")
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row that comes first by ``order``. An aggregate, so hot keys shrink before the shuffle."""
     return _one_per_key(rows, keys, order, F.min_by)
@@ -32,7 +47,7 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _one_per_key(rows, keys, order, F.max_by)
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick) -> DataFrame:
+def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable) -> DataFrame:
     others = F.struct(*[name for name in rows.columns if name not in keys])
     return rows.groupBy(*keys).agg(pick(others, F.struct(*order)).alias("_row")).select(*keys, "_row.*")
 
@@ -41,7 +56,7 @@ def newer_than(changes: DataFrame, stored: DataFrame, key: str, version: Sequenc
     """The changes whose key is not stored or is stored at a lower version. Null versions are the lowest."""
     held = stored.select(key, F.struct(*version).alias("_held"))
     is_newer = F.col("_held").isNull() | (F.struct(*version) > F.col("_held"))
-    return changes.join(held, key, "left").where(is_newer).drop("_held")
+    return changes.join(large(held), key, "left").where(is_newer).drop("_held")
 
 
 def stack(first: DataFrame, *others: DataFrame) -> DataFrame:

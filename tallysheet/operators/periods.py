@@ -1,5 +1,6 @@
 """Operators on periods, held as the date columns ``first_day`` and ``last_day``, both included."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,9 +28,13 @@ def with_period(rows: DataFrame, start: str = "start_date", end: str = "end_date
 
 
 def touches_any(months: Iterable[str]) -> Column:
-    """Whether a period has a day in one of the given ``yyyy-MM`` months."""
-    starts = F.split(F.lit(" ".join(months)), " ").cast("array<date>")
-    return F.exists(starts, lambda start: start.between(month_of("first_day"), F.col("last_day")))
+    """Whether a period has a day in one of the given ``yyyy-MM`` months: one test per unbroken run of them."""
+    runs = defaultdict(list)
+    for place, month in enumerate(sorted(months)):
+        year, number = map(int, month.split("-"))
+        runs[year * 12 + number - place].append(month)
+    tests = [f"last_day >= date '{run[0]}' AND first_day <= last_day(date '{run[-1]}')" for run in runs.values()]
+    return F.expr(" OR ".join(tests))
 
 
 def expand_months(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallysheet.operators.joins import lookup
+from tallysheet.operators.joins import lookup_matches
 
 # Values in one band differ by about one percent, whatever their scale.
 _BANDS_PER_DOUBLING = 64
@@ -36,7 +36,7 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: Column, quantil
     )
     within_band = Window.partitionBy(*keys, "_band").orderBy(size)
     ranked = (
-        lookup(values, wanted_bands, [*keys, "_band"], "inner")
+        lookup_matches(values, wanted_bands, [*keys, "_band"])
         .groupBy(*keys, "_band", "_before", "value_count", "_value")
         .count()
         .withColumn("_through", F.col("_before") + F.sum("count").over(within_band))

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallysheet.operators.joins import large
+
 
 def one_edit_pairs(typed: DataFrame, known: DataFrame) -> DataFrame:
     """Every ``(typed, known, distance)`` with an edit distance of 0 or 1.
@@ -12,7 +14,8 @@ def one_edit_pairs(typed: DataFrame, known: DataFrame) -> DataFrame:
     variants, and only the texts that meet are compared. How many texts can share a variant is limited by
     their length and alphabet, not by how many there are.
     """
-    candidates = _variants(typed, "typed").join(_variants(known, "known"), "variant").drop("variant").distinct()
+    meetings = _variants(typed, "typed").join(large(_variants(known, "known")), "variant")
+    candidates = meetings.drop("variant").distinct()
     return (
         candidates.join(typed.withColumn("typed_id", F.xxhash64("typed")), "typed_id")
         .join(known.withColumn("known_id", F.xxhash64("known")), "known_id")

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallysheet.operators.joins import large
+
 
 def sliced_window(
     rows: DataFrame,
@@ -18,7 +20,7 @@ def sliced_window(
 ) -> DataFrame:
     """Lag, lead and running sums per key, without sorting a whole key in one task.
 
-    ``slice_by`` cuts each key's rows into slices and must never fall as ``order`` rises, like the hour of
+    ``slice_by`` cuts each key's rows into slices and must never fall as ``order`` rises, like the day of
     a timestamp. Slices are sorted apart from each other. Only one summary row per slice passes through a
     window over the whole key, to carry values across the cuts.
 
@@ -50,4 +52,4 @@ def sliced_window(
 
     sliced = rows.withColumn("_slice", slice_by)
     slices = sliced.groupBy(*keys, "_slice").agg(*[value.alias(name) for name, value in summary.items()])
-    return sliced.join(slices.withColumns(carried), [*keys, "_slice"]).withColumns(result).drop("_slice")
+    return sliced.join(large(slices.withColumns(carried)), [*keys, "_slice"]).withColumns(result).drop("_slice")

@@ -7,7 +7,7 @@ from tallysheet.functions import cells
 from tallysheet.functions.arithmetic import hours, share_of, sums
 from tallysheet.functions.calendar import month_label, month_of, months_apart
 from tallysheet.operators.industries import join_industry
-from tallysheet.operators.joins import lookup
+from tallysheet.operators.joins import large, lookup
 from tallysheet.operators.periods import expand_months, part_in_month
 from tallysheet.operators.timesheets import dated_entries, typed_assignments, typed_entries
 from tallysheet.schema import ACTIVITIES, COUNTERS
@@ -114,9 +114,9 @@ def match_entries(assignments: DataFrame, logs: DataFrame) -> DataFrame:
         .otherwise("outside_period")
     )
     return (
-        lookup(typed_entries(logs), assigned, _PAIR)
+        lookup(typed_entries(logs), large(assigned), _PAIR)
         .withColumn("month_start", month_of("work_day"))
-        .transform(lookup, calendars, [*_PAIR, "month_start"])
+        .transform(lookup, large(calendars), [*_PAIR, "month_start"])
         .withColumn("covering", covering)
         .select(
             "log_id",

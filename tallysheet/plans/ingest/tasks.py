@@ -6,12 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallysheet.functions.dropdowns import custom_field
-from tallysheet.operators.industries import (
-    decode_dropdown,
-    field_options,
-    warn_if_undefined,
-    with_task_industry,
-)
+from tallysheet.operators.industries import decode_dropdown, field_options, warn_if_undefined, with_task_industry
 from tallysheet.schema import INDUSTRY_FIELD
 from tallysheet.sources import tracker
 from tallysheet.sources.tables import Tables

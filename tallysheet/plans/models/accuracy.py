@@ -8,7 +8,7 @@ follow directly; the workers' are found by conjugate gradients.
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallysheet.functions import cells
@@ -37,7 +37,7 @@ def adjust_accuracy(assignments: DataFrame, penalty: float = 5.0, tolerance: flo
         effects = _solve_worker_effects(pairs, penalty, tolerance, scratch)
         pairs = lookup(pairs, effects, ["worker_id"])
 
-        def subjects(kind: str, key: str, effect) -> DataFrame:
+        def subjects(kind: str, key: str, effect: Column) -> DataFrame:
             return pairs.groupBy(F.lit(kind).alias("subject_kind"), F.col(key).alias("subject")).agg(
                 F.sum("n").alias("rated_count"),
                 (F.sum("total") / F.sum("n")).alias("raw_accuracy"),

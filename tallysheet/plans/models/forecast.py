@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallysheet.functions.arithmetic import hours, sums
@@ -16,7 +16,7 @@ from tallysheet.sources.workspace import materialize
 FORECAST_START = date(2025, 12, 1)
 
 # A week weighs this much of the week after it: in an industry's level, and in the shape of the week.
-_LEVEL_MEMORY = 0.85
+_LEVEL_MEMORY = 0.92
 _SHAPE_MEMORY = 0.98
 
 
@@ -42,7 +42,7 @@ def forecast_hours(daily: DataFrame, start: date, days: int = 28) -> DataFrame:
     history = daily.where(F.col("day") < start).withColumn("age", F.datediff(F.lit(start), "day"))
     weeks_back = F.floor((F.col("age") - 1) / 7)
 
-    def faded_hours(memory: float):
+    def faded_hours(memory: float) -> Column:
         return F.sum(F.col("plausible_hours") * F.pow(F.lit(memory), weeks_back))
 
     weight_of_all_weeks = (1 - F.pow(F.lit(_LEVEL_MEMORY), F.max(weeks_back) + 1)) / (1 - _LEVEL_MEMORY)

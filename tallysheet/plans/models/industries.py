@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallysheet.functions import cells
 from tallysheet.operators.columns import convert, no_rows
 from tallysheet.operators.industries import join_industry
-from tallysheet.operators.joins import lookup
+from tallysheet.operators.joins import lookup, lookup_matches
 from tallysheet.operators.timesheets import typed_assignments
 from tallysheet.plans.models.learning import TRAINING_CUTOFF
 from tallysheet.schema import NOT_SET
@@ -60,7 +60,7 @@ def classify_batches(assignments: DataFrame, industries: DataFrame, cutoff: date
     )
     lift = F.exp(F.sum(F.col("share") * F.log1p(F.col("seen") / F.col("prior"))))
     verdicts = (
-        lookup(clues.where(~is_training).drop("industry"), evidence, ["clue", "value"], "inner")
+        lookup_matches(clues.where(~is_training).drop("industry"), evidence, ["clue", "value"])
         .groupBy("batch", "industry", "prior")
         .agg((F.col("prior") * lift).alias("weight"))
         .groupBy("batch")

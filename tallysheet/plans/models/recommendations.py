@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallysheet.functions import cells
 from tallysheet.functions.arithmetic import sums
-from tallysheet.operators.joins import last_per_key, lookup
+from tallysheet.operators.joins import last_per_key, lookup, lookup_matches
 from tallysheet.operators.timesheets import dated_assignments
 from tallysheet.operators.windows import sliced_window
 from tallysheet.plans.models.learning import TRAINING_CUTOFF
@@ -18,7 +18,7 @@ from tallysheet.sources.workspace import materialize
 _EVERYONE = ""
 # An assignment that began this many days ago counts a quarter of one that began today.
 _FADING_DAYS = 120
-_RANKING_SLICES = 10_000
+_RANKING_SLICES = 1000
 
 
 def recommend(assignments: DataFrame, cutoff: date, places: int = 5) -> DataFrame:
@@ -45,12 +45,12 @@ def recommend(assignments: DataFrame, cutoff: date, places: int = 5) -> DataFram
         last_per_key(leads, ["project"], ["activity", "lead"]).select("project", in_teams), "project-teams"
     )
     crews = lookup(history.select("project", "worker_id"), teams, ["project"])
-    taken = lookup(crews, rosters, ["team", "worker_id"], "inner")
+    taken = lookup_matches(crews, rosters, ["team", "worker_id"])
 
     best_first = Window.partitionBy("project").orderBy(F.desc("score"), "worker_id")
     joined = work.where("later").groupBy("project", "worker_id").agg(F.lit(True).alias("hit"))
     return (
-        lookup(_open_ranks(teams, taken, places), rosters, ["team", "rank"], "inner")
+        lookup_matches(_open_ranks(teams, taken, places), rosters, ["team", "rank"])
         .groupBy("project", "worker_id")
         .agg(F.max("score").alias("score"))
         .withColumn("place", F.row_number().over(best_first))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallysheet.functions.arithmetic import hours, sums
 from tallysheet.functions.calendar import months_apart
+from tallysheet.operators.joins import large
 from tallysheet.operators.timesheets import typed_assignments, typed_entries
 from tallysheet.plans.reports.inputs import ReportInputs
 from tallysheet.plans.reports.project import build_project_report
@@ -63,7 +64,7 @@ def reconcile_logged_hours(assignments: DataFrame, logs: DataFrame, tasks: DataF
         typed_entries(logs)
         .groupBy(*pair)
         .agg(*hours("logged"))
-        .join(merged_rows, pair, "left")
+        .join(large(merged_rows), pair, "left")
         .groupBy("batch")
         .agg(
             *sums("logged_hours"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallysheet.functions import cells
 from tallysheet.functions.arithmetic import NEGLIGIBLE, in_hours, sums
 from tallysheet.operators.columns import where_present
-from tallysheet.operators.joins import lookup
+from tallysheet.operators.joins import lookup_matches
 from tallysheet.operators.quantiles import exact_quantiles
 from tallysheet.operators.timesheets import dated_entries, typed_assignments, typed_entries
 from tallysheet.schema import MINUTES_PER_DAY, SHEET_COLUMNS
@@ -24,7 +24,7 @@ def find_repeated_rows(assignments: DataFrame) -> DataFrame:
         .where(F.col("copies") > 1)
     )
     return (
-        lookup(rows, groups, ["content"], "inner")
+        lookup_matches(rows, groups, ["content"])
         .where(F.col("row_id") != F.col("original_row_id"))
         .select("row_id", "original_row_id", "copies", "batch", "worker_id", "final_hours")
     )
@@ -47,13 +47,13 @@ def find_outlying_entries(logs: DataFrame, min_entries: int = 20, max_deviations
     medians = exact_quantiles(entries, ["worker_id"], total, {"median_minutes": 0.5})
     medians = materialize(medians.where(F.col("value_count") >= min_entries), "worker-medians")
     norms = exact_quantiles(
-        lookup(entries, medians, ["worker_id"], "inner"),
+        lookup_matches(entries, medians, ["worker_id"]),
         ["worker_id", "median_minutes"],
         deviation,
         {"mad_minutes": 0.5},
     )
     return (
-        lookup(entries, norms.where(spread > 0), ["worker_id"], "inner")
+        lookup_matches(entries, norms.where(spread > 0), ["worker_id"])
         .where(deviation > max_deviations * spread)
         .select(
             "log_id",

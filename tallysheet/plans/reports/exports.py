@@ -4,12 +4,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallysheet.functions import cells
+from tallysheet.operators.joins import stack
 from tallysheet.operators.periods import with_period
 from tallysheet.plans.reports import project, worker_month
 from tallysheet.plans.reports.inputs import ReportInputs
 from tallysheet.sources import sheets
 from tallysheet.sources.tables import Tables
-from tallysheet.sources.workspace import Scratch, new_folder
+from tallysheet.sources.workspace import Scratch, materialize, new_folder
+
+
+def outline_sheet(spark: SparkSession, location: str) -> DataFrame:
+    """One row with the number of a sheet's data lines, and the width and ends of its header."""
+    header = sheets.read_header(spark, location)
+    return sheets.read_lines(spark, location, header).agg(
+        F.count("*").alias("data_rows"),
+        F.lit(len(header)).alias("header_columns"),
+        F.lit(header[0]).alias("first_header"),
+        F.lit(header[-1]).alias("last_header"),
+    )
 
 
 def profile_sheet_columns(spark: SparkSession, location: str, key_count: int) -> DataFrame:
@@ -64,12 +76,9 @@ def republish_empty_report(spark: SparkSession, sf_dir: str) -> DataFrame:
         without_period = with_period(everything.assignments).where(F.col("first_day").isNull())
         for run_no, inputs in enumerate((everything, everything.with_assignments(without_period)), start=1):
             _export_worker_months(inputs, location)
-            header = sheets.read_header(spark, location)
-            data_rows = sheets.read_lines(spark, location, header).count()
-            found.append((run_no, data_rows, len(header), header[0], header[-1]))
-    return spark.createDataFrame(
-        found, "run_no int, data_rows bigint, header_columns int, first_header string, last_header string"
-    )
+            outline = outline_sheet(spark, location).select(F.lit(run_no).alias("run_no"), "*")
+            found.append(materialize(outline, "sheet-outline"))
+    return stack(*found)
 
 
 def _export_worker_months(inputs: ReportInputs, location: str) -> None:

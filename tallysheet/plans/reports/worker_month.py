@@ -9,7 +9,7 @@ from tallysheet.functions import cells
 from tallysheet.functions.arithmetic import sums
 from tallysheet.operators.columns import convert, null_non_finite
 from tallysheet.operators.industries import join_industry
-from tallysheet.operators.joins import lookup
+from tallysheet.operators.joins import large, lookup
 from tallysheet.operators.periods import prorate_by_month, touches_any
 from tallysheet.operators.timesheets import dated_assignments
 from tallysheet.plans.reports.inputs import ReportInputs
@@ -78,7 +78,7 @@ def build_worker_month_report(inputs: ReportInputs, months: Sequence[str] = ())
         join_industry(bookings, inputs.task_counts)
         .fillna({"task_count": 1})
         .transform(convert, MEASURES, lambda name: F.col(name) * F.col("task_count"))
-        .transform(lookup, total_worker_logs(inputs.minutes), ["batch", "worker_id"])
+        .transform(lookup, large(total_worker_logs(inputs.minutes)), ["batch", "worker_id"])
         .transform(prorate_by_month, WORKED_HOURS)
         .select(*HEADERS)
         .transform(null_non_finite)

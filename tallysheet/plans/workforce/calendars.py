@@ -9,7 +9,7 @@ from tallysheet.functions import cells
 from tallysheet.functions.arithmetic import hours, sums
 from tallysheet.functions.calendar import day_count, month_label, month_of
 from tallysheet.operators.industries import join_industry
-from tallysheet.operators.joins import lookup, stack
+from tallysheet.operators.joins import large, lookup, stack
 from tallysheet.operators.periods import expand_days, expand_months, merge_periods
 from tallysheet.operators.timesheets import dated_assignments, dated_entries
 from tallysheet.sources.tables import Tables
@@ -38,20 +38,21 @@ def find_double_bookings(assignments: DataFrame) -> DataFrame:
 
     booking = ["worker_id", "batch", "first_day", "last_day"]
     as_later = {name: f"later_{name}" for name in ("row_id", "batch", "first_day", "last_day")}
+    later_booking = [as_later.get(name, name) for name in booking]
     rows = materialize(_booked(assignments).select("row_id", *booking), "bookings")
     bookings = rows.select(*booking).distinct()
 
     running = bookings.withColumn("week", F.explode(F.sequence(week("first_day"), week("last_day"))))
     starting = bookings.withColumn("week", week("first_day")).withColumnsRenamed(as_later)
-    overlaps = lookup(running, starting, ["worker_id", "week"], "inner").where(
+    overlaps = lookup(running, large(starting), ["worker_id", "week"], "inner").where(
         F.col("later_first_day").between(F.col("first_day"), F.col("last_day"))
         & (F.col("batch") != F.col("later_batch"))
         & ((F.col("first_day") < F.col("later_first_day")) | (F.col("batch") < F.col("later_batch")))
     )
     overlap_end = F.least("last_day", "later_last_day")
     return (
-        lookup(overlaps, rows, booking, "inner")
-        .transform(lookup, rows.withColumnsRenamed(as_later), [as_later.get(n, n) for n in booking], "inner")
+        lookup(overlaps, large(rows), booking, "inner")
+        .transform(lookup, large(rows.withColumnsRenamed(as_later)), later_booking, "inner")
         .select(
             F.least("row_id", "later_row_id").alias("row_id_a"),
             F.greatest("row_id", "later_row_id").alias("row_id_b"),
@@ -118,7 +119,7 @@ def count_missing_log_days(assignments: DataFrame, logs: DataFrame, until: date)
     days_before_first = F.bit_count(missing.bitwiseAND(-missing) - 1)
     return (
         day_sets(due_days, "day", "due")
-        .join(day_sets(_logged(logs), "work_day", "logged"), ["worker_id", "month_start"], "left")
+        .join(large(day_sets(_logged(logs), "work_day", "logged")), ["worker_id", "month_start"], "left")
         .select(
             "worker_id",
             month_label("month_start").alias("report_month"),
@@ -153,7 +154,7 @@ def find_bench_gaps(assignments: DataFrame, logs: DataFrame, min_days: int = 7)
     )
     return (
         expand_months(gaps)
-        .join(days, in_gap, "left")
+        .join(large(days), in_gap, "left")
         .groupBy(
             "worker_id",
             F.col("first_day").alias("gap_start"),

@@ -7,10 +7,10 @@ from tallysheet.schema import TYPE_CONFIG
 
 FULL_PAGE = 100
 
-_TASK = """struct<
-    id: string, name: string, parent: string, status: string, date_created: string, archived: boolean,
-    custom_fields: array<struct<id: string, value: variant>>>"""
-_PAGE = f"struct<tasks: array<{_TASK}>, last_page: boolean>"
+_TASK_TEXTS = ("id", "name", "parent", "status", "date_created")
+_PAGE = f"""struct<last_page: boolean, tasks: array<struct<
+    {", ".join(f"{name}: string" for name in _TASK_TEXTS)},
+    archived: boolean, custom_fields: array<struct<id: string, value: variant>>>>>"""
 _FIELD_DOCUMENT = f"struct<fields: array<struct<id: string, type: string, type_config: {TYPE_CONFIG}>>>"
 _STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
@@ -28,14 +28,27 @@ def _with_document(rows: DataFrame, body: Column, shape: str) -> DataFrame:
     envelope = F.concat(F.lit('{"values":['), body, F.lit('],"closed":true}'))
     parsed = F.from_json(envelope, f"values array<{shape}>, closed boolean, corrupt string", _STRICT_JSON)
     whole = F.col("document.closed") & F.col("document.corrupt").isNull() & (F.size("document.values") == 1)
-    return rows.withColumn("document", parsed).withColumn(
-        "document", F.when(whole, F.get("document.values", 0))
-    )
+    return rows.withColumn("document", parsed).withColumn("document", F.when(whole, F.get("document.values", 0)))
+
+
+def _unless_mistyped(page: Column) -> Column:
+    """The page's text, or null if a task has another JSON value where a string belongs.
+
+    Spark would read such a value as its text. Only pages that look as if they had one are parsed to find out.
+    """
+    names = (*_TASK_TEXTS, "description")
+    suspicious = page.rlike(rf'"(?:{"|".join(names)})"\s*+:\s*+[^"n]')
+    tasks = F.from_json(page, f"tasks array<struct<{', '.join(f'{name}: variant' for name in names)}>>")["tasks"]
+
+    def is_mistyped(task: Column) -> Column:
+        return F.greatest(*[~F.schema_of_variant(task[name]).isin("STRING", "VOID") for name in names])
+
+    return F.when(suspicious & F.exists(tasks, is_mistyped), None).otherwise(page)
 
 
 def parse_pages(task_pages: DataFrame) -> DataFrame:
-    """Add ``readable`` and ``tasks`` to saved answers. Failed and cut-off answers have no tasks."""
-    body = F.when(F.col("http_status") == 200, F.col("body"))
+    """Add ``readable`` and ``tasks`` to saved answers. Failed, cut-off and misshapen answers have no tasks."""
+    body = F.when(F.col("http_status") == 200, _unless_mistyped(F.col("body")))
     return (
         _with_document(task_pages, body, _PAGE)
         .withColumns({"readable": F.col("document").isNotNull(), "tasks": F.col("document.tasks")})
@@ -64,20 +77,19 @@ def listed_tasks(pages: DataFrame) -> DataFrame:
     )
 
 
-def _read_documents(spark: SparkSession, location: str, shape: str, json_lines: bool) -> DataFrame:
+def _read_documents(spark: SparkSession, location: str, body: Column, shape: str, json_lines: bool) -> DataFrame:
     texts = spark.read.text(location, wholetext=not json_lines).select("value", "_metadata.file_path")
     # Spark passes over a file without content, which here is an answer that was never saved.
     if not json_lines and texts.count() < max(len(texts.inputFiles()), 1):
         raise ValueError(f"{location} is empty or holds an empty file")
     complaint = F.raise_error(F.concat(F.lit("unreadable tracker answer in "), "file_path"))
-    return _with_document(texts, F.col("value"), shape).select(
-        F.coalesce("document", complaint).alias("document")
-    )
+    return _with_document(texts, body, shape).select(F.coalesce("document", complaint).alias("document"))
 
 
 def read_task_files(spark: SparkSession, location: str, json_lines: bool = False) -> DataFrame:
     """The tasks in saved pages, one page to a file or to a line. A broken page fails the read."""
-    return listed_tasks(_read_documents(spark, location, _PAGE, json_lines).select("document.tasks"))
+    pages = _read_documents(spark, location, _unless_mistyped(F.col("value")), _PAGE, json_lines)
+    return listed_tasks(pages.select("document.tasks"))
 
 
 def write_task_files(task_pages: DataFrame, location: str) -> None:
@@ -89,7 +101,7 @@ def write_task_files(task_pages: DataFrame, location: str) -> None:
 def read_field_file(spark: SparkSession, location: str) -> DataFrame:
     """The definitions in a saved ``{"fields": [...]}`` document. A broken document fails the read."""
     return (
-        _read_documents(spark, location, _FIELD_DOCUMENT, json_lines=False)
+        _read_documents(spark, location, F.col("value"), _FIELD_DOCUMENT, json_lines=False)
         .select(F.posexplode("document.fields").alias("def_id", "field"))
         .select(
             F.col("def_id").cast("long"),

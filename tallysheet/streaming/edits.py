@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallysheet.functions.arithmetic import denoised
-from tallysheet.operators.joins import newer_than
+from tallysheet.operators.joins import lookup, newer_than
 from tallysheet.operators.periods import prorate_by_month
 from tallysheet.operators.timesheets import typed_assignments
-from tallysheet.plans.changes.assignments import EDIT_ORDER, last_edits, merge_edits, row_table, rows_after
-from tallysheet.schema import WORKED_HOURS
+from tallysheet.plans.changes.assignments import EDIT_ORDER, last_edits, rows_after
+from tallysheet.schema import ASSIGNMENT_EDITS, WORKED_HOURS
 from tallysheet.sources.stored import StoredTable
 from tallysheet.sources.tables import Tables
-from tallysheet.sources.workspace import cached, new_folder
-from tallysheet.streaming.increments import for_each_increment, replay
+from tallysheet.sources.workspace import new_folder
+from tallysheet.streaming.increments import append_increment, for_each_increment, read_appended, replay
 
 
 def _totals(spark: SparkSession, folder: str) -> StoredTable:
@@ -48,25 +48,28 @@ def _add(stored: DataFrame, differences: DataFrame) -> DataFrame:
 def track_project_months(edits: DataFrame, assignments: DataFrame, folder: str) -> DataStreamWriter:
     """Keep the totals of the edited sheet, starting from those of the unchanging ``assignments``.
 
-    Beside the totals, only the last edit of each edited row is stored. An edit that is newer takes back
-    what that edit, or else the original row, contributed; any other edit does nothing.
+    The sheet is never rewritten: beside the totals there is only a log of the edits that took effect. An
+    edit newer than its row's last one there takes back what that one, or else the original row, contributed.
+    Any other edit does nothing.
     """
+    location = f"{folder}/applied_edits"
 
     def apply(arrived: DataFrame, increment: int) -> None:
         spark = arrived.sparkSession
-        totals, applied = _totals(spark, folder), row_table(spark, f"{folder}/last_edits")
+        totals = _totals(spark, folder)
         if not totals.exists():
-            applied.create(last_edits(arrived).limit(0))
             totals.create(_fold(_contributions(_signed(assignments, 1))))
 
-        earlier = applied.read()
-        with cached(newer_than(last_edits(arrived), earlier, "row_id", EDIT_ORDER)) as fresh:
-            originals = assignments.join(fresh, "row_id", "left_semi").join(earlier, "row_id", "left_anti")
-            replaced = originals.unionByName(rows_after(earlier.join(fresh, "row_id", "left_semi")))
-            differences = _contributions(_signed(rows_after(fresh), 1).unionByName(_signed(replaced, -1)))
-            # The totals go first: they skip an increment that comes again, and need the edits as they were.
-            totals.merge(_fold(differences), _add, increment)
-        merge_edits(arrived, applied)
+        latest = last_edits(arrived)
+        logged = read_appended(spark, location, ASSIGNMENT_EDITS).where(F.col("increment") < increment)
+        earlier = last_edits(lookup(logged, latest, ["row_id"], "left_semi"))
+        append_increment(newer_than(latest, earlier, "row_id", EDIT_ORDER), location, increment)
+
+        fresh = read_appended(spark, location, ASSIGNMENT_EDITS).where(F.col("increment") == increment)
+        originals = assignments.join(fresh, "row_id", "left_semi").join(earlier, "row_id", "left_anti")
+        replaced = originals.unionByName(rows_after(earlier.join(fresh, "row_id", "left_semi")))
+        differences = _contributions(_signed(rows_after(fresh), 1).unionByName(_signed(replaced, -1)))
+        totals.merge(_fold(differences), _add, increment)
 
     return for_each_increment(edits, folder, apply)
 

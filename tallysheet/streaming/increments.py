@@ -4,10 +4,13 @@ from collections.abc import Callable, Sequence
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tallysheet.sources.stored import StoredTable
+from tallysheet.operators.columns import no_rows
+from tallysheet.sources import files
+from tallysheet.sources.stored import StoredTable, write_partitions
 from tallysheet.sources.workspace import Scratch
 
 StreamingJob = Callable[[DataFrame], DataStreamWriter]
@@ -40,6 +43,18 @@ def add_to_totals(
     table.merge(fold(rows), lambda stored, new: fold(stored.unionByName(new)), increment)
 
 
+def append_increment(rows: DataFrame, location: str, increment: int, *partition_columns: str) -> None:
+    """Append to a table in which each increment has folders of its own, so one that comes again replaces itself."""
+    numbered = rows.withColumn("increment", F.lit(increment))
+    write_partitions(numbered, location, *partition_columns, "increment", keep_others=True)
+
+
+def read_appended(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    """The rows appended so far, each with its ``increment``."""
+    schema = f"{schema}, increment bigint"
+    return spark.read.schema(schema).parquet(location) if files.exists(spark, location) else no_rows(spark, schema)
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Process everything that has arrived since the last run, then stop."""
     query = writer.trigger(availableNow=True).start()

@@ -6,40 +6,26 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallysheet import schema
 from tallysheet.functions import cells
-from tallysheet.functions.arithmetic import hours
+from tallysheet.functions.arithmetic import hours, in_hours
 from tallysheet.functions.calendar import month_label
-from tallysheet.operators.columns import no_rows
+from tallysheet.operators.joins import large
 from tallysheet.operators.timesheets import typed_entries
-from tallysheet.sources import files
-from tallysheet.sources.stored import write_partitions
 from tallysheet.sources.tables import Tables
 from tallysheet.sources.workspace import new_folder
-from tallysheet.streaming.increments import for_each_increment, replay
+from tallysheet.streaming.increments import append_increment, for_each_increment, read_appended, replay
 
 _ENTRIES = (
     "log_id bigint, submitted_at timestamp_ntz, batch string, worker_id string, work_day date, "
     + "".join(f"{name} double, " for name in schema.COUNTERS)
-    + "logged_min double, work_month string, increment bigint"
+    + "logged_min double, work_month string"
 )
-_QUARANTINE = f"{schema.TIME_LOGS}, outcome string, increment bigint"
+_QUARANTINE = f"{schema.TIME_LOGS}, outcome string"
 _SUBMISSIONS = (
-    "sent_day date, worker_id string, batch string, work_date string, logged_hours double, content binary, "
-    "sent_month string, increment bigint"
+    "sent_day date, worker_id string, batch string, work_date string, logged_hours double, "
+    "content binary, sent_month string"
 )
 
 
-def _append(rows: DataFrame, location: str, partition_column: str, increment: int) -> None:
-    """Each increment has folders of its own, so one that comes again replaces itself."""
-    numbered = rows.withColumn("increment", F.lit(increment))
-    write_partitions(numbered, location, partition_column, "increment", keep_others=True)
-
-
-def _read(spark: SparkSession, location: str, declared: str) -> DataFrame:
-    if not files.exists(spark, location):
-        return no_rows(spark, declared)
-    return spark.read.schema(declared).parquet(location)
-
-
 def ingest_entries(entries: DataFrame, folder: str) -> DataStreamWriter:
     """Append typed entries by work month, and quarantine raw those without a day, a batch or a worker."""
 
@@ -54,18 +40,18 @@ def ingest_entries(entries: DataFrame, folder: str) -> DataStreamWriter:
             month_label("work_day").alias("work_month"),
         )
         rejected = raw.where(outcome.isNotNull()).withColumn("outcome", outcome)
-        _append(accepted, f"{folder}/entries", "work_month", increment)
-        _append(rejected, f"{folder}/quarantine", "outcome", increment)
+        append_increment(accepted, f"{folder}/entries", increment, "work_month")
+        append_increment(rejected, f"{folder}/quarantine", increment, "outcome")
 
     return for_each_increment(entries, folder, apply)
 
 
 def read_entries(spark: SparkSession, folder: str) -> DataFrame:
-    return _read(spark, f"{folder}/entries", _ENTRIES)
+    return read_appended(spark, f"{folder}/entries", _ENTRIES)
 
 
 def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return _read(spark, f"{folder}/quarantine", _QUARANTINE)
+    return read_appended(spark, f"{folder}/quarantine", _QUARANTINE)
 
 
 def intake_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,31 +71,32 @@ def deduplicate_entries(entries: DataFrame, folder: str) -> DataStreamWriter:
     """Append each submission once: entries sent on one day whose cells agree are the same submission.
 
     Copies within an increment are merged before they are shuffled. Copies of earlier increments are found
-    by their digest among the stored submissions of the same days.
+    by their digest among the stored submissions of the same months.
     """
+    location = f"{folder}/submissions"
+    content = cells.fingerprint("work_date", *schema.LOG_HEADERS)
+    submissions = typed_entries(entries.where(F.col("submitted_at").isNotNull()).withColumn("content", content)).select(
+        F.col("submitted_at").cast("date").alias("sent_day"),
+        "worker_id",
+        "batch",
+        cells.text("work_date").alias("work_date"),
+        *in_hours("logged"),
+        "content",
+    )
 
-    def apply(raw: DataFrame, increment: int) -> None:
-        sent = raw.where(F.col("submitted_at").isNotNull())
-        submissions = typed_entries(sent.withColumn("content", cells.fingerprint("work_date", *schema.LOG_HEADERS)))
-        submissions = submissions.select(
-            F.col("submitted_at").cast("date").alias("sent_day"),
-            "worker_id",
-            "batch",
-            cells.text("work_date").alias("work_date"),
-            (F.col("logged_min") / 60).alias("logged_hours"),
-            "content",
-        )
-        months = [row[0] for row in sent.select(month_label("submitted_at")).distinct().collect()]
-        stored = _read(raw.sparkSession, f"{folder}/submissions", _SUBMISSIONS)
+    def apply(arrived: DataFrame, increment: int) -> None:
+        days = arrived.select("sent_day").distinct().collect()
+        months = sorted({row.sent_day.isoformat()[:7] for row in days})
+        stored = read_appended(arrived.sparkSession, location, _SUBMISSIONS)
         earlier = stored.where(F.col("sent_month").isin(months) & (F.col("increment") < increment))
-        new = submissions.distinct().join(earlier, ["sent_day", "content"], "left_anti")
-        _append(new.withColumn("sent_month", month_label("sent_day")), f"{folder}/submissions", "sent_month", increment)
+        new = arrived.distinct().join(large(earlier), ["sent_day", "content"], "left_anti")
+        append_increment(new.withColumn("sent_month", month_label("sent_day")), location, increment, "sent_month")
 
-    return for_each_increment(entries, folder, apply)
+    return for_each_increment(submissions, folder, apply)
 
 
 def read_submissions(spark: SparkSession, folder: str) -> DataFrame:
-    return _read(spark, f"{folder}/submissions", _SUBMISSIONS).drop("content", "sent_month", "increment")
+    return read_appended(spark, f"{folder}/submissions", _SUBMISSIONS).drop("content", "sent_month", "increment")
 
 
 def stream_log_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:

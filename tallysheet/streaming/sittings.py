@@ -1,12 +1,15 @@
 """Sittings: runs of a worker's form entries with at most half an hour between one and the next."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallysheet.functions import cells
 from tallysheet.functions.arithmetic import in_hours, sums
-from tallysheet.operators.periods import expand_days, with_run_start
+from tallysheet.functions.calendar import month_label
+from tallysheet.operators.periods import with_run_start
 from tallysheet.operators.timesheets import typed_entries
 from tallysheet.sources.stored import StoredTable, monthly_table
 from tallysheet.sources.tables import Tables
@@ -59,23 +62,26 @@ def track_sittings(entries: DataFrame, folder: str) -> DataStreamWriter:
             table.create(merge_sittings(arrived), increment)
         elif not table.has_applied(increment):
             with cached(arrived):
-                months = _months_within_reach(table, arrived)
-                table.replace(merge_sittings(table.read(months).unionByName(arrived)), months, increment)
+                if months := _months_within_reach(table, arrived):
+                    table.replace(merge_sittings(table.read(months).unionByName(arrived)), months, increment)
 
     return for_each_increment(parts, folder, apply)
 
 
 def _months_within_reach(table: StoredTable, arrived: DataFrame) -> list[str]:
-    """The months of new entries, and those in which sittings begin that come within a pause of their days."""
-    days = arrived.select(F.col("first_at").cast("date").alias("day")).distinct()
-    pause = F.expr(f"interval {PAUSE_MINUTES} minutes")
-    reaches = table.read().select(
-        F.col("first_at").cast("date").alias("first_at"),
-        (F.col("first_at") - pause).cast("date").alias("first_day"),
-        (F.col("last_at") + pause).cast("date").alias("last_day"),
+    """The months of new entries, and those in which sittings begin that come within a pause of them.
+
+    The bounds are plain comparisons, so Parquet statistics rule out the files of all other months.
+    """
+    pause = timedelta(minutes=PAUSE_MINUTES)
+    spans = arrived.groupBy(month_label("first_at")).agg(F.min("first_at"), F.max("first_at")).collect()
+    if not spans:
+        return []
+    within_reach = " OR ".join(
+        f"last_at >= timestamp_ntz '{first - pause}' AND first_at <= timestamp_ntz '{last + pause}'"
+        for _, first, last in spans
     )
-    reached = expand_days(reaches.distinct()).join(days, "day", "left_semi").select("first_at")
-    return table.partitions_of(reached.union(days))
+    return sorted({month for month, *_ in spans}.union(table.partitions_of(table.read().where(within_reach))))
 
 
 def read_sittings(spark: SparkSession, folder: str) -> DataFrame:

@@ -93,7 +93,7 @@ def watch_downtime(
     )
 
     def apply(all_windows: DataFrame, _: int) -> None:
-        all_windows.write.mode("overwrite").parquet(f"{folder}/windows")
+        all_windows.hint("rebalance").write.mode("overwrite").parquet(f"{folder}/windows")
 
     return for_each_increment(windows, folder, apply).outputMode("complete")
 

@@ -5,6 +5,7 @@ import json
 from tallysheet.plans.ingest.tasks import load_industry_dimension, load_task_pages
 from tallysheet.plans.quality.cells import triage_assignments
 from tallysheet.sources.tables import Tables
+from tallysheet.sources.tracker import parse_pages
 from tests.support import frame, records, values
 
 OPTIONS = records("id name", ("a", "Retail"), ("b", "Health"), ("c", "Energy"))
@@ -58,3 +59,17 @@ def test_every_assignment_is_accepted_or_quarantined_unchanged(spark, odd_folder
     fatal = {"bad_start", "end_before_start"}
     assert {bool(fatal & set(row.problems)) for row in quarantined.collect()} == {True}
     assert {bool(fatal & set(row.problems)) for row in accepted.collect()} == {False}
+
+
+def test_a_page_is_readable_only_in_the_documented_shape(spark):
+    tasks = {
+        '{"name": "7", "parent": null, "custom_fields": [{"id": "f", "value": {"id": 7, "name": 7}}]}': True,
+        '{"extra": {"name": 7}}': True,
+        '{"name": 7}': False,
+        '{"status": {"status": "open"}}': False,
+        '{"archived": "no"}': False,
+        '{"custom_fields": {}}': False,
+        "7": False,
+    }
+    pages = frame(spark, "task_pages", [{"http_status": 200, "body": f'{{"tasks": [null, {t}]}}'} for t in tasks])
+    assert values(parse_pages(pages), "fetch_id readable") == list(enumerate(tasks.values(), start=1))

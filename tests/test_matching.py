@@ -3,7 +3,6 @@
 from collections import Counter, defaultdict
 
 import pytest
-from pandas.testing import assert_frame_equal
 
 from tallysheet.plans.analytics.logged import assigned_vs_logged
 from tallysheet.plans.quality.batches import batch_name_suggestions
@@ -74,12 +73,13 @@ def test_every_mistyped_id_finds_its_person(spark, sample_folder):
     )
 
 
-def test_persons_reunite_logs_and_assignments_without_losing_any(spark, sample_folder):
-    by_id = assigned_vs_logged(spark, sample_folder).toPandas()
-    by_id["person_id"] = ("W" + by_id.worker_id.str.extract(r"(\d+)")[0]).fillna("")
-    amounts = ["assignment_count", "entry_count", "effective_hours", "logged_hours"]
-    expected = by_id.groupby(["batch", "person_id"])[amounts].sum()
-
-    by_person = assigned_vs_logged_by_person(spark, sample_folder).toPandas()
-    assert len(by_person) < len(by_id)
-    assert_frame_equal(by_person.set_index(["batch", "person_id"]).sort_index()[amounts].fillna(0), expected)
+def test_persons_reunite_logs_and_assignments_without_losing_any(spark, folder):
+    people = resolve_worker_identities(spark, folder).collect()
+    person = {(row.worker_id, row.worker_name): row.person_id or "" for row in people}
+    assigned, logged = (
+        Counter((batch, person[worker_id, name]) for batch, worker_id, name in query_typed(folder, query))
+        for query in ("SELECT batch, worker_id, worker_name FROM sheet", "SELECT batch, worker_id, '' FROM text_logs")
+    )
+    found = values(assigned_vs_logged_by_person(spark, folder), "batch person_id assignment_count entry_count")
+    assert found == sorted((*pair, assigned[pair], logged[pair]) for pair in assigned | logged)
+    assert len(found) < assigned_vs_logged(spark, folder).count()

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallysheet import schema
 from tallysheet.definitions import sql_definitions
+from tallysheet.sources.stored import StoredTable
 from tallysheet.sources.tables import Tables
 from tallysheet.streaming import budgets, edits, intake, sittings, totals
 from tallysheet.streaming.increments import arriving_files, catch_up
@@ -128,7 +129,7 @@ def test_edits_count_once_after_a_stop_between_their_two_tables(spark, tmp_path,
 
     landing.deliver(arrow_table("assignment_edits", [edit(1, 9), edit(2, 9, start_date="2024-02-01", final_hours="5")]))
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped for the test"):
-        patched.setattr(edits, "merge_edits", stop)
+        patched.setattr(StoredTable, "merge", stop)
         catch_up(edits.track_project_months(landing.stream, sheet, folder))
     landing.deliver(arrow_table("assignment_edits", [edit(1, 2, start_date="2024-01-05", final_hours="7")]))
     catch_up(edits.track_project_months(landing.stream, sheet, folder))
