@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallysheet.functions.dropdowns import custom_field
@@ -34,7 +34,8 @@ def load_task_pages(task_pages: DataFrame, tasks_location: str, quarantine_locat
     stored, loaded = save_measured(tasks, tasks_location)
     log.info("loaded %d tasks into %s", loaded["rows"], tasks_location)
 
-    unreadable = pages.where(~F.col("readable")).select(*task_pages.columns)
+    reason = F.when(F.col("http_status") != 200, "failed").when(~F.col("readable"), "broken")
+    unreadable = where_present(pages.select(*task_pages.columns, reason.alias("reason")), "reason")
     _, set_aside = save_measured(unreadable, quarantine_location)
     if set_aside["rows"]:
         log.warning("set %d unreadable pages aside in %s", set_aside["rows"], quarantine_location)
@@ -46,13 +47,12 @@ def load_industry_dimension(
 ) -> DataFrame:
     """Store and return one ``(batch, industry)`` row per listed task, so a batch can come twice."""
     warn_if_undefined(field_defs, field_id)
-    seen = Observation()
-    pages = tracker.parse_pages(task_pages).observe(seen, F.count_if(~F.col("readable")).alias("unreadable"))
+    pages = tracker.parse_pages(task_pages)
+    if unreadable := pages.agg(F.count_if(~F.col("readable"))).first()[0]:
+        log.warning("skipped %d unreadable task pages; their batches may lack an industry", unreadable)
     tasks = with_task_industry(tracker.listed_tasks(pages), field_defs, field_id)
     stored, measured = save_measured(tasks.select("batch", "industry"), location)
     log.info("stored the industry of %d tasks in %s", measured["rows"], location)
-    if unreadable := seen.get["unreadable"]:
-        log.warning("skipped %d unreadable task pages; their batches may lack an industry", unreadable)
     return stored
 
 

@@ -64,7 +64,8 @@ def recommend(assignments: DataFrame, cutoff: date, places: int = 5) -> DataFram
 def _rank_teams(members: DataFrame) -> DataFrame:
     """Every team's workers with their ``score`` and their ``rank`` by it, from 1."""
     activity = F.sum("activity")
-    score = activity / (1 + activity) + (F.col("team") != _EVERYONE).cast("int")
+    # Rounded, so that equal records tie in whatever order they were summed.
+    score = F.round(activity / (1 + activity) + (F.col("team") != _EVERYONE).cast("int"), 6)
     scores = members.groupBy("team", "worker_id").agg(
         score.alias("score"), (-score).alias("order"), F.lit(1).alias("workers")
     )

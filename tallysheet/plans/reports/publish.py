@@ -82,6 +82,8 @@ def _check(spark: SparkSession, locations: Locations) -> None:
     for outer, inner in permutations(folders, 2):
         if outer.endswith("_report") and folders[inner].startswith(folders[outer]):
             raise ValueError(f"writing {outer} would overwrite {inner}")
+    files.check_replaceable(spark, locations.project_report)
+    files.check_replaceable(spark, locations.merged_report)
 
 
 def _snapshot(scratch: Scratch, name: str, rows: DataFrame) -> DataFrame:

@@ -1,7 +1,12 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
+
 from pyspark.sql import SparkSession
 
+# What Spark leaves in an output folder: markers, hidden files, data files and partitions.
+_SPARK_OUTPUT = re.compile(r"[_.]|part-|\w+=")
+
 
 def resolve(spark: SparkSession, location: str):
     """The Hadoop file system and path of a location, with the session's credentials."""
@@ -20,6 +25,14 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def check_replaceable(spark: SparkSession, location: str) -> None:
+    """Refuse an output location that holds anything but earlier output, such as a mistyped folder."""
+    file_system, path = resolve(spark, location)
+    for entry in file_system.listStatus(path) if file_system.exists(path) else ():
+        if not _SPARK_OUTPUT.match(name := entry.getPath().getName()):
+            raise FileExistsError(f"will not replace {location}: {name} is not the output of a job")
+
+
 def read_note(spark: SparkSession, location: str) -> str:
     """The content of a small text file, empty if there is no such file."""
     file_system, path = resolve(spark, location)

@@ -1,4 +1,7 @@
-"""Sheets as folders of CSV files, each file with a header line."""
+"""Sheets as folders of CSV files, each file with a header line.
+
+Cells may hold line breaks, so a file cannot be split between tasks; a large sheet should be many files.
+"""
 
 import logging
 from collections.abc import Mapping, Sequence
@@ -11,6 +14,7 @@ from tallysheet.functions import cells
 from tallysheet.functions.arithmetic import finite_or_null
 from tallysheet.operators.columns import add_missing_columns
 from tallysheet.operators.joins import lookup
+from tallysheet.sources import files
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +37,7 @@ def write_sheet(rows: DataFrame, headers: Mapping[str, str], location: str, orde
     ascend by those columns and the files continue each other in name order. A sheet without rows is its
     header line alone.
     """
+    files.check_replaceable(rows.sparkSession, location)
     types = dict(rows.dtypes)
     written = Observation()
     (

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,10 +18,12 @@ from tallysheet.sources.workspace import cached
 
 
 def write_partitions(rows: DataFrame, location: str, *columns: str, keep_others: bool) -> set:
-    """Overwrite the partitions that ``rows`` fall in, and return their values in the first column.
+    """Overwrite a table, or just the partitions that ``rows`` fall in; return their values in the first column.
 
     The rebalance gives few files per partition and splits a partition that is too large for one task.
     """
+    if not keep_others:
+        files.check_replaceable(rows.sparkSession, location)
     written = Observation()
     (
         rows.hint("rebalance", columns[0])
@@ -40,8 +43,13 @@ def replace_partitions(rows: DataFrame, location: str, column: str, partitions:
     """
     emptied = set(partitions) - write_partitions(rows, location, column, keep_others=True)
     nothing = no_rows(rows.sparkSession, rows.drop(column).schema)
+
+    @inheritable_thread_target(rows.sparkSession)
+    def clear(value) -> None:
+        nothing.write.mode("overwrite").parquet(f"{location}/{column}={value}")
+
     with ThreadPoolExecutor() as pool:
-        list(pool.map(lambda value: nothing.write.parquet(f"{location}/{column}={value}", "overwrite"), emptied))
+        list(pool.map(clear, emptied))
 
 
 @dataclass(frozen=True)

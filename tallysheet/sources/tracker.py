@@ -95,7 +95,7 @@ def read_task_files(spark: SparkSession, location: str, json_lines: bool = False
 def write_task_files(task_pages: DataFrame, location: str) -> None:
     """Save the readable pages as JSON lines. A raw line break in valid JSON is only layout."""
     body = F.when(F.col("readable"), F.array(F.regexp_replace("body", r"[\r\n]", " ")))
-    parse_pages(task_pages).select(F.explode(body)).write.mode("overwrite").text(location)
+    parse_pages(task_pages).select(F.explode(body)).write.text(location)
 
 
 def read_field_file(spark: SparkSession, location: str) -> DataFrame:
@@ -116,4 +116,4 @@ def write_field_file(field_defs: DataFrame, location: str) -> None:
     """Save definitions as the tracker's single document. They are settings and do not grow with the data."""
     field = F.struct(F.col("field_id").alias("id"), F.col("field_type").alias("type"), "type_config")
     in_order = F.sort_array(F.collect_list(F.struct("def_id", field.alias("field"))))["field"]
-    field_defs.agg(F.to_json(F.struct(in_order.alias("fields")))).write.mode("overwrite").text(location)
+    field_defs.agg(F.to_json(F.struct(in_order.alias("fields")))).write.text(location)

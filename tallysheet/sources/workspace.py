@@ -35,6 +35,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def save(rows: DataFrame, location: str) -> DataFrame:
     """Create or fully replace a Parquet table, and return it as read back."""
+    files.check_replaceable(rows.sparkSession, location)
     rows.write.mode("overwrite").parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 

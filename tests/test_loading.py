@@ -44,6 +44,13 @@ def test_a_missing_field_definition_is_warned_of(spark, tmp_path, caplog):
     assert "no definition of the field cf_industry" in caplog.text
 
 
+def test_a_listing_without_a_readable_page_is_reported(spark, tmp_path, caplog, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    pages, definitions = frame(spark, "task_pages", ANSWERS[1:]), frame(spark, "field_defs", [{"field_id": "other"}])
+    assert load_industry_dimension(pages, definitions, str(tmp_path)).isEmpty()
+    assert "skipped 3 unreadable task pages" in caplog.text
+
+
 def test_unreadable_pages_are_quarantined_whole(spark, tmp_path):
     tasks = load_task_pages(frame(spark, "task_pages", ANSWERS), f"{tmp_path}/tasks", f"{tmp_path}/quarantine")
     assert values(tasks, "fetch_id custom_fields.id") == [(1, ["cf_industry"])] * len(LABELS)

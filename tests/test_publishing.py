@@ -89,7 +89,7 @@ def test_command_line_publishes_both_reports(spark, locations, caplog):
 
 def test_an_empty_report_leaves_only_its_header(spark, locations, caplog):
     publish(spark, locations)
-    Path(locations.merged_report, "half-written.csv").write_text("left,by\na,stop")
+    Path(locations.merged_report, "part-00009-half-written.csv").write_text("left,by\na,stop")
     Path(locations.assignments, "a.csv").write_text("Project Batch,START DATE\n007,TBD\n")
     with caplog.at_level(logging.WARNING):
         publish(spark, locations)
@@ -121,6 +121,10 @@ def test_locations_are_checked_first(spark, locations, tmp_path):
         publish(spark, replace(locations, merged_report=""))
     with pytest.raises(ValueError, match="would overwrite assignments"):
         publish(spark, replace(locations, merged_report=f"file:{tmp_path}/"))
+    (tmp_path / "documents").mkdir()
+    (tmp_path / "documents" / "letter.txt").touch()
+    with pytest.raises(FileExistsError, match="letter.txt"):
+        publish(spark, replace(locations, merged_report=str(tmp_path / "documents")))
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         publish(spark, replace(locations, task_pages=str(tmp_path / "absent")))
     assert not Path(locations.project_report).exists()

@@ -7,8 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from tallysheet.definitions import sql_definitions
-from tallysheet.plans.changes import assignments as sheet_changes
-from tallysheet.plans.changes import industries as task_changes
+from tallysheet.plans.changes import assignments, industries
 from tallysheet.plans.reports.inputs import ReportInputs
 from tallysheet.sources import stored, workspace
 from tallysheet.sources.tables import Tables
@@ -66,22 +65,22 @@ def test_a_table_refuses_another_layout_or_stream(spark, table, rows):
 
 
 def test_edits_give_one_table_in_any_order_of_runs(spark, odd_folder, tmp_path):
-    tables, table = Tables(spark, odd_folder), sheet_changes.row_table(spark, str(tmp_path))
-    sheet_changes.store_assignments(tables.assignments, table)
+    tables, table = Tables(spark, odd_folder), assignments.row_table(spark, str(tmp_path))
+    assignments.store_assignments(tables.assignments, table)
     for run in ("year(edited_at) > 2024", "is_deleted", "NOT is_deleted", "true"):
-        sheet_changes.merge_edits(tables.assignment_edits.where(run), table)
+        assignments.merge_edits(tables.assignment_edits.where(run), table)
     expected = run_sql(odd_folder, sql_definitions()["merge_assignment_edits"])
-    assert_same_rows(sheet_changes.read_assignments(table).toArrow(), expected)
+    assert_same_rows(assignments.read_assignments(table).toArrow(), expected)
 
 
 def test_updates_give_one_table_in_any_order_of_runs(spark, odd_folder, tmp_path):
-    tables, table = Tables(spark, odd_folder), task_changes.task_table(spark, str(tmp_path), buckets=3)
-    task_changes.store_listing(tables.industry_tasks, table)
-    updates = task_changes.decode_updates(tables.task_updates, tables.field_defs)
+    tables, table = Tables(spark, odd_folder), industries.task_table(spark, str(tmp_path), buckets=3)
+    industries.store_listing(tables.industry_tasks, table)
+    updates = industries.decode_updates(tables.task_updates, tables.field_defs)
     for run in ("is_deleted", "year(updated_at) > 2024", "true"):
-        task_changes.merge_updates(updates.where(run), table)
+        industries.merge_updates(updates.where(run), table)
     expected = run_sql(odd_folder, sql_definitions()["upsert_industry_dimension"])
-    assert_same_rows(task_changes.read_tasks(table).toArrow(), expected)
+    assert_same_rows(industries.read_tasks(table).toArrow(), expected)
 
 
 def test_refresh_replaces_touched_months_and_drops_emptied_ones(spark, tmp_path):
@@ -90,11 +89,11 @@ def test_refresh_replaces_touched_months_and_drops_emptied_ones(spark, tmp_path)
     edits = frame(spark, "assignment_edits", [moved | {"final_hours": "3"}])
     no_tasks = spark.createDataFrame([], "batch string, industry string")
     inputs = ReportInputs.of(sheet, frame(spark, "time_logs", []), no_tasks)
-    sheet_changes.store_report(inputs, str(tmp_path))
+    assignments.store_report(inputs, str(tmp_path))
     january = data_files(tmp_path / "report_month=2024-01")
 
     for _ in range(2):
-        assert sheet_changes.refresh_report(inputs, edits, str(tmp_path)) == ["2024-02", "2024-03"]
+        assert assignments.refresh_report(inputs, edits, str(tmp_path)) == ["2024-02", "2024-03"]
         assert values(spark.read.parquet(str(tmp_path)), "report_month final_hours") == [("2024-01", 1), ("2024-03", 3)]
     assert data_files(tmp_path / "report_month=2024-01") == january
 
