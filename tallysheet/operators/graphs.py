@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame, scope: Sequence[str], scratch: Scratc
     """
 
     def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-        labels = labels.withColumnsRenamed({"component": "_label"}).withColumnRenamed("node", column)
+        labels = labels.select(*scope, F.col("node").alias(column), F.col("component").alias("_label"))
         found = lookup(rows, labels, [*scope, column])
         return found.withColumn(column, F.coalesce("_label", column)).drop("_label")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallysheet.functions import cells
 from tallysheet.functions.calendar import day_count
-from tallysheet.operators.columns import convert
+from tallysheet.operators.columns import convert, no_rows
 from tallysheet.operators.quantiles import exact_quantiles
 from tallysheet.operators.timesheets import dated_assignments
 from tallysheet.plans.models.learning import LABELS, TRAINING_CUTOFF, fit_label_model, with_group_effect
@@ -20,6 +20,7 @@ from tallysheet.sources.workspace import materialize, new_folder, save_measured
 _PLAUSIBLE_DAYS = 90
 # The logarithm of the largest double, rounded down.
 _MAX_LOG_HOURS = 709.0
+_ESTIMATES = "row_id bigint, actual_hours double, baseline_hours double, predicted_hours double"
 
 
 def estimate_hours(assignments: DataFrame, cutoff: date) -> DataFrame:
@@ -47,7 +48,7 @@ def estimate_hours(assignments: DataFrame, cutoff: date) -> DataFrame:
     )
     training, later = examples.where(F.col("target").isNotNull()), examples.where(F.col("target").isNull())
     if not found["training"]:
-        return later.selectExpr("row_id", "actual_hours", "0D AS baseline_hours", "0D AS predicted_hours").limit(0)
+        return no_rows(assignments.sparkSession, _ESTIMATES)
 
     baseline = exact_quantiles(training, [], F.col("actual_hours"), {"median": 0.5}).first()["median"]
     model = fit_label_model(training, [*LABELS, "is_plausible", "log_days"])

@@ -58,7 +58,7 @@ class StoredTable:
 
     New content is computed from the old, so a stop halfway through an overwrite would lose rows for good.
     A change is therefore first saved in full under ``_change``, then copied into place. A note is written
-    after each of the two steps; if they differ, the next reader or writer repeats the copy.
+    after each of the two steps; while the notes differ, the copy is unfinished.
 
     ``partition_by`` is the SQL expression that computes the partition column from a row. It must give a
     bounded number of values and no blank ones, and it is fixed for the life of the table.
@@ -69,27 +69,35 @@ class StoredTable:
     partition_column: str
     partition_by: str
 
-    def exists(self) -> bool:
-        return bool(self._last_change())
-
     def create(self, rows: DataFrame, increment: int | None = None) -> None:
         """Create the table or replace all of it."""
         write_partitions(self._placed(rows), self.location, self.partition_column, keep_others=False)
         self._write_note("applied", self._describe(rows, [], increment))
 
+    def resume(self) -> bool:
+        """The writer's first step: finish a copy that a stop cut short. False if there is no table yet."""
+        change, finished = self._latest_change()
+        if not finished:
+            self._copy_into_place(change)
+        return bool(change)
+
     def read(self, partitions: Sequence | None = None) -> DataFrame:
-        """All rows, or those of some partitions without opening the others."""
-        change = self._last_change()
+        """All rows, or those of some partitions without opening the others. Reading never writes."""
+        change, finished = self._latest_change()
         if not change:
             raise FileNotFoundError(f"no table has been created at {self.location}")
-        rows = self.spark.read.schema(StructType.fromJson(change["schema"])).parquet(self.location)
+        rows, partition = self._scan(self.location, change), F.col(self.partition_column)
+        if not finished:
+            staged = self._scan(self._staging("rows"), change)
+            rows = rows.where(~partition.isin(change["partitions"])).unionByName(staged)
         if partitions is not None:
-            rows = rows.where(F.col(self.partition_column).isin(*partitions))
+            rows = rows.where(partition.isin(*partitions))
         return rows.drop(self.partition_column)
 
     def has_applied(self, increment: int) -> bool:
         """Whether a stream's increment is already in the table, as when it is run again after a stop."""
-        last = self._last_change().get("increment")
+        change, _ = self._latest_change()
+        last = change.get("increment")
         if last is not None and last > increment:
             raise ValueError(f"{self.location} is ahead of its stream; the two do not belong together")
         return last == increment
@@ -100,7 +108,7 @@ class StoredTable:
     def replace(self, rows: DataFrame, partitions: Sequence, increment: int | None = None) -> None:
         """Make ``rows``, which may be computed from the table itself, the content of these partitions."""
         change = self._describe(rows, partitions, increment)
-        self._last_change()
+        self.resume()
         self._placed(rows).write.mode("overwrite").parquet(self._staging("rows"))
         self._write_note("staged", change)
         self._copy_into_place(change)
@@ -115,7 +123,7 @@ class StoredTable:
 
         The first changes become the table. An ``increment`` that was merged before is skipped.
         """
-        if not self.exists():
+        if not self.resume():
             self.create(changes, increment)
         elif increment is None or not self.has_applied(increment):
             with cached(changes):
@@ -146,18 +154,19 @@ class StoredTable:
             "schema": self._placed(rows).schema.jsonValue(),
         }
 
-    def _last_change(self) -> dict:
-        """The note of the latest change, after finishing that change if a stop cut it short."""
+    def _latest_change(self) -> tuple[dict, bool]:
+        """The note of the latest change, empty without a table, and whether that change is in place."""
         staged, applied = self._read_note("staged"), self._read_note("applied")
         latest = staged or applied
         if latest and latest["partition_by"] != self.partition_by:
             raise ValueError(f"{self.location} is partitioned by {latest['partition_by']}")
-        if latest != applied:
-            self._copy_into_place(latest)
-        return latest
+        return latest, latest == applied
+
+    def _scan(self, location: str, change: dict) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(change["schema"])).parquet(location)
 
     def _copy_into_place(self, change: dict) -> None:
-        staged = self.spark.read.schema(StructType.fromJson(change["schema"])).parquet(self._staging("rows"))
+        staged = self._scan(self._staging("rows"), change)
         replace_partitions(staged, self.location, self.partition_column, change["partitions"])
         self._write_note("applied", change)
 

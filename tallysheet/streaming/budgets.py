@@ -63,7 +63,7 @@ def watch_budgets(entries: DataFrame, budgets: DataFrame, folder: str) -> DataSt
             add_to_totals(days, arrived, ["batch", "work_day"], sums("logged_min"), increment)
             touched = arrived.select("batch").distinct()
             current = find_alerts(days.read(), budgets.join(touched, "batch", "left_semi"))
-            if alerts.exists():
+            if alerts.resume():
                 buckets = alerts.partitions_of(touched)
                 alerts.replace(alerts.read(buckets).join(touched, "batch", "left_anti").unionByName(current), buckets)
             else:

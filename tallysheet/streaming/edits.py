@@ -57,7 +57,7 @@ def track_project_months(edits: DataFrame, assignments: DataFrame, folder: str)
     def apply(arrived: DataFrame, increment: int) -> None:
         spark = arrived.sparkSession
         totals = _totals(spark, folder)
-        if not totals.exists():
+        if not totals.resume():
             totals.create(_fold(_contributions(_signed(assignments, 1))))
 
         latest = last_edits(arrived)

@@ -67,7 +67,8 @@ def catch_up(writer: DataStreamWriter) -> None:
 def replay(job: StreamingJob, *deliveries: DataFrame, increments: int = 3) -> None:
     """Backfill a streaming job from stored rows, each delivery arriving as files over several increments.
 
-    The job stops after each delivery and resumes from its checkpoint, as it would on a schedule.
+    The job stops after each delivery and resumes from its checkpoint, as it would on a schedule. A table
+    that is already many files needs no copy: hand its folder to :func:`arriving_files`.
     """
     spark = deliveries[0].sparkSession
     with Scratch(spark) as scratch:

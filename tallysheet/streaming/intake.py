@@ -36,9 +36,9 @@ def ingest_entries(entries: DataFrame, folder: str) -> DataStreamWriter:
             .when(~cells.is_filled("worker_id"), "blank_worker")
         )
         accepted = typed_entries(raw.where(outcome.isNull())).select(
-            *("log_id", "submitted_at", "batch", "worker_id", "work_day", *schema.COUNTERS, "logged_min"),
-            month_label("work_day").alias("work_month"),
+            "log_id", "submitted_at", "batch", "worker_id", "work_day", *schema.COUNTERS, "logged_min"
         )
+        accepted = accepted.withColumn("work_month", month_label("work_day"))
         rejected = raw.where(outcome.isNotNull()).withColumn("outcome", outcome)
         append_increment(accepted, f"{folder}/entries", increment, "work_month")
         append_increment(rejected, f"{folder}/quarantine", increment, "outcome")

@@ -58,7 +58,7 @@ def track_sittings(entries: DataFrame, folder: str) -> DataStreamWriter:
 
     def apply(arrived: DataFrame, increment: int) -> None:
         table = _sittings(arrived.sparkSession, folder)
-        if not table.exists():
+        if not table.resume():
             table.create(merge_sittings(arrived), increment)
         elif not table.has_applied(increment):
             with cached(arrived):

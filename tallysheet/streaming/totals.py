@@ -76,7 +76,10 @@ def read_industry_days(spark: SparkSession, folder: str) -> DataFrame:
 def watch_downtime(
     entries: DataFrame, folder: str, length: str = "24 hours", every: str = "6 hours"
 ) -> DataStreamWriter:
-    """Keep the reported server downtime per sliding window. The state is a few rows per calendar day."""
+    """Keep the reported server downtime per sliding window.
+
+    The state is a few rows per calendar day, so a handful of shuffle partitions is enough for any volume.
+    """
     downtime = F.col("downtime_min")
     windows = (
         entries.withColumn("downtime_min", F.greatest(cells.finite_number("downtime_min"), F.lit(0.0)))

@@ -37,7 +37,7 @@ def test_a_change_rewrites_only_its_partitions(spark, table, rows, tmp_path):
     assert values(spark.read.parquet(str(tmp_path)), "id cell") == [(1, "new"), (2, "b"), (11, "c"), (21, "added")]
 
 
-def test_a_stop_that_empties_a_partition_loses_nothing(table, rows, monkeypatch):
+def test_a_stop_that_empties_a_partition_loses_nothing(spark, table, rows, monkeypatch):
     replace_partitions = stored.replace_partitions
 
     def empty_then_stop(new_rows, *where):
@@ -47,8 +47,12 @@ def test_a_stop_that_empties_a_partition_loses_nothing(table, rows, monkeypatch)
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(stored, "replace_partitions", empty_then_stop)
         table.upsert(rows((1, 2, "new")), "id", ["version"])
+    expected = [(1, "new"), (2, "b"), (11, "c")]
+    assert values(table.read(), "id cell") == expected
+    assert values(spark.read.parquet(table.location), "id cell") == [(11, "c")]
+
     table.upsert(rows((1, 2, "new")), "id", ["version"])
-    assert values(table.read(), "id cell") == [(1, "new"), (2, "b"), (11, "c")]
+    assert values(spark.read.parquet(table.location), "id cell") == expected
 
 
 def test_a_half_written_note_is_ignored(table, tmp_path):
