@@ -1,4 +1,4 @@
-"""Month arithmetic on dates. Nothing here depends on the session's time zone."""
+"""Calendar arithmetic on dates. Nothing here depends on the session's time zone."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +9,11 @@ def month_of(moment: str) -> Column:
     return F.trunc(F.col(moment).cast("date"), "month")
 
 
+def week_of(day: str) -> Column:
+    """The Monday of a date's week."""
+    return F.date_sub(day, F.weekday(day))
+
+
 def month_label(moment: str) -> Column:
     """The month as ``yyyy-MM``."""
     return F.substring(F.col(moment).cast("date").cast("string"), 1, 7)

@@ -8,8 +8,13 @@ largest tables, so each tests for the usual spelling first and cleans up only wh
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The characters that Unicode counts as white space.
+_WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 # The spellings accepted as numbers and as dates.
-_PADDING = r"(?U)\A\s++|(?<!\s)\s++\z"
 _PLAIN_NUMBER = r"\A[0-9]++\.?[0-9]*+\z"
 _NUMBER = r"(?i)\A[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:e[+-]?[0-9]++)?|inf|infinity)\z"
 _YEAR = r"(?!0000)([0-9]{4})"
@@ -31,7 +36,7 @@ def is_filled(cell: str) -> Column:
 
 def trimmed(cell: str) -> Column:
     """The cell without Unicode white space at either end."""
-    return F.regexp_replace(text(cell), _PADDING, "")
+    return F.btrim(text(cell), F.lit(_WHITE_SPACE))
 
 
 def label(cell: str) -> Column:
@@ -50,25 +55,32 @@ def fingerprint(*columns: str) -> Column:
 
 
 def _number_sql(cell: str) -> str:
-    cleaned = f"replace(regexp_replace({cell}, r'{_PADDING}', ''), ',')"
-    unusual = f"get(regexp_extract_all({cleaned}, r'{_NUMBER}', 0), 0)"
+    cleaned = f"replace(btrim({cell}, '{_WHITE_SPACE}'), ',')"
     return f"""
         CASE WHEN {cell} = '0' THEN 0D
-             WHEN {cell} != '' THEN double(if({cell} RLIKE r'{_PLAIN_NUMBER}', {cell}, {unusual}))
+             WHEN {cell} != '' THEN double(
+                 CASE WHEN {cell} RLIKE r'{_PLAIN_NUMBER}' THEN {cell}
+                      WHEN {cleaned} RLIKE r'{_NUMBER}' THEN {cleaned}
+                 END)
         END"""
 
 
+def _compiled_apart(value: str) -> str:
+    """The same value, but in a generated method of its own, which Spark gives to a value named twice.
+
+    Inlined, a dozen readers make one method too long for the JVM to optimise, and scans run three times slower.
+    """
+    return f"greatest({value}, {value})"
+
+
 def try_number(cell: str) -> Column:
     """An ASCII decimal or an infinity; padding and commas are ignored."""
-    return F.expr(_number_sql(f"`{cell}`"))
+    return F.expr(_compiled_apart(_number_sql(f"`{cell}`")))
 
 
 def number(cell: str) -> Column:
     """The cell's number, 0 if it has none. Negatives and infinities stay."""
-    value = _number_sql(f"`{cell}`")
-    # A value named twice is compiled into a method of its own. Inlined, a dozen readers make one
-    # method too long for the JVM to optimise, and the scan runs three times slower.
-    return F.expr(f"coalesce(greatest({value}, {value}), 0D)")
+    return F.coalesce(try_number(cell), F.lit(0.0))
 
 
 def finite_number(cell: str) -> Column:
@@ -84,6 +96,7 @@ def _score_sql(cell: str) -> str:
 
 
 def _ratio_sql(score: str) -> str:
+    score = _compiled_apart(score)
     clamped = f"least(greatest(0D, {score} / if({score} > 1, 100, 1)), 1D)"
     # What looks like a tie is settled by the double's exact value. Unlike round and bround,
     # format_number does that, and errs at 0.00005 alone.
@@ -96,7 +109,7 @@ def _ratio_sql(score: str) -> str:
 
 def try_score(cell: str) -> Column:
     """The number in a ratio cell, before scaling. ``%`` is ignored, but is junk beside a comma."""
-    return F.expr(_score_sql(f"`{cell}`"))
+    return F.expr(_compiled_apart(_score_sql(f"`{cell}`")))
 
 
 def try_ratio(cell: str) -> Column:
@@ -122,9 +135,10 @@ def try_timestamp(cell: str) -> Column:
     """A real ``yyyy-M-d`` or ``M/d/yyyy`` date, optionally with `` H:mm:ss``, without a time zone."""
     cell = f"`{cell}`"
     year, month_and_day = f"substring_index({cell}, '/', -1)", f"substring_index({cell}, '/', 2)"
-    return F.expr(rf"""
+    moment = rf"""
         try_cast(CASE
             WHEN {cell} RLIKE r'\A{_YEAR_FIRST}\z' THEN {cell}
             WHEN {cell} RLIKE r'\A{_MONTH_FIRST}\z' THEN {year} || '-' || replace({month_and_day}, '/', '-')
             WHEN {cell} RLIKE r'{_DATE}' THEN regexp_replace({cell}, r'{_DATE}', '$1$6-$2$4-$3$5$7')
-        END AS timestamp_ntz)""")
+        END AS timestamp_ntz)"""
+    return F.expr(_compiled_apart(moment))

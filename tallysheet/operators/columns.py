@@ -37,3 +37,8 @@ def where_present(rows: DataFrame, column: str) -> DataFrame:
     every cell would be parsed again for each mention. Filters are not pushed through a generator.
     """
     return rows.withColumn(column, F.explode(F.array(column))).where(F.col(column).isNotNull())
+
+
+def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """Like :func:`where_present`, for any condition on costly computed columns."""
+    return where_present(rows.withColumn("_passes", F.when(condition, True)), "_passes").drop("_passes")

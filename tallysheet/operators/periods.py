@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallysheet.functions.calendar import day_count, month_label, month_of, months_apart
+from tallysheet.functions.calendar import day_count, month_label, month_of, months_apart, week_of
 from tallysheet.functions.cells import try_timestamp
 from tallysheet.operators.columns import convert
 
@@ -47,24 +47,24 @@ def expand_months(rows: DataFrame) -> DataFrame:
     )
 
 
+def expand_weeks(rows: DataFrame) -> DataFrame:
+    """One row per week that a period touches, with its Monday as ``week_start``."""
+    return _step_through(rows, "week_start", week_of("first_day"), days=7)
+
+
 def expand_days(rows: DataFrame) -> DataFrame:
     """One row per ``day`` of a period."""
-    offsets = F.sequence(F.lit(0), F.datediff("last_day", "first_day"))
-    return (
-        rows.withColumn("_offset", F.explode(offsets))
-        .withColumn("day", F.date_add("first_day", "_offset"))
-        .drop("_offset")
-    )
+    return _step_through(rows, "day", F.col("first_day"), days=1)
 
 
-def part_in_month() -> tuple[Column, Column]:
-    """After :func:`expand_months`, the period's first and last day within the row's month."""
-    return F.greatest("first_day", "month_start"), F.least("last_day", F.last_day("month_start"))
+def _step_through(rows: DataFrame, name: str, start: Column, days: int) -> DataFrame:
+    steps = F.sequence(F.unix_date(start), F.unix_date("last_day"), F.lit(days))
+    return rows.withColumn(name, F.explode(steps)).withColumn(name, F.date_from_unix_date(name))
 
 
 def prorate_by_month(rows: DataFrame, measures: Iterable[str]) -> DataFrame:
     """Spread each row over its months, sharing ``measures`` by day count. Other columns repeat."""
-    overlap_days = day_count(*part_in_month())
+    overlap_days = day_count(F.greatest("first_day", "month_start"), F.least("last_day", F.last_day("month_start")))
     shared = expand_months(rows).withColumns(
         {
             "report_month": month_label("month_start"),

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tallysheet.functions import cells
 from tallysheet.functions.arithmetic import hours, share_of, sums
-from tallysheet.functions.calendar import month_label, month_of, months_apart
+from tallysheet.functions.calendar import month_label, month_of, months_apart, week_of
+from tallysheet.operators.columns import where_present
 from tallysheet.operators.industries import join_industry
 from tallysheet.operators.joins import large, lookup
-from tallysheet.operators.periods import expand_months, part_in_month
+from tallysheet.operators.periods import expand_weeks
 from tallysheet.operators.timesheets import dated_entries, typed_assignments, typed_entries
 from tallysheet.schema import ACTIVITIES, COUNTERS
 from tallysheet.sources.tables import Tables
@@ -89,21 +90,30 @@ def compare_with_assigned(assignments: DataFrame, logs: DataFrame) -> DataFrame:
 def match_entries(assignments: DataFrame, logs: DataFrame) -> DataFrame:
     """Give each entry the assignment of its batch and worker that covers its day and started last.
 
-    Ties go to the lowest ``row_id``. Periods are cut at month ends and equal cuts are merged, which leaves
-    at most 496 per batch, worker and month. An entry then meets a single row, however many assignments
-    its batch and worker have.
+    Ties go to the lowest ``row_id``. Periods are cut into weeks and equal cuts are merged, which leaves
+    at most 28 per batch, worker and week. An entry then meets a single row, however many assignments
+    its batch and worker have, and their entries are spread over the weeks.
     """
+    pair_and_week = [*_PAIR, "week_start"]
     candidates = typed_assignments(assignments.where(cells.is_filled("batch") & cells.is_filled("worker_id")))
-    first_day, last_day = part_in_month()
+    first_day, last_day = F.greatest("first_day", "week_start"), F.least("last_day", F.date_add("week_start", 6))
     preference = F.struct("start_at", F.bitwise_not("row_id").alias("lower_first"), "row_id")
     calendars = (
-        expand_months(candidates)
-        .groupBy(*_PAIR, "month_start", first_day.alias("first_day"), last_day.alias("last_day"))
+        expand_weeks(candidates)
+        .groupBy(*pair_and_week, first_day.alias("first_day"), last_day.alias("last_day"))
         .agg(F.count("*").alias("copies"), F.max(preference).alias("best"))
-        .groupBy(*_PAIR, "month_start")
+        .groupBy(*pair_and_week)
         .agg(F.collect_list(F.struct("first_day", "last_day", "copies", "best")).alias("cuts"))
     )
     assigned = candidates.groupBy(*_PAIR).agg(F.count("*").alias("candidate_count"))
+    entries = typed_entries(logs).withColumn("week_start", week_of("work_day"))
+    weeks = (
+        where_present(entries, "week_start")
+        .select(*pair_and_week)
+        .distinct()
+        .join(large(assigned), _PAIR)
+        .join(large(calendars), pair_and_week, "left")
+    )
 
     covering = F.filter("cuts", lambda cut: F.col("work_day").between(cut["first_day"], cut["last_day"]))
     covering_count = F.aggregate("covering.copies", F.lit(0).cast("long"), lambda total, n: total + n)
@@ -114,9 +124,7 @@ def match_entries(assignments: DataFrame, logs: DataFrame) -> DataFrame:
         .otherwise("outside_period")
     )
     return (
-        lookup(typed_entries(logs), large(assigned), _PAIR)
-        .withColumn("month_start", month_of("work_day"))
-        .transform(lookup, large(calendars), [*_PAIR, "month_start"])
+        lookup(entries, large(weeks), pair_and_week)
         .withColumn("covering", covering)
         .select(
             "log_id",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallysheet.functions import cells
 from tallysheet.functions.calendar import day_count
-from tallysheet.operators.columns import convert, no_rows
+from tallysheet.operators.columns import convert, no_rows, where_computed
 from tallysheet.operators.quantiles import exact_quantiles
 from tallysheet.operators.timesheets import dated_assignments
 from tallysheet.plans.models.learning import LABELS, TRAINING_CUTOFF, fit_label_model, with_group_effect
@@ -33,7 +33,7 @@ def estimate_hours(assignments: DataFrame, cutoff: date) -> DataFrame:
     is_plausible = day_count() <= _PLAUSIBLE_DAYS
     examples, found = save_measured(
         convert(dated_assignments(assignments), LABELS, cells.label)
-        .where(actual > 0)
+        .transform(where_computed, actual > 0)
         .select(
             "row_id",
             "worker_id",

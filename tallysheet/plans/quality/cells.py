@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallysheet.functions import cells
 from tallysheet.functions.arithmetic import is_infinite
+from tallysheet.operators.columns import where_computed
 from tallysheet.operators.periods import with_period
 from tallysheet.schema import COUNTERS, MEASURES
 from tallysheet.sources.tables import Tables
@@ -40,7 +41,7 @@ def with_problems(assignments: DataFrame) -> DataFrame:
         "junk_accuracy": is_junk("accuracy", score),
         "percent_accuracy": score.isNotNull() & F.col("accuracy").contains("%"),
     }
-    problems = F.array_compact(F.array(*[F.when(failed, name) for name, failed in checks.items()]))
+    problems = F.array_remove(F.array(*[F.when(failed, name).otherwise("") for name, failed in checks.items()]), "")
     return with_period(assignments).select(
         *assignments.columns, problems.alias("problems"), F.col("first_day").isNull().alias("quarantined")
     )
@@ -48,9 +49,9 @@ def with_problems(assignments: DataFrame) -> DataFrame:
 
 def triage_assignments(assignments: DataFrame, accepted_location: str, quarantine_location: str) -> DataFrame:
     """Store each assignment, with its problems, as accepted or quarantined; return both as read back."""
-    checked = with_problems(assignments)
-    accepted, passed = save_measured(checked.where(~F.col("quarantined")), accepted_location)
-    quarantined, failed = save_measured(checked.where("quarantined"), quarantine_location)
+    checked, is_unusable = with_problems(assignments), F.col("quarantined")
+    accepted, passed = save_measured(where_computed(checked, ~is_unusable), accepted_location)
+    quarantined, failed = save_measured(where_computed(checked, is_unusable), quarantine_location)
     log.info("accepted %d assignments and quarantined %d", passed["rows"], failed["rows"])
     return accepted.union(quarantined)
 

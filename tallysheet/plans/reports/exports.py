@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallysheet.functions import cells
+from tallysheet.operators.columns import where_computed
 from tallysheet.operators.joins import stack
 from tallysheet.operators.periods import with_period
 from tallysheet.plans.reports import project, worker_month
@@ -73,7 +74,7 @@ def republish_empty_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     location, found = new_folder(spark, "worker-month-sheet"), []
     with Scratch(spark) as scratch:
         everything = ReportInputs.from_tables(Tables(spark, sf_dir)).condensed(scratch.keep)
-        without_period = with_period(everything.assignments).where(F.col("first_day").isNull())
+        without_period = where_computed(with_period(everything.assignments), F.col("first_day").isNull())
         for run_no, inputs in enumerate((everything, everything.with_assignments(without_period)), start=1):
             _export_worker_months(inputs, location)
             outline = outline_sheet(spark, location).select(F.lit(run_no).alias("run_no"), "*")

@@ -9,7 +9,7 @@ from tallysheet.functions import cells
 from tallysheet.functions.arithmetic import row_total, sums
 from tallysheet.operators import work_types
 from tallysheet.operators.columns import convert, null_non_finite
-from tallysheet.operators.joins import lookup
+from tallysheet.operators.joins import large, lookup
 from tallysheet.operators.timesheets import typed_assignments
 from tallysheet.plans.reports.inputs import ReportInputs
 from tallysheet.plans.reports.summaries import remote_and_inhouse_hours, total_batch_logs
@@ -72,7 +72,7 @@ def build_project_report(inputs: ReportInputs, types: Sequence[str] | None = Non
     batches = (
         sheet.groupBy("batch")
         .agg(*remote_and_inhouse_hours(), *work_types.hours_per_type(types))
-        .join(total_batch_logs(inputs.minutes), "batch", "left")
+        .join(large(total_batch_logs(inputs.minutes)), "batch", "left")
         .join(industries, "batch", "left")
         .fillna({"industry": NOT_SET, "task_count": 1, "batch_tasks": 1})
         .transform(convert, _LOG_HOURS, F.zeroifnull)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallysheet.functions import cells
 from tallysheet.functions.arithmetic import sums
-from tallysheet.operators.columns import convert, null_non_finite
+from tallysheet.operators.columns import convert, null_non_finite, where_computed
 from tallysheet.operators.industries import join_industry
 from tallysheet.operators.joins import large, lookup
 from tallysheet.operators.periods import prorate_by_month, touches_any
@@ -61,7 +61,7 @@ def build_worker_month_report(inputs: ReportInputs, months: Sequence[str] = ())
     """
     sheet = dated_assignments(inputs.assignments, cells.number)
     if months:
-        sheet = sheet.where(touches_any(months))
+        sheet = where_computed(sheet, touches_any(months))
     bookings = (
         sheet.withColumns(
             {

@@ -2,15 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallysheet.functions import cells
 from tallysheet.functions.arithmetic import hours, sums
-from tallysheet.functions.calendar import day_count, month_label, month_of
+from tallysheet.functions.calendar import day_count, month_label, month_of, week_of
 from tallysheet.operators.industries import join_industry
 from tallysheet.operators.joins import large, lookup, stack
-from tallysheet.operators.periods import expand_days, expand_months, merge_periods
+from tallysheet.operators.periods import expand_days, expand_months, expand_weeks, merge_periods
 from tallysheet.operators.timesheets import dated_assignments, dated_entries
 from tallysheet.sources.tables import Tables
 from tallysheet.sources.workspace import materialize
@@ -32,19 +32,14 @@ def find_double_bookings(assignments: DataFrame) -> DataFrame:
     Equal bookings are merged first. Of two that overlap, one starts during the other, so a booking is only
     compared with those that start in one of its weeks. Rows are put back in once the overlaps are known.
     """
-
-    def week(day: str) -> Column:
-        return F.floor(F.unix_date(day) / 7)
-
     booking = ["worker_id", "batch", "first_day", "last_day"]
     as_later = {name: f"later_{name}" for name in ("row_id", "batch", "first_day", "last_day")}
     later_booking = [as_later.get(name, name) for name in booking]
     rows = materialize(_booked(assignments).select("row_id", *booking), "bookings")
     bookings = rows.select(*booking).distinct()
 
-    running = bookings.withColumn("week", F.explode(F.sequence(week("first_day"), week("last_day"))))
-    starting = bookings.withColumn("week", week("first_day")).withColumnsRenamed(as_later)
-    overlaps = lookup(running, large(starting), ["worker_id", "week"], "inner").where(
+    starting = bookings.withColumn("week_start", week_of("first_day")).withColumnsRenamed(as_later)
+    overlaps = lookup(expand_weeks(bookings), large(starting), ["worker_id", "week_start"], "inner").where(
         F.col("later_first_day").between(F.col("first_day"), F.col("last_day"))
         & (F.col("batch") != F.col("later_batch"))
         & ((F.col("first_day") < F.col("later_first_day")) | (F.col("batch") < F.col("later_batch")))

@@ -22,7 +22,8 @@ def find_pools(assignments: DataFrame) -> DataFrame:
     with Scratch(assignments.sparkSession) as scratch:
         crews = scratch.keep(expand_months(with_period(named)).select("month_start", "batch", "worker_id").distinct())
         anchors = crews.groupBy("month_start", "batch").agg(F.min("worker_id").alias("other"))
-        links = lookup(crews, anchors, ["month_start", "batch"]).withColumnRenamed("worker_id", "node")
+        links = lookup(crews, anchors, ["month_start", "batch"])
+        links = scratch.keep(links.select("month_start", F.col("worker_id").alias("node"), "other"))
         workers = scratch.keep(
             links.groupBy("month_start", "node")
             .agg(F.count_if(F.col("node") == F.col("other")).alias("anchored_batches"))

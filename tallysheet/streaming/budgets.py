@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallysheet.functions import cells
 from tallysheet.functions.arithmetic import sums
+from tallysheet.operators.joins import large
 from tallysheet.operators.timesheets import dated_entries, typed_assignments
 from tallysheet.sources.stored import StoredTable, monthly_table
 from tallysheet.sources.tables import Tables
@@ -33,7 +34,8 @@ def find_alerts(days: DataFrame, budgets: DataFrame, thresholds: Sequence[int] =
     # Compared without dividing, so that a threshold met to the minute is not missed by rounding.
     reached = F.col("minutes_so_far") * 100 >= F.col("budget_hours") * 60 * F.col("threshold_percent")
     return (
-        days.join(budgets, "batch")
+        large(days)
+        .join(budgets, "batch")
         .withColumn("minutes_so_far", so_far)
         .withColumn("threshold_percent", F.explode(F.lit(list(thresholds))))
         .where(reached)
@@ -54,14 +56,15 @@ def watch_budgets(entries: DataFrame, budgets: DataFrame, folder: str) -> DataSt
 
     Each increment is added to stored daily totals, from which the alerts of its batches are found anew.
     """
-    rows = dated_entries(entries.where(cells.is_filled("batch"))).select("batch", "work_day", "logged_min")
+    keys, totals = ["batch", "work_day"], sums("logged_min")
+    rows = dated_entries(entries.where(cells.is_filled("batch"))).select(*keys, "logged_min")
 
     def apply(arrived: DataFrame, increment: int) -> None:
         days = monthly_table(arrived.sparkSession, f"{folder}/batch_days", "work_day")
         alerts = _alerts(arrived.sparkSession, folder)
-        with cached(arrived):
-            add_to_totals(days, arrived, ["batch", "work_day"], sums("logged_min"), increment)
-            touched = arrived.select("batch").distinct()
+        with cached(arrived.groupBy(*keys).agg(*totals)) as new_days:
+            add_to_totals(days, new_days, keys, totals, increment)
+            touched = new_days.select("batch").distinct()
             current = find_alerts(days.read(), budgets.join(touched, "batch", "left_semi"))
             if alerts.resume():
                 buckets = alerts.partitions_of(touched)

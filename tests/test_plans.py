@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tallysheet.plans.ingest.cleaning import clean_assignments, clean_time_logs
 from tallysheet.plans.reports.inputs import ReportInputs
 from tallysheet.plans.reports.project import build_project_report
 from tallysheet.plans.reports.worker_month import build_worker_month_report
@@ -41,10 +42,18 @@ def test_months_are_spread_after_the_last_shuffle(inputs):
 
 def test_a_filter_on_a_parsed_date_does_not_parse_it_again(spark, sample_folder):
     plan = physical_plan(worker_cohort_retention(spark, sample_folder))
-    assert plan.count("regexp_replace(work_date") == 1
+    assert sum("regexp_replace(work_date" in operator for operator in plan.splitlines()) == 1
     assert "ReadSchema: struct<submitted_at:timestamp_ntz,work_date:string,worker_id:string>" in plan
     assert "PushedFilters: [IsNotNull(worker_id), Not(EqualTo(worker_id,))]" in plan
 
 
 def test_top_workers_are_cut_before_the_shuffle(spark, sample_folder):
     assert "row_number(), 10, Partial" in physical_plan(top_workers_by_industry(spark, sample_folder))
+
+
+def test_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, inputs, sample_folder, settings, capsys):
+    settings({"spark.sql.adaptive.enabled": False})
+    cleaned = [job(spark, sample_folder) for job in (clean_assignments, clean_time_logs)]
+    for rows in (*cleaned, build_project_report(inputs), build_worker_month_report(inputs)):
+        rows.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
