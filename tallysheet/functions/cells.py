@@ -134,6 +134,7 @@ def plain_ratio(cell: str) -> Column:
 def try_timestamp(cell: str) -> Column:
     """A real ``yyyy-M-d`` or ``M/d/yyyy`` date, optionally with `` H:mm:ss``, without a time zone."""
     cell = f"`{cell}`"
+    # Both styles are rewritten as year-month-day. In the last branch the other style's groups are empty.
     year, month_and_day = f"substring_index({cell}, '/', -1)", f"substring_index({cell}, '/', 2)"
     moment = rf"""
         try_cast(CASE

@@ -84,9 +84,8 @@ def with_run_start(spans: DataFrame, keys: Sequence[str], start: str, end: str,
     in_order = Window.partitionBy(*keys).orderBy(start)
     reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens_run = F.coalesce(F.col(start) > reached + slack, F.lit(True))
-    return spans.withColumn("run_start", F.when(opens_run, F.col(start))).withColumn(
-        "run_start", F.max("run_start").over(in_order)
-    )
+    marked = spans.withColumn("run_start", F.when(opens_run, F.col(start)))
+    return marked.withColumn("run_start", F.max("run_start").over(in_order))
 
 
 def merge_periods(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -19,8 +19,8 @@ log = logging.getLogger(__name__)
 _DATE_COLUMNS = ("start_date", "end_date", "work_date")
 
 
-def with_problems(assignments: DataFrame) -> DataFrame:
-    """The raw assignments with the array ``problems``, and ``quarantined`` for those without a period."""
+def _problems() -> Column:
+    """The names of all that is wrong with a raw assignment, given its parsed period."""
 
     def is_junk(cell: str, value: Column) -> Column:
         return cells.is_filled(cell) & value.isNull()
@@ -41,17 +41,16 @@ def with_problems(assignments: DataFrame) -> DataFrame:
         "junk_accuracy": is_junk("accuracy", score),
         "percent_accuracy": score.isNotNull() & F.col("accuracy").contains("%"),
     }
-    problems = F.array_remove(F.array(*[F.when(failed, name).otherwise("") for name, failed in checks.items()]), "")
-    return with_period(assignments).select(
-        *assignments.columns, problems.alias("problems"), F.col("first_day").isNull().alias("quarantined")
-    )
+    return F.array_remove(F.array(*[F.when(failed, name).otherwise("") for name, failed in checks.items()]), "")
 
 
 def triage_assignments(assignments: DataFrame, accepted_location: str, quarantine_location: str) -> DataFrame:
-    """Store each assignment, with its problems, as accepted or quarantined; return both as read back."""
-    checked, is_unusable = with_problems(assignments), F.col("quarantined")
-    accepted, passed = save_measured(where_computed(checked, ~is_unusable), accepted_location)
-    quarantined, failed = save_measured(where_computed(checked, is_unusable), quarantine_location)
+    """Store each raw assignment with its ``problems``, in quarantine if it has no period; return all as read back."""
+    rows = with_period(assignments).withColumn("quarantined", F.col("first_day").isNull())
+    stored = [*assignments.columns, _problems().alias("problems"), "quarantined"]
+    usable, unusable = where_computed(rows, ~F.col("quarantined")), where_computed(rows, F.col("quarantined"))
+    accepted, passed = save_measured(usable.select(stored), accepted_location)
+    quarantined, failed = save_measured(unusable.select(stored), quarantine_location)
     log.info("accepted %d assignments and quarantined %d", passed["rows"], failed["rows"])
     return accepted.union(quarantined)
 

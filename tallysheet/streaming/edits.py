@@ -1,5 +1,7 @@
 """Prorated hours per project and month, kept current as sheet rows are added, changed and deleted."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -21,10 +23,16 @@ def _totals(spark: SparkSession, folder: str) -> StoredTable:
 
 
 def _contributions(signed_rows: DataFrame) -> DataFrame:
-    """What sheet rows add to each of their months, or take back from it if their ``sign`` is -1."""
+    """What sheet rows add to each of their months, or take back from it if their ``sign`` is -1.
+
+    Absurdly large hours are totalled apart, under a ``magnitude`` above 0. Added to an ordinary total they
+    would round it away, and correcting the typo would not bring it back.
+    """
+    digits = F.log10(F.greatest(F.lit(1), *map(F.abs, WORKED_HOURS)))
     return prorate_by_month(typed_assignments(signed_rows), WORKED_HOURS).select(
         "report_month",
         "project",
+        F.floor(digits / 5).alias("magnitude"),
         F.col("sign").alias("assignment_count"),
         *[(F.col(name) * F.col("sign")).alias(name) for name in WORKED_HOURS],
     )
@@ -34,8 +42,8 @@ def _signed(rows: DataFrame, sign: int) -> DataFrame:
     return rows.withColumn("sign", F.lit(sign))
 
 
-def _fold(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("report_month", "project").agg(
+def _fold(parts: DataFrame, keys: Sequence[str] = ("report_month", "project", "magnitude")) -> DataFrame:
+    return parts.groupBy(*keys).agg(
         F.sum("assignment_count").alias("assignment_count"),
         *[denoised(F.sum(name)).alias(name) for name in WORKED_HOURS],
     )
@@ -75,7 +83,7 @@ def track_project_months(edits: DataFrame, assignments: DataFrame, folder: str)
 
 
 def read_project_months(spark: SparkSession, folder: str) -> DataFrame:
-    return _totals(spark, folder).read()
+    return _fold(_totals(spark, folder).read(), ["report_month", "project"])
 
 
 def stream_edited_month_hours(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -134,3 +134,11 @@ def test_edits_count_once_after_a_stop_between_their_two_tables(spark, tmp_path,
     landing.deliver(arrow_table("assignment_edits", [edit(1, 2, start_date="2024-01-05", final_hours="7")]))
     catch_up(edits.track_project_months(landing.stream, sheet, folder))
     assert values(edits.read_project_months(spark, folder), "report_month final_hours") == [("2024-02", 5)]
+
+
+def test_taking_back_a_huge_typo_restores_the_total(spark, tmp_path):
+    landing, folder = Landing(spark, tmp_path / "landing", schema.ASSIGNMENT_EDITS), str(tmp_path / "job")
+    rows = records("start_date final_hours", ("2024-01-05", "1e30"), ("2024-01-06", "2.1"))
+    landing.deliver(arrow_table("assignment_edits", records("row_id edited_at is_deleted", (1, datetime.max, True))))
+    catch_up(edits.track_project_months(landing.stream, frame(spark, "assignments", rows), folder))
+    assert values(edits.read_project_months(spark, folder), "assignment_count final_hours") == [(1, 2.1)]
