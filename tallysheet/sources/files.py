@@ -47,9 +47,14 @@ def read_note(spark: SparkSession, location: str) -> str:
 
 def write_note(spark: SparkSession, location: str, content: str) -> None:
     """Create or rewrite a small text file."""
+    write_bytes(spark, location, content.encode())
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create or rewrite a small file."""
     file_system, path = resolve(spark, location)
     stream = file_system.create(path, True)
     try:
-        stream.write(content.encode())
+        stream.write(content)
     finally:
         stream.close()
