@@ -18,12 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallysheet.llm.tasks import map_texts, whole_text
-from tallysheet.llm.words import plain_words
+from tallysheet.llm.words import plain_words, window_hashes
 from tallysheet.sources.workspace import Scratch
 
 _MATCHES = "array<struct<item_id: long, distance: long, item_words: long>>"
 _ARROW_MATCHES = pa.list_(pa.struct([(name, pa.int64()) for name in ("item_id", "distance", "item_words")]))
-_HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def find_contamination(
@@ -113,7 +112,7 @@ class _PieceIndex:
         self.pieces = {}
         for length, pieces in by_length.items():
             places = np.array(pieces)
-            hashes = _window_hashes(self.words.ids, length)[self.words.bounds[places[:, 0]] + places[:, 1]]
+            hashes = window_hashes(self.words.ids, length)[self.words.bounds[places[:, 0]] + places[:, 1]]
             order = np.argsort(hashes)
             self.pieces[length] = hashes[order], places[order]
 
@@ -132,7 +131,7 @@ class _PieceIndex:
         """Per text and item, the places at which the item would start if no edit came before a hit piece."""
         found = defaultdict(set)
         for length, (hashes, pieces) in self.pieces.items():
-            windows = _window_hashes(symbols, length)
+            windows = window_hashes(symbols, length)
             hits = np.flatnonzero(pc.is_in(windows, pa.array(hashes)))
             owners = np.searchsorted(bounds, hits, "right") - 1
             firsts, lasts = (np.searchsorted(hashes, windows[hits], side) for side in ("left", "right"))
@@ -142,15 +141,6 @@ class _PieceIndex:
         return found
 
 
-def _window_hashes(symbols: np.ndarray, length: int) -> np.ndarray:
-    values = symbols.astype(np.uint64)
-    hashes = np.zeros(max(len(values) - length + 1, 0), np.uint64)
-    for offset in range(length):
-        hashes *= _HASH_BASE
-        hashes += values[offset : offset + len(hashes)]
-    return hashes
-
-
 def _merged(windows: Iterator[tuple[int, int]]) -> list[list[int]]:
     """Join ascending windows that overlap, so that no word is verified twice for one item."""
     merged = []

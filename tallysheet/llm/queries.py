@@ -1,6 +1,6 @@
 """Each operator with its production settings, on a folder of corpus tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallysheet.llm.corpus import in_fold, read_table
@@ -8,8 +8,12 @@ from tallysheet.llm.decontamination import find_contamination
 from tallysheet.llm.languages import fit_language_identifier, identify_languages
 from tallysheet.llm.likelihood import fit_language_model, score_likelihood
 from tallysheet.llm.mixing import Recipe, allocate_mix, cyclic_weights
+from tallysheet.llm.near_duplicates import group_near_duplicates
+from tallysheet.llm.neighbours import nearest_neighbours
 from tallysheet.llm.pieces import load_vocabulary
+from tallysheet.llm.secret_scan import BASE_RULES, find_secrets
 from tallysheet.llm.token_counts import count_tokens
+from tallysheet.llm.toxicity import fit_toxicity, score_toxicity
 from tallysheet.sources.workspace import Scratch
 
 
@@ -24,6 +28,32 @@ def lattice_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), *counts, "base_score", "score", "vocabulary_score")
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probability of being toxic and the examples behind it, without the held-out fifth's labels."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), in_fold(5, 0)
+    scores = score_toxicity(docs, fit_toxicity(docs, read_table(spark, sf_dir, "labels").where(~held_out)))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, "vote", "evidence")
+
+
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's secrets as ``kind:start:end``, with counts and a digest of those of the base rules."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    base = [rule.kind for rule in BASE_RULES]
+    return find_secrets(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base],
+        F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's predicted language, learned without the held-out fifth."""
     docs, held_out = read_table(spark, sf_dir, "documents"), in_fold(5, 0)
@@ -36,6 +66,17 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     return find_contamination(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
 
 
+def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest among all embeddings, for each one whose id is divisible by 50."""
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group under a Jaccard similarity of 0.75 on five-word shingles."""
+    return group_near_duplicates(read_table(spark, sf_dir, "documents"))
+
+
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's size in bytes and in tokens."""
     return count_tokens(read_table(spark, sf_dir, "documents"), load_vocabulary())

@@ -35,7 +35,7 @@ def whole_text(text: Column | str = "text") -> Column:
 
 def map_texts(compute: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], result_type: str, text: Column) -> Column:
     """One value per text. ``compute`` is called once per task, and yields an array for each chunk of texts."""
-    _supply_package(SparkSession.active())
+    supply_package(SparkSession.active())
 
     def over_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from compute(texts[part] for texts in batches for part in chunks(texts))
@@ -47,11 +47,11 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], schema: str
 ) -> DataFrame:
     """Any number of rows per batch. ``compute`` is called once per task, and yields columns by name."""
-    _supply_package(rows.sparkSession)
+    supply_package(rows.sparkSession)
     return rows.mapInArrow(lambda batches: map(pa.record_batch, compute(batches)), schema)
 
 
-def _supply_package(spark: SparkSession) -> None:
+def supply_package(spark: SparkSession) -> None:
     """Hand this library to the executors, present and future, so that it need not be installed on them."""
     context = spark.sparkContext
     if context.applicationId in _supplied_applications or not _PACKAGE.is_dir():

@@ -13,6 +13,8 @@ from tallysheet.llm.tasks import chunks, map_batches, whole_text
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
+
 
 @dataclass(frozen=True)
 class Words:
@@ -41,6 +43,12 @@ class Words:
         """For each distinct word, its place in ``known``, or -1."""
         return pc.index_in(self.distinct, known).fill_null(-1).to_numpy()
 
+    def rewritten(self, replacements: pa.Array) -> "Words":
+        """The same texts with each distinct word replaced by any number of words, separated by spaces."""
+        parts = spaced_words(replacements)
+        sizes = parts.lengths[self.ids]
+        return Words(parts.distinct, parts.ids[ranges(parts.bounds[self.ids], sizes)], offsets(sizes)[self.bounds])
+
 
 def offsets(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive runs of the given sizes begin, and at last where they end."""
@@ -53,6 +61,16 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], sizes) + np.arange(bounds[-1])
 
 
+def window_hashes(values: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of every run of ``length`` consecutive integers."""
+    values = values.astype(np.uint64, copy=False)
+    hashes = np.zeros(max(len(values) - length + 1, 0), np.uint64)
+    for offset in range(length):
+        hashes *= _HASH_BASE
+        hashes += values[offset : offset + len(hashes)]
+    return hashes
+
+
 def spaced_words(texts: pa.Array) -> Words:
     """The matches of ``WORD``, with A to Z in lower case."""
     lists = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.string())))
@@ -65,9 +83,7 @@ def spaced_words(texts: pa.Array) -> Words:
 def plain_words(texts: pa.Array) -> Words:
     """Runs of letters, marks and digits of any script, in lower case. Punctuation separates like a space."""
     spaced = spaced_words(texts)
-    parts = spaced_words(pc.replace_substring_regex(pc.utf8_lower(spaced.distinct), r"[^\pL\pM\pN]+", " "))
-    sizes = parts.lengths[spaced.ids]
-    return Words(parts.distinct, parts.ids[ranges(parts.bounds[spaced.ids], sizes)], offsets(sizes)[spaced.bounds])
+    return spaced.rewritten(pc.replace_substring_regex(pc.utf8_lower(spaced.distinct), r"[^\pL\pM\pN]+", " "))
 
 
 class WordCache:
