@@ -2,7 +2,7 @@
 
 A few words make a text toxic, and among all its words they hardly move a cosine. So the space is spanned by the
 terms that the labels show to go with toxicity, as is usual for nearest-neighbour text classification (Yang and
-Pedersen, 1997). A term is a word, or its first letters, which lets one inflected form vouch for another.
+Pedersen, 1997). A term is a word in lower case, without punctuation.
 """
 
 from dataclasses import dataclass, replace
@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 from tallysheet.llm.block_max import BlockMaxIndex
 from tallysheet.llm.sizing import join_side
 from tallysheet.llm.tasks import map_batches, map_texts
-from tallysheet.llm.words import Words, count_words, offsets, plain_words
+from tallysheet.llm.words import count_words, offsets, plain_words
 from tallysheet.sources.workspace import Scratch
 
-_STEM_LETTERS = 4
 # The weight of an imagined clean neighbour, against which a few distant toxic ones count for little.
-_DOUBT = 0.5
+_DOUBT = 0.25
 
 
 @dataclass(frozen=True)
@@ -45,7 +44,7 @@ def fit_toxicity(
     max_examples: int = 200_000,
     max_postings: int = 2_000_000,
     max_terms: int = 20_000,
-    false_discovery_rate: float = 0.05,
+    false_discovery_rate: float = 0.01,
 ) -> ToxicityModel:
     """Index the documents that ``labels`` marks in ``(doc_id, toxic)``. Document frequencies cover all ``docs``.
 
@@ -107,13 +106,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return judged.select("doc_id", score.alias("score"), "verdict.*")
 
 
-def _split_terms(texts: pa.Array) -> Words:
-    words = plain_words(texts)
-    stems = pc.utf8_slice_codeunits(words.distinct, 0, _STEM_LETTERS)
-    with_stem = pc.binary_join_element_wise(words.distinct, " ", stems, "*", "")
-    return words.rewritten(pc.if_else(pc.equal(stems, words.distinct), words.distinct, with_stem))
-
-
 def _telling_terms(labelled: DataFrame, max_terms: int, false_discovery_rate: float, scratch: Scratch) -> pa.Array:
     """The terms found in more toxic texts than chance explains, by G-tests under Benjamini and Hochberg's rule."""
     is_toxic = F.col("toxic") >= 0.5
@@ -122,7 +114,7 @@ def _telling_terms(labelled: DataFrame, max_terms: int, false_discovery_rate: fl
     firsts = join_side(copies, scratch.new_location())
     n_texts, n_toxic = firsts.agg(F.count("*"), F.count_if(is_toxic)).first()
     texts = labelled.drop("toxic").join(firsts, ["digest", "doc_id"]).dropDuplicates(["digest"])
-    counts = count_words(texts, is_toxic, _split_terms, once_per_text=True)
+    counts = count_words(texts, is_toxic, plain_words, once_per_text=True)
     toxic, total = F.col("toxic"), F.col("total")
     counts = counts.groupBy("word").agg(F.sum(F.col("group") * F.col("count")).alias("toxic"), F.sum("count").alias("total"))
     counts, tested = scratch.keep_measured(counts.where(total > 1))
@@ -150,7 +142,7 @@ def _count_terms(terms: pa.Array) -> Column:
 
 def _term_counts(texts: pa.Array, terms: pa.Array) -> pa.RecordBatch:
     """Per text, the ascending numbers of its ``terms`` and their ``counts``."""
-    words, width = _split_terms(texts), max(len(terms), 1)
+    words, width = plain_words(texts), max(len(terms), 1)
     numbers = words.places_in(terms)[words.ids]
     keys, counts = np.unique((words.owners * width + numbers)[numbers >= 0], return_counts=True)
     bounds = keys.searchsorted(np.arange(len(texts) + 1) * width)
