@@ -80,8 +80,10 @@ def _with_keepers(docs: DataFrame, min_percent: int, hasher: CirculantMinHash, s
     """Every row's ``doc_id``, ``key``, ``size`` and unique ``node``, and in ``keeper`` the first row of its group."""
     sketched = docs.select("doc_id", _row_key(), hasher.sketch(F.col("text")).alias("sketch"))
     rows = scratch.keep(sketched.select("doc_id", "key", "sketch.*", F.monotonically_increasing_id().alias("node")))
-    rows = rows.withColumn("lacks_id", F.col("doc_id").isNull())
-    nodes = scratch.keep(first_per_key(rows.where(F.col("size") > 0), ["digest"], _PRECEDENCE))
+    # Texts without a word are no copies of each other, except in a repeated row.
+    digest = F.when(F.col("size") > 0, F.col("digest")).otherwise(F.col("key").cast("binary"))
+    rows = rows.withColumns({"lacks_id": F.col("doc_id").isNull(), "digest": digest})
+    nodes = scratch.keep(first_per_key(rows, ["digest"], _PRECEDENCE))
 
     seats = scratch.keep(_shared_seats(nodes))
     seated = nodes.join(large(seats.select("node").distinct()), "node", "semi").select("key", "node")
@@ -93,8 +95,7 @@ def _with_keepers(docs: DataFrame, min_percent: int, hasher: CirculantMinHash, s
     keepers = members.groupBy("component").agg(F.min("row").alias("keeper"))
     linked = lookup(members, keepers, ["component"]).select("digest", "keeper")
     alone = nodes.join(large(labels), "node", "anti").select("digest", F.struct(*_PRECEDENCE).alias("keeper"))
-    found = lookup(rows.drop("buckets"), large(linked.union(alone)), ["digest"])
-    return found.withColumn("keeper", F.coalesce("keeper", F.struct(*_PRECEDENCE)))
+    return lookup(rows.drop("buckets"), large(linked.union(alone)), ["digest"])
 
 
 def _shared_seats(nodes: DataFrame) -> DataFrame:

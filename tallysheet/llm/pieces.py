@@ -32,7 +32,11 @@ _LATTICE_BYTES = 1 << 18
 
 
 class Vocabulary:
-    """The pieces of a SentencePiece model as UTF-8, followed by the single bytes that spell all else."""
+    """The pieces of a SentencePiece model as UTF-8, followed by the single bytes that spell all else.
+
+    A unigram model's ``scores`` are log probabilities and stay as they are. A BPE model holds ranks instead, which
+    cannot be added up, so those are read as probabilities by Zipf's law.
+    """
 
     def __init__(self, model: bytes):
         self._model = model
@@ -43,8 +47,8 @@ class Vocabulary:
         if any(re.search(f"[^{WORD_START}]{WORD_START}", piece) for piece in scored):
             raise ValueError("the vocabulary has pieces that span several words")
 
-        scores = {piece.encode(): score for piece, score in scored.items()}
-        unknown = min(scored.values()) - _UNKNOWN_PENALTY
+        scores = dict(zip(map(str.encode, scored), _as_log_probabilities(np.array(list(scored.values())))))
+        unknown = min(scores.values()) - _UNKNOWN_PENALTY
         for byte in range(_SEPARATOR[0]):
             continues_character = byte >> 6 == 0b10
             scores.setdefault(bytes([byte]), 0.0 if continues_character else unknown)
@@ -65,17 +69,18 @@ class Vocabulary:
 
     @property
     def log_probabilities(self) -> np.ndarray:
-        """The vocabulary's own distribution over its pieces, in which a fallback byte is as rare as any.
-
-        A unigram model's scores are log probabilities. A BPE model holds ranks instead, read here by Zipf's law.
-        """
-        scores = self.scores[~self.is_fallback]
-        if np.array_equal(scores, np.round(scores)):
-            scores = -np.log1p(np.argsort(np.argsort(-scores, kind="stable")))
-        scores = np.append(scores, np.full(self.is_fallback.sum(), scores.min()))
+        """The vocabulary's own distribution over its pieces, in which a fallback byte is as rare as any."""
+        scores = np.where(self.is_fallback, self.scores[~self.is_fallback].min(), self.scores)
         return scores - np.logaddexp.reduce(scores)
 
 
+def _as_log_probabilities(scores: np.ndarray) -> list[float]:
+    """In single precision, as in a model file. Sums of those are exact in double precision, and so are ties."""
+    if np.array_equal(scores, np.round(scores)):
+        scores = log_shares(1 / (1 + np.argsort(np.argsort(-scores, kind="stable"))))
+    return scores.astype(np.float32).tolist()
+
+
 @lru_cache(maxsize=2)
 def _cached_vocabulary(model: bytes) -> Vocabulary:
     return Vocabulary(model)

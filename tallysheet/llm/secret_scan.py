@@ -38,10 +38,10 @@ BASE_RULES = (
 # Credentials whose formats are published.
 FORMAT_RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]*+-----END [A-Z ]{1,40}-----)?"),
-    Rule("github", r"\bgh[oprsu]_[A-Za-z0-9]{36,}"),
-    Rule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
-    Rule("stripe", r"\b[rs]k_live_[A-Za-z0-9]{20,}"),
-    Rule("google", r"\bAIza[A-Za-z0-9_-]{35}"),
+    Rule("github", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
+    Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
+    Rule("stripe", r"[rs]k_live_[A-Za-z0-9]{20,}"),
+    Rule("google", r"(?<!\w)AIza[A-Za-z0-9_-]{35}"),
     Rule("jwt", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
     Rule("url_password", r"://[\w.%+-]++:[^\s/@\[\]]++@"),
 )
