@@ -21,9 +21,13 @@ def is_infinite(value: Column) -> Column:
     return F.abs(value) == math.inf
 
 
+def finite_sql(value: str) -> str:
+    """SQL for a value unless it is infinite or NaN."""
+    return f"if(abs({value}) < double('inf'), {value}, NULL)"
+
+
 def finite_or_null(column: str) -> Column:
-    """The column's value unless it is infinite or NaN."""
-    return F.expr(f"if(abs(`{column}`) < double('inf'), `{column}`, NULL)")
+    return F.expr(finite_sql(f"`{column}`"))
 
 
 def denoised(value: Column) -> Column:

@@ -29,6 +29,22 @@ def lookup_matches(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> D
     return where_present(lookup(facts, table.withColumn("_found", F.lit(True)), keys), "_found").drop("_found")
 
 
+def many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = 200) -> DataFrame:
+    """An inner join in which one key may have many rows on both sides. ``left`` is read more than once.
+
+    Adaptive execution goes by input bytes, so it would leave a small input with a huge product in one task. Here
+    each key's left rows are counted and dealt into blocks of about ``block_rows``, and every block meets its own
+    copy of the key's right rows. The fixed number of partitions keeps the blocks from being merged again.
+    """
+    counted = left.groupBy(*keys).agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
+    heavy, blocks = counted.where(F.col("_blocks") > 1), F.coalesce("_blocks", F.lit(1))
+    dealt = lookup(left, heavy, keys).withColumn("_block", F.pmod(F.xxhash64(*left.columns), blocks))
+    copied = lookup(right, heavy, keys).withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = dealt.drop("_blocks").repartition(partitions, *keys, "_block")
+    return spread.join(large(copied.drop("_blocks")), [*keys, "_block"]).drop("_block")
+
+
 def large(rows: DataFrame) -> DataFrame:
     """Mark a join side that grows with the facts, so that it is never broadcast.
 

@@ -1,16 +1,19 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
-# What Spark leaves in an output folder: markers, hidden files, data files and partitions.
-_SPARK_OUTPUT = re.compile(r"[_.]|part-|\w+=")
+# What jobs leave in an output folder: data files and markers with their checksums, and folders of unfinished work.
+_JOB_FILE = re.compile(r"\.?(part-\d{5,}\b[\w.-]*|_SUCCESS|_metadata|_common_metadata)(\.crc)?")
+_JOB_FOLDER = re.compile(r"_temporary|_change|\.spark-staging-[0-9a-f-]{36}")
+_PARTITION_FOLDER = re.compile(r"\w+=.*")
 
 
 def resolve(spark: SparkSession, location: str):
     """The Hadoop file system and path of a location, with the session's credentials."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -25,14 +28,39 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    file_system, path = resolve(spark, folder)
+    return [entry.getPath().getName() for entry in file_system.listStatus(path)]
+
+
+def total_bytes(spark: SparkSession, locations: Iterable[str]) -> int:
+    resolved = (resolve(spark, location) for location in locations)
+    return sum(file_system.getFileStatus(path).getLen() for file_system, path in resolved)
+
+
 def check_replaceable(spark: SparkSession, location: str) -> None:
     """Refuse an output location that holds anything but earlier output, such as a mistyped folder."""
     file_system, path = resolve(spark, location)
     for entry in file_system.listStatus(path) if file_system.exists(path) else ():
-        if not _SPARK_OUTPUT.match(name := entry.getPath().getName()):
+        name, is_folder = entry.getPath().getName(), entry.isDirectory()
+        if is_folder and _PARTITION_FOLDER.fullmatch(name):
+            check_replaceable(spark, entry.getPath().toString())
+        elif not (_JOB_FOLDER if is_folder else _JOB_FILE).fullmatch(name):
             raise FileExistsError(f"will not replace {location}: {name} is not the output of a job")
 
 
+def read_start(spark: SparkSession, location: str, size: int) -> bytes:
+    """The first bytes of a file, decompressed if its name says so."""
+    file_system, path = resolve(spark, location)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec = None if location.endswith((".csv", ".txt")) else codecs(file_system.getConf()).getCodec(path)
+    stream = codec.createInputStream(file_system.open(path)) if codec else file_system.open(path)
+    try:
+        return bytes(stream.readNBytes(size))
+    finally:
+        stream.close()
+
+
 def read_note(spark: SparkSession, location: str) -> str:
     """The content of a small text file, empty if there is no such file."""
     file_system, path = resolve(spark, location)

@@ -6,10 +6,14 @@ unlike a checkpointed RDD it tells the planner its true size.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import wraps
+from itertools import count
 from typing import Any, Self
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,11 +59,19 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Hold rows in the executors' cache for a ``with`` block. Lost parts are recomputed from lineage."""
-    rows.persist()
+    was_cached = rows.is_cached
     try:
-        yield rows
+        yield rows if was_cached else rows.persist()
     finally:
-        rows.unpersist()
+        if not was_cached:
+            rows.unpersist()
+
+
+def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """The results of independent steps, run side by side. A failure is raised once all have ended."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
 
 
 class Scratch:
@@ -68,7 +80,7 @@ class Scratch:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = new_folder(spark, "scratch")
-        self._tables = 0
+        self._numbers = count(1)
 
     def __enter__(self) -> Self:
         return self
@@ -84,5 +96,15 @@ class Scratch:
         return save_measured(rows, self.new_location(), **metrics)
 
     def new_location(self) -> str:
-        self._tables += 1
-        return f"{self._folder}/{self._tables}"
+        return f"{self._folder}/{next(self._numbers)}"
+
+
+def with_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Supply a job of DataFrames with its ``scratch`` argument. Its result is stored, and all else removed."""
+
+    @wraps(job)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        with Scratch(rows.sparkSession) as scratch:
+            return materialize(job(rows, *arguments, scratch=scratch, **options), job.__name__)
+
+    return run
