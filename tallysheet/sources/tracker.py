@@ -19,12 +19,21 @@ _STRICT_JSON = {
 }
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the session read JSON values that hold a key twice, of which the last counts.
+
+    JSON allows them, but Spark would reject the whole document, and has no option for this but a session's.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+
+
 def _with_document(rows: DataFrame, body: Column, shape: str) -> DataFrame:
     """Add ``document``: the body as one whole JSON object of the given shape, else null.
 
     Spark keeps what it could read of a broken body and ignores anything after the first value. So the
     body is parsed inside an envelope whose last key is reached only if the body ends where it should.
     """
+    accept_repeated_keys(rows.sparkSession)
     envelope = F.concat(F.lit('{"values":['), body, F.lit('],"closed":true}'))
     parsed = F.from_json(envelope, f"values array<{shape}>, closed boolean, corrupt string", _STRICT_JSON)
     whole = F.col("document.closed") & F.col("document.corrupt").isNull() & (F.size("document.values") == 1)
