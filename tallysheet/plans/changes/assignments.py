@@ -19,7 +19,7 @@ from tallysheet.operators.timesheets import typed_assignments
 from tallysheet.plans.reports.inputs import ReportInputs
 from tallysheet.plans.reports.worker_month import build_worker_month_report
 from tallysheet.schema import ROW_CELLS
-from tallysheet.sources.stored import StoredTable, replace_partitions, write_partitions
+from tallysheet.sources.stored import PARTITION_ROWS, StoredTable, replace_partitions, write_partitions
 from tallysheet.sources.tables import Tables
 from tallysheet.sources.workspace import Scratch, new_folder
 
@@ -43,19 +43,24 @@ def edited_sheet(assignments: DataFrame, edits: DataFrame) -> DataFrame:
     return assignments.join(latest, "row_id", "left_anti").unionByName(rows_after(latest))
 
 
-def row_table(spark: SparkSession, location: str, buckets: int = 16) -> StoredTable:
-    """A table of sheet rows. Neighbours share a bucket, so edits of recent rows rewrite few buckets."""
-    return StoredTable(spark, location, "bucket", f"pmod(row_id div 4096, {buckets})")
+def row_table(spark: SparkSession, location: str, partition_rows: int = PARTITION_ROWS) -> StoredTable:
+    """A table of sheet rows. Neighbours share a partition, so edits of recent rows rewrite few of them."""
+    return StoredTable(spark, location, "row_id", partition_rows)
 
 
-def store_assignments(assignments: DataFrame, table: StoredTable) -> None:
-    """Start the table from the sheet, each row older than any edit."""
+def as_first_edits(assignments: DataFrame) -> DataFrame:
+    """The sheet's rows in the shape of edits that are older than any real one."""
     unedited = {
         "edit_id": F.lit(None).cast("long"),
         "edited_at": F.lit(None).cast("timestamp_ntz"),
         "is_deleted": F.lit(False),
     }
-    table.create(assignments.withColumns(unedited))
+    return assignments.withColumns(unedited)
+
+
+def store_assignments(assignments: DataFrame, table: StoredTable) -> None:
+    """Start the table from the sheet."""
+    table.create(as_first_edits(assignments))
 
 
 def merge_edits(edits: DataFrame, table: StoredTable) -> None:

@@ -3,18 +3,29 @@
 import json
 import uuid
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
+from math import log2
+from statistics import median
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallysheet.operators.columns import no_rows
 from tallysheet.operators.joins import last_per_key, newer_than
 from tallysheet.sources import files
-from tallysheet.sources.workspace import cached
+from tallysheet.sources.workspace import cached, in_parallel
+
+PARTITION_ROWS = 50_000
+
+_PARTITION = "range_start"
+_WIDEST = 62
+_HASH_BITS = 30
+_QUANTILES = 256
+# Ranges are narrowed once the changed ones hold this many times the rows that they should.
+_OVERFULL = 4
 
 
 def write_partitions(rows: DataFrame, location: str, *columns: str, keep_others: bool) -> set:
@@ -40,39 +51,54 @@ def replace_partitions(rows: DataFrame, location: str, column: str, partitions:
     """Make ``rows`` the whole content of the listed partitions, also of those that they leave empty.
 
     A dynamic overwrite does not touch a partition without new rows, so each of these is overwritten with none.
+    Its folder stays, since this library never deletes a path that it was given or that the data names.
     """
-    emptied = set(partitions) - write_partitions(rows, location, column, keep_others=True)
-    nothing = no_rows(rows.sparkSession, rows.drop(column).schema)
+    spark = rows.sparkSession
+    unwritten = set(partitions) - write_partitions(rows, location, column, keep_others=True)
+    nothing = no_rows(spark, rows.drop(column).schema)
+    emptied = [folder for value in unwritten if files.exists(spark, folder := f"{location}/{column}={value}")]
+    in_parallel(spark, *[partial(nothing.write.parquet, folder, "overwrite") for folder in emptied])
+
+
+def by_hash(*columns: str) -> str:
+    """A position that spreads keys evenly."""
+    return f"shiftrightunsigned(xxhash64({', '.join(columns)}), {64 - _HASH_BITS})"
+
 
-    @inheritable_thread_target(rows.sparkSession)
-    def clear(value) -> None:
-        nothing.write.mode("overwrite").parquet(f"{location}/{column}={value}")
+def by_day(day: str, *columns: str) -> str:
+    """A position that keeps each day's rows together, and spreads them evenly over their keys."""
+    return f"shiftleft(bigint(unix_date(date({day}))), {_HASH_BITS}) + {by_hash(*columns)}"
 
-    with ThreadPoolExecutor() as pool:
-        list(pool.map(clear, emptied))
+
+def by_month(day: str, *columns: str) -> str:
+    """Like :func:`by_day`, for months. Rows without a date come first."""
+    return f"shiftleft(coalesce(year({day}) * 12L + month({day}), 0), {_HASH_BITS}) + {by_hash(*columns)}"
 
 
 @dataclass(frozen=True)
 class StoredTable:
     """A table that one job at a time changes in place, and that any Parquet reader can read.
 
+    ``position`` is an SQL expression that gives each row a non-null integer, and partitions are equally wide
+    ranges of it. The width is chosen for about ``partition_rows`` rows each and narrowed as the table grows, so
+    changing a row costs the same however large the table is.
+
     New content is computed from the old, so a stop halfway through an overwrite would lose rows for good.
     A change is therefore first saved in full under ``_change``, then copied into place. A note is written
     after each of the two steps; while the notes differ, the copy is unfinished.
-
-    ``partition_by`` is the SQL expression that computes the partition column from a row. It must give a
-    bounded number of values and no blank ones, and it is fixed for the life of the table.
     """
 
     spark: SparkSession
     location: str
-    partition_column: str
-    partition_by: str
+    position: str
+    partition_rows: int = PARTITION_ROWS
 
     def create(self, rows: DataFrame, increment: int | None = None) -> None:
         """Create the table or replace all of it."""
-        write_partitions(self._placed(rows), self.location, self.partition_column, keep_others=False)
-        self._write_note("applied", self._describe(rows, [], increment))
+        with cached(rows):
+            bits = self._fitting_bits(rows)
+            write_partitions(self._placed(rows, bits), self.location, _PARTITION, keep_others=False)
+        self._write_note("applied", self._describe(rows, [], bits, increment))
 
     def resume(self) -> bool:
         """The writer's first step: finish a copy that a stop cut short. False if there is no table yet."""
@@ -81,18 +107,22 @@ class StoredTable:
             self._copy_into_place(change)
         return bool(change)
 
-    def read(self, partitions: Sequence | None = None) -> DataFrame:
-        """All rows, or those of some partitions without opening the others. Reading never writes."""
+    def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
+        """All rows, or those of some partitions without even listing the others. Reading never writes."""
         change, finished = self._latest_change()
         if not change:
             raise FileNotFoundError(f"no table has been created at {self.location}")
-        rows, partition = self._scan(self.location, change), F.col(self.partition_column)
+        folders = [self.location] if partitions is None else [f"{self.location}/{_PARTITION}={p}" for p in partitions]
+        rows, partition = self._scan(change, self.location, folders), F.col(_PARTITION)
         if not finished:
-            staged = self._scan(self._staging("rows"), change)
-            rows = rows.where(~partition.isin(change["partitions"])).unionByName(staged)
-        if partitions is not None:
-            rows = rows.where(partition.isin(*partitions))
-        return rows.drop(self.partition_column)
+            staged = self._staged(change).where(F.lit(True) if partitions is None else partition.isin(partitions))
+            unchanged = ~partition.isin(change["partitions"]) if change["partitions"] else F.lit(False)
+            rows = rows.where(unchanged).unionByName(staged)
+        return rows.drop(_PARTITION)
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` would fall in."""
+        return self.read(self.partitions_of(rows))
 
     def has_applied(self, increment: int) -> bool:
         """Whether a stream's increment is already in the table, as when it is run again after a stop."""
@@ -102,16 +132,23 @@ class StoredTable:
             raise ValueError(f"{self.location} is ahead of its stream; the two do not belong together")
         return last == increment
 
-    def partitions_of(self, rows: DataFrame) -> list:
-        return sorted(row[0] for row in rows.selectExpr(self.partition_by).distinct().collect())
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        change, _ = self._latest_change()
+        return sorted(row[0] for row in rows.select(self._range_start(change["bits"])).distinct().collect())
 
-    def replace(self, rows: DataFrame, partitions: Sequence, increment: int | None = None) -> None:
+    def replace(self, rows: DataFrame, partitions: Sequence[int], increment: int | None = None) -> None:
         """Make ``rows``, which may be computed from the table itself, the content of these partitions."""
-        change = self._describe(rows, partitions, increment)
-        self.resume()
-        self._placed(rows).write.mode("overwrite").parquet(self._staging("rows"))
-        self._write_note("staged", change)
-        self._copy_into_place(change)
+        if not partitions:
+            return
+        bits = self._latest_change()[0]["bits"]
+        fullness = self._apply(rows, partitions, bits, increment) / len(partitions) / self.partition_rows
+        if fullness >= _OVERFULL and bits:
+            narrower = max(min(self._fitting_bits(self.read()), bits - round(log2(fullness))), 0)
+            self._apply(self.read(), [], narrower, increment)
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """Like :meth:`replace`, for the whole table, whose columns may change."""
+        self._apply(rows, [], self._latest_change()[0]["bits"], None)
 
     def merge(
         self,
@@ -127,8 +164,8 @@ class StoredTable:
             self.create(changes, increment)
         elif increment is None or not self.has_applied(increment):
             with cached(changes):
-                if partitions := self.partitions_of(changes):
-                    self.replace(combine(self.read(partitions), changes), partitions, increment)
+                partitions = self.partitions_of(changes)
+                self.replace(combine(self.read(partitions), changes), partitions, increment)
 
     def upsert(self, changes: DataFrame, key: str, version: Sequence[str]) -> None:
         """Keep each key's row with the greatest ``version``, so repeats and arrival order do not matter.
@@ -142,32 +179,68 @@ class StoredTable:
 
         self.merge(last_per_key(changes, [key], version), combine)
 
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self.partition_column, F.expr(self.partition_by))
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows`` in place of all stored rows with one of the ``keys``, which must determine the position."""
+        partitions = self.partitions_of(keys)
+        self.replace(self.read(partitions).join(keys, keys.columns, "left_anti").unionByName(rows), partitions)
+
+    def _fitting_bits(self, rows: DataFrame) -> int:
+        """The binary logarithm of the width at which a range of typical density holds ``partition_rows``."""
+        shares = ", ".join(f"{step / _QUANTILES}D" for step in range(_QUANTILES + 1))
+        count, marks = rows.selectExpr("count(*)", f"percentile_approx({self.position}, array({shares}))").first()
+        gaps = [high - low for low, high in pairwise(marks or ()) if high > low]
+        if count <= self.partition_rows or not gaps:
+            return _WIDEST
+        return min(max(round(log2(median(gaps) * len(gaps) * self.partition_rows / count)), 0), _WIDEST)
+
+    def _range_start(self, bits: int) -> Column:
+        return F.expr(f"shiftleft(shiftright(bigint({self.position}), {bits}), {bits})")
+
+    def _placed(self, rows: DataFrame, bits: int) -> DataFrame:
+        return rows.withColumn(_PARTITION, self._range_start(bits))
+
+    def _apply(self, rows: DataFrame, partitions: Sequence[int], bits: int, increment: int | None) -> int:
+        """Stage and copy in a change of the listed partitions, or else of all. Returns its number of rows."""
+        change, staged = self._describe(rows, partitions, bits, increment), Observation()
+        self.resume()
+        placed = self._placed(rows, bits).observe(staged, F.count("*").alias("rows"))
+        placed.write.mode("overwrite").parquet(self._staging("rows"))
+        self._write_note("staged", change)
+        self._copy_into_place(change)
+        return staged.get["rows"]
 
-    def _describe(self, rows: DataFrame, partitions: Sequence, increment: int | None) -> dict:
+    def _describe(self, rows: DataFrame, partitions: Sequence[int], bits: int, increment: int | None) -> dict:
         return {
             "id": uuid.uuid4().hex,
             "increment": increment,
-            "partition_by": self.partition_by,
+            "position": self.position,
+            "bits": bits,
             "partitions": list(partitions),
-            "schema": self._placed(rows).schema.jsonValue(),
+            "schema": self._placed(rows, bits).schema.jsonValue(),
         }
 
     def _latest_change(self) -> tuple[dict, bool]:
         """The note of the latest change, empty without a table, and whether that change is in place."""
         staged, applied = self._read_note("staged"), self._read_note("applied")
         latest = staged or applied
-        if latest and latest["partition_by"] != self.partition_by:
-            raise ValueError(f"{self.location} is partitioned by {latest['partition_by']}")
+        if latest and latest["position"] != self.position:
+            raise ValueError(f"{self.location} is partitioned by {latest['position']}")
         return latest, latest == applied
 
-    def _scan(self, location: str, change: dict) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(change["schema"])).parquet(location)
+    def _scan(self, change: dict, base: str, folders: Sequence[str]) -> DataFrame:
+        schema, present = StructType.fromJson(change["schema"]), [f for f in folders if files.exists(self.spark, f)]
+        if not present:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).option("basePath", base).parquet(*present)
+
+    def _staged(self, change: dict) -> DataFrame:
+        return self._scan(change, self._staging("rows"), [self._staging("rows")])
 
     def _copy_into_place(self, change: dict) -> None:
-        staged = self._scan(self._staging("rows"), change)
-        replace_partitions(staged, self.location, self.partition_column, change["partitions"])
+        partitions = change["partitions"] or [
+            int(name.partition("=")[2]) for name in files.names_in(self.spark, self.location) if "=" in name
+        ]
+        replace_partitions(self._staged(change), self.location, _PARTITION, partitions)
         self._write_note("applied", change)
 
     def _read_note(self, name: str) -> dict:
@@ -182,8 +255,3 @@ class StoredTable:
 
     def _staging(self, name: str) -> str:
         return f"{self.location}/_change/{name}"
-
-
-def monthly_table(spark: SparkSession, location: str, moment: str) -> StoredTable:
-    """A table partitioned by the month of a date or timestamp column."""
-    return StoredTable(spark, location, "month", f"coalesce(left(string(date({moment})), 7), 'undated')")

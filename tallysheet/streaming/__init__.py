@@ -5,6 +5,7 @@ trigger. The folder holds the job's tables beside its checkpoint; started again
 without losing or doubling rows.
 
 Entries arrive weeks late and none may be dropped, so there is no watermark that could ever evict state.
-What must be remembered is therefore kept in partitioned tables, of which an increment reads only the parts
-that it touches. Spark's state store is used where the calendar alone bounds the state.
+What must be remembered is therefore kept in tables with about ``partition_rows`` rows to a partition, of which
+an increment reads and rewrites only those that it touches. Spark's state store is used where the calendar
+alone bounds the state.
 """

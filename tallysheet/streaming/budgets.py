@@ -10,9 +10,9 @@ from tallysheet.functions import cells
 from tallysheet.functions.arithmetic import sums
 from tallysheet.operators.joins import large
 from tallysheet.operators.timesheets import dated_entries, typed_assignments
-from tallysheet.sources.stored import StoredTable, monthly_table
+from tallysheet.sources.stored import PARTITION_ROWS, StoredTable, by_hash
 from tallysheet.sources.tables import Tables
-from tallysheet.sources.workspace import cached, materialize, new_folder
+from tallysheet.sources.workspace import cached, new_folder
 from tallysheet.streaming.increments import add_to_totals, for_each_increment, replay
 
 THRESHOLDS = (50, 100, 150)
@@ -47,28 +47,33 @@ def find_alerts(days: DataFrame, budgets: DataFrame, thresholds: Sequence[int] =
     )
 
 
-def _alerts(spark: SparkSession, folder: str) -> StoredTable:
-    return StoredTable(spark, f"{folder}/alerts", "bucket", "pmod(xxhash64(batch), 8)")
+def _table(spark: SparkSession, folder: str, name: str, partition_rows: int = PARTITION_ROWS) -> StoredTable:
+    return StoredTable(spark, f"{folder}/{name}", by_hash("batch"), partition_rows)
 
 
-def watch_budgets(entries: DataFrame, budgets: DataFrame, folder: str) -> DataStreamWriter:
+def watch_budgets(
+    entries: DataFrame, budgets: DataFrame, folder: str, partition_rows: int = PARTITION_ROWS
+) -> DataStreamWriter:
     """Keep the alert table current. A late or negative entry can move an alert or withdraw it.
 
-    Each increment is added to stored daily totals, from which the alerts of its batches are found anew.
+    Each increment is added to stored daily totals, from which the alerts of its batches are found anew. The
+    budgets are stored beside them at the first start, and all three tables are laid out by batch.
     """
     keys, totals = ["batch", "work_day"], sums("logged_min")
     rows = dated_entries(entries.where(cells.is_filled("batch"))).select(*keys, "logged_min")
 
     def apply(arrived: DataFrame, increment: int) -> None:
-        days = monthly_table(arrived.sparkSession, f"{folder}/batch_days", "work_day")
-        alerts = _alerts(arrived.sparkSession, folder)
-        with cached(arrived.groupBy(*keys).agg(*totals)) as new_days:
+        limits, days, alerts = (
+            _table(arrived.sparkSession, folder, name, partition_rows) for name in ("budgets", "batch_days", "alerts")
+        )
+        if not limits.resume():
+            limits.create(budgets)
+        with cached(arrived.groupBy(*keys).agg(*totals)) as new_days, cached(new_days[["batch"]].distinct()) as touched:
             add_to_totals(days, new_days, keys, totals, increment)
-            touched = new_days.select("batch").distinct()
-            current = find_alerts(days.read(), budgets.join(touched, "batch", "left_semi"))
+            nearby = [table.read_around(touched) for table in (days, limits)]
+            current = find_alerts(*[stored.join(touched, "batch", "left_semi") for stored in nearby])
             if alerts.resume():
-                buckets = alerts.partitions_of(touched)
-                alerts.replace(alerts.read(buckets).join(touched, "batch", "left_anti").unionByName(current), buckets)
+                alerts.replace_keys(touched, current)
             else:
                 alerts.create(current)
 
@@ -76,12 +81,11 @@ def watch_budgets(entries: DataFrame, budgets: DataFrame, folder: str) -> DataSt
 
 
 def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    return _alerts(spark, folder).read()
+    return _table(spark, folder, "alerts").read()
 
 
 def stream_budget_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the time logs against the batches' budgets, and return the alerts that stand at the end."""
     tables, folder = Tables(spark, sf_dir), new_folder(spark, "budget-alerts")
-    budgets = materialize(batch_budgets(tables.assignments), "budgets")
-    replay(lambda entries: watch_budgets(entries, budgets, folder), tables.time_logs)
+    replay(lambda entries: watch_budgets(entries, batch_budgets(tables.assignments), folder), tables.time_logs)
     return read_alerts(spark, folder)

@@ -7,19 +7,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallysheet.functions.arithmetic import denoised
-from tallysheet.operators.joins import lookup, newer_than
+from tallysheet.operators.joins import newer_than
 from tallysheet.operators.periods import prorate_by_month
 from tallysheet.operators.timesheets import typed_assignments
-from tallysheet.plans.changes.assignments import EDIT_ORDER, last_edits, rows_after
-from tallysheet.schema import ASSIGNMENT_EDITS, WORKED_HOURS
-from tallysheet.sources.stored import StoredTable
+from tallysheet.plans.changes.assignments import EDIT_ORDER, as_first_edits, last_edits, row_table
+from tallysheet.schema import WORKED_HOURS
+from tallysheet.sources.stored import PARTITION_ROWS, StoredTable, by_month
 from tallysheet.sources.tables import Tables
-from tallysheet.sources.workspace import new_folder
-from tallysheet.streaming.increments import append_increment, for_each_increment, read_appended, replay
+from tallysheet.sources.workspace import cached, new_folder
+from tallysheet.streaming.increments import for_each_increment, replay
 
 
-def _totals(spark: SparkSession, folder: str) -> StoredTable:
-    return StoredTable(spark, f"{folder}/project_months", "year", "left(report_month, 4)")
+def _totals(spark: SparkSession, folder: str, partition_rows: int = PARTITION_ROWS) -> StoredTable:
+    return StoredTable(spark, f"{folder}/project_months", by_month("date(report_month)", "project"), partition_rows)
+
+
+def _versions(edits: DataFrame) -> DataFrame:
+    """Edits cut down to their order and to what the totals depend on. A deletion has no period."""
+    first_day = F.when(~F.col("is_deleted"), F.col("first_day")).alias("first_day")
+    return typed_assignments(edits).select("row_id", *EDIT_ORDER, "project", first_day, "last_day", *WORKED_HOURS)
 
 
 def _contributions(signed_rows: DataFrame) -> DataFrame:
@@ -29,7 +35,7 @@ def _contributions(signed_rows: DataFrame) -> DataFrame:
     would round it away, and correcting the typo would not bring it back.
     """
     digits = F.log10(F.greatest(F.lit(1), *map(F.abs, WORKED_HOURS)))
-    return prorate_by_month(typed_assignments(signed_rows), WORKED_HOURS).select(
+    return prorate_by_month(signed_rows, WORKED_HOURS).select(
         "report_month",
         "project",
         F.floor(digits / 5).alias("magnitude"),
@@ -53,33 +59,33 @@ def _add(stored: DataFrame, differences: DataFrame) -> DataFrame:
     return _fold(stored.unionByName(differences)).where(F.col("assignment_count") > 0)
 
 
-def track_project_months(edits: DataFrame, assignments: DataFrame, folder: str) -> DataStreamWriter:
-    """Keep the totals of the edited sheet, starting from those of the unchanging ``assignments``.
+def track_project_months(
+    edits: DataFrame, assignments: DataFrame, folder: str, partition_rows: int = PARTITION_ROWS
+) -> DataStreamWriter:
+    """Keep the totals of the edited sheet, starting from those of ``assignments``, which are read only once.
 
-    The sheet is never rewritten: beside the totals there is only a log of the edits that took effect. An
-    edit newer than its row's last one there takes back what that one, or else the original row, contributed.
-    Any other edit does nothing.
+    Beside the totals there is a narrow table of each row's current version. An edit newer than that takes back
+    what it contributed, and any other edit does nothing. The totals change first, once per increment, so after
+    a stop the old versions are still there if they are needed.
     """
-    location = f"{folder}/applied_edits"
 
     def apply(arrived: DataFrame, increment: int) -> None:
-        spark = arrived.sparkSession
-        totals = _totals(spark, folder)
+        versions = row_table(arrived.sparkSession, f"{folder}/row_versions", partition_rows)
+        totals = _totals(arrived.sparkSession, folder, partition_rows)
+        if not versions.resume():
+            versions.create(_versions(as_first_edits(assignments)))
         if not totals.resume():
-            totals.create(_fold(_contributions(_signed(assignments, 1))))
-
-        latest = last_edits(arrived)
-        logged = read_appended(spark, location, ASSIGNMENT_EDITS).where(F.col("increment") < increment)
-        earlier = last_edits(lookup(logged, latest, ["row_id"], "left_semi"))
-        append_increment(newer_than(latest, earlier, "row_id", EDIT_ORDER), location, increment)
+            totals.create(_fold(_contributions(_signed(versions.read(), 1))))
 
-        fresh = read_appended(spark, location, ASSIGNMENT_EDITS).where(F.col("increment") == increment)
-        originals = assignments.join(fresh, "row_id", "left_semi").join(earlier, "row_id", "left_anti")
-        replaced = originals.unionByName(rows_after(earlier.join(fresh, "row_id", "left_semi")))
-        differences = _contributions(_signed(rows_after(fresh), 1).unionByName(_signed(replaced, -1)))
-        totals.merge(_fold(differences), _add, increment)
+        with cached(last_edits(arrived)) as latest:
+            held = versions.read_around(latest)
+            with cached(newer_than(latest, held, "row_id", EDIT_ORDER)) as fresh:
+                replaced = held.join(fresh, "row_id", "left_semi")
+                differences = _contributions(_signed(fresh, 1).unionByName(_signed(replaced, -1)))
+                totals.merge(_fold(differences), _add, increment)
+                versions.replace_keys(fresh.select("row_id"), fresh)
 
-    return for_each_increment(edits, folder, apply)
+    return for_each_increment(_versions(edits), folder, apply)
 
 
 def read_project_months(spark: SparkSession, folder: str) -> DataFrame:

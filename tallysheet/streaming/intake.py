@@ -8,10 +8,11 @@ from tallysheet import schema
 from tallysheet.functions import cells
 from tallysheet.functions.arithmetic import hours, in_hours
 from tallysheet.functions.calendar import month_label
-from tallysheet.operators.joins import large
+from tallysheet.operators.joins import large, stack
 from tallysheet.operators.timesheets import typed_entries
+from tallysheet.sources.stored import PARTITION_ROWS, StoredTable, by_day
 from tallysheet.sources.tables import Tables
-from tallysheet.sources.workspace import new_folder
+from tallysheet.sources.workspace import cached, new_folder
 from tallysheet.streaming.increments import append_increment, for_each_increment, read_appended, replay
 
 _ENTRIES = (
@@ -20,10 +21,7 @@ _ENTRIES = (
     + "logged_min double, work_month string"
 )
 _QUARANTINE = f"{schema.TIME_LOGS}, outcome string"
-_SUBMISSIONS = (
-    "sent_day date, worker_id string, batch string, work_date string, logged_hours double, "
-    "content binary, sent_month string"
-)
+_SUBMISSIONS = "sent_day date, worker_id string, batch string, work_date string, logged_hours double, sent_month string"
 
 
 def ingest_entries(entries: DataFrame, folder: str) -> DataStreamWriter:
@@ -67,13 +65,13 @@ def intake_totals(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def deduplicate_entries(entries: DataFrame, folder: str) -> DataStreamWriter:
+def deduplicate_entries(entries: DataFrame, folder: str, partition_rows: int = PARTITION_ROWS) -> DataStreamWriter:
     """Append each submission once: entries sent on one day whose cells agree are the same submission.
 
     Copies within an increment are merged before they are shuffled. Copies of earlier increments are found
-    by their digest among the stored submissions of the same months.
+    in a table of digests that is laid out by day, so the appended table is never read.
     """
-    location = f"{folder}/submissions"
+    keys = ["sent_day", "content"]
     content = cells.fingerprint("work_date", *schema.LOG_HEADERS)
     submissions = typed_entries(entries.where(F.col("submitted_at").isNotNull()).withColumn("content", content)).select(
         F.col("submitted_at").cast("date").alias("sent_day"),
@@ -85,18 +83,22 @@ def deduplicate_entries(entries: DataFrame, folder: str) -> DataStreamWriter:
     )
 
     def apply(arrived: DataFrame, increment: int) -> None:
-        days = arrived.select("sent_day").distinct().collect()
-        months = sorted({row.sent_day.isoformat()[:7] for row in days})
-        stored = read_appended(arrived.sparkSession, location, _SUBMISSIONS)
-        earlier = stored.where(F.col("sent_month").isin(months) & (F.col("increment") < increment))
-        new = arrived.distinct().join(large(earlier), ["sent_day", "content"], "left_anti")
-        append_increment(new.withColumn("sent_month", month_label("sent_day")), location, increment, "sent_month")
+        seen = StoredTable(arrived.sparkSession, f"{folder}/digests", by_day(*keys), partition_rows)
+        has_history = seen.resume()
+        if seen.has_applied(increment):
+            return
+        with cached(arrived.distinct()) as distinct:
+            new = distinct.join(large(seen.read_around(distinct)), keys, "left_anti") if has_history else distinct
+            with cached(new):
+                by_month = new.drop("content").withColumn("sent_month", month_label("sent_day"))
+                append_increment(by_month, f"{folder}/submissions", increment, "sent_month")
+                seen.merge(new.select(keys), stack, increment)
 
     return for_each_increment(submissions, folder, apply)
 
 
 def read_submissions(spark: SparkSession, folder: str) -> DataFrame:
-    return read_appended(spark, f"{folder}/submissions", _SUBMISSIONS).drop("content", "sent_month", "increment")
+    return read_appended(spark, f"{folder}/submissions", _SUBMISSIONS).drop("sent_month", "increment")
 
 
 def stream_log_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:

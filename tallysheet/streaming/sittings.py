@@ -1,29 +1,27 @@
 """Sittings: runs of a worker's form entries with at most half an hour between one and the next."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallysheet.functions import cells
 from tallysheet.functions.arithmetic import in_hours, sums
-from tallysheet.functions.calendar import month_label
+from tallysheet.operators.joins import stack
 from tallysheet.operators.periods import with_run_start
 from tallysheet.operators.timesheets import typed_entries
-from tallysheet.sources.stored import StoredTable, monthly_table
+from tallysheet.sources.stored import PARTITION_ROWS, StoredTable, by_day
 from tallysheet.sources.tables import Tables
-from tallysheet.sources.workspace import cached, new_folder
+from tallysheet.sources.workspace import new_folder
 from tallysheet.streaming.increments import for_each_increment, replay
 
 PAUSE_MINUTES = 30
 
 
-def _sittings(spark: SparkSession, folder: str) -> StoredTable:
-    return monthly_table(spark, f"{folder}/sittings", "first_at")
+def _sittings(spark: SparkSession, folder: str, partition_rows: int = PARTITION_ROWS) -> StoredTable:
+    return StoredTable(spark, f"{folder}/sittings", by_day("first_at", "worker_id"), partition_rows)
 
 
-def merge_sittings(parts: DataFrame) -> DataFrame:
+def merge_sittings(parts: DataFrame, across_midnight: bool = True) -> DataFrame:
     """Join each worker's entries and sittings that overlap or follow each other within the pause.
 
     Parts that begin in one pause-long slot of the day belong together and are merged by an aggregate. Only
@@ -39,12 +37,16 @@ def merge_sittings(parts: DataFrame) -> DataFrame:
     ]
     slot = F.floor((F.hour("first_at") * 60 + F.minute("first_at")) / PAUSE_MINUTES)
     slots = parts.groupBy("worker_id", F.col("first_at").cast("date").alias("day"), slot.alias("slot")).agg(*totals)
-    chained = with_run_start(slots, ["worker_id"], "first_at", "last_at", F.expr(f"interval {PAUSE_MINUTES} minutes"))
-    return chained.groupBy("worker_id", "run_start").agg(*totals).drop("run_start")
+    keys = ["worker_id"] if across_midnight else ["worker_id", "day"]
+    chained = with_run_start(slots, keys, "first_at", "last_at", F.expr(f"interval {PAUSE_MINUTES} minutes"))
+    return chained.groupBy(*keys, "run_start").agg(*totals).drop("day", "run_start")
+
 
+def track_sittings(entries: DataFrame, folder: str, partition_rows: int = PARTITION_ROWS) -> DataStreamWriter:
+    """Keep every worker's sittings, open ones too. A late entry can lengthen one or join two.
 
-def track_sittings(entries: DataFrame, folder: str) -> DataStreamWriter:
-    """Keep every worker's sittings, open ones too. A late entry can lengthen one or join two."""
+    Sittings are stored cut at midnight, so an entry concerns only its own worker and day. Reading mends the cuts.
+    """
     parts = typed_entries(entries.where(F.col("submitted_at").isNotNull() & cells.is_filled("worker_id")))
     parts = parts.selectExpr(
         "worker_id",
@@ -56,36 +58,17 @@ def track_sittings(entries: DataFrame, folder: str) -> DataStreamWriter:
         "logged_min",
     )
 
+    def combine(*frames: DataFrame) -> DataFrame:
+        return merge_sittings(stack(*frames), across_midnight=False)
+
     def apply(arrived: DataFrame, increment: int) -> None:
-        table = _sittings(arrived.sparkSession, folder)
-        if not table.resume():
-            table.create(merge_sittings(arrived), increment)
-        elif not table.has_applied(increment):
-            with cached(arrived):
-                if months := _months_within_reach(table, arrived):
-                    table.replace(merge_sittings(table.read(months).unionByName(arrived)), months, increment)
+        _sittings(arrived.sparkSession, folder, partition_rows).merge(combine(arrived), combine, increment)
 
     return for_each_increment(parts, folder, apply)
 
 
-def _months_within_reach(table: StoredTable, arrived: DataFrame) -> list[str]:
-    """The months of new entries, and those in which sittings begin that come within a pause of them.
-
-    The bounds are plain comparisons, so Parquet statistics rule out the files of all other months.
-    """
-    pause = timedelta(minutes=PAUSE_MINUTES)
-    spans = arrived.groupBy(month_label("first_at")).agg(F.min("first_at"), F.max("first_at")).collect()
-    if not spans:
-        return []
-    within_reach = " OR ".join(
-        f"last_at >= timestamp_ntz '{first - pause}' AND first_at <= timestamp_ntz '{last + pause}'"
-        for _, first, last in spans
-    )
-    return sorted({month for month, *_ in spans}.union(table.partitions_of(table.read().where(within_reach))))
-
-
 def read_sittings(spark: SparkSession, folder: str) -> DataFrame:
-    return _sittings(spark, folder).read().select("*", *in_hours("logged")).drop("logged_min")
+    return merge_sittings(_sittings(spark, folder).read()).select("*", *in_hours("logged")).drop("logged_min")
 
 
 def stream_submission_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:

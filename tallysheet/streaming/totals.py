@@ -10,17 +10,17 @@ from tallysheet.functions.calendar import month_label, month_of
 from tallysheet.operators.industries import join_industry
 from tallysheet.operators.timesheets import typed_entries
 from tallysheet.schema import ACTIVITIES, COUNTERS
-from tallysheet.sources.stored import StoredTable, monthly_table
+from tallysheet.sources.stored import PARTITION_ROWS, StoredTable, by_day, by_month
 from tallysheet.sources.tables import Tables
-from tallysheet.sources.workspace import materialize, new_folder
+from tallysheet.sources.workspace import Scratch, new_folder
 from tallysheet.streaming.increments import add_to_totals, for_each_increment, replay
 
 
-def _worker_months(spark: SparkSession, folder: str) -> StoredTable:
-    return monthly_table(spark, f"{folder}/worker_months", "month_start")
+def _worker_months(spark: SparkSession, folder: str, partition_rows: int = PARTITION_ROWS) -> StoredTable:
+    return StoredTable(spark, f"{folder}/worker_months", by_month("month_start", "batch", "worker_id"), partition_rows)
 
 
-def total_worker_months(entries: DataFrame, folder: str) -> DataStreamWriter:
+def total_worker_months(entries: DataFrame, folder: str, partition_rows: int = PARTITION_ROWS) -> DataStreamWriter:
     """Keep the minutes per activity, batch, worker and work month. A late entry updates its own month."""
     rows = typed_entries(entries).select(
         "batch",
@@ -34,7 +34,7 @@ def total_worker_months(entries: DataFrame, folder: str) -> DataStreamWriter:
     totals = [*sums("entry_count", *COUNTERS, "logged_min"), F.max("last_submitted_at").alias("last_submitted_at")]
 
     def apply(new: DataFrame, increment: int) -> None:
-        table = _worker_months(new.sparkSession, folder)
+        table = _worker_months(new.sparkSession, folder, partition_rows)
         add_to_totals(table, new, ["batch", "worker_id", "month_start"], totals, increment)
 
     return for_each_increment(rows, folder, apply)
@@ -50,7 +50,7 @@ def read_worker_months(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _industry_days(spark: SparkSession, folder: str) -> StoredTable:
-    return StoredTable(spark, f"{folder}/industry_days", "year", "year(sent_day)")
+    return StoredTable(spark, f"{folder}/industry_days", by_day("sent_day", "industry"))
 
 
 def total_industry_days(entries: DataFrame, industries: DataFrame, folder: str) -> DataStreamWriter:
@@ -115,8 +115,9 @@ def stream_worker_month_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_daily_industry_hours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the time logs into daily hours per industry, and return that table."""
     tables, folder = Tables(spark, sf_dir), new_folder(spark, "daily-industry-hours")
-    industries = materialize(tables.industries, "industries")
-    replay(lambda entries: total_industry_days(entries, industries, folder), tables.time_logs)
+    with Scratch(spark) as scratch:
+        industries = scratch.keep(tables.industries)
+        replay(lambda entries: total_industry_days(entries, industries, folder), tables.time_logs)
     return read_industry_days(spark, folder)
 
 

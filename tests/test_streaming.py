@@ -88,6 +88,36 @@ def test_stream_resumes_to_the_batch_result(spark, odd_folder, tmp_path, monkeyp
     assert_same_rows(read(spark, folder).toArrow(), run_sql(odd_folder, sql_definitions()[job]))
 
 
+@pytest.mark.parametrize("job", ["dedup", "sittings", "totals", "budgets", "edits"])
+def test_one_late_row_needs_only_its_own_partitions(spark, tmp_path, monkeypatch, job):
+    days = {f"K{n}": datetime(2024, 1 + n % 4, 1 + n % 28) for n in range(400)}
+    entries = records("batch worker_id submitted_at qa_min", *[(key, key, day, "40") for key, day in days.items()])
+    rows = records("batch project start_date billing_hours", *[(key, key, str(day), "1") for key, day in days.items()])
+    sheet, source = frame(spark, "assignments", rows), "assignment_edits" if job == "edits" else "time_logs"
+    landing, folder = Landing(spark, tmp_path / "landing", SCHEMAS[source]), tmp_path / "job"
+    start, *static = {
+        "dedup": [intake.deduplicate_entries],
+        "sittings": [sittings.track_sittings],
+        "totals": [totals.total_worker_months],
+        "budgets": [budgets.watch_budgets, budgets.batch_budgets(sheet)],
+        "edits": [edits.track_project_months, sheet],
+    }[job]
+    edit = rows[6] | {"row_id": 7, "edited_at": datetime(2026, 1, 1), "is_deleted": False, "final_hours": "2"}
+    history, late = ([edit], edit | {"edit_id": 2}) if job == "edits" else (entries, entries[6] | {"qa_min": "50"})
+
+    def deliver(delivery: list[dict]) -> set:
+        landing.deliver(arrow_table(source, delivery))
+        catch_up(start(landing.stream, *static, str(folder), partition_rows=50))
+        return set(folder.glob("*/range*/*.parquet"))
+
+    before, read, opened = deliver(history), StoredTable.read, []
+    monkeypatch.setattr(StoredTable, "read", lambda table, parts=None: opened.append(parts) or read(table, parts))
+    written = deliver([late]) - before
+    assert {len(parts) for parts in opened} == {1}
+    assert 0 < len(written) == len({path.parents[1] for path in written}) < len(before) / 4
+    assert max(pq.read_metadata(path).num_rows for path in written) < 100
+
+
 def test_a_late_entry_joins_two_sittings_across_a_month_end(spark, tmp_path):
     landing, folder = Landing(spark, tmp_path / "landing"), str(tmp_path / "job")
     before, between, after = datetime(2024, 1, 31, 23, 20), datetime(2024, 1, 31, 23, 50), datetime(2024, 2, 1, 0, 20)
@@ -117,7 +147,8 @@ def test_late_entries_move_and_withdraw_alerts(spark, tmp_path):
     assert send(1, "-301") == {}
 
 
-def test_edits_count_once_after_a_stop_between_their_two_tables(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("step", ["merge", "replace_keys"])
+def test_edits_count_once_after_a_stop_before_either_table(spark, tmp_path, monkeypatch, step):
     landing, folder = Landing(spark, tmp_path / "landing", schema.ASSIGNMENT_EDITS), str(tmp_path / "job")
     sheet = frame(spark, "assignments", records("start_date final_hours", ("2024-01-05", "1"), ("2024-01-06", "2")))
 
@@ -129,7 +160,7 @@ def test_edits_count_once_after_a_stop_between_their_two_tables(spark, tmp_path,
 
     landing.deliver(arrow_table("assignment_edits", [edit(1, 9), edit(2, 9, start_date="2024-02-01", final_hours="5")]))
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped for the test"):
-        patched.setattr(StoredTable, "merge", stop)
+        patched.setattr(StoredTable, step, stop)
         catch_up(edits.track_project_months(landing.stream, sheet, folder))
     landing.deliver(arrow_table("assignment_edits", [edit(1, 2, start_date="2024-01-05", final_hours="7")]))
     catch_up(edits.track_project_months(landing.stream, sheet, folder))
