@@ -33,6 +33,7 @@ def _publish(options: argparse.Namespace) -> None:
         LOG_HEADERS | dict(options.log_header),
         options.industry_field,
         options.json_lines,
+        options.ragged,
     )
     publish(build_session("publish"), locations, layout)
 
@@ -67,10 +68,11 @@ def _parser() -> argparse.ArgumentParser:
             default=[],
             type=partial(_header, columns),
             metavar="COLUMN=TITLE",
-            help="read a column from under another title; may be repeated",
+            help="a column's title in the input and in the merged report; may be repeated",
         )
     both.add_argument("--industry-field", default=INDUSTRY_FIELD, help="the id of the tracker's industry dropdown")
     both.add_argument("--json-lines", action="store_true", help="task pages are one to a line, not one to a file")
+    both.add_argument("--ragged", action="store_true", help="accept lines with more or fewer cells than their header")
     both.set_defaults(command=_publish)
     return parser
 

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallysheet.functions.dropdowns import custom_field, dropdown_label, json_kind
@@ -30,10 +30,20 @@ def field_options(field_defs: DataFrame) -> DataFrame:
     )
 
 
-def warn_if_undefined(field_defs: DataFrame, field_id: str) -> None:
-    """Without its definition, a dropdown's ids and places all decode as ``Not Set``."""
-    if field_defs.where(F.col("field_id") == field_id).isEmpty():
+def option_count() -> Column:
+    """The number of distinct non-null ids in a row of :func:`field_options`."""
+    return F.zeroifnull(F.array_size(F.array_distinct(F.array_compact("option_ids")))).cast("long")
+
+
+def log_options(field_defs: DataFrame, field_id: str) -> None:
+    """Log how many options a dropdown has. Without any, its ids and places all decode as ``Not Set``."""
+    found = field_defs.where(F.col("field_id") == field_id).withColumn("option_ids", F.col("type_config.options.id"))
+    first = found.orderBy("def_id").select(option_count()).first()
+    log.info("read %d options of the field %s", first[0] if first else 0, field_id)
+    if first is None:
         log.warning("the tracker has no definition of the field %s", field_id)
+    elif not first[0]:
+        log.warning("the tracker's field %s has no options", field_id)
 
 
 def decode_dropdown(rows: DataFrame, field_defs: DataFrame) -> DataFrame:

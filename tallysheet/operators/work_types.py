@@ -1,12 +1,14 @@
 """Turning the free-text work types of a sheet into columns."""
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Sequence
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallysheet.functions import cells
+from tallysheet.functions.arithmetic import finite_sql
 
 # Display headers of the usual work types. Any other type is headed by its own text.
 TYPE_HEADERS = {"ANNOTATION": "Annotation Hours", "QC": "QC Hours", "TRACKING": "Tracking Hours"}
@@ -31,12 +33,21 @@ def observed_work_types(assignments: DataFrame) -> list[str]:
     return [row.type for row in found]
 
 
-def hours_per_type(types: Iterable[str]) -> list[Column]:
-    """Aggregates with the ``final_hours`` of each upper-cased ``work_type``, 0 where a group has none."""
-    return [
-        F.sum(F.when(F.col("work_type") == name, F.col("final_hours")).otherwise(0.0)).alias(type_column(name))
-        for name in types
-    ]
+def hours_by_type() -> Column:
+    """An aggregate that maps ``work_type`` to ``final_hours``, over rows that are already totalled by type."""
+    return F.map_from_entries(F.collect_list(F.struct("work_type", "final_hours")))
+
+
+def zero_filled(hours: Column, types: Sequence[str]) -> Column:
+    """Such a map as an array with one number for each of the types. It travels through joins as a single column."""
+    names = F.from_json(F.lit(json.dumps(list(types))), "array<string>")
+    return F.transform(names, lambda name: F.zeroifnull(hours[name]))
+
+
+def widened(rows: DataFrame, columns: Iterable[str], hours: str, types: Sequence[str]) -> DataFrame:
+    """The given columns, followed by one per type from the array ``hours``; null where that is not finite."""
+    per_type = [f"{finite_sql(f'{hours}[{place}]')} AS `{type_column(name)}`" for place, name in enumerate(types)]
+    return rows.selectExpr(*columns, *per_type)
 
 
 def type_column(name: str) -> str:

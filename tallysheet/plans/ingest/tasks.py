@@ -6,21 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallysheet.functions.dropdowns import custom_field
-from tallysheet.operators.columns import where_present
-from tallysheet.operators.industries import decode_dropdown, field_options, warn_if_undefined, with_task_industry
+from tallysheet.operators.industries import decode_dropdown, field_options, log_options, with_task_industry
 from tallysheet.schema import INDUSTRY_FIELD
 from tallysheet.sources import tracker
 from tallysheet.sources.tables import Tables
-from tallysheet.sources.workspace import new_folder, save_measured
+from tallysheet.sources.workspace import cached, new_folder, save_measured
 
 log = logging.getLogger(__name__)
 
 
 def load_task_pages(task_pages: DataFrame, tasks_location: str, quarantine_location: str) -> DataFrame:
     """Store the tasks of readable pages, set the other pages aside whole, and return the stored tasks."""
-    pages = tracker.parse_pages(task_pages)
+    pages = tracker.parse_pages(task_pages).withColumn("body", F.when(~F.col("readable"), F.col("body")))
     millis = F.when(F.col("date_created").rlike(r"\A[0-9]{1,13}\z"), F.col("date_created").cast("long"))
-    tasks = tracker.listed_tasks(pages).select(
+    task_columns = (
         "fetch_id",
         "task_pos",
         "task_id",
@@ -32,12 +31,12 @@ def load_task_pages(task_pages: DataFrame, tasks_location: str, quarantine_locat
         F.zeroifnull(F.array_size("custom_fields")).alias("field_count"),
         "custom_fields",
     )
-    stored, loaded = save_measured(tasks, tasks_location)
+    reason = F.when(F.col("http_status") != 200, "failed").otherwise("broken").alias("reason")
+    with cached(pages):
+        stored, loaded = save_measured(tracker.listed_tasks(pages).select(*task_columns), tasks_location)
+        unreadable = pages.where(~F.col("readable")).select(*task_pages.columns, reason)
+        _, set_aside = save_measured(unreadable, quarantine_location)
     log.info("loaded %d tasks into %s", loaded["rows"], tasks_location)
-
-    reason = F.when(F.col("http_status") != 200, "failed").when(~F.col("readable"), "broken")
-    unreadable = where_present(pages.select(*task_pages.columns, reason.alias("reason")), "reason")
-    _, set_aside = save_measured(unreadable, quarantine_location)
     if set_aside["rows"]:
         log.warning("set %d unreadable pages aside in %s", set_aside["rows"], quarantine_location)
     return stored
@@ -47,12 +46,12 @@ def load_industry_dimension(
     task_pages: DataFrame, field_defs: DataFrame, location: str, field_id: str = INDUSTRY_FIELD
 ) -> DataFrame:
     """Store and return one ``(batch, industry)`` row per listed task, so a batch can come twice."""
-    warn_if_undefined(field_defs, field_id)
-    pages = tracker.parse_pages(task_pages)
-    if unreadable := pages.agg(F.count_if(~F.col("readable"))).first()[0]:
-        log.warning("skipped %d unreadable task pages; their batches may lack an industry", unreadable)
-    tasks = with_task_industry(tracker.listed_tasks(pages), field_defs, field_id)
-    stored, measured = save_measured(tasks.select("batch", "industry"), location)
+    log_options(field_defs, field_id)
+    with cached(tracker.parse_pages(task_pages).select("readable", "tasks")) as pages:
+        if unreadable := pages.agg(F.count_if(~F.col("readable"))).first()[0]:
+            log.warning("skipped %d unreadable task pages; their batches may lack an industry", unreadable)
+        tasks = with_task_industry(tracker.listed_tasks(pages), field_defs, field_id)
+        stored, measured = save_measured(tasks.select("batch", "industry"), location)
     log.info("stored the industry of %d tasks in %s", measured["rows"], location)
     return stored
 

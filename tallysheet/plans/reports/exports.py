@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallysheet.functions import cells
+from tallysheet.functions.arithmetic import denoised
 from tallysheet.operators.columns import where_computed
 from tallysheet.operators.joins import stack
 from tallysheet.operators.periods import with_period
@@ -17,7 +18,7 @@ from tallysheet.sources.workspace import Scratch, materialize, new_folder
 def outline_sheet(spark: SparkSession, location: str) -> DataFrame:
     """One row with the number of a sheet's data lines, and the width and ends of its header."""
     header = sheets.read_header(spark, location)
-    return sheets.read_lines(spark, location, header).agg(
+    return sheets.read_lines(spark, location, len(header)).agg(
         F.count("*").alias("data_rows"),
         F.lit(len(header)).alias("header_columns"),
         F.lit(header[0]).alias("first_header"),
@@ -40,7 +41,26 @@ def profile_sheet_columns(spark: SparkSession, location: str, key_count: int) ->
         )
 
     profiles = F.array(*[profile(place, title) for place, title in enumerate(header)])
-    return sheets.read_lines(spark, location, header).agg(profiles.alias("all")).select(F.inline("all"))
+    return sheets.read_lines(spark, location, len(header)).agg(profiles.alias("all")).select(F.inline("all"))
+
+
+def profile_sheet_months(spark: SparkSession, location: str) -> DataFrame:
+    """Per month and column of a worker-month sheet: its header, its filled cells and, after the keys, their total."""
+    header = sheets.read_header(spark, location)
+
+    def profile(place: int, title: str) -> Column:
+        cell = F.col(f"cell_{place}")
+        total = denoised(F.zeroifnull(F.sum(cell.cast("double")))) if place >= len(worker_month.KEYS) else F.lit(None)
+        return F.struct(
+            F.lit(place + 1).alias("col_no"),
+            F.lit(title).alias("header"),
+            F.count(cell).alias("filled_cells"),
+            total.cast("double").alias("total"),
+        )
+
+    months = sheets.read_lines(spark, location, len(header)).groupBy(F.col("cell_0").alias("report_month"))
+    profiles = F.array(*[profile(place, title) for place, title in enumerate(header)])
+    return months.agg(profiles.alias("all")).select("report_month", F.inline("all"))
 
 
 def export_project_sheet(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -55,8 +75,8 @@ def export_worker_month_sheet(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the worker-month report as a sheet, and return the main cells of its numbered lines."""
     location = new_folder(spark, "worker-month-sheet")
     _export_worker_months(ReportInputs.from_tables(Tables(spark, sf_dir)), location)
-    return sheets.with_line_numbers(sheets.read_sheet(spark, location, worker_month.HEADERS)).select(
-        "line_no",
+    lines = sheets.read_lines(spark, location, len(worker_month.HEADERS)).toDF(*worker_month.HEADERS)
+    main_cells = lines.select(
         "report_month",
         "start_date",
         "end_date",
@@ -67,6 +87,7 @@ def export_worker_month_sheet(spark: SparkSession, sf_dir: str) -> DataFrame:
         cells.try_number("final_hours").alias("final_hours"),
         cells.try_number("logged_hours").alias("logged_hours"),
     )
+    return sheets.with_line_numbers(main_cells)
 
 
 def republish_empty_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,6 +15,12 @@ from tallysheet.schema import COUNTERS
 from tallysheet.sources.tables import Tables
 
 
+def total_minutes(entries: DataFrame) -> DataFrame:
+    """Typed entries totalled per batch and worker, which is as finely as either report needs them."""
+    totals = sums(*COUNTERS, "core_min", "other_min", "logged_min")
+    return entries.groupBy("batch", "worker_id").agg(F.count("*").alias("entry_count"), *totals)
+
+
 @dataclass(frozen=True)
 class ReportInputs:
     """The raw assignments, the logged minutes as numbers, and the tasks counted per batch and industry."""
@@ -37,6 +43,4 @@ class ReportInputs:
 
     def condensed(self, keep: Callable[[DataFrame], DataFrame]) -> Self:
         """For building several reports: parse the logs and the tracker once, and ``keep`` only their totals."""
-        totals = sums(*COUNTERS, "core_min", "other_min", "logged_min")
-        minutes = self.minutes.groupBy("batch", "worker_id").agg(F.count("*").alias("entry_count"), *totals)
-        return replace(self, minutes=keep(minutes), task_counts=keep(self.task_counts))
+        return replace(self, minutes=keep(total_minutes(self.minutes)), task_counts=keep(self.task_counts))

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallysheet.functions import cells
-from tallysheet.functions.arithmetic import row_total, sums
+from tallysheet.functions.arithmetic import finite_sql, sums
 from tallysheet.operators import work_types
 from tallysheet.operators.columns import convert, null_non_finite
 from tallysheet.operators.joins import large, lookup
@@ -46,6 +46,7 @@ HEADERS = {
     "core_hours": "Internal Logged Hours (Anno+QA)",
 }
 
+_CLASS_HOURS = ("remote_hours", "inhouse_hours")
 _LOG_HOURS = ("logged_hours", "other_hours", "core_hours")
 
 
@@ -58,7 +59,6 @@ def build_project_report(inputs: ReportInputs, types: Sequence[str] | None = Non
     """
     if types is None:
         types = work_types.observed_work_types(inputs.assignments)
-    type_columns = [work_types.type_column(name) for name in types]
 
     sheet = typed_assignments(inputs.assignments, cells.number).withColumns(
         {"work_type": work_types.work_type(), "accuracy": cells.plain_ratio("accuracy")}
@@ -69,22 +69,27 @@ def build_project_report(inputs: ReportInputs, types: Sequence[str] | None = Non
     industries = inputs.task_counts.withColumn(
         "batch_tasks", F.sum("task_count").over(Window.partitionBy("batch"))
     )
+
+    def per_task(hours: Column) -> Column:
+        return hours * F.col("batch_tasks")
+
     batches = (
-        sheet.groupBy("batch")
-        .agg(*remote_and_inhouse_hours(), *work_types.hours_per_type(types))
+        sheet.groupBy("batch", "work_type")
+        .agg(*remote_and_inhouse_hours(), *sums("final_hours"))
+        .groupBy("batch")
+        .agg(*sums(*_CLASS_HOURS), work_types.hours_by_type().alias("type_hours"))
         .join(large(total_batch_logs(inputs.minutes)), "batch", "left")
         .join(industries, "batch", "left")
         .fillna({"industry": NOT_SET, "task_count": 1, "batch_tasks": 1})
         .transform(convert, _LOG_HOURS, F.zeroifnull)
+        .transform(convert, _CLASS_HOURS, lambda name: per_task(F.col(name)))
+        .withColumn("type_hours", F.transform(work_types.zero_filled(F.col("type_hours"), types), per_task))
     )
-
-    batch_totals = ["remote_hours", "inhouse_hours", *type_columns]
     return (
         lookup(bookings, batches, ["batch"])
         .transform(convert, MEASURES, lambda name: F.col(name) * F.col("task_count"))
-        .transform(convert, batch_totals, lambda name: F.col(name) * F.col("batch_tasks"))
-        .select(*HEADERS, *type_columns)
         .transform(null_non_finite)
+        .transform(work_types.widened, HEADERS, "type_hours", types)
     )
 
 
@@ -95,9 +100,9 @@ def fold_work_types(report: DataFrame) -> DataFrame:
         (F.col(columns[name]) if name in columns else F.lit(0.0)).alias(f"{name.lower()}_hours")
         for name in work_types.TYPE_HEADERS
     ]
-    others = [column for name, column in columns.items() if name not in work_types.TYPE_HEADERS]
-    other_hours = row_total(others) if others else F.lit(0.0)
-    return report.select(*HEADERS, *usual, other_hours.alias("other_type_hours"))
+    others = ["0D", *[f"`{column}`" for name, column in columns.items() if name not in work_types.TYPE_HEADERS]]
+    other_hours = f"aggregate(array({', '.join(others)}), 0D, (a, b) -> a + b, total -> {finite_sql('total')})"
+    return report.select(*HEADERS, *usual, F.expr(other_hours).alias("other_type_hours"))
 
 
 def write_project_sheet(report: DataFrame, location: str) -> int:

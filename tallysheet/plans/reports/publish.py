@@ -3,19 +3,19 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
-from itertools import permutations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallysheet import schema
 from tallysheet.functions import cells
-from tallysheet.operators.industries import warn_if_undefined, with_task_industry
+from tallysheet.operators.industries import log_options, task_counts, with_task_industry
+from tallysheet.operators.timesheets import typed_entries
 from tallysheet.plans.reports import project, worker_month
-from tallysheet.plans.reports.inputs import ReportInputs
+from tallysheet.plans.reports.inputs import ReportInputs, total_minutes
 from tallysheet.sources import files, sheets, tracker
 from tallysheet.sources.tables import Tables
-from tallysheet.sources.workspace import Scratch, new_folder
+from tallysheet.sources.workspace import Scratch, in_parallel, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -36,14 +36,16 @@ class Locations:
 class Layout:
     """How the input files are laid out, where a team's differ from the usual ones.
 
-    The headers map column names to the titles that they stand under. The tracker's pages are one to a
-    file, or one to a line if ``json_lines`` is set.
+    The headers map column names to the titles that they stand under, which the merged report keeps. The tracker's
+    pages are one to a file, or one to a line if ``json_lines`` is set. A line with more or fewer cells than its
+    header is taken for a damaged file, unless ``ragged`` is set.
     """
 
     assignment_headers: Mapping[str, str] = field(default_factory=schema.ASSIGNMENT_HEADERS.copy)
     log_headers: Mapping[str, str] = field(default_factory=schema.LOG_HEADERS.copy)
     industry_field: str = schema.INDUSTRY_FIELD
     json_lines: bool = False
+    ragged: bool = False
 
 
 def publish(spark: SparkSession, locations: Locations, layout: Layout = Layout()) -> None:
@@ -53,37 +55,72 @@ def publish(spark: SparkSession, locations: Locations, layout: Layout = Layout()
     is touched, text is parsed once, and both reports see the same data even if a file changes meanwhile.
     The outputs depend on the inputs alone: after a stop, running again repairs them.
     """
-    _check(spark, locations)
-    assignments = sheets.read_sheet(
-        spark, locations.assignments, layout.assignment_headers, schema.ABSENT_ASSIGNMENT_CELL
-    )
-    logs = sheets.read_sheet(spark, locations.time_logs, layout.log_headers, schema.ABSENT_LOG_CELL)
+    _check(spark, **asdict(locations))
     tasks = tracker.read_task_files(spark, locations.task_pages, layout.json_lines)
     field_defs = tracker.read_field_file(spark, locations.field_defs)
-
     with Scratch(spark) as scratch:
-        field_defs = _snapshot(scratch, "field definitions", field_defs)
-        warn_if_undefined(field_defs, layout.industry_field)
-        tasks = _snapshot(scratch, "tasks", tasks.select("batch", "custom_fields"))
-        tasks = with_task_industry(tasks, field_defs, layout.industry_field)
-        inputs = ReportInputs.of(_snapshot(scratch, "assignments", assignments), logs, tasks).condensed(scratch.keep)
-        log.info("read %d time logs", inputs.minutes.agg(F.zeroifnull(F.sum("entry_count"))).first()[0])
-
-        project.write_project_sheet(project.build_project_report(inputs), locations.project_report)
-        worker_month.write_worker_month_sheet(worker_month.build_worker_month_report(inputs), locations.merged_report)
+        inputs = _read_inputs(locations.assignments, locations.time_logs, tasks, field_defs, layout, scratch)
+        in_parallel(
+            spark,
+            lambda: project.write_project_sheet(project.build_project_report(inputs), locations.project_report),
+            lambda: _write_merged(inputs, locations.merged_report, layout),
+        )
+
+
+def publish_merged(
+    assignments: str, time_logs: str, tasks: DataFrame, field_defs: DataFrame, location: str, layout: Layout = Layout()
+) -> None:
+    """Like :func:`publish` for the merged report alone, from two folders of sheet files and the tracker's tables."""
+    spark = tasks.sparkSession
+    _check(spark, assignments=assignments, time_logs=time_logs, merged_report=location)
+    with Scratch(spark) as scratch:
+        _write_merged(_read_inputs(assignments, time_logs, tasks, field_defs, layout, scratch), location, layout)
 
 
-def _check(spark: SparkSession, locations: Locations) -> None:
+def _check(spark: SparkSession, **locations: str) -> None:
     """Refuse missing locations, and an output whose replacement would take other data with it."""
-    given = asdict(locations)
-    if missing := [name for name, location in given.items() if not location]:
+    if missing := [name for name, location in locations.items() if not location]:
         raise ValueError(f"no location given for {', '.join(missing)}")
-    folders = {name: files.qualified(spark, location).rstrip("/") + "/" for name, location in given.items()}
-    for outer, inner in permutations(folders, 2):
-        if outer.endswith("_report") and folders[inner].startswith(folders[outer]):
-            raise ValueError(f"writing {outer} would overwrite {inner}")
-    files.check_replaceable(spark, locations.project_report)
-    files.check_replaceable(spark, locations.merged_report)
+    folders = {name: files.qualified(spark, location).rstrip("/") + "/" for name, location in locations.items()}
+    for report in (name for name in folders if name.endswith("_report")):
+        for other in folders:
+            if other != report and folders[other].startswith(folders[report]):
+                raise ValueError(f"writing {report} would overwrite {other}")
+        files.check_replaceable(spark, locations[report])
+
+
+def _read_inputs(
+    assignments: str, time_logs: str, tasks: DataFrame, field_defs: DataFrame, layout: Layout, scratch: Scratch
+) -> ReportInputs:
+    spark = tasks.sparkSession
+
+    def read_assignments() -> DataFrame:
+        rows = sheets.read_sheet(
+            spark, assignments, layout.assignment_headers, schema.ABSENT_ASSIGNMENT_CELL, layout.ragged
+        )
+        return _snapshot(scratch, "assignments", rows)
+
+    def read_minutes() -> DataFrame:
+        logs = sheets.read_sheet(spark, time_logs, layout.log_headers, schema.ABSENT_LOG_CELL, layout.ragged)
+        totals = total_minutes(typed_entries(logs, cells.number))
+        totals, measured = scratch.keep_measured(totals, entries=F.zeroifnull(F.sum("entry_count")))
+        log.info("read %d time logs", measured["entries"])
+        return totals
+
+    def read_task_counts() -> DataFrame:
+        definitions = _snapshot(scratch, "field definitions", field_defs)
+        log_options(definitions, layout.industry_field)
+        counts = task_counts(with_task_industry(tasks, definitions, layout.industry_field))
+        counts, measured = scratch.keep_measured(counts, tasks=F.zeroifnull(F.sum("task_count")))
+        log.info("read %d tasks", measured["tasks"])
+        return counts
+
+    return ReportInputs(*in_parallel(spark, read_assignments, read_minutes, read_task_counts))
+
+
+def _write_merged(inputs: ReportInputs, location: str, layout: Layout) -> None:
+    headers = worker_month.headers_from(layout.assignment_headers, layout.log_headers)
+    worker_month.write_worker_month_sheet(worker_month.build_worker_month_report(inputs), location, headers)
 
 
 def _snapshot(scratch: Scratch, name: str, rows: DataFrame) -> DataFrame:
@@ -94,10 +131,13 @@ def _snapshot(scratch: Scratch, name: str, rows: DataFrame) -> DataFrame:
 
 def export_inputs(tables: Tables, locations: Locations) -> None:
     """Write the source tables, cell for cell, in the file formats that :func:`publish` reads."""
-    sheets.write_sheet(tables.assignments, schema.ASSIGNMENT_HEADERS, locations.assignments)
-    sheets.write_sheet(tables.time_logs, schema.LOG_HEADERS, locations.time_logs)
-    tracker.write_task_files(tables.task_pages, locations.task_pages)
-    tracker.write_field_file(tables.field_defs, locations.field_defs)
+    in_parallel(
+        tables.spark,
+        lambda: sheets.write_sheet(tables.assignments, schema.ASSIGNMENT_HEADERS, locations.assignments),
+        lambda: sheets.write_sheet(tables.time_logs, schema.LOG_HEADERS, locations.time_logs),
+        lambda: tracker.write_task_files(tables.task_pages, locations.task_pages),
+        lambda: tracker.write_field_file(tables.field_defs, locations.field_defs),
+    )
 
 
 def control_totals(spark: SparkSession, report: str, location: str, headers: dict[str, str]) -> DataFrame:
@@ -116,16 +156,11 @@ def control_totals(spark: SparkSession, report: str, location: str, headers: dic
 def publish_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the whole job from files exported from the source tables, and return its control totals."""
     folder = new_folder(spark, "publication")
-    locations = Locations(
-        assignments=f"{folder}/inputs/assignments",
-        time_logs=f"{folder}/inputs/time_logs",
-        task_pages=f"{folder}/inputs/task_pages",
-        field_defs=f"{folder}/inputs/field_defs",
-        project_report=f"{folder}/Project Report",
-        merged_report=f"{folder}/Merged",
-    )
-    export_inputs(Tables(spark, sf_dir), locations)
-    publish(spark, locations, Layout(json_lines=True))
+    with Scratch(spark) as scratch:
+        exported = {name: scratch.new_location() for name in ("assignments", "time_logs", "task_pages", "field_defs")}
+        locations = Locations(**exported, project_report=f"{folder}/Project Report", merged_report=f"{folder}/Merged")
+        export_inputs(Tables(spark, sf_dir), locations)
+        publish(spark, locations, Layout(json_lines=True))
     return control_totals(spark, "Project Report", locations.project_report, project.HEADERS).union(
         control_totals(spark, "Merged", locations.merged_report, worker_month.HEADERS)
     )

@@ -41,13 +41,16 @@ def total_resource_types(assignments: DataFrame) -> DataFrame:
 
 def pivot_work_types(assignments: DataFrame) -> DataFrame:
     """One row per batch with a column of final hours for every work type that occurs in the sheet."""
-    per_type = work_types.hours_per_type(work_types.observed_work_types(assignments))
-    return null_non_finite(
+    types = work_types.observed_work_types(assignments)
+    batches = (
         typed_assignments(assignments, cells.number)
-        .withColumn("work_type", work_types.work_type())
+        .groupBy("batch", work_types.work_type().alias("work_type"))
+        .agg(*sums("final_hours"))
         .groupBy("batch")
-        .agg(*sums("final_hours"), *per_type)
+        .agg(work_types.hours_by_type().alias("type_hours"), *sums("final_hours"))
+        .withColumn("type_hours", work_types.zero_filled(F.col("type_hours"), types))
     )
+    return work_types.widened(null_non_finite(batches), ["batch", "final_hours"], "type_hours", types)
 
 
 def unpivot_work_types(wide: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The worker-month report: assignments spread over calendar months, merged with logged time."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,14 +38,18 @@ _SHEET_VALUES = ("effective_hours", "final_hours", "bonus", "penalty", "accuracy
 
 KEYS = ("report_month", *_SHEET_KEYS)
 
-# The report's columns in order, with their display headers. The activities keep the form's headers,
-# which speak of minutes although the report holds hours.
-HEADERS = {
-    "report_month": "REPORT_MONTH",
-    **{name: ASSIGNMENT_HEADERS[name] for name in (*_SHEET_KEYS, *_SHEET_VALUES)},
-    **{f"{activity}_hours": LOG_HEADERS[f"{activity}_min"] for activity in ACTIVITIES},
-    "logged_hours": "Total Logged Hours",
-}
+
+def headers_from(assignment_headers: Mapping[str, str], log_headers: Mapping[str, str]) -> dict[str, str]:
+    """The report's columns in order, under its inputs' titles. Those of the form speak of minutes, not hours."""
+    return {
+        "report_month": "REPORT_MONTH",
+        **{name: assignment_headers[name] for name in (*_SHEET_KEYS, *_SHEET_VALUES)},
+        **{f"{activity}_hours": log_headers[f"{activity}_min"] for activity in ACTIVITIES},
+        "logged_hours": "Total Logged Hours",
+    }
+
+
+HEADERS = headers_from(ASSIGNMENT_HEADERS, LOG_HEADERS)
 
 
 def build_worker_month_report(inputs: ReportInputs, months: Sequence[str] = ()) -> DataFrame:
@@ -86,9 +90,9 @@ def build_worker_month_report(inputs: ReportInputs, months: Sequence[str] = ())
     return report.where(F.col("report_month").isin(*months)) if months else report
 
 
-def write_worker_month_sheet(report: DataFrame, location: str) -> int:
+def write_worker_month_sheet(report: DataFrame, location: str, headers: Mapping[str, str] = HEADERS) -> int:
     """Publish the report as a sheet in key order, under its display headers."""
-    return write_sheet(report, HEADERS, location, order=KEYS)
+    return write_sheet(report, headers, location, order=KEYS)
 
 
 def worker_month_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,18 +3,23 @@
 Cells may hold line breaks, so a file cannot be split between tasks; a large sheet should be many files.
 """
 
+import csv
+import io
 import logging
+import re
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tallysheet.functions import cells
 from tallysheet.functions.arithmetic import finite_or_null
-from tallysheet.operators.columns import add_missing_columns
-from tallysheet.operators.joins import lookup
+from tallysheet.operators.joins import lookup, stack
 from tallysheet.sources import files
+from tallysheet.sources.workspace import Scratch, in_parallel, materialize
 
 log = logging.getLogger(__name__)
 
@@ -23,11 +28,16 @@ _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhit
 _READING = {
     **_DIALECT,
     "multiLine": True,
-    "mode": "FAILFAST",
+    "header": True,
+    "columnPruning": False,
     "unescapedQuoteHandling": "RAISE_ERROR",
     # By default NUL plays this part and vanishes from quoted cells.
     "charToEscapeQuoteEscaping": '"',
 }
+# Files are kept this short so that readers can share them out.
+_FILE_LINES = 40_000
+# With fewer files than cores, lines are dealt out anew once the files are larger than this on average.
+_LARGE_FILE_BYTES = 16 << 20
 
 
 def write_sheet(rows: DataFrame, headers: Mapping[str, str], location: str, order: Sequence[str] = ()) -> int:
@@ -40,14 +50,16 @@ def write_sheet(rows: DataFrame, headers: Mapping[str, str], location: str, orde
     files.check_replaceable(rows.sparkSession, location)
     types = dict(rows.dtypes)
     written = Observation()
-    (
-        (rows.orderBy(*order) if order else rows)
-        .observe(written, F.count("*").alias("rows"))
-        .select(*[_as_cell(name, types[name]).alias(header) for name, header in headers.items()])
-        .write.mode("overwrite")
-        .options(**_DIALECT, header=True, quoteAll=True)
-        .csv(location)
-    )
+    with Scratch(rows.sparkSession) as scratch:
+        # Sorting samples its input first, which would compute unsaved rows twice.
+        (
+            (scratch.keep(rows).orderBy(*order) if order else rows)
+            .observe(written, F.count("*").alias("rows"))
+            .select(*[_as_cell(name, types[name]).alias(header) for name, header in headers.items()])
+            .write.mode("overwrite")
+            .options(**_DIALECT, header=True, quoteAll=True, maxRecordsPerFile=0 if order else _FILE_LINES)
+            .csv(location)
+        )
     row_count = written.get["rows"]
     if row_count:
         log.info("wrote %d rows to %s", row_count, location)
@@ -63,48 +75,99 @@ def _as_cell(name: str, spark_type: str) -> Column:
 
 
 def read_header(spark: SparkSession, location: str) -> list[str]:
-    """The cells of a sheet's header line, as written."""
-    first = spark.read.options(**_READING).csv(location).first()
-    if first is None:
-        raise ValueError(f"no header line in {location}")
-    return [cell or "" for cell in first]
+    """The cells of the header line of a sheet's first file, as written."""
+    return _header_of(spark, min(_sheet_files(spark, location)))[0]
 
 
-def read_lines(spark: SparkSession, location: str, header: Sequence[str]) -> DataFrame:
-    """A sheet's data lines as the text columns ``cell_0``, ``cell_1``, ..., blanks being null.
+def read_lines(
+    spark: SparkSession, location: str | list[str], width: int, line_end: str = "\n", ragged: bool = False
+) -> DataFrame:
+    """Data lines as the text columns ``cell_0``, ``cell_1``, ..., blanks being null.
 
-    A malformed line fails the read, and so does a file whose header is not ``header``: reading it by
-    position would mix up its columns. Spark can only check a header that has no name twice.
+    A malformed line fails the read. So does one with more or fewer than ``width`` cells, unless ``ragged``.
     """
-    places = [f"cell_{place}" for place in range(len(header))]
-    checkable = all(header) and len({name.lower() for name in header}) == len(header)
-    declared = StructType([StructField(name, StringType()) for name in (header if checkable else places)])
-    reader = spark.read.schema(declared).options(**_READING, header=True, enforceSchema=not checkable)
-    return reader.option("columnPruning", False).csv(location).toDF(*places)
+    reader = spark.read.schema(", ".join(f"cell_{place} string" for place in range(width)))
+    return reader.options(**_READING, lineSep=line_end, mode="PERMISSIVE" if ragged else "FAILFAST").csv(location)
 
 
-def read_sheet(spark: SparkSession, location: str, headers: Mapping[str, str], absent: str = "") -> DataFrame:
-    """The columns named in ``headers`` as verbatim text, wherever they stand in the sheet.
+def read_sheet(
+    spark: SparkSession, location: str, headers: Mapping[str, str], absent: str = "", ragged: bool = False
+) -> DataFrame:
+    """The columns named in ``headers`` as verbatim text, wherever each file's own header line puts them.
 
-    Headers match exactly, and of a repeated one the rightmost counts. A column whose header is not there
-    reads as ``absent``.
+    Headers match exactly, and of a repeated one the rightmost counts. A column reads as ``absent`` in a file that
+    lacks its header. With ``ragged``, the missing cells of a short line are blank and surplus ones are dropped.
     """
-    header = read_header(spark, location)
-    places = {title: place for place, title in enumerate(header)}
-    found = [cells.text(f"cell_{places[t]}").alias(name) for name, t in headers.items() if t in places]
-    if missing := [title for title in headers.values() if title not in places]:
-        log.warning("%s lacks the columns %s; they read as %r", location, missing, absent)
-    lines = read_lines(spark, location, header).select(*found)
-    return add_missing_columns(lines, headers, absent).select(*headers)
+    paths = _sheet_files(spark, location)
+    by_shape, lacking = defaultdict(dict), Counter()
+    first_lines = in_parallel(spark, *[partial(_header_of, spark, path) for path in paths])
+    for path, (header, line_end) in zip(paths, first_lines):
+        places = {title: place for place, title in enumerate(header)}
+        by_shape[len(header), line_end][path] = tuple(places.get(title) for title in headers.values())
+        lacking.update(title for title in headers.values() if title not in places)
+    if lacking:
+        log.warning("in %s, so many files lack these columns, which read as %r: %s", location, absent, dict(lacking))
+
+    def scan(shape: tuple[int, str]) -> DataFrame:
+        unglobbed = [re.sub(r"([][{}*?\\])", r"\\\1", unquote(uri)) for uri in by_shape[shape]]
+        return _aligned(read_lines(spark, unglobbed, *shape, ragged), by_shape[shape], absent).toDF(*headers)
+
+    lines = stack(*map(scan, by_shape))
+    cores = spark.sparkContext.defaultParallelism
+    is_uneven = len(paths) < cores and files.total_bytes(spark, map(unquote, paths)) > len(paths) * _LARGE_FILE_BYTES
+    return lines.repartition(cores) if is_uneven else lines
+
+
+def _sheet_files(spark: SparkSession, location: str) -> list[str]:
+    """The URIs of the data files in a folder and below."""
+    paths = spark.read.text(location, recursiveFileLookup=True).inputFiles()
+    if not paths:
+        raise ValueError(f"no header line in {location}")
+    return paths
+
+
+def _header_of(spark: SparkSession, uri: str) -> tuple[list[str], str]:
+    """The cells of a file's first non-empty line, and what ends it. Only the start of the file is fetched."""
+    size = 4096
+    while True:
+        start = files.read_start(spark, unquote(uri), size)
+        text = io.StringIO(start.decode("utf-8-sig", "replace"), newline="")
+        header = next(filter(None, csv.reader(text)), None)
+        line_end = re.search(r"\r\n?\Z", text.getvalue()[: text.tell()])
+        if header and (text.read(1) or len(start) < size):
+            return header, line_end[0] if line_end else "\n"
+        if len(start) < size:
+            raise ValueError(f"no header line in {uri}")
+        size *= 4
+
+
+def _aligned(lines: DataFrame, layouts: Mapping[str, tuple], absent: str) -> DataFrame:
+    """The wanted cells of freshly read lines, given their places in each file."""
+    usual, *others = set(layouts.values())
+    if not others:
+        return lines.select(*[F.lit(absent) if place is None else cells.text(f"cell_{place}") for place in usual])
+
+    def file(uri: str) -> Column:
+        return F.regexp_replace(uri, "^([^/]*)///", "$1/").alias("file")
+
+    def cell(place: Column) -> Column:
+        return F.when(place.isNull(), absent).otherwise(F.coalesce(F.get("cells", place), F.lit("")))
+
+    places = lines.sparkSession.createDataFrame(layouts.items(), "uri string, places array<int>")
+    whole_lines = lines.select(file("_metadata.file_path"), F.array(lines.columns).alias("cells"))
+    placed = lookup(whole_lines, places.select(file("uri"), "places"), ["file"])
+    aligned = placed.select(F.transform("places", cell).alias("cells"))
+    return aligned.selectExpr(*[f"cells[{column}]" for column in range(len(usual))])
 
 
 def with_line_numbers(lines: DataFrame) -> DataFrame:
-    """Number freshly read lines from 1 as ``line_no``, with files following each other in name order.
+    """Store lines fresh from :func:`read_lines` and number them from 1 as ``line_no``, files in name order.
 
     A sheet file is read whole and in order by one task, so its lines get consecutive ids. Only one row per
     file is needed to turn those into line numbers, and the lines are never sorted.
     """
-    placed = lines.withColumns({"_file": F.input_file_name(), "_id": F.monotonically_increasing_id()})
+    origin = {"_file": F.input_file_name(), "_id": F.monotonically_increasing_id()}
+    placed = materialize(lines.withColumns(origin), "sheet-lines")
     name_order = Window.orderBy(F.length("_file"), "_file")
     offsets = (
         placed.groupBy("_file")

@@ -2,6 +2,7 @@
 
 import json
 
+from tallysheet.plans.changes.industries import decode_updates
 from tallysheet.plans.ingest.tasks import load_industry_dimension, load_task_pages
 from tallysheet.plans.quality.cells import triage_assignments
 from tallysheet.sources.tables import Tables
@@ -44,6 +45,25 @@ def test_a_missing_field_definition_is_warned_of(spark, tmp_path, caplog):
     assert "no definition of the field cf_industry" in caplog.text
 
 
+def test_a_field_without_options_is_warned_of(spark, tmp_path, caplog):
+    definitions = frame(spark, "field_defs", [{"field_id": "cf_industry"}])
+    load_industry_dimension(frame(spark, "task_pages", ANSWERS), definitions, str(tmp_path))
+    assert "cf_industry has no options" in caplog.text
+
+
+def test_a_repeated_json_key_loses_no_task_on_a_plain_session(spark, tmp_path):
+    twice = '{"k": 1, "k": 2, "name": "Media"}'
+    body = '{"tasks": [{"name": "B1"}, {"name": "B2", "custom_fields": [{"id": "cf_industry", "value": %s}]}]}' % twice
+    plain = spark.newSession()
+    pages = frame(plain, "task_pages", [{"http_status": 200, "body": body}])
+    stored = load_industry_dimension(pages, frame(plain, "field_defs", []), str(tmp_path))
+    assert values(stored) == [("B1", "Not Set"), ("B2", "Media")]
+
+    plain = spark.newSession()
+    updates = frame(plain, "task_updates", [{"custom_fields": [{"id": "cf_industry", "value": twice}]}])
+    assert values(decode_updates(updates, frame(plain, "field_defs", [])), "industry") == [("Media",)]
+
+
 def test_a_listing_without_a_readable_page_is_reported(spark, tmp_path, caplog, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})
     pages, definitions = frame(spark, "task_pages", ANSWERS[1:]), frame(spark, "field_defs", [{"field_id": "other"}])

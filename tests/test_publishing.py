@@ -1,6 +1,7 @@
 """Sheets on disk, and the whole job from files to files. The broken files are made up for these tests."""
 
 import csv
+import gzip
 import json
 import logging
 from dataclasses import asdict, replace
@@ -10,8 +11,9 @@ from pathlib import Path
 import pytest
 
 from tallysheet.__main__ import main
-from tallysheet.plans.reports.publish import Locations, publish
-from tallysheet.sources import sheets
+from tallysheet.plans.reports.publish import Layout, Locations, publish
+from tallysheet.schema import ASSIGNMENT_HEADERS, LOG_HEADERS
+from tallysheet.sources import files, sheets
 from tests.support import values
 
 
@@ -63,7 +65,7 @@ def test_lines_are_numbered_across_files(spark, tmp_path, settings):
     rows = spark.range(1, 1001).repartition(3)
     sheets.write_sheet(rows, {"id": "Id"}, str(tmp_path), order=["id"])
     assert len(list(tmp_path.glob("*.csv"))) == 8
-    numbered = sheets.with_line_numbers(sheets.read_sheet(spark, str(tmp_path), {"id": "Id"}))
+    numbered = sheets.with_line_numbers(sheets.read_lines(spark, str(tmp_path), 1))
     assert values(numbered) == [(n, str(n)) for n in range(1, 1001)]
 
 
@@ -72,6 +74,52 @@ def test_the_rightmost_of_repeated_headers_counts(spark, tmp_path):
     assert values(sheets.read_sheet(spark, str(tmp_path), {"x": "A", "y": "B"}, absent="0")) == [("4", "0")]
 
 
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    contents = {
+        "trailing comma.csv": b"Batch,Bonus,Penalty,\nB1,10,1,\n",
+        "swapped [100%].csv": b"Batch,Penalty,Bonus,\nB2,2,20,\n",
+        "more/added.csv": b'\xef\xbb\xbfBonus,"Two\nlines' + b"." * 9_000 + b'",Penalty,Batch,Bonus\r\n0,x,3,B3,30\r\n',
+        "lacking.csv.gz": gzip.compress(b"\nBatch\nB4"),
+    }
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    found = sheets.read_sheet(spark, str(tmp_path), {"batch": "Batch", "bonus": "Bonus", "penalty": "Penalty"}, "0")
+    assert values(found) == [("B1", "10", "1"), ("B2", "20", "2"), ("B3", "30", "3"), ("B4", "0", "0")]
+
+
+def test_ragged_lines_are_padded_or_cut_on_request(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('A,B\n1\n""\n1,2,3\n')
+    found = sheets.read_sheet(spark, str(tmp_path), {"a": "A", "b": "B"}, ragged=True)
+    assert values(found) == [("", ""), ("1", ""), ("1", "2")]
+
+
+def test_one_large_file_is_dealt_out_to_all_cores(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sheets, "_LARGE_FILE_BYTES", 1_000)
+    (tmp_path / "a.csv").write_text("A\n" + "1\n" * 1_000)
+    lines = sheets.read_sheet(spark, str(tmp_path), {"a": "A"})
+    assert lines.selectExpr("spark_partition_id()").distinct().count() == spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("name", [".git/HEAD", "_drafts/a", "part-time staff.xlsx", "_notes.txt", "year=2024/plan.doc"])
+def test_a_folder_with_somebodys_own_file_is_not_replaced(spark, tmp_path, name):
+    spark.range(2).selectExpr("id", "2024 AS year").write.mode("overwrite").partitionBy("year").parquet(str(tmp_path))
+    files.check_replaceable(spark, str(tmp_path))
+    (tmp_path / name).parent.mkdir(exist_ok=True)
+    (tmp_path / name).touch()
+    with pytest.raises(FileExistsError):
+        files.check_replaceable(spark, str(tmp_path))
+
+
+def test_the_merged_report_keeps_its_inputs_titles(spark, locations):
+    Path(locations.assignments, "a.csv").write_text("Project Batch,START DATE,Staff No.\n007,2024-01-31,W1\n")
+    Path(locations.time_logs, "a.csv").write_text('Project you worked on,Your Worker ID,"Checks, all"\n007,W1,90\n')
+    titles = ASSIGNMENT_HEADERS | {"worker_id": "Staff No."}, LOG_HEADERS | {"qa_min": "Checks, all"}
+    publish(spark, locations, Layout(*titles))
+    [row] = rows_of(locations.merged_report)
+    assert (row["Staff No."], row["Checks, all"], len(row)) == ("W1", "1.5", 33)
+
+
 def test_command_line_publishes_both_reports(spark, locations, caplog):
     arguments = [f"--{name.replace('_', '-')}={location}" for name, location in asdict(locations).items()]
     main(["publish", *arguments])
@@ -85,6 +133,7 @@ def test_command_line_publishes_both_reports(spark, locations, caplog):
         ["2024-02", "2024-02-01", "600.0", "1.5"],
     ]
     assert {"read 1 assignments", "read 2 time logs", "read 1 tasks"} <= set(caplog.messages)
+    assert "read 1 options of the field cf_industry" in caplog.messages
 
 
 def test_an_empty_report_leaves_only_its_header(spark, locations, caplog):
@@ -105,7 +154,8 @@ def test_an_empty_report_leaves_only_its_header(spark, locations, caplog):
         ("field_defs/fields.json", "<html>Bad gateway</html>", "unreadable tracker answer"),
         ("field_defs/fields.json", "", "empty"),
         ("time_logs/a.csv", "Project you worked on,QA Time (Minutes),Extra\n007,90,x\n007,90\n", "MALFORMED"),
-        ("time_logs/b.csv", "QA Time (Minutes),Project you worked on\n90,007\n", "header"),
+        ("time_logs/b.csv", "QA Time (Minutes),Project you worked on\n90,007,x\n", "MALFORMED"),
+        ("time_logs/b.csv", "", "no header line"),
         ("assignments/a.csv", "", "no header line"),
     ],
 )
