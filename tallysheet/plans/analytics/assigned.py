@@ -13,7 +13,7 @@ from tallysheet.operators.quantiles import exact_quantiles
 from tallysheet.operators.timesheets import dated_assignments, dated_entries, typed_assignments
 from tallysheet.schema import MEASURES, WORKED_HOURS
 from tallysheet.sources.tables import Tables
-from tallysheet.sources.workspace import materialize
+from tallysheet.sources.workspace import Scratch, with_scratch
 
 
 def total_batch_months(assignments: DataFrame) -> DataFrame:
@@ -107,7 +107,8 @@ def track_client_billing(assignments: DataFrame) -> DataFrame:
     )
 
 
-def measure_turnaround(assignments: DataFrame, industries: DataFrame) -> DataFrame:
+@with_scratch
+def measure_turnaround(assignments: DataFrame, industries: DataFrame, *, scratch: Scratch) -> DataFrame:
     """Per industry, the exact median and 90th percentile of its batches' spans in days and of their hours."""
     batches = (
         dated_assignments(assignments.where(cells.is_filled("batch")))
@@ -115,7 +116,7 @@ def measure_turnaround(assignments: DataFrame, industries: DataFrame) -> DataFra
         .agg(day_count(F.min("first_day"), F.max("last_day")).alias("days"), F.sum("final_hours").alias("hours"))
     )
     sizes = join_industry(batches, industries).unpivot("industry", ["days", "hours"], "unit", "size")
-    sizes = materialize(sizes, "batch-sizes")
+    sizes = scratch.keep(sizes)
     quantiles = exact_quantiles(sizes, ["industry", "unit"], F.col("size"), {"median": 0.5, "p90": 0.9, "max": 1})
 
     def pick(statistic: str, unit: str) -> Column:

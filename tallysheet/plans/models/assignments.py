@@ -14,24 +14,24 @@ from tallysheet.operators.quantiles import exact_quantiles
 from tallysheet.operators.timesheets import dated_assignments
 from tallysheet.plans.models.learning import LABELS, TRAINING_CUTOFF, fit_label_model, with_group_effect
 from tallysheet.sources.tables import Tables
-from tallysheet.sources.workspace import materialize, new_folder, save_measured
+from tallysheet.sources.workspace import Scratch, with_scratch
 
-# A period longer than this is taken for a mistyped year when estimating hours.
-_PLAUSIBLE_DAYS = 90
 # The logarithm of the largest double, rounded down.
 _MAX_LOG_HOURS = 709.0
 _ESTIMATES = "row_id bigint, actual_hours double, baseline_hours double, predicted_hours double"
 
 
-def estimate_hours(assignments: DataFrame, cutoff: date) -> DataFrame:
+@with_scratch
+def estimate_hours(assignments: DataFrame, cutoff: date, plausible_days: int = 90, *, scratch: Scratch) -> DataFrame:
     """Estimate the effective hours of assignments from ``cutoff`` on, beside the median of earlier ones.
 
     Length, allocation, kind of work and the worker's pace each scale the hours, so the model is additive
-    in their logarithm. Undoing the logarithm estimates the median, which suits an absolute error.
+    in their logarithm. Undoing the logarithm estimates the median, which suits an absolute error. A period longer
+    than ``plausible_days`` is taken for a mistyped year, and estimated without its length.
     """
     is_history, actual = F.col("first_day") < cutoff, F.col("effective_hours")
-    is_plausible = day_count() <= _PLAUSIBLE_DAYS
-    examples, found = save_measured(
+    is_plausible = day_count() <= plausible_days
+    examples, found = scratch.keep_measured(
         convert(dated_assignments(assignments), LABELS, cells.label)
         .transform(where_computed, actual > 0)
         .select(
@@ -43,7 +43,6 @@ def estimate_hours(assignments: DataFrame, cutoff: date) -> DataFrame:
             actual.alias("actual_hours"),
             F.when(is_history, F.log(actual)).alias("target"),
         ),
-        new_folder(assignments.sparkSession, "hours-examples"),
         training=F.count("target"),
     )
     training, later = examples.where(F.col("target").isNotNull()), examples.where(F.col("target").isNull())
@@ -59,21 +58,23 @@ def estimate_hours(assignments: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def score_accuracy_risk(assignments: DataFrame, cutoff: date, low: float = 0.9) -> DataFrame:
+@with_scratch
+def score_accuracy_risk(
+    assignments: DataFrame, cutoff: date, low: float = 0.9, floor_margin: float = 0.1, *, scratch: Scratch
+) -> DataFrame:
     """The probability that each assignment from ``cutoff`` on ends with an accuracy below ``low``.
 
     Ratings say more than whether they passed, so the labels and the records of the worker and the project
     first estimate the rating. A logistic regression then turns those three estimates into a probability.
+    For the fit, no rating lies more than ``floor_margin`` below ``low``: such a one is often a typing error.
     """
     rating = F.col("rating")
-    # A rating far below the mark says no more than one well below it, and is often a typing error.
-    target = F.when((F.col("first_day") < cutoff) & rating.isNotNull(), F.greatest(rating, F.lit(low - 0.1)))
-    examples, found = save_measured(
+    target = F.when((F.col("first_day") < cutoff) & rating.isNotNull(), F.greatest(rating, F.lit(low - floor_margin)))
+    examples, found = scratch.keep_measured(
         convert(dated_assignments(assignments), LABELS, cells.label)
         .withColumn("rating", cells.try_ratio("accuracy"))
         .withColumns({"is_low": rating < low, "target": target})
         .select("row_id", "worker_id", "project", *LABELS, "first_day", "is_low", "target"),
-        new_folder(assignments.sparkSession, "accuracy-examples"),
         training=F.count("target"),
         low=F.count_if(F.col("target") < low),
     )
@@ -84,7 +85,7 @@ def score_accuracy_risk(assignments: DataFrame, cutoff: date, low: float = 0.9)
 
     model = fit_label_model(examples.where(is_training), LABELS)
     estimates = ["expected", "worker_id_effect", "project_effect"]
-    rows = materialize(model.transform(examples).drop("hashed", *LABELS), "accuracy-estimates")
+    rows = scratch.keep(model.transform(examples).drop("hashed", *LABELS))
     rated = rows.where(is_training)
     for key in ("worker_id", "project"):
         rows = with_group_effect(rows, rated, key, F.col("target") - F.col("expected"))

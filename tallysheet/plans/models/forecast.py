@@ -11,7 +11,7 @@ from tallysheet.operators.periods import expand_days
 from tallysheet.operators.timesheets import dated_entries
 from tallysheet.schema import MINUTES_PER_DAY
 from tallysheet.sources.tables import Tables
-from tallysheet.sources.workspace import materialize
+from tallysheet.sources.workspace import Scratch, with_scratch
 
 FORECAST_START = date(2025, 12, 1)
 
@@ -20,9 +20,9 @@ _LEVEL_MEMORY = 0.92
 _SHAPE_MEMORY = 0.98
 
 
-def daily_industry_hours(logs: DataFrame, industries: DataFrame) -> DataFrame:
-    """Hours per industry and day: as logged, and with each entry held to what a day can contain."""
-    plausible = F.least(F.greatest("logged_min", F.lit(0)), F.lit(MINUTES_PER_DAY))
+def daily_industry_hours(logs: DataFrame, industries: DataFrame, max_minutes: float = MINUTES_PER_DAY) -> DataFrame:
+    """Hours per industry and day: as logged, and for fitting with each entry held from 0 to ``max_minutes``."""
+    plausible = F.least(F.greatest("logged_min", F.lit(0)), F.lit(max_minutes))
     per_batch = (
         dated_entries(logs)
         .withColumn("plausible_min", plausible)
@@ -32,13 +32,14 @@ def daily_industry_hours(logs: DataFrame, industries: DataFrame) -> DataFrame:
     return join_industry(per_batch, industries).groupBy("industry", "day").agg(*hours("logged", "plausible"))
 
 
-def forecast_hours(daily: DataFrame, start: date, days: int = 28) -> DataFrame:
+@with_scratch
+def forecast_hours(daily: DataFrame, start: date, days: int = 28, *, scratch: Scratch) -> DataFrame:
     """Forecast ``days`` days from the days before ``start``, beside the outcome and the recent daily mean.
 
     The forecast is an exponentially weighted mean of the industry's weekly hours, times the weekday's share
     of a week in all industries together. Weeks without entries count as 0, and no calendar is filled in.
     """
-    daily = materialize(daily, "daily-industry-hours")
+    daily = scratch.keep(daily)
     history = daily.where(F.col("day") < start).withColumn("age", F.datediff(F.lit(start), "day"))
     weeks_back = F.floor((F.col("age") - 1) / 7)
 

@@ -13,13 +13,14 @@ from tallysheet.operators.timesheets import typed_assignments
 from tallysheet.plans.models.learning import TRAINING_CUTOFF
 from tallysheet.schema import NOT_SET
 from tallysheet.sources.tables import Tables
-from tallysheet.sources.workspace import materialize, new_folder, save_measured
+from tallysheet.sources.workspace import Scratch, with_scratch
 
 _CLUES = ["project", "client_source", "dl", "tool_type"]
 _RESULT = "batch string, role string, known_industry string, predicted_industry string, confidence double"
 
 
-def classify_batches(assignments: DataFrame, industries: DataFrame, cutoff: date) -> DataFrame:
+@with_scratch
+def classify_batches(assignments: DataFrame, industries: DataFrame, cutoff: date, *, scratch: Scratch) -> DataFrame:
     """Predict the industry of every batch but those that have one and began before ``cutoff``.
 
     Naive Bayes, in which a batch shows each clue in proportion to its rows, and a clue's industry counts
@@ -33,9 +34,8 @@ def classify_batches(assignments: DataFrame, industries: DataFrame, cutoff: date
     )
     is_training = F.col("role") == "training"
     batches = rows.groupBy("batch").agg(F.min("first_day").alias("began"), F.count("*").alias("batch_rows"))
-    batches, found = save_measured(
+    batches, found = scratch.keep_measured(
         join_industry(batches, industries).withColumn("role", role),
-        new_folder(spark, "batch-roles"),
         training=F.count_if(is_training),
     )
     if not found["training"]:
@@ -43,14 +43,13 @@ def classify_batches(assignments: DataFrame, industries: DataFrame, cutoff: date
 
     priors = batches.where(is_training).groupBy("industry").agg((F.count("*") / found["training"]).alias("prior"))
     commonest = priors.orderBy(F.desc("prior"), "industry").first()
-    clues = materialize(
+    clues = scratch.keep(
         convert(rows, _CLUES, cells.label)
         .unpivot("batch", _CLUES, "clue", "value")
         .groupBy("batch", "clue", "value")
         .count()
         .transform(lookup, batches, ["batch"])
-        .select("batch", "role", "industry", "clue", "value", (F.col("count") / F.col("batch_rows")).alias("share")),
-        "batch-clues",
+        .select("batch", "role", "industry", "clue", "value", (F.col("count") / F.col("batch_rows")).alias("share"))
     ).where(cells.is_filled("value"))
     evidence = (
         clues.where(is_training)

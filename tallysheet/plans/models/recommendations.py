@@ -12,7 +12,7 @@ from tallysheet.operators.timesheets import dated_assignments
 from tallysheet.operators.windows import sliced_window
 from tallysheet.plans.models.learning import TRAINING_CUTOFF
 from tallysheet.sources.tables import Tables
-from tallysheet.sources.workspace import materialize
+from tallysheet.sources.workspace import Scratch, with_scratch
 
 # The team that everybody belongs to. The others are named after their lead, so none is blank.
 _EVERYONE = ""
@@ -21,7 +21,8 @@ _FADING_DAYS = 120
 _RANKING_SLICES = 1000
 
 
-def recommend(assignments: DataFrame, cutoff: date, places: int = 5) -> DataFrame:
+@with_scratch
+def recommend(assignments: DataFrame, cutoff: date, places: int = 5, *, scratch: Scratch) -> DataFrame:
     """Each project's best-scoring newcomers as of ``cutoff``, and whether they joined it afterwards.
 
     Leads staff their projects from their own teams. So a worker scores from 1 to 2 by their recent work
@@ -30,20 +31,17 @@ def recommend(assignments: DataFrame, cutoff: date, places: int = 5) -> DataFram
     """
     is_history = F.col("first_day") < cutoff
     recency = F.pow(1 + F.datediff(F.lit(cutoff), "first_day") / _FADING_DAYS, -2)
-    work = materialize(
+    work = scratch.keep(
         dated_assignments(assignments.where(cells.is_filled("project") & cells.is_filled("worker_id")))
         .groupBy("project", "worker_id", cells.label("dl").alias("lead"))
-        .agg(F.sum(F.when(is_history, recency)).alias("activity"), F.bool_or(~is_history).alias("later")),
-        "project-work",
+        .agg(F.sum(F.when(is_history, recency)).alias("activity"), F.bool_or(~is_history).alias("later"))
     )
     history = work.where(F.col("activity").isNotNull())
     in_teams = F.explode(F.array_distinct(F.array("lead", F.lit(_EVERYONE)))).alias("team")
 
-    rosters = materialize(_rank_teams(history.select("worker_id", "activity", in_teams)), "team-rosters")
+    rosters = scratch.keep(_rank_teams(history.select("worker_id", "activity", in_teams)))
     leads = history.groupBy("project", "lead").agg(*sums("activity"))
-    teams = materialize(
-        last_per_key(leads, ["project"], ["activity", "lead"]).select("project", in_teams), "project-teams"
-    )
+    teams = scratch.keep(last_per_key(leads, ["project"], ["activity", "lead"]).select("project", in_teams))
     crews = lookup(history.select("project", "worker_id"), teams, ["project"])
     taken = lookup_matches(crews, rosters, ["team", "worker_id"])
 

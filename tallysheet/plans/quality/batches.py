@@ -11,7 +11,7 @@ from tallysheet.operators.spelling import one_edit_pairs
 from tallysheet.operators.timesheets import typed_assignments, typed_entries
 from tallysheet.schema import NOT_SET
 from tallysheet.sources.tables import Tables
-from tallysheet.sources.workspace import materialize
+from tallysheet.sources.workspace import Scratch, with_scratch
 
 
 def _assigned_per_batch(assignments: DataFrame) -> DataFrame:
@@ -55,16 +55,16 @@ def find_unmapped_batches(assignments: DataFrame, logs: DataFrame, tasks: DataFr
     )
 
 
-def suggest_batch_names(assignments: DataFrame, logs: DataFrame, tasks: DataFrame) -> DataFrame:
+@with_scratch
+def suggest_batch_names(assignments: DataFrame, logs: DataFrame, tasks: DataFrame, *, scratch: Scratch) -> DataFrame:
     """For each batch that names no task, the closest task name within one edit, ignoring case and padding."""
     mentions = assignments.select("batch").union(logs.select("batch")).withColumn("is_task", F.lit(False))
-    names = materialize(
+    names = scratch.keep(
         mentions.union(tasks.select("batch", F.lit(True)))
         .where(cells.is_filled("batch"))
         .groupBy("batch")
         .agg(F.count("*").alias("row_count"), F.bool_or("is_task").alias("is_task"))
-        .withColumn("spelling", cells.label("batch")),
-        "batch-names",
+        .withColumn("spelling", cells.label("batch"))
     )
     missed = names.where(~F.col("is_task")).withColumnRenamed("spelling", "typed")
     known = (

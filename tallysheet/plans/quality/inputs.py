@@ -1,12 +1,15 @@
-"""Checking that the inputs arrived whole: the headers of tabs and the pages of task lists."""
+"""Checking that the inputs arrived whole: the headers of tabs, the pages of task lists and dropdown options."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallysheet.functions.dropdowns import custom_field
+from tallysheet.operators.industries import decode_dropdown, field_options, log_options, option_count
 from tallysheet.plans.ingest.tabs import ASSIGNMENT_TABS, LOG_TABS
+from tallysheet.schema import INDUSTRY_FIELD, NOT_SET
 from tallysheet.sources.tables import Tables
 from tallysheet.sources.tracker import FULL_PAGE, parse_pages
-from tallysheet.sources.workspace import materialize
+from tallysheet.sources.workspace import Scratch, with_scratch
 
 
 def find_header_drift(sheet_rows: DataFrame) -> DataFrame:
@@ -34,13 +37,14 @@ def find_header_drift(sheet_rows: DataFrame) -> DataFrame:
     )
 
 
-def check_listings(task_pages: DataFrame) -> DataFrame:
+@with_scratch
+def check_listings(task_pages: DataFrame, *, scratch: Scratch) -> DataFrame:
     """Per task list, whether every page from 0 up to the first short one was read.
 
     A page that is not full ends the listing, whatever its ``last_page`` flag says.
     """
     parsed = parse_pages(task_pages).select("list_id", "page_no", "readable", F.col("tasks.id").alias("ids"))
-    pages = materialize(parsed, "page-summaries")
+    pages = scratch.keep(parsed)
 
     task_count = F.zeroifnull(F.array_size("ids"))
     answers = pages.groupBy("list_id").agg(
@@ -83,6 +87,44 @@ def _first_gaps(pages: DataFrame) -> DataFrame:
     )
 
 
+def audit_dropdowns(tasks: DataFrame, field_defs: DataFrame, industry_field: str = INDUSTRY_FIELD) -> DataFrame:
+    """Per dropdown field, its options and the task values that resolve to no label.
+
+    The industry field is always listed, also if it is undefined or no dropdown.
+    """
+    log_options(field_defs, industry_field)
+    definitions = field_options(field_defs).join(field_defs.groupBy("field_id").count(), "field_id")
+    audited = definitions.where(F.col("field_type") == "drop_down").select("field_id")
+    audited = audited.union(field_defs.sparkSession.range(1).select(F.lit(industry_field))).distinct()
+    # An inner explode would make Spark infer a filter that parses every page again.
+    fields = tasks.select(F.explode_outer(F.array_distinct("custom_fields.id")).alias("field_id"), "custom_fields")
+    has_value = ~F.col("value_kind").isin("absent", "null")
+    uses = (
+        decode_dropdown(fields.select("field_id", custom_field(F.col("field_id")).alias("field")), field_defs)
+        .groupBy("field_id")
+        .agg(F.count_if(has_value).alias("values"), F.count_if(has_value & (F.col("label") == NOT_SET)).alias("lost"))
+    )
+    status = F.when(F.col("count").isNull(), "undefined").when(option_count() == 0, "no_options").otherwise("loaded")
+    return (
+        audited.join(definitions, "field_id", "left")
+        .join(uses, "field_id", "left")
+        .select(
+            "field_id",
+            status.alias("status"),
+            F.zeroifnull("count").alias("definition_count"),
+            option_count().alias("option_count"),
+            F.zeroifnull("values").alias("value_count"),
+            F.zeroifnull("lost").alias("unresolved_count"),
+        )
+    )
+
+
+def dropdown_field_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count each dropdown's options and the task values that silently turn into Not Set."""
+    tables = Tables(spark, sf_dir)
+    return audit_dropdowns(tables.tasks, tables.field_defs)
+
+
 def sheet_header_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find the tabs in which a mistyped header silently yields blanks or zeros."""
     return find_header_drift(Tables(spark, sf_dir).sheet_rows)

@@ -11,9 +11,24 @@ from tallysheet.operators.timesheets import typed_assignments
 from tallysheet.schema import NOT_SET
 from tallysheet.sources.tables import Tables
 
-# How the English month names begin, and a label such as MARCH, MARCH 2024 or MAR-24.
-_MONTHS = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC"]
-_MONTH_LABEL = r"\A([A-Z]{3})[A-Z]*(?:[ -]([0-9]{4}|[0-9]{2}))?\z"
+# The English month names with their usual abbreviations, and the forms in which a label gives month and year.
+_MONTHS = (
+    "JAN(UARY)?",
+    "FEB(RUARY)?",
+    "MAR(CH)?",
+    "APR(IL)?",
+    "MAY",
+    "JUNE?",
+    "JULY?",
+    "AUG(UST)?",
+    "SEP(T|TEMBER)?",
+    "OCT(OBER)?",
+    "NOV(EMBER)?",
+    "DEC(EMBER)?",
+)
+_NAME_FIRST = r"\A([A-Z]+)\.?(?:[ ,/'-]*([0-9]{4}|[0-9]{2}))?\z"
+_NUMBER_FIRST = r"\A([0-9][0-9]?)[ ./-]([0-9]{4})\z"
+_YEAR_FIRST = r"\A([0-9]{4})[ ./-]([A-Z]+|[0-9][0-9]?)\z"
 
 
 def compare_industries(assignments: DataFrame, industries: DataFrame) -> DataFrame:
@@ -39,14 +54,20 @@ def compare_industries(assignments: DataFrame, industries: DataFrame) -> DataFra
 def compare_month_labels(assignments: DataFrame) -> DataFrame:
     """Each calendar month's share of the final hours, split by what the rows' month labels say.
 
-    A label without a year fits its month in any year. One that names no month counts as unlabelled.
+    A label is a whole month name or its abbreviation, with or without a year, or a month's number with a year:
+    ``March``, ``Mar-24``, ``March, 2024``, ``2024-03`` or ``3/2024``. Without a year it fits its month in any
+    year. Any other text counts as unlabelled.
     """
-    label = cells.label("month_label")
-    labelled = typed_assignments(assignments).withColumns(
-        {
-            "named_month": F.array_position(F.lit(_MONTHS), F.regexp_extract(label, _MONTH_LABEL, 1)),
-            "named_year": F.regexp_extract(label, _MONTH_LABEL, 2),
-        }
+    label = F.regexp_replace(cells.label("month_label"), _YEAR_FIRST, "$2 $1")
+    month, year = (
+        F.concat(F.regexp_extract(label, _NAME_FIRST, part), F.regexp_extract(label, _NUMBER_FIRST, part))
+        for part in (1, 2)
+    )
+    is_named = [F.col("month_text").rlike(rf"\A({name}|0?{number})\z") for number, name in enumerate(_MONTHS, start=1)]
+    labelled = (
+        typed_assignments(assignments)
+        .withColumns({"month_text": month, "named_year": year})
+        .withColumn("named_month", F.array_position(F.array(*is_named), True))
     )
     has_label = F.col("named_month") > 0
     fits_year = F.year("month_start").cast("string").endswith(F.col("named_year"))

@@ -11,6 +11,7 @@ from tallysheet.plans.reports.inputs import ReportInputs
 from tallysheet.plans.reports.project import build_project_report
 from tallysheet.plans.reports.worker_month import build_worker_month_report
 from tallysheet.sources.tables import Tables
+from tallysheet.sources.workspace import Scratch, with_scratch
 
 
 def reconcile_reports(assignments: DataFrame, tasks: DataFrame) -> DataFrame:
@@ -50,30 +51,47 @@ def reconcile_reports(assignments: DataFrame, tasks: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_logged_hours(assignments: DataFrame, logs: DataFrame, tasks: DataFrame) -> DataFrame:
+@with_scratch
+def reconcile_logged_hours(assignments: DataFrame, logs: DataFrame, tasks: DataFrame, *, scratch: Scratch) -> DataFrame:
     """Per batch, its logged hours beside what summing each report's column of them would give.
 
     The project report repeats them on each row of the batch. The worker-month report repeats a worker's on
-    each of their rows, and drops those of workers who have none.
+    each of their rows, and drops those of workers who have none. Both blank a total that an infinity enters, and
+    the ``blanked`` columns hold the finite hours that vanish with it.
     """
-    inputs, pair = ReportInputs.of(assignments, logs, tasks), ["batch", "worker_id"]
-    project_rows = build_project_report(inputs, types=[]).groupBy("batch").agg(F.count("*").alias("project_rows"))
-    merged_rows = build_worker_month_report(inputs).groupBy(*pair).agg(F.count("*").alias("merged_rows"))
-    logged = F.col("logged_hours")
+    inputs, pair = ReportInputs.of(assignments, logs, tasks).condensed(scratch.keep), ["batch", "worker_id"]
+
+    def reported(report: DataFrame, keys: list[str], name: str) -> DataFrame:
+        totals = F.count("*").alias(f"{name}_rows"), F.sum("logged_hours").alias(f"{name}_hours")
+        return large(report.groupBy(*keys).agg(*totals))
+
+    def logged_if(condition: Column) -> Column:
+        return F.when(condition, F.col("logged_hours")).otherwise(0.0)
+
+    def blanked(name: str) -> Column:
+        return logged_if(F.isnotnull(f"{name}_rows") & F.isnull(f"{name}_hours"))
+
     return (
         typed_entries(logs)
         .groupBy(*pair)
         .agg(*hours("logged"))
-        .join(large(merged_rows), pair, "left")
+        .join(reported(build_worker_month_report(inputs), pair, "merged"), pair, "left")
         .groupBy("batch")
         .agg(
-            *sums("logged_hours"),
-            F.sum(logged * F.zeroifnull("merged_rows")).alias("merged_hours"),
-            F.sum(F.when(F.col("merged_rows").isNull(), logged).otherwise(0.0)).alias("dropped_hours"),
+            *sums("logged_hours", "merged_hours"),
+            F.sum(logged_if(F.isnull("merged_rows"))).alias("dropped_hours"),
+            F.sum(blanked("merged")).alias("merged_blanked_hours"),
+        )
+        .join(reported(build_project_report(inputs, types=[]), ["batch"], "project"), "batch", "left")
+        .select(
+            "batch",
+            "logged_hours",
+            F.zeroifnull("project_hours").alias("project_hours"),
+            F.zeroifnull("merged_hours").alias("merged_hours"),
+            "dropped_hours",
+            blanked("project").alias("project_blanked_hours"),
+            "merged_blanked_hours",
         )
-        .join(project_rows, "batch", "left")
-        .withColumn("project_hours", logged * F.zeroifnull("project_rows"))
-        .select("batch", logged, "project_hours", "merged_hours", "dropped_hours")
     )
 
 

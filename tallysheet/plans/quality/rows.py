@@ -11,13 +11,14 @@ from tallysheet.operators.quantiles import exact_quantiles
 from tallysheet.operators.timesheets import dated_entries, typed_assignments, typed_entries
 from tallysheet.schema import MINUTES_PER_DAY, SHEET_COLUMNS
 from tallysheet.sources.tables import Tables
-from tallysheet.sources.workspace import materialize
+from tallysheet.sources.workspace import Scratch, with_scratch
 
 
-def find_repeated_rows(assignments: DataFrame) -> DataFrame:
+@with_scratch
+def find_repeated_rows(assignments: DataFrame, *, scratch: Scratch) -> DataFrame:
     """Every assignment that equals an earlier row in all sheet columns, with that original's id."""
     rows = typed_assignments(assignments.withColumn("content", cells.fingerprint(*SHEET_COLUMNS)))
-    rows = materialize(rows.select("content", "row_id", "batch", "worker_id", "final_hours"), "row-digests")
+    rows = scratch.keep(rows.select("content", "row_id", "batch", "worker_id", "final_hours"))
     groups = (
         rows.groupBy("content")
         .agg(F.min("row_id").alias("original_row_id"), F.count("*").alias("copies"))
@@ -30,22 +31,24 @@ def find_repeated_rows(assignments: DataFrame) -> DataFrame:
     )
 
 
-def find_outlying_entries(logs: DataFrame, min_entries: int = 20, max_deviations: float = 6) -> DataFrame:
+@with_scratch
+def find_outlying_entries(
+    logs: DataFrame, min_entries: int = 20, max_deviations: float = 6, *, scratch: Scratch
+) -> DataFrame:
     """Entries whose total lies more than so many median absolute deviations from their worker's median.
 
     Workers with few entries, or whose totals hardly vary, give no basis for a judgement.
     """
-    entries = materialize(
+    entries = scratch.keep(
         typed_entries(logs.where(cells.is_filled("worker_id"))).select(
             "log_id", "worker_id", F.col("logged_min").alias("total_minutes")
-        ),
-        "entry-totals",
+        )
     )
     total, median, spread = F.col("total_minutes"), F.col("median_minutes"), F.col("mad_minutes")
     deviation = F.abs(total - median)
 
     medians = exact_quantiles(entries, ["worker_id"], total, {"median_minutes": 0.5})
-    medians = materialize(medians.where(F.col("value_count") >= min_entries), "worker-medians")
+    medians = scratch.keep(medians.where(F.col("value_count") >= min_entries))
     norms = exact_quantiles(
         lookup_matches(entries, medians, ["worker_id"]),
         ["worker_id", "median_minutes"],

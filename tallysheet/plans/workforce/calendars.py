@@ -9,11 +9,11 @@ from tallysheet.functions import cells
 from tallysheet.functions.arithmetic import hours, sums
 from tallysheet.functions.calendar import day_count, month_label, month_of, week_of
 from tallysheet.operators.industries import join_industry
-from tallysheet.operators.joins import large, lookup, stack
+from tallysheet.operators.joins import large, many_to_many, stack
 from tallysheet.operators.periods import expand_days, expand_months, expand_weeks, merge_periods
 from tallysheet.operators.timesheets import dated_assignments, dated_entries
 from tallysheet.sources.tables import Tables
-from tallysheet.sources.workspace import materialize
+from tallysheet.sources.workspace import Scratch, with_scratch
 
 REPORTING_DATE = date(2025, 12, 31)
 
@@ -26,51 +26,46 @@ def _logged(logs: DataFrame) -> DataFrame:
     return dated_entries(logs.where(cells.is_filled("worker_id")))
 
 
-def find_double_bookings(assignments: DataFrame) -> DataFrame:
+@with_scratch
+def find_double_bookings(assignments: DataFrame, *, scratch: Scratch) -> DataFrame:
     """Every pair of a worker's assignments on different batches that have a day in common.
 
-    Equal bookings are merged first. Of two that overlap, one starts during the other, so a booking is only
-    compared with those that start in one of its weeks. Rows are put back in once the overlaps are known.
+    Of two that overlap, one starts during the other. So an assignment is first compared with the days in its
+    weeks on which its worker starts on a batch, of which its own batch has seven at most. Only the starts that
+    fall within it are then opened up into their assignments, each of which gives a pair.
     """
-    booking = ["worker_id", "batch", "first_day", "last_day"]
-    as_later = {name: f"later_{name}" for name in ("row_id", "batch", "first_day", "last_day")}
-    later_booking = [as_later.get(name, name) for name in booking]
-    rows = materialize(_booked(assignments).select("row_id", *booking), "bookings")
-    bookings = rows.select(*booking).distinct()
-
-    starting = bookings.withColumn("week_start", week_of("first_day")).withColumnsRenamed(as_later)
-    overlaps = lookup(expand_weeks(bookings), large(starting), ["worker_id", "week_start"], "inner").where(
-        F.col("later_first_day").between(F.col("first_day"), F.col("last_day"))
+    rows = scratch.keep(_booked(assignments).select("worker_id", "row_id", "batch", "first_day", "last_day"))
+    later = rows.toDF("worker_id", "later_row_id", "later_batch", "overlap_start", "later_last_day")
+    start = ["worker_id", "later_batch", "overlap_start"]
+    starts = later.select(*start).distinct().withColumn("week_start", week_of("overlap_start"))
+    met = many_to_many(expand_weeks(rows), starts, ["worker_id", "week_start"]).where(
+        F.col("overlap_start").between(F.col("first_day"), F.col("last_day"))
         & (F.col("batch") != F.col("later_batch"))
-        & ((F.col("first_day") < F.col("later_first_day")) | (F.col("batch") < F.col("later_batch")))
+        & ((F.col("first_day") < F.col("overlap_start")) | (F.col("batch") < F.col("later_batch")))
     )
     overlap_end = F.least("last_day", "later_last_day")
-    return (
-        lookup(overlaps, large(rows), booking, "inner")
-        .transform(lookup, large(rows.withColumnsRenamed(as_later)), later_booking, "inner")
-        .select(
-            F.least("row_id", "later_row_id").alias("row_id_a"),
-            F.greatest("row_id", "later_row_id").alias("row_id_b"),
-            "worker_id",
-            F.col("later_first_day").alias("overlap_start"),
-            overlap_end.alias("overlap_end"),
-            day_count("later_first_day", overlap_end).alias("overlap_days"),
-        )
+    return many_to_many(scratch.keep(met.select(*start, "row_id", "last_day")), later, start).select(
+        F.least("row_id", "later_row_id").alias("row_id_a"),
+        F.greatest("row_id", "later_row_id").alias("row_id_b"),
+        "worker_id",
+        "overlap_start",
+        overlap_end.alias("overlap_end"),
+        day_count("overlap_start", overlap_end).alias("overlap_days"),
     )
 
 
-def count_daily_staffing(assignments: DataFrame, industries: DataFrame) -> DataFrame:
+@with_scratch
+def count_daily_staffing(assignments: DataFrame, industries: DataFrame, *, scratch: Scratch) -> DataFrame:
     """Per industry and day, the active assignments, their distinct workers and batches, and their hours.
 
     Once a worker's or batch's periods are merged they cannot overlap, so distinct counts become plain sums.
     Equal periods are then totalled per industry, and only those few totals are spread over days.
     """
     period = ["industry", "first_day", "last_day"]
-    rows = materialize(
+    rows = scratch.keep(
         join_industry(dated_assignments(assignments), industries).select(
             *period, "worker_id", "batch", "final_hours"
-        ),
-        "industry-periods",
+        )
     )
 
     def stretches(key: str, counted_as: str) -> DataFrame:

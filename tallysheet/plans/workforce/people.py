@@ -10,7 +10,7 @@ from tallysheet.operators.joins import lookup, stack
 from tallysheet.operators.timesheets import typed_assignments
 from tallysheet.plans.analytics.logged import compare_with_assigned
 from tallysheet.sources.tables import Tables
-from tallysheet.sources.workspace import materialize
+from tallysheet.sources.workspace import Scratch, with_scratch
 
 
 def build_directory(assignments: DataFrame) -> DataFrame:
@@ -40,7 +40,8 @@ def _usual_names(spellings: DataFrame, key: str) -> DataFrame:
     )
 
 
-def resolve_people(assignments: DataFrame, logs: DataFrame) -> DataFrame:
+@with_scratch
+def resolve_people(assignments: DataFrame, logs: DataFrame, *, scratch: Scratch) -> DataFrame:
     """One row per ``(worker_id, worker_name)`` as typed in either sheet, with the person it stands for.
 
     The time form has no names, so its rows have a blank one. ``matched_by`` gives the evidence:
@@ -58,20 +59,19 @@ def resolve_people(assignments: DataFrame, logs: DataFrame) -> DataFrame:
         assignments.select("worker_id", "worker_name", F.lit(1).alias("assignment_count")),
         logs.select("worker_id", F.lit(1).alias("entry_count")),
     )
-    aliases = materialize(
+    aliases = scratch.keep(
         mentions.fillna("")
         .fillna(0)
         .groupBy("worker_id", "worker_name")
         .agg(*sums("assignment_count", "entry_count"))
-        .withColumns({"id_key": _id_key(), "name_key": _name_key()}),
-        "worker-aliases",
+        .withColumns({"id_key": _id_key(), "name_key": _name_key()})
     )
     number = F.nullif(F.regexp_extract("id_key", r"^\p{L}+([0-9]+)$", 1), F.lit(""))
     by_number = _sole_owners(aliases.select(number, "id_key"), "id_key", "number_owner")
     aliases = lookup(aliases, by_number, ["id_key"]).withColumn("person", F.coalesce("number_owner", "id_key"))
     by_name = _sole_owners(aliases.select("name_key", "person"), "name_key", "name_owner")
     aliases = lookup(aliases, by_name, ["name_key"]).withColumn("person", F.coalesce("person", "name_owner"))
-    aliases = materialize(aliases, "worker-aliases")
+    aliases = scratch.keep(aliases)
 
     uses = F.sum(F.col("assignment_count") + F.col("entry_count"))
     ids = (
@@ -144,6 +144,6 @@ def resolve_worker_identities(spark: SparkSession, sf_dir: str) -> DataFrame:
 def assigned_vs_logged_by_person(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compare credited with logged hours per batch and person, so that a mistyped id hides no match."""
     tables = Tables(spark, sf_dir)
-    people = materialize(resolve_people(tables.assignments, tables.time_logs), "people")
+    people = resolve_people(tables.assignments, tables.time_logs)
     assignments, logs = under_person_ids(tables.assignments, people), under_person_ids(tables.time_logs, people)
     return compare_with_assigned(assignments, logs).withColumnRenamed("worker_id", "person_id")

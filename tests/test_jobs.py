@@ -11,6 +11,7 @@ from tests.support import assert_same_rows, run_sql
 SQL = sql_definitions()
 ROWS_WITHOUT_DATA = {
     "cell_quality_profile": 21,
+    "dropdown_field_audit": 1,
     "export_project_sheet": 20,
     "publish_reports": 2,
     "republish_empty_report": 2,

@@ -3,8 +3,9 @@
 import pytest
 
 from tallysheet.operators.work_types import observed_work_types, type_columns
+from tallysheet.plans.quality.reconciliation import reconcile_logged_hours
 from tallysheet.plans.reports.inputs import ReportInputs
-from tallysheet.plans.reports.project import build_project_report
+from tallysheet.plans.reports.project import build_project_report, fold_work_types
 from tallysheet.plans.reports.worker_month import build_worker_month_report
 from tests.support import frame, records, values
 
@@ -109,3 +110,28 @@ def test_too_many_work_types_is_an_error(spark, settings):
     settings({"spark.sql.pivotMaxValues": 3})
     with pytest.raises(ValueError, match="more than 3 work types"):
         observed_work_types(frame(spark, "assignments", ASSIGNMENTS))
+
+
+def test_rare_types_that_overflow_together_are_blank(inputs):
+    rows = records("work_type final_hours", ("Review", "1e308"), ("Demo", "1e308"), ("QC", "2"))
+    assert values(fold_work_types(build_project_report(inputs(rows))), "qc_hours other_type_hours") == [(2, None)]
+
+
+def test_a_thousand_work_types_add_no_aggregate(inputs):
+    rows = records("batch work_type final_hours", *[(f"B{n % 2}", f"Kind {n % 1000}", "1") for n in range(2000)])
+    report = build_project_report(inputs(rows))
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("sum(") < 30
+    first = report.where("batch = 'B0'").first()
+    assert len(type_columns(report)) == 1000
+    assert (first["type_KIND%20998"], first["type_KIND%20999"]) == (2, 0)
+    assert values(fold_work_types(report), "other_type_hours") == [(1000,), (1000,)]
+
+
+def test_reconciled_logged_hours_are_the_sums_of_the_reports(spark, inputs):
+    logs = [*LOGS, {"batch": "B1", "worker_id": "W2", "qa_min": "inf", "break_min": "30"}]
+    tasks = spark.createDataFrame(TASKS, "batch string, industry string")
+    found = reconcile_logged_hours(frame(spark, "assignments", ASSIGNMENTS), frame(spark, "time_logs", logs), tasks)
+    for column, build in (("project_hours", build_project_report), ("merged_hours", build_worker_month_report)):
+        summed = dict(build(inputs(logs=logs)).groupBy("batch").sum("logged_hours").collect())
+        assert values(found, f"batch {column}") == [(batch, summed.get(batch) or 0) for batch in ("B1", "B2", "B9")]
+    assert values(found)[0] == ("B1", 6.5, 0, 10, 1, 6.5, 0.5)
