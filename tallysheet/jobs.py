@@ -17,6 +17,7 @@ from tallysheet.plans.analytics.logged import (
 from tallysheet.plans.analytics.sketches import approx_active_workers, approx_entry_quantiles, approx_heavy_batches
 from tallysheet.plans.changes.assignments import merge_assignment_edits, month_restatements, refresh_worker_month_report
 from tallysheet.plans.changes.industries import industry_history, log_hours_by_industry_as_of, upsert_industry_dimension
+from tallysheet.plans.changes.project import refresh_project_report
 from tallysheet.plans.ingest.cleaning import clean_assignments, clean_time_logs
 from tallysheet.plans.ingest.tabs import ingest_assignment_sheets, ingest_log_sheets
 from tallysheet.plans.ingest.tasks import (
@@ -33,7 +34,7 @@ from tallysheet.plans.models.recommendations import recommend_workers
 from tallysheet.plans.models.segments import worker_activity_segments
 from tallysheet.plans.quality.batches import batch_name_suggestions, duplicate_task_inflation, unmapped_batches
 from tallysheet.plans.quality.cells import cell_quality_profile, validate_assignments
-from tallysheet.plans.quality.inputs import sheet_header_drift, task_listing_completeness
+from tallysheet.plans.quality.inputs import dropdown_field_audit, sheet_header_drift, task_listing_completeness
 from tallysheet.plans.quality.labels import month_label_drift, stale_industry_labels
 from tallysheet.plans.quality.reconciliation import logged_hours_reconciliation, report_reconciliation
 from tallysheet.plans.quality.rows import final_hours_mismatches, log_outliers, overlong_work_days, repeated_assignments
@@ -95,6 +96,7 @@ JOBS = {
         cell_quality_profile,
         sheet_header_drift,
         task_listing_completeness,
+        dropdown_field_audit,
         stale_industry_labels,
         month_label_drift,
         report_reconciliation,
@@ -105,6 +107,7 @@ JOBS = {
         overlong_work_days,
         merge_assignment_edits,
         refresh_worker_month_report,
+        refresh_project_report,
         month_restatements,
         upsert_industry_dimension,
         industry_history,

@@ -4,11 +4,14 @@ from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallysheet.definitions import sql_definitions
-from tallysheet.plans.changes import assignments, industries
+from tallysheet.operators.joins import stack
+from tallysheet.plans.changes import assignments, industries, project
 from tallysheet.plans.reports.inputs import ReportInputs
+from tallysheet.plans.reports.project import build_project_report
 from tallysheet.sources import stored, workspace
 from tallysheet.sources.tables import Tables
 from tests.support import assert_same_rows, frame, records, run_sql, values
@@ -25,15 +28,15 @@ def rows(spark):
 
 @pytest.fixture
 def table(spark, rows, tmp_path):
-    table = stored.StoredTable(spark, str(tmp_path), "tens", "id div 10")
+    table = stored.StoredTable(spark, str(tmp_path), "id div 10", partition_rows=2)
     table.create(rows((1, 1, "a"), (2, 1, "b"), (11, 1, "c")))
     return table
 
 
 def test_a_change_rewrites_only_its_partitions(spark, table, rows, tmp_path):
-    untouched = data_files(tmp_path / "tens=1")
+    untouched = data_files(tmp_path / "range_start=1")
     table.upsert(rows((1, 2, "new"), (2, 0, "old"), (21, 1, "added")), "id", ["version"])
-    assert data_files(tmp_path / "tens=1") == untouched
+    assert untouched and data_files(tmp_path / "range_start=1") == untouched
     assert values(spark.read.parquet(str(tmp_path)), "id cell") == [(1, "new"), (2, "b"), (11, "c"), (21, "added")]
 
 
@@ -55,6 +58,37 @@ def test_a_stop_that_empties_a_partition_loses_nothing(spark, table, rows, monke
     assert values(spark.read.parquet(table.location), "id cell") == expected
 
 
+@pytest.mark.parametrize("position", ["id", "id * 1000003 - 5000", stored.by_hash("id")])
+@pytest.mark.parametrize("size", [400, 4_000])
+def test_one_change_rewrites_as_many_rows_in_a_table_of_any_size(spark, tmp_path, position, size):
+    table = stored.StoredTable(spark, str(tmp_path), position, partition_rows=200)
+    table.create(spark.range(size).selectExpr("id", "1 AS version"))
+    before = set(tmp_path.glob("range*/*.parquet"))
+    table.upsert(spark.sql("SELECT 100L AS id, 2 AS version"), "id", ["version"])
+    [rewritten] = set(tmp_path.glob("range*/*.parquet")) - before
+    assert 100 <= pq.read_metadata(rewritten).num_rows <= 300
+
+
+def test_a_growing_table_narrows_its_partitions_even_across_a_stop(spark, tmp_path, monkeypatch):
+    table = stored.StoredTable(spark, str(tmp_path), stored.by_day("day", "id"), partition_rows=100)
+    rows = spark.range(1_000).selectExpr("id", "date '2024-01-01' + int(id % 3) AS day")
+    table.create(rows.where("id < 10"))
+    replace_partitions = stored.replace_partitions
+
+    def stop_while_narrowing(new_rows, *where):
+        replace_partitions(new_rows, *where)
+        if len(list(tmp_path.glob("range*"))) > 1:
+            raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(stored, "replace_partitions", stop_while_narrowing)
+        table.merge(rows.where("id >= 10"), stack, increment=1)
+    assert values(table.read()) == values(rows)
+    table.merge(rows.where("id >= 10"), stack, increment=1)
+    assert values(spark.read.parquet(str(tmp_path)), "id day") == values(rows)
+    assert 50 < table.read_around(rows.where("id = 7")).count() < 150
+
+
 def test_a_half_written_note_is_ignored(table, tmp_path):
     (tmp_path / "_change" / "staged.json").write_text('{"id": "cut')
     assert table.read().count() == 3
@@ -62,14 +96,14 @@ def test_a_half_written_note_is_ignored(table, tmp_path):
 
 def test_a_table_refuses_another_layout_or_stream(spark, table, rows):
     with pytest.raises(ValueError, match="partitioned by id div 10"):
-        stored.StoredTable(spark, table.location, "tens", "id div 5").read()
+        stored.StoredTable(spark, table.location, "id div 5").read()
     table.merge(rows((3, 1, "d")), lambda old, new: old.union(new), increment=4)
     with pytest.raises(ValueError, match="ahead of its stream"):
         table.has_applied(0)
 
 
 def test_edits_give_one_table_in_any_order_of_runs(spark, odd_folder, tmp_path):
-    tables, table = Tables(spark, odd_folder), assignments.row_table(spark, str(tmp_path))
+    tables, table = Tables(spark, odd_folder), assignments.row_table(spark, str(tmp_path), partition_rows=50)
     assignments.store_assignments(tables.assignments, table)
     for run in ("year(edited_at) > 2024", "is_deleted", "NOT is_deleted", "true"):
         assignments.merge_edits(tables.assignment_edits.where(run), table)
@@ -78,7 +112,7 @@ def test_edits_give_one_table_in_any_order_of_runs(spark, odd_folder, tmp_path):
 
 
 def test_updates_give_one_table_in_any_order_of_runs(spark, odd_folder, tmp_path):
-    tables, table = Tables(spark, odd_folder), industries.task_table(spark, str(tmp_path), buckets=3)
+    tables, table = Tables(spark, odd_folder), industries.task_table(spark, str(tmp_path), partition_rows=5)
     industries.store_listing(tables.industry_tasks, table)
     updates = industries.decode_updates(tables.task_updates, tables.field_defs)
     for run in ("is_deleted", "year(updated_at) > 2024", "true"):
@@ -102,6 +136,28 @@ def test_refresh_replaces_touched_months_and_drops_emptied_ones(spark, tmp_path)
     assert data_files(tmp_path / "report_month=2024-01") == january
 
 
+@pytest.mark.parametrize("new_type", ["Review", "Demo"])
+def test_a_refreshed_project_report_equals_a_new_one(spark, tmp_path, new_type):
+    rows = records("batch work_type final_hours", ("B0", "Review", "1"), *[(f"B{n}", "QC", "2") for n in range(1, 40)])
+    moved = {"row_id": 1, "edited_at": datetime(2026, 1, 1), "is_deleted": False, "batch": "B1", "final_hours": "5"}
+    edits = frame(spark, "assignment_edits", [moved | {"work_type": new_type}])
+    sheet, logs = frame(spark, "assignments", rows), frame(spark, "time_logs", [])
+    tasks = spark.createDataFrame([("B2", "Retail")], "batch string, industry string")
+    before, after = ReportInputs.of(sheet, logs, tasks.limit(0)), ReportInputs.of(sheet, logs, tasks)
+    after = after.with_assignments(assignments.edited_sheet(sheet, edits))
+    table = project.project_table(spark, str(tmp_path), partition_rows=5)
+    table.create(build_project_report(before))
+    earlier_files = set(tmp_path.glob("range*/*.parquet"))
+
+    batches = project.touched_batches(before, edits, after.task_counts)
+    assert values(batches) == [("B0",), ("B1",), ("B2",)]
+    expected = build_project_report(after).toArrow()
+    for _ in range(2):
+        project.refresh_batches(table, after, batches)
+        assert_same_rows(spark.read.parquet(str(tmp_path)).drop("range_start").toArrow(), expected)
+    assert bool(earlier_files & set(tmp_path.glob("range*/*.parquet"))) == (new_type == "Review")
+
+
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path))
     lasting = workspace.materialize(spark.range(3), "lasting")
