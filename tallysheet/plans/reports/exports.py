@@ -76,7 +76,7 @@ def export_worker_month_sheet(spark: SparkSession, sf_dir: str) -> DataFrame:
     location = new_folder(spark, "worker-month-sheet")
     _export_worker_months(ReportInputs.from_tables(Tables(spark, sf_dir)), location)
     lines = sheets.read_lines(spark, location, len(worker_month.HEADERS)).toDF(*worker_month.HEADERS)
-    main_cells = lines.select(
+    main_cells = lines.fillna("").select(
         "report_month",
         "start_date",
         "end_date",
