@@ -1,4 +1,4 @@
-"""The folder of corpus tables that the queries read, and the split into training and held-out rows."""
+"""The folder of corpus tables that the queries read, and ways to split and to address their rows."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,3 +11,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
+
+
+def row_key() -> Column:
+    """A short non-null ``key`` by which a result finds its row again, also if ids are null or shared."""
+    return F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64("text").cast("string")).alias("key")

@@ -14,19 +14,25 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallysheet.llm.corpus import row_key
+from tallysheet.llm.sizing import join_side
 from tallysheet.llm.tasks import map_texts, whole_text
 from tallysheet.llm.words import plain_words, window_hashes
-from tallysheet.sources.workspace import Scratch
+from tallysheet.operators.columns import where_computed
+from tallysheet.operators.joins import large, lookup, stack
+from tallysheet.sources.workspace import Scratch, new_folder, with_scratch
 
 _MATCHES = "array<struct<item_id: long, distance: long, item_words: long>>"
 _ARROW_MATCHES = pa.list_(pa.struct([(name, pa.int64()) for name in ("item_id", "distance", "item_words")]))
 
 
+@with_scratch
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, *, error_percent: int = 20, block_bytes: int = 8 << 20
+    docs: DataFrame, benchmark: DataFrame, *, error_percent: int = 20, block_bytes: int = 8 << 20, scratch: Scratch
 ) -> DataFrame:
     """``(doc_id, contaminated, matches)`` for every row, given a benchmark of ``(item_id, text)``.
 
@@ -34,17 +40,23 @@ def find_contamination(
     lists ``(item_id, distance, item_words)`` in ascending order, with the least distance of any passage. Items
     and documents that are null or have no word match nothing, and a repeated item counts once.
 
-    Texts are never shuffled. The benchmark is broadcast in blocks of about ``block_bytes``, as many as it takes.
+    Texts are never shuffled. They are scanned once for every ``block_bytes`` of the benchmark, and only one such
+    block is broadcast at a time.
     """
-    found = docs.select("doc_id", _matches(benchmark, error_percent, block_bytes).alias("matches"))
-    return found.select("doc_id", (F.size("matches") > 0).alias("contaminated"), "matches")
+    hits = _hits(docs, benchmark, error_percent, block_bytes, scratch)
+    matches = hits.groupBy("key").agg(F.sort_array(F.flatten(F.collect_list("matches"))).alias("matches"))
+    found = docs.select("doc_id", row_key()).transform(lookup, large(matches), ["key"])
+    return found.selectExpr("doc_id", "matches IS NOT NULL AS contaminated", "coalesce(matches, array()) AS matches")
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, *, error_percent: int = 20, block_bytes: int = 8 << 20
 ) -> DataFrame:
     """The rows, unchanged, in which :func:`find_contamination` finds no item."""
-    return docs.where(F.size(_matches(benchmark, error_percent, block_bytes)) == 0)
+    with Scratch(docs.sparkSession) as scratch:
+        keys = _hits(docs, benchmark, error_percent, block_bytes, scratch).select("key")
+        contaminated = join_side(keys, new_folder(docs.sparkSession, "contaminated"))
+    return docs.select(row_key(), F.struct("*").alias("row")).join(contaminated, "key", "anti").select("row.*")
 
 
 def least_edit_distance(pattern: Sequence[int], text: Sequence[int]) -> int:
@@ -69,30 +81,32 @@ def least_edit_distance(pattern: Sequence[int], text: Sequence[int]) -> int:
     return least
 
 
-def _matches(benchmark: DataFrame, error_percent: int, block_bytes: int) -> Column:
+def _hits(docs: DataFrame, benchmark: DataFrame, error_percent: int, block_bytes: int, scratch: Scratch) -> DataFrame:
+    """``(key, matches)`` for each distinct row and block of the benchmark that have a match."""
     if not 0 <= error_percent < 100:
         raise ValueError("error_percent must be from 0 to 99")
-    spark = benchmark.sparkSession
-    with Scratch(spark) as scratch:
-        distinct = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
-        items, measured = scratch.keep_measured(distinct, size=F.zeroifnull(F.sum(F.octet_length("text") + 8)))
-        n_blocks = ceil(measured["size"] / block_bytes)
-        block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
-        blocks = [
-            spark.sparkContext.broadcast(_PieceIndex(items.where(block == number).toArrow(), error_percent))
-            for number in range(n_blocks)
-        ]
-
+    distinct = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
+    items, measured = scratch.keep_measured(distinct, size=F.zeroifnull(F.sum(F.octet_length("text") + 8)))
+    n_blocks, hits = max(ceil(measured["size"] / block_bytes), 1), []
+    for number in range(n_blocks):
+        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number)
+        index = docs.sparkSession.sparkContext.broadcast(_PieceIndex(block.toArrow(), error_percent))
+        found = docs.select(row_key(), _search(index).alias("matches"))
+        hits.append(scratch.keep(where_computed(found, F.size("matches") > 0).distinct()))
+        index.destroy()
+    return stack(*hits)
+
+
+def _search(index: Broadcast) -> Column:
     def search(chunks):
         for texts in chunks:
             words, found = plain_words(texts), [[] for _ in range(len(texts))]
-            for shared in blocks:
-                symbols = words.places_in(shared.value.words.distinct)[words.ids]
-                for owner, match in shared.value.matches(symbols, words.bounds):
-                    found[owner].append(match)
+            symbols = words.places_in(index.value.words.distinct)[words.ids]
+            for owner, match in index.value.matches(symbols, words.bounds):
+                found[owner].append(match)
             yield pa.array(found, _ARROW_MATCHES)
 
-    return F.sort_array(map_texts(search, _MATCHES, F.col("text")))
+    return map_texts(search, _MATCHES, F.col("text"))
 
 
 class _PieceIndex:
@@ -118,7 +132,7 @@ class _PieceIndex:
 
     def matches(self, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, tuple]]:
         """``(text, (item_id, distance, item_words))`` for texts given as word numbers, -1 being any other word."""
-        for (owner, item), starts in self._hits(symbols, bounds).items():
+        for (owner, item), starts in self._piece_hits(symbols, bounds).items():
             size, budget = self.sizes[item], self.budgets[item]
             pattern = self.words.ids[self.words.bounds[item] :][:size].tolist()
             text = symbols[bounds[owner] : bounds[owner + 1]]
@@ -127,7 +141,7 @@ class _PieceIndex:
             if distance <= budget:
                 yield owner, (self.item_ids[item], distance, size)
 
-    def _hits(self, symbols: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], set[int]]:
+    def _piece_hits(self, symbols: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], set[int]]:
         """Per text and item, the places at which the item would start if no edit came before a hit piece."""
         found = defaultdict(set)
         for length, (hashes, pieces) in self.pieces.items():

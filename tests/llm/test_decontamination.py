@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallysheet.llm.corpus import read_table
 from tallysheet.llm.decontamination import drop_contaminated, find_contamination, least_edit_distance
 from tallysheet.llm.queries import benchmark_contamination
 from tests.llm.corpora import ODD_TEXTS, documents, numbered, prose
@@ -74,7 +75,7 @@ def test_empty_tables(spark):
 
 
 def test_verbatim_items_in_the_samples_are_found(spark, sample_folder):
-    docs, items = (spark.read.parquet(f"{sample_folder}/{name}.parquet").collect() for name in ("documents", "benchmark"))
+    docs, items = (read_table(spark, sample_folder, name).collect() for name in ("documents", "benchmark"))
     verbatim = {(doc.doc_id,) for doc in docs if any(item.text in doc.text for item in items)}
     found = set(values(benchmark_contamination(spark, sample_folder).where("contaminated"), "doc_id"))
     assert verbatim and verbatim <= found and len(found) < 1.2 * len(verbatim)
