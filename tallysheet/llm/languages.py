@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallysheet.llm.expressions import let
 from tallysheet.llm.pieces import Vocabulary, fit_piece_counts, log_shares, marginal_log_probabilities
 from tallysheet.llm.tasks import map_texts
 from tallysheet.llm.words import WordCache, count_words, plain_words
@@ -55,22 +56,36 @@ def fit_language_identifier(
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
-    """``(doc_id, lang_pred, score)`` for every row, from its text alone and without a shuffle.
+    """``(doc_id, lang_pred, score, share)`` for every row, from its text alone and without a shuffle.
 
     A language's likelihood is the sum over all segmentations of the text's words, and ``score`` is the posterior
-    probability of the best language. Ties go to the first by name. A text that is null or has no letter is
-    ``und`` with score 0, and so is every text if no language was learned.
+    probability of the best language. Ties go to the first by name. ``share`` is that language's mean posterior
+    over the single words, which shows a text that mixes languages. A text that is null or has no letter is ``und``
+    with both at 0, and so is every text if no language was learned.
     """
     return docs.select("doc_id", _best_language(docs, identifier).alias("best")).select("doc_id", "best.*")
 
 
 def keep_identified(
-    docs: DataFrame, identifier: LanguageIdentifier, *, min_score: float = 0.5, wanted: Collection[str] | None = None
+    docs: DataFrame,
+    identifier: LanguageIdentifier,
+    *,
+    min_score: float = 0.65,
+    min_share: float = 0.5,
+    wanted: Collection[str] | None = None,
 ) -> DataFrame:
-    """The rows, unchanged, that reach ``min_score`` for a ``wanted`` language, by default for any learned one."""
+    """The rows, unchanged, that reach both minima for a ``wanted`` language, by default for any learned one."""
     accepted = [name for name in (identifier.languages if wanted is None else wanted) if name != UNDETERMINED]
-    best = _best_language(docs, identifier)
-    return docs.where(F.exists(F.array(best), lambda found: found.lang_pred.isin(accepted) & (found.score >= min_score)))
+
+    def passes(best: Column) -> Column:
+        return best.lang_pred.isin(accepted) & (best.score >= min_score) & (best.share >= min_share)
+
+    return docs.where(let(_best_language(docs, identifier), passes))
+
+
+def _posteriors(log_joint: np.ndarray) -> np.ndarray:
+    odds = np.exp(log_joint - log_joint.max(axis=1, keepdims=True))
+    return odds / odds.sum(axis=1, keepdims=True)
 
 
 def _has_letter(text: Column) -> Column:
@@ -78,7 +93,7 @@ def _has_letter(text: Column) -> Column:
 
 
 def _best_language(docs: DataFrame, identifier: LanguageIdentifier) -> Column:
-    undetermined = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+    undetermined = F.expr(f"struct('{UNDETERMINED}' AS lang_pred, 0D AS score, 0D AS share)")
     if not identifier.languages:
         return undetermined
     shared = docs.sparkSession.sparkContext.broadcast(identifier)
@@ -88,10 +103,16 @@ def _best_language(docs: DataFrame, identifier: LanguageIdentifier) -> Column:
         cache = WordCache(partial(marginal_log_probabilities, model.vocabulary, model.log_weights))
         for texts in chunks:
             words = plain_words(texts)
-            joint = np.column_stack([words.totals(column) for column in cache.values(words).T]) + model.log_priors
-            posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-            best = pa.array(model.languages).take(joint.argmax(axis=1))
-            yield pa.record_batch({"lang_pred": best, "score": posterior}).to_struct_array()
-
-    predicted = map_texts(predict, "lang_pred string, score double", F.col("text"))
+            marginals = cache.values(words)
+            posteriors = _posteriors(np.column_stack(list(map(words.totals, marginals.T))) + model.log_priors)
+            credited = np.column_stack(list(map(words.totals, _posteriors(marginals).T)))
+            best = posteriors.argmax(axis=1)
+            columns = {
+                "lang_pred": pa.array(model.languages).take(best),
+                "score": posteriors.max(axis=1),
+                "share": credited[np.arange(len(best)), best] / np.maximum(words.lengths, 1),
+            }
+            yield pa.record_batch(columns).to_struct_array()
+
+    predicted = map_texts(predict, "lang_pred string, score double, share double", F.col("text"))
     return F.when(_has_letter(F.col("text")), predicted).otherwise(undetermined)

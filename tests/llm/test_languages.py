@@ -28,29 +28,31 @@ def test_held_out_accuracy(spark, sample_folder):
 def test_only_texts_without_a_letter_are_undetermined(spark, identifier):
     assert identifier.languages == list(SYLLABLES)
     found = values(identify_languages(numbered(spark, ODD_TEXTS), identifier))
-    assert [row[1:] for row in found[:4]] == [("und", 0)] * 4
-    assert all(lang in SYLLABLES and 1 / 3 <= score <= 1 for _, lang, score in found[4:])
+    assert [row[1:] for row in found[:4]] == [("und", 0, 0)] * 4
+    assert all(lang in SYLLABLES and 1 / 3 <= score <= 1 and 0 < share <= 1 for _, lang, score, share in found[4:])
 
 
 def test_the_whole_text_decides(spark, identifier):
     text = prose(1, 5_000, SYLLABLES["aa"]) + " " + prose(2, 40_000, SYLLABLES["cc"]).upper()
-    assert values(identify_languages(documents(spark, [(None, text, "bb")] * 2), identifier)) == [(None, "cc", 1)] * 2
+    found = identify_languages(documents(spark, [(None, text, "bb")] * 2), identifier)
+    assert values(found) == [(None, "cc", 1, pytest.approx(8 / 9, abs=0.01))] * 2
 
 
 def test_filtering_keeps_wanted_rows_unchanged(spark, identifier):
-    docs = numbered(spark, [None, "12", prose(50, 20, SYLLABLES["aa"]), prose(51, 20, SYLLABLES["bb"])])
-    assert values(keep_identified(docs, identifier)) == values(docs)[2:]
+    pure = [prose(50, 20, syllables) for syllables in SYLLABLES.values()]
+    docs = numbered(spark, [None, "12", *pure, " ".join(pure)])
+    assert values(keep_identified(docs, identifier)) == values(docs)[2:5]
     assert values(keep_identified(docs, identifier, wanted=["bb"]), "doc_id") == [(3,)]
 
 
 def test_a_tie_goes_to_the_first_language(spark, vocabulary):
     docs = documents(spark, [(1, "same text", "zz"), (2, "same text", "yy")])
     twins = fit_language_identifier(docs, vocabulary, steps=0)
-    assert values(identify_languages(docs, twins)) == [(1, "yy", 0.5), (2, "yy", 0.5)]
-    assert keep_identified(docs, twins, min_score=0.6).isEmpty()
+    assert values(identify_languages(docs, twins)) == [(1, "yy", 0.5, 0.5), (2, "yy", 0.5, 0.5)]
+    assert keep_identified(docs, twins).isEmpty()
 
 
 def test_empty_tables(spark, vocabulary, identifier):
     assert values(identify_languages(documents(spark, []), identifier)) == []
     untrained = fit_language_identifier(documents(spark, []), vocabulary)
-    assert values(identify_languages(numbered(spark, ["word"]), untrained)) == [(0, "und", 0)]
+    assert values(identify_languages(numbered(spark, ["word"]), untrained)) == [(0, "und", 0, 0)]
