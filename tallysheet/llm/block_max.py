@@ -15,7 +15,8 @@ class BlockMaxIndex:
     def __init__(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, block_size: int = 32):
         order = np.lexsort((rows, terms))
         terms, blocks = terms[order], rows[order] // block_size
-        self._block_size, self._slots, self._weights = block_size, (rows[order] % block_size).astype("i2"), weights[order]
+        self._block_size, self._weights = block_size, weights[order]
+        self._slots = (rows[order] % block_size).astype(np.int16)
         self._starts = np.flatnonzero((np.diff(terms, prepend=-1) != 0) | (np.diff(blocks, prepend=-1) != 0))
         self._sizes = np.diff(self._starts, append=len(terms))
         self._terms, self._blocks = terms[self._starts], blocks[self._starts]

@@ -35,7 +35,8 @@ class Codebooks:
 
     def distances(self, vector: np.ndarray) -> list[np.ndarray]:
         """For each half, the squared distances to its centroids."""
-        return [((centroids - half) ** 2).sum(axis=1) for half, centroids in zip(np.array_split(vector, 2), self.halves)]
+        pairs = zip(np.array_split(vector, 2), self.halves)
+        return [((centroids - half) ** 2).sum(axis=1) for half, centroids in pairs]
 
     def traverse(self, vector: np.ndarray) -> Iterator[int]:
         """All cells by ascending summed distance. The heap holds only the frontier, so stopping early is cheap."""

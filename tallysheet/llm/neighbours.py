@@ -21,6 +21,7 @@ from tallysheet.llm.tasks import map_batches
 from tallysheet.llm.words import offsets, ranges
 from tallysheet.sources.workspace import Scratch, materialize
 
+_SCORED = "query_id long, vec_id long, score double"
 _RESULT = "query_id long, rank int, vec_id long, score double"
 
 
@@ -137,7 +138,7 @@ def _depth_for(
                 "cell": batch["cell"].take(best.ravel()),
             }
 
-    truth = _best(map_batches(entries, brute_force, "query_id long, vec_id long, score double, cell long"), k)
+    truth = _best(map_batches(entries, brute_force, f"{_SCORED}, cell long"), k)
     depths = []
     for query_id, cells in truth.groupBy("query_id").agg(F.collect_list("cell")).collect():
         distances = np.add.outer(*codebooks.distances(directions[query_id])).ravel()
@@ -187,11 +188,12 @@ def _rerank(entries: DataFrame, probes: DataFrame, k: int, block_rows: int, scra
     """Each probe's best entries. A shard is copied as often as it takes to give each copy a bounded share."""
     demand = probes.groupBy("shard").agg(F.ceil(F.count("*") / block_rows).alias("copies"))
     demand = join_side(demand, scratch.new_location())
-    every_copy, one_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1)), F.pmod(F.xxhash64("query_id"), "copies")
+    every_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
+    one_copy = F.pmod(F.xxhash64("query_id"), "copies")
     held = entries.join(demand, "shard").select("shard", every_copy.alias("copy"), "cell", "vec_id", "vector")
     sent = probes.join(demand, "shard").select("shard", one_copy.alias("copy"), "cells", "query_id", "vector")
     blocks = held.groupBy("shard", "copy").cogroup(sent.groupBy("shard", "copy"))
-    return blocks.applyInArrow(lambda left, right: _score_block(left, right, k), "query_id long, vec_id long, score double")
+    return blocks.applyInArrow(lambda left, right: _score_block(left, right, k), _SCORED)
 
 
 def _score_block(entries: pa.Table, probes: pa.Table, k: int) -> pa.Table:

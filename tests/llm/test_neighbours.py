@@ -10,7 +10,8 @@ from tests.support import values
 
 
 def embeddings(spark, rows):
-    return spark.createDataFrame(rows, "vec_id long, embedding array<float>").selectExpr("*", "1 AS vector", "2 AS cell")
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    return table.selectExpr("*", "1 AS vector", "2 AS cell", "3 AS score")
 
 
 def recall_of(found: list[tuple], ids: np.ndarray, vectors: np.ndarray, queries: np.ndarray) -> float:
@@ -38,7 +39,8 @@ def test_recall_holds_for_queries_outside_the_trial(spark):
     vectors = chance.normal(size=(3000, 16)).astype("f4")
     vectors[:1000] = vectors[0] + 0.05 * vectors[:1000]
     rows = embeddings(spark, list(enumerate(vectors.tolist())))
-    found = nearest_neighbours(rows, rows.where("vec_id % 10 = 0"), trial_queries=60, sample_values=8000, block_rows=100)
+    queries = rows.where("vec_id % 10 = 0")
+    found = nearest_neighbours(rows, queries, trial_queries=60, sample_values=8000, block_rows=100)
     assert 0.9 <= recall_of(values(found), np.arange(3000), vectors.astype("f8"), np.arange(0, 3000, 10))
 
 

@@ -17,7 +17,7 @@ def write_corpus(spark, folder, rows) -> str:
 
 def test_every_stage_takes_effect(spark, tmp_path):
     clean = [(n, prose(n, 60), "aa", "web") for n in range(20)]
-    cases = [None, "12 34", clean[3][1].upper(), clean[4][1] + " more", f"{prose(30, 80)} {ITEM}", "ka token=made-up lo"]
+    cases = [None, "12", clean[3][1].upper(), clean[4][1] + " more", f"{prose(30, 80)} {ITEM}", "ka token=made-up lo"]
     rows = [*clean, clean[0], *[(n, text, None, "web") for n, text in enumerate(cases, start=20)]]
     mix = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows))
 

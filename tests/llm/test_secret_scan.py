@@ -118,7 +118,8 @@ def test_rows_that_share_an_id_are_verified_apart(spark):
 
 
 def test_the_digest_covers_the_base_rules_only(spark, tmp_path):
-    numbered(spark, ['é token = "' + "a" * 24 + '" xoxb-0000000000', None]).write.parquet(f"{tmp_path}/documents.parquet")
+    text = f'é token = "{"a" * 24}" xoxb-0000000000'
+    numbered(spark, [text, None]).write.parquet(f"{tmp_path}/documents.parquet")
     base = "assign:2:35,hex:11:35"
     assert values(secret_spans(spark, str(tmp_path))) == [
         (0, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), f"{base},slack:37:52"),

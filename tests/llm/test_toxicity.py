@@ -42,7 +42,7 @@ def test_block_max_search_equals_dense_products(k):
 def test_blocks_that_cannot_compete_are_not_read(monkeypatch):
     index = BlockMaxIndex(np.arange(3200), np.zeros(3200, int), np.arange(1.0, 3201))
     score_blocks, read = index._score_blocks, []
-    monkeypatch.setattr(index, "_score_blocks", lambda blocks, *rest: read.extend(blocks) or score_blocks(blocks, *rest))
+    monkeypatch.setattr(index, "_score_blocks", lambda *given: read.extend(given[0]) or score_blocks(*given))
     assert index.search(np.array([0]), np.array([1.0]), 2)[0].tolist() == [3199, 3198]
     assert len(read) == 4
 

@@ -17,8 +17,9 @@ PROFILES = "WARC-Profile: http://netpreserve.org/warc/1.1/revisit"
 def record(name, kind, url, minute, status, headers=(), body=b"", fields=()) -> bytes:
     message = "\r\n".join([f"HTTP/1.1 {status} Reason", *headers, "", ""]).encode("latin-1") + body
     date = "soon" if minute is None else f"{(START + timedelta(minutes=minute)).isoformat()}Z"
-    head = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: {name}", f"WARC-Target-URI: {url}", f"WARC-Date: {date}"]
-    return "\r\n".join([*head, *fields, f"Content-Length: {len(message)}", "", ""]).encode() + message + b"\r\n\r\n"
+    named = [f"WARC-Type: {kind}", f"WARC-Record-ID: {name}", f"WARC-Target-URI: {url}", f"WARC-Date: {date}"]
+    head = "\r\n".join(["WARC/1.1", *named, *fields, f"Content-Length: {len(message)}", "", ""])
+    return head.encode() + message + b"\r\n\r\n"
 
 
 def response(name, url, minute, *headers, body=b"page", status=200, fields=()) -> bytes:
