@@ -23,7 +23,7 @@ from tallysheet.sources.workspace import Scratch, new_folder, save
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are more likely than not in one of the languages that the corpus is labelled with."""
+    """Keep the documents that are clearly and mostly in one of the languages that the corpus is labelled with."""
     return keep_identified(docs, fit_language_identifier(docs, load_vocabulary()))
 
 
