@@ -1,15 +1,15 @@
 """Groups of near-duplicate documents: circulant MinHash, banding, and exact Jaccard verification.
 
-Equal shingle sets become one node first. The nodes that share a bucket are then settled in passes, without
-listing their pairs:
+Equal shingle sets become one node first. The nodes that share a band's bucket are then settled without listing
+their pairs. In a *pass*, a few pivots per bucket are compared with its members in other groups and then leave
+it. A bucket whose members are all in one group is done, since no further link there could change anything.
 
-1. A few pivots per bucket are compared with its members in other groups, and then leave the bucket. The first
-   pivot is the member that shares most bands with anyone, so a family of copies is linked by a single star.
-2. A bucket whose members are all in one group is done, since no further link there could change anything.
-3. A node leaves when too few of its shingles occur in other groups for any link. That clears the buckets that
-   form around a widely quoted passage.
+1. The first pivot is the member that shares most bands with anyone, so one star links a family of copies.
+2. Buckets that remain, as around a widely quoted passage, are split by prefix filtering: two nodes meet at the
+   rarest shingle that they share, and only if enough commoner ones follow it in both.
+3. The first pivot there is the member with the most such shingles. Later ones come from outside the leading group.
 
-Each step is exact, so the groups are those that verifying every pair in every bucket would give.
+Each step is exact, so no link between two nodes that share a band is lost.
 """
 
 from itertools import count
@@ -23,14 +23,14 @@ from tallysheet.llm.minhash import CirculantMinHash
 from tallysheet.llm.sizing import join_side
 from tallysheet.llm.tasks import map_batches
 from tallysheet.operators.graphs import connected_components
-from tallysheet.operators.joins import first_per_key, large, lookup, lookup_matches
+from tallysheet.operators.joins import first_per_key, large, lookup
 from tallysheet.sources.workspace import Scratch, materialize, new_folder
 
 LINKS_PER_TASK = 500_000
 
 # Up to this many, Spark picks a bucket's pivots in each task before it shuffles them.
 _MAX_PIVOTS = 1000
-_PIVOT_GROWTH = 32
+_PIVOT_GROWTH = 200
 # Of several rows, the one that comes first by these columns stands for them all.
 _PRECEDENCE = ("lacks_id", "doc_id", "key", "node")
 
@@ -99,73 +99,72 @@ def _with_keepers(docs: DataFrame, min_percent: int, hasher: CirculantMinHash, s
 
 
 def _shared_seats(nodes: DataFrame) -> DataFrame:
-    """A row per node and bucket that it shares. ``reach`` bounds its overlap with any node of another group."""
+    """A row per node and bucket that it shares.
+
+    A partner to be found there has at least ``least_size`` shingles, and at most ``reach`` in common with the node.
+    """
     seats = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
     shared = seats.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
-    return lookup(seats, shared, ["bucket"], "semi").withColumns(
-        {"rank": F.count("*").over(Window.partitionBy("node")), "component": F.col("node"), "reach": F.col("size")}
+    return lookup(seats, shared, ["bucket"], "semi").selectExpr(
+        "*", "count(*) OVER (PARTITION BY node) AS rank", "node AS component", "size AS reach", "1L AS least_size"
     )
 
 
 def _settle(seats: DataFrame, sets: DataFrame, min_percent: int, scratch: Scratch) -> DataFrame:
     """``(node, component)`` for all nodes that have a link."""
-    labels = seats.select("node", "component").limit(0)
+    labels, is_outsider = seats.select("node", "component").limit(0), F.col("component") != F.col("leader")
+    best_first = Window.partitionBy("bucket").orderBy(F.col("size") / F.col("reach"), F.desc("rank"), "size", "node")
     for done in count():
-        if done:
-            seats, measured = scratch.keep_measured(_contested(seats, min_percent))
-            if not measured["rows"]:
-                return labels
-            seats = _contested(_with_reach(seats, sets, min_percent, scratch), min_percent)
-            # Once all who are outside the leading group have been pivots, the bucket is settled.
-            is_eligible = F.col("component") != F.col("leader")
-            seats, measured = scratch.keep_measured(seats, eligible=F.count_if(is_eligible))
-            if not measured["eligible"]:
-                return labels
-        else:
-            is_eligible = F.lit(True)
-
-        place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("rank"), "size", "node"))
-        pivots = seats.where(is_eligible).withColumn("place", place)
-        pivots = scratch.keep(pivots.where(F.col("place") <= min(_PIVOT_GROWTH**done, _MAX_PIVOTS)))
+        eligible, wanted = (seats, 1) if done < 2 else (seats.where(is_outsider), _PIVOT_GROWTH ** (done - 1))
+        pivots = eligible.withColumn("place", F.row_number().over(best_first))
+        pivots = scratch.keep(pivots.where(F.col("place") <= min(wanted, _MAX_PIVOTS)))
         links = _verified(_pairs(seats, pivots, min_percent), sets, min_percent, scratch)
         labels = _components(links.union(labels), scratch)
+
         waiting = seats.join(large(pivots), ["bucket", "node"], "anti").drop("component", "leader")
         seats = lookup(waiting, large(labels), ["node"]).withColumn("component", F.coalesce("component", "node"))
+        if not done:
+            seats = _seated_by_rare_shingles(_contested(seats, min_percent), sets, min_percent, scratch)
+        seats, measured = scratch.keep_measured(_contested(seats, min_percent), outsiders=F.count_if(is_outsider))
+        if not measured["outsiders"]:
+            return labels
 
 
-def _is_enough(overlap: Column, size: Column, other_size: Column, min_percent: int) -> Column:
-    return 100 * overlap >= min_percent * (size + other_size - overlap)
+def _is_enough(overlap: Column, other_size: Column, min_percent: int) -> Column:
+    return 100 * overlap >= min_percent * (F.col("size") + F.greatest(other_size, overlap) - overlap)
 
 
 def _contested(seats: DataFrame, min_percent: int) -> DataFrame:
     """The seats that could still link two groups, with the group of their bucket's best member as ``leader``."""
     buckets = seats.groupBy("bucket").agg(
         (F.min("component") < F.max("component")).alias("is_mixed"),
-        F.min("size").alias("least_size"),
+        F.min("size").alias("smallest"),
         F.max(F.struct("rank", "component"))["component"].alias("leader"),
     )
-    found = lookup_matches(seats, buckets.where("is_mixed"), ["bucket"])
-    could_link = _is_enough(F.col("reach"), F.col("size"), F.col("least_size"), min_percent)
-    return found.where(could_link).drop("is_mixed", "least_size")
+    found = lookup(seats, large(buckets.where("is_mixed")), ["bucket"], "inner")
+    found = found.withColumn("least_size", F.greatest("least_size", "smallest")).drop("is_mixed", "smallest")
+    return found.where(_is_enough(F.col("reach"), F.col("least_size"), min_percent))
 
 
-def _with_reach(seats: DataFrame, sets: DataFrame, min_percent: int, scratch: Scratch) -> DataFrame:
-    """Lower ``reach`` to the number of a node's shingles that another seated group has, and drop hopeless nodes."""
-    seated = join_side(seats.select("node", "component").distinct(), scratch.new_location())
-    held = sets.join(seated, "node").select("node", "component", F.explode("shingles").alias("shingle"))
-    owners = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("is_shared"))
-    shared = join_side(owners.where("is_shared").select("shingle"), scratch.new_location())
-    reach = held.join(shared, "shingle", "semi").groupBy("node").agg(F.count("*").alias("reach"))
-    found = lookup(seats.drop("reach", "leader"), reach, ["node"]).fillna({"reach": 0})
-    return scratch.keep(found.where(100 * F.col("reach") >= min_percent * F.col("size")))
+def _seated_by_rare_shingles(seats: DataFrame, sets: DataFrame, min_percent: int, scratch: Scratch) -> DataFrame:
+    """New seats for the same nodes, whose buckets are shingles that occur in more than one group."""
+    nodes = seats.groupBy("node", "size", "rank", "component").agg(F.min("least_size").alias("least_size"))
+    held = sets.join(join_side(nodes, scratch.new_location()), "node")
+    held = held.select(*nodes.columns, F.explode("shingles").alias("bucket"))
+    is_mixed = F.min("component") < F.max("component")
+    shared = held.groupBy("bucket").agg(F.when(is_mixed, F.count("*")).alias("holders")).dropna()
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "bucket")
+    ranked = held.join(join_side(shared, scratch.new_location()), "bucket")
+    ranked = ranked.withColumn("reach", F.row_number().over(commonest_first).cast("long")).drop("holders")
+    return scratch.keep(ranked.where(_is_enough(F.col("reach"), F.col("least_size"), min_percent)))
 
 
 def _pairs(seats: DataFrame, pivots: DataFrame, min_percent: int) -> DataFrame:
     """Distinct ``(node, other)`` of a member and a pivot in different groups, unless their bounds rule a link out."""
     pivot = F.col("pivot")
     packed = pivots.select("bucket", F.struct("node", "component", "size", "reach").alias("pivot"))
-    could_link = _is_enough(F.least("reach", pivot.reach), F.col("size"), pivot["size"], min_percent)
-    met = lookup_matches(seats, large(packed), ["bucket"]).where((F.col("component") != pivot.component) & could_link)
+    could_link = _is_enough(F.least("reach", pivot.reach), pivot["size"], min_percent)
+    met = lookup(seats, large(packed), ["bucket"], "inner").where((F.col("component") != pivot.component) & could_link)
     return met.select("node", pivot.node.alias("other")).distinct()
 
 
