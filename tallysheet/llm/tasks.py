@@ -17,6 +17,7 @@ from tallysheet.sources.workspace import new_folder
 
 CHUNK_BYTES = 4 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
 _supplied_applications: set[str] = set()
 
@@ -35,7 +36,7 @@ def whole_text(text: Column | str = "text") -> Column:
 
 def map_texts(compute: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], result_type: str, text: Column) -> Column:
     """One value per text. ``compute`` is called once per task, and yields an array for each chunk of texts."""
-    supply_package(SparkSession.active())
+    _prepare(SparkSession.active())
 
     def over_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from compute(texts[part] for texts in batches for part in chunks(texts))
@@ -47,11 +48,18 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], schema: str
 ) -> DataFrame:
     """Any number of rows per batch. ``compute`` is called once per task, and yields columns by name."""
-    supply_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(lambda batches: map(pa.record_batch, compute(batches)), schema)
 
 
-def supply_package(spark: SparkSession) -> None:
+def _prepare(spark: SparkSession) -> None:
+    """Unless the session has its own limit, keep batches to a chunk: each is held off the heap in two processes."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, CHUNK_BYTES)
+    _supply_package(spark)
+
+
+def _supply_package(spark: SparkSession) -> None:
     """Hand this library to the executors, present and future, so that it need not be installed on them."""
     context = spark.sparkContext
     if context.applicationId in _supplied_applications or not _PACKAGE.is_dir():
