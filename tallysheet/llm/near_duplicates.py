@@ -19,6 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallysheet.llm.corpus import row_key
 from tallysheet.llm.minhash import CirculantMinHash
 from tallysheet.llm.sizing import join_side
 from tallysheet.llm.tasks import map_batches
@@ -67,18 +68,14 @@ def drop_near_duplicates(
             .distinct()
         )
         surplus = join_side(verdicts, new_folder(docs.sparkSession, "surplus-copies"))
-    rows = docs.select(_row_key(), F.struct("*").alias("row")).join(surplus, "key", "left")
+    rows = docs.select(row_key(), F.struct("*").alias("row")).join(surplus, "key", "left")
     repeated = rows.where("one_stays").groupBy("key").agg(F.min_by("row", F.to_json("row")).alias("row"))
     return rows.where(F.col("one_stays").isNull()).select("row.*").union(repeated.select("row.*"))
 
 
-def _row_key() -> Column:
-    return F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64("text").cast("string")).alias("key")
-
-
 def _with_keepers(docs: DataFrame, min_percent: int, hasher: CirculantMinHash, scratch: Scratch) -> DataFrame:
     """Every row's ``doc_id``, ``key``, ``size`` and unique ``node``, and in ``keeper`` the first row of its group."""
-    sketched = docs.select("doc_id", _row_key(), hasher.sketch(F.col("text")).alias("sketch"))
+    sketched = docs.select("doc_id", row_key(), hasher.sketch(F.col("text")).alias("sketch"))
     rows = scratch.keep(sketched.select("doc_id", "key", "sketch.*", F.monotonically_increasing_id().alias("node")))
     # Texts without a word are no copies of each other, except in a repeated row.
     digest = F.when(F.col("size") > 0, F.col("digest")).otherwise(F.col("key").cast("binary"))
@@ -87,7 +84,7 @@ def _with_keepers(docs: DataFrame, min_percent: int, hasher: CirculantMinHash, s
 
     seats = scratch.keep(_shared_seats(nodes))
     seated = nodes.join(large(seats.select("node").distinct()), "node", "semi").select("key", "node")
-    texts = docs.select(_row_key(), "text").join(join_side(seated, scratch.new_location()), "key")
+    texts = docs.select(row_key(), "text").join(join_side(seated, scratch.new_location()), "key")
     sets = scratch.keep(texts.dropDuplicates(["node"]).select("node", hasher.shingles(F.col("text")).alias("shingles")))
     labels = _settle(seats, sets, min_percent, scratch)
 
@@ -171,7 +168,7 @@ def _pairs(seats: DataFrame, pivots: DataFrame, min_percent: int) -> DataFrame:
 def _verified(pairs: DataFrame, sets: DataFrame, min_percent: int, scratch: Scratch) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     pairs = join_side(pairs, scratch.new_location())
-    others = sets.toDF("other", "other_shingles").join(pairs, "other", "semi")
+    others = sets.toDF("other", "other_shingles").join(pairs.select("other").distinct(), "other", "semi")
     both = lookup(sets.join(pairs, "node"), large(others), ["other"])
     overlap = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
     total = F.size("shingles").cast("long") + F.size("other_shingles")

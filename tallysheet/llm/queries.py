@@ -63,7 +63,8 @@ def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every document, the benchmark items that it holds with at most a fifth of their words edited."""
-    return find_contamination(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+    found = find_contamination(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+    return found.select("doc_id", "contaminated", F.size("matches").alias("n_matches"), "matches")
 
 
 def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
