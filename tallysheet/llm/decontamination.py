@@ -38,7 +38,9 @@ def find_contamination(
 
     An item of ``n`` words matches if some passage is within ``n * error_percent // 100`` edits of it. ``matches``
     lists ``(item_id, distance, item_words)`` in ascending order, with the least distance of any passage. Items
-    and documents that are null or have no word match nothing, and a repeated item counts once.
+    and documents that are null or have no word match nothing, and a repeated item counts once. Long texts are
+    searched whole, repeated rows and null ids get a row each, and further columns are ignored. An empty corpus
+    gives no rows, and against an empty benchmark every document is clean.
 
     Texts are never shuffled. They are scanned once for every ``block_bytes`` of the benchmark, and only one such
     block is broadcast at a time.
@@ -52,7 +54,7 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, *, error_percent: int = 20, block_bytes: int = 8 << 20
 ) -> DataFrame:
-    """The rows, unchanged, in which :func:`find_contamination` finds no item."""
+    """The rows, with all their columns, in which :func:`find_contamination` finds no item."""
     with Scratch(docs.sparkSession) as scratch:
         keys = _hits(docs, benchmark, error_percent, block_bytes, scratch).select("key")
         contaminated = join_side(keys, new_folder(docs.sparkSession, "contaminated"))

@@ -61,7 +61,8 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     A language's likelihood is the sum over all segmentations of the text's words, and ``score`` is the posterior
     probability of the best language. Ties go to the first by name. ``share`` is that language's mean posterior
     over the single words, which shows a text that mixes languages. A text that is null or has no letter is ``und``
-    with both at 0, and so is every text if no language was learned.
+    with both at 0, and so is every text if no language was learned. Long texts are read whole, repeated rows and
+    null ids are scored like any other, further columns are ignored, and an empty table gives no rows.
     """
     return docs.select("doc_id", _best_language(docs, identifier).alias("best")).select("doc_id", "best.*")
 
@@ -74,7 +75,13 @@ def keep_identified(
     min_share: float = 0.5,
     wanted: Collection[str] | None = None,
 ) -> DataFrame:
-    """The rows, unchanged, that reach both minima for a ``wanted`` language, by default for any learned one."""
+    """The rows, with all their columns, that reach both minima for a ``wanted`` language, by default for any.
+
+    Each row is judged alone, so repeats stay or go together. Null, empty and letterless texts always go; if no
+    language was learned and none is asked for, only they do.
+    """
+    if not identifier.languages and wanted is None:
+        return docs.where(_has_letter(F.col("text")))
     accepted = [name for name in (identifier.languages if wanted is None else wanted) if name != UNDETERMINED]
 
     def passes(best: Column) -> Column:

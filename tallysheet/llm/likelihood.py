@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallysheet.llm.pieces import Vocabulary, fit_piece_counts, log_shares, marginal_log_probabilities
@@ -55,7 +55,8 @@ def score_likelihood(docs: DataFrame, model: LanguageModel, *, broadcast_bytes:
 
     ``score`` is the marginal probability under the adapted weights, ``vocabulary_score`` that under the
     vocabulary's own, and ``base_score`` the word model's. ``n_known`` counts the tokens seen in training. A null
-    or empty text is an end token alone.
+    or empty text is an end token alone, and a long one cannot underflow. Repeated rows and null ids are scored
+    like any other, further columns are ignored, and an empty table gives no rows.
 
     The most frequent words are broadcast, ``broadcast_bytes`` of them at most. That removes the hot keys; all
     other words find their counts through a join, so the bound changes no result.
@@ -82,7 +83,7 @@ def score_likelihood(docs: DataFrame, model: LanguageModel, *, broadcast_bytes:
         return materialize(scores, "likelihood")
 
 
-def _sum_words(model: LanguageModel, broadcast_bytes: int):
+def _sum_words(model: LanguageModel, broadcast_bytes: int) -> Column:
     """Per text: the lattice scores of all words, the counts of the frequent ones, and a list of the others."""
     vocabulary, log_weights = model.vocabulary, model.log_weights
     shared = model.word_counts.sparkSession.sparkContext.broadcast(_frequent_words(model, broadcast_bytes))

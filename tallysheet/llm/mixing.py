@@ -56,7 +56,9 @@ def allocate_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     ``inclusion`` is the chance of a copy beyond the source's whole ones. A source misses its target by half a
     document at most. A null source is a source like any other, and a text without words is never taken. Draws
-    are hashes of id and size, so reruns agree, and rows of a source that share both act as one document.
+    are hashes of id and size, so reruns agree, and rows of a source that share both tie and act as one document.
+    A null id draws like any other, long texts count whole, further columns are ignored, and an empty table gives no
+    rows.
     """
     with Scratch(docs.sparkSession) as scratch:
         sized = scratch.keep(docs.select(_summary().alias("doc")).select("doc.*"))

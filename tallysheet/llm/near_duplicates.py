@@ -44,7 +44,8 @@ def group_near_duplicates(
     Documents are linked if their shingle sets' intersection is at least ``min_percent`` of their union.
     ``component_id`` is the smallest id reachable over links, and ``kept`` marks the rows with that id. A text that
     is null or has no word is linked with nothing. A null id links like any other but names a group only if the
-    group has no other id. Rows that share an id are told apart by their texts.
+    group has no other id. Rows that share an id are told apart by their texts, and a repeated row repeats its
+    result. Long texts count whole, further columns are ignored, and an empty table gives no rows.
     """
     with Scratch(docs.sparkSession) as scratch:
         groups = _with_keepers(docs, min_percent, hasher, scratch).select(

@@ -53,7 +53,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, *, postings: Da
 
     A span is ``(kind, start, end)`` of a whole match, in code points from 0 with the end excluded. Spans come by
     start, then in the order of the rules, and those of different rules may overlap. Rows that share an id, also
-    a null one, are each verified on their own text. ``postings`` is a stored index of the same documents.
+    a null one, are each verified on their own whole text. Further columns are ignored, and an empty table gives no
+    rows. ``postings`` is a stored index of the same documents.
     """
     return _scan(docs.select("doc_id", "text"), rules, postings).select("row.doc_id", "spans")
 

@@ -14,7 +14,11 @@ from tallysheet.llm.words import WordCache, Words, offsets
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``(doc_id, n_bytes, n_tokens)`` for every row, without a shuffle. Null and empty texts have no token."""
+    """``(doc_id, n_bytes, n_tokens)`` for every row, without a shuffle; see :func:`token_count` for ties.
+
+    Null and empty texts have no token, and long ones are counted whole. Repeated rows and null ids are counted like
+    any other, further columns are ignored, and an empty table gives no rows.
+    """
     text = F.col("text")
     n_bytes = F.zeroifnull(F.octet_length(text)).cast("long")
     return docs.select("doc_id", n_bytes.alias("n_bytes"), token_count(text, vocabulary).alias("n_tokens"))
@@ -25,8 +29,8 @@ def token_count(text: Column, vocabulary: Vocabulary) -> Column:
 
     The rules are a unigram tokenizer's. The text is normalised as the model says. Of equally good paths to a
     position, the one whose last piece is longest wins. A character without a piece takes a token per byte or,
-    if the model has no byte tokens, shares one with its unknown neighbours. Given a BPE model, this counts by
-    its pieces and scores too, which comes close to what its merges give but is not the same.
+    if the model has no byte tokens, shares one with its unknown neighbours. Scores add up without rounding.
+    Given a BPE model, this counts by its pieces too, which comes close to what its merges give but is not the same.
     """
 
     def count(chunks):

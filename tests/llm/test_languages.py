@@ -56,3 +56,4 @@ def test_empty_tables(spark, vocabulary, identifier):
     assert values(identify_languages(documents(spark, []), identifier)) == []
     untrained = fit_language_identifier(documents(spark, []), vocabulary)
     assert values(identify_languages(numbered(spark, ["word"]), untrained)) == [(0, "und", 0, 0)]
+    assert values(keep_identified(numbered(spark, ["word", "12", None]), untrained), "doc_id") == [(0,)]
