@@ -2,8 +2,7 @@
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///checkpoints corpus_pipeline.py TABLES OUTPUT
 
-Every stage keeps further columns and passes an empty table on. Null, empty and letterless texts go in the first
-stage and repeated rows in the second; the docstrings of the operators say how each treats them on its own.
+Every stage reads texts whole, keeps further columns whatever their names, and passes an empty table on.
 """
 
 import argparse
@@ -23,27 +22,41 @@ from tallysheet.sources.workspace import Scratch, new_folder, save
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are clearly and mostly in one of the languages that the corpus is labelled with."""
+    """Keep the documents that are clearly and mostly in one of the languages that the corpus is labelled with.
+
+    Null, empty and letterless texts go, as do ties between languages. A null ``lang`` is predicted like any other,
+    and repeated rows stay or go together. In a corpus without any label, all texts with a letter stay.
+    """
     return keep_identified(docs, fit_language_identifier(docs, load_vocabulary()))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    A repeated row stays once, and a null id only if its group has no other. Null and empty texts are no copies.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's ``benchmark`` table."""
+    """Drop the documents that hold an item of the folder's ``benchmark`` table.
+
+    Null and empty texts stay, and each row is judged by its own text whatever its id.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret, and keep the document around it."""
+    """Mask every secret, and keep the document around it. All rows stay, null and repeated ones too."""
     return redact_secrets(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and sample documents to the sources' targets, with a row for each ``copy``."""
+    """Repeat and sample documents to the sources' targets, with a row for each ``copy``.
+
+    Null is a source of its own. Texts without a word go, repeated rows are drawn together, and an earlier column
+    named ``copy`` is replaced.
+    """
     return mix_documents(docs, standard_recipe())
 
 
