@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallysheet.llm.block_max import BlockMaxIndex
+from tallysheet.llm.minhash import CirculantMinHash
 from tallysheet.llm.sizing import join_side
 from tallysheet.llm.tasks import map_batches, map_texts
 from tallysheet.llm.words import count_words, offsets, plain_words
@@ -24,9 +25,21 @@ from tallysheet.sources.workspace import Scratch
 _DOUBT = 0.25
 
 
+@dataclass(frozen=True)
+class TermChoice:
+    """Which terms span the space: the ``max_terms`` surest of those that raise the odds of toxicity so many times.
+
+    Sureness is a G-test's, cut off by Benjamini and Hochberg's rule at the given rate of false discoveries.
+    """
+
+    max_terms: int = 20_000
+    min_odds_ratio: float = 3.0
+    false_discovery_rate: float = 0.01
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Row ``i`` of ``index`` is row ``i`` of ``examples``, which holds ``(doc_id, toxic)``."""
+    """Row ``i`` of ``index`` is row ``i`` of ``examples``, which holds ``(doc_id, digest, toxic)``."""
 
     terms: pa.Array
     idf: np.ndarray
@@ -43,14 +56,14 @@ def fit_toxicity(
     neighbours: int = 15,
     max_examples: int = 200_000,
     max_postings: int = 2_000_000,
-    max_terms: int = 20_000,
-    false_discovery_rate: float = 0.01,
+    choice: TermChoice = TermChoice(),
 ) -> ToxicityModel:
     """Index the documents that ``labels`` marks in ``(doc_id, toxic)``. Document frequencies cover all ``docs``.
 
     The model goes to every task, so it is fitted on a sample, drawn by hash, of at most ``max_examples`` labels
     and ``max_postings`` postings. Null ids and labels are ignored. A text that is repeated or labelled repeatedly
-    is one example with the mean of its labels. Without any example, every score is 0.5.
+    is one example with the mean of its labels, and stands for its equally labelled near copies too. Without any
+    example, every score is 0.5.
 
     Votes are calibrated by Platt scaling, with each example scored by the others alone.
     """
@@ -59,17 +72,19 @@ def fit_toxicity(
         marks = marks.groupBy("doc_id").agg(F.avg("toxic").alias("toxic"))
         marks = join_side(marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples), scratch.new_location())
         texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("digest"))
-        labelled = texts.join(marks, "doc_id")
-        terms = _telling_terms(labelled, max_terms, false_discovery_rate, scratch)
+        originals = join_side(_one_per_family(texts.join(marks, "doc_id"), scratch), scratch.new_location())
+
+        def labelled(rows: DataFrame) -> DataFrame:
+            return rows.join(originals, ["digest", "doc_id"]).dropDuplicates(["digest"])
 
+        terms = _telling_terms(labelled(texts), originals, choice, scratch)
         counted = texts.select("doc_id", "digest", _count_terms(terms).alias("found"))
         counted, measured = scratch.keep_measured(counted.select("doc_id", "digest", "found.*"))
         spread = counted.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
         frequencies = np.bincount(spread["term"].to_numpy(), spread["count"].to_numpy(), len(terms))
         idf = np.log((measured["rows"] + 1) / (frequencies + 1)) + 1
 
-        examples = counted.join(marks, "doc_id").groupBy("digest", "terms", "counts")
-        examples = scratch.keep(examples.agg(F.min("doc_id").alias("doc_id"), F.avg("toxic").alias("toxic")))
+        examples = scratch.keep(labelled(counted))
         postings = F.sum(F.size("terms")).over(Window.orderBy("digest"))
         indexed = examples.where(F.size("terms") > 0).withColumn("postings", postings)
         model = _build_model(indexed.where(F.col("postings") <= max_postings).toArrow(), terms, idf, neighbours)
@@ -106,29 +121,45 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return judged.select("doc_id", score.alias("score"), "verdict.*")
 
 
-def _telling_terms(labelled: DataFrame, max_terms: int, false_discovery_rate: float, scratch: Scratch) -> pa.Array:
-    """The terms found in more toxic texts than chance explains, by G-tests under Benjamini and Hochberg's rule."""
-    is_toxic = F.col("toxic") >= 0.5
-    # Copies of one text would make all its words look telling.
-    copies = labelled.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.avg("toxic").alias("toxic"))
-    firsts = join_side(copies, scratch.new_location())
-    n_texts, n_toxic = firsts.agg(F.count("*"), F.count_if(is_toxic)).first()
-    texts = labelled.drop("toxic").join(firsts, ["digest", "doc_id"]).dropDuplicates(["digest"])
-    counts = count_words(texts, is_toxic, plain_words, once_per_text=True)
+def _is_toxic() -> Column:
+    return F.col("toxic") >= 0.5
+
+
+def _one_per_family(labelled: DataFrame, scratch: Scratch) -> DataFrame:
+    """``(digest, doc_id, toxic)`` of the texts that come first in all their MinHash buckets, among their class.
+
+    A thousand variants of one toxic text would otherwise make all its words look telling.
+    """
+    buckets = CirculantMinHash(bands=16, rows=3, universe_bits=18).sketch(F.col("text"))["buckets"]
+    texts = labelled.select("digest", "doc_id", "toxic", buckets.alias("buckets")).groupBy("digest", "buckets")
+    texts = scratch.keep(texts.agg(F.min("doc_id").alias("doc_id"), F.avg("toxic").alias("toxic")))
+    firsts = texts.select("*", F.explode("buckets").alias("bucket")).groupBy("bucket", _is_toxic())
+    firsts = firsts.agg(F.min("digest").alias("digest")).groupBy("digest").count()
+    is_first_everywhere = F.zeroifnull("count") == F.size("buckets")
+    return texts.join(firsts, "digest", "left").where(is_first_everywhere).select("digest", "doc_id", "toxic")
+
+
+def _telling_terms(texts: DataFrame, marks: DataFrame, choice: TermChoice, scratch: Scratch) -> pa.Array:
+    n_texts, n_toxic = marks.agg(F.count("*"), F.count_if(_is_toxic())).first()
     toxic, total = F.col("toxic"), F.col("total")
-    counts = counts.groupBy("word").agg(F.sum(F.col("group") * F.col("count")).alias("toxic"), F.sum("count").alias("total"))
+    counts = (
+        count_words(texts, _is_toxic(), plain_words, once_per_text=True)
+        .groupBy("word")
+        .agg(F.sum(F.col("group") * F.col("count")).alias("toxic"), F.sum("count").alias("total"))
+    )
     counts, tested = scratch.keep_measured(counts.where(total > 1))
 
     def fit(hits: Column, trials: Column) -> Column:
         return sum(F.when(part > 0, part * F.log(part / trials)).otherwise(0.0) for part in (hits, trials - hits))
 
     g = 2 * (fit(toxic, total) + fit(n_toxic - toxic, n_texts - total) - fit(F.lit(n_toxic), F.lit(n_texts)))
-    leaning = counts.where(toxic * n_texts > total * n_toxic).select("word", g.alias("g"))
-    best = leaning.orderBy(F.desc("g"), "word").limit(max_terms).collect()
+    raises_odds = toxic * (n_texts - n_toxic) > choice.min_odds_ratio * (total - toxic) * n_toxic
+    leaning = counts.where(raises_odds).select("word", g.alias("g"))
+    best = leaning.orderBy(F.desc("g"), "word").limit(choice.max_terms).collect()
     passing = [
         rank
         for rank, row in enumerate(best, start=1)
-        if erfc(sqrt(max(row.g, 0) / 2)) / 2 <= false_discovery_rate * rank / tested["rows"]
+        if erfc(sqrt(max(row.g, 0) / 2)) / 2 <= choice.false_discovery_rate * rank / tested["rows"]
     ]
     return pa.array([row.word for row in best[: max(passing, default=0)]], pa.string())
 

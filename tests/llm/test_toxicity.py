@@ -62,6 +62,13 @@ def test_evidence_is_the_nearest_by_tf_idf_cosine(spark, model):
         assert (row.score >= 0.5) == (row.doc_id % 4 == 0)
 
 
+def test_variants_of_one_toxic_text_do_not_taint_its_other_words(spark):
+    variants = [(n, f"{prose(500, 150)} blorg variant{n}") for n in range(1000, 1100)]
+    marks = [(n, int(n % 4 == 0)) for n in range(240)] + [(n, 1) for n, _ in variants]
+    model = fit_toxicity(documents(spark, [*enumerate(TEXTS), *variants]), labels(spark, marks))
+    assert sorted(model.terms.to_pylist()) == sorted(INSULTS)
+
+
 def test_odd_texts_get_a_score(spark, model):
     long = prose(7, 50_000) + " Snarf!"
     found = values(score_toxicity(documents(spark, [*enumerate(ODD_TEXTS), (None, long), (None, long)]), model))
