@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallysheet.llm.expressions import let
 
 # Scheme, user, host with port, path and query, after RFC 3986.
-_PARTS = r"^\s*([A-Za-z][A-Za-z0-9+.-]*)://([^/?#]*@|)([^/?#\s]*)([^?#]*?)(?:\?([^#]*?))?(?:#(?s:.*))?\s*\z"
+_PARTS = r"^([A-Za-z][A-Za-z0-9+.-]*+)://([^/?#@]*+@|)([^/?#]*+)([^?#]*+)\??([^#]*+)"
 # Query parameters that only say how a visitor came.
 _TRACKING = r"(?i)^(utm_[a-z_]+|gclid|fbclid|msclkid)(=|$)"
 
@@ -26,7 +26,7 @@ def canonical_url(url: Column) -> Column:
         address = F.concat(origin, let(path, _without_dot_segments))
         return F.when(text.rlike(_PARTS), F.concat_ws("?", address, _sorted_query(query))).otherwise(url)
 
-    return F.when(url != "", let(_normal_escapes(url), assemble))
+    return F.when(url != "", let(_normal_escapes(F.trim(url)), assemble))
 
 
 def _normal_escapes(text: Column) -> Column:

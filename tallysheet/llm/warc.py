@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallysheet.llm.expressions import let
 from tallysheet.llm.sizing import join_side
 from tallysheet.llm.urls import canonical_url
+from tallysheet.operators.columns import where_computed
 from tallysheet.operators.joins import large, lookup
 from tallysheet.sources.workspace import Scratch, materialize, new_folder
 
@@ -27,7 +28,14 @@ HOP_BY_HOP = (
     "upgrade",
 )
 # Headers that describe the stored bytes, which a later answer must not change (section 3.2).
-OF_THE_PAYLOAD = ("content-digest", "content-encoding", "content-length", "content-md5", "content-range", "content-type")
+OF_THE_PAYLOAD = (
+    "content-digest",
+    "content-encoding",
+    "content-length",
+    "content-md5",
+    "content-range",
+    "content-type",
+)
 
 _BLANK_LINE = "\r\n\r\n"
 
@@ -101,7 +109,7 @@ def resolve_revisits(records: DataFrame, *, revisits_per_task: int = 2_000) -> D
     url, details = canonical_url(F.col("target_uri")).alias("url"), ("record_id", "payload_digest", "headers")
 
     with Scratch(spark) as scratch:
-        captures = records.where(is_revisit | is_full)
+        captures = where_computed(records, is_revisit | is_full)
         captures = scratch.keep(captures.select(url, "date", F.when(is_revisit, F.struct(*details)).alias("revisit")))
         revisits = lookup(captures.where(F.isnotnull("revisit")), large(_response_dates(captures)), ["url", "date"])
         revisits = materialize(revisits, "revisits")
@@ -111,7 +119,7 @@ def resolve_revisits(records: DataFrame, *, revisits_per_task: int = 2_000) -> D
     popular = join_side(demand.where(F.col("copies") > 1), new_folder(spark, "popular-responses"))
     copies = F.coalesce("copies", F.lit(1))
     responses = (
-        records.where(is_full & F.isnotnull("date") & (F.col("target_uri") != ""))
+        where_computed(records, is_full & F.isnotnull("date") & (F.col("target_uri") != ""))
         .select(url, F.col("date").alias("response_date"), F.struct(*details, "payload").alias("response"))
         .join(popular, keys, "left")
         .withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
@@ -121,7 +129,8 @@ def resolve_revisits(records: DataFrame, *, revisits_per_task: int = 2_000) -> D
     # Revisits without a response match nothing, and keep their whole hash so as not to meet in one task.
     draw = F.xxhash64("date", "revisit")
     copy = F.when(F.isnull("response_date"), draw).otherwise(F.pmod(draw, copies))
-    paired = revisits.join(popular, keys, "left").withColumn("copy", copy).join(large(responses), [*keys, "copy"], "left")
+    dealt = revisits.join(popular, keys, "left").withColumn("copy", copy)
+    paired = dealt.join(large(responses), [*keys, "copy"], "left")
 
     revisit, response, is_resolved = F.col("revisit"), F.col("response"), F.col("outcome") == "resolved"
     return paired.withColumn("outcome", _outcome(revisit, response)).select(
