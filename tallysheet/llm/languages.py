@@ -6,6 +6,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,11 +59,13 @@ def fit_language_identifier(
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
     """``(doc_id, lang_pred, score, share)`` for every row, from its text alone and without a shuffle.
 
-    A language's likelihood is the sum over all segmentations of the text's words, and ``score`` is the posterior
-    probability of the best language. Ties go to the first by name. ``share`` is that language's mean posterior
-    over the single words, which shows a text that mixes languages. A text that is null or has no letter is ``und``
-    with both at 0, and so is every text if no language was learned. Long texts are read whole, repeated rows and
-    null ids are scored like any other, further columns are ignored, and an empty table gives no rows.
+    A language's likelihood is the sum over all segmentations of the text's words, numbers aside, and ``score`` is
+    the posterior probability of the best language. Ties go to the first by name. ``share`` is that language's mean
+    posterior over the single words, which shows a text that mixes languages.
+
+    A text that is null or has no letter is ``und`` with both at 0, and so is every text if no language was learned.
+    Long texts are read whole, repeated rows and null ids are scored like any other, further columns are ignored,
+    and an empty table gives no rows.
     """
     return docs.select("doc_id", _best_language(docs, identifier).alias("best")).select("doc_id", "best.*")
 
@@ -110,14 +113,15 @@ def _best_language(docs: DataFrame, identifier: LanguageIdentifier) -> Column:
         cache = WordCache(partial(marginal_log_probabilities, model.vocabulary, model.log_weights))
         for texts in chunks:
             words = plain_words(texts)
-            marginals = cache.values(words)
+            is_lettered = 1 - pc.utf8_is_numeric(words.distinct).to_numpy(zero_copy_only=False)
+            marginals = cache.values(words) * is_lettered[:, None]
             posteriors = _posteriors(np.column_stack(list(map(words.totals, marginals.T))) + model.log_priors)
-            credited = np.column_stack(list(map(words.totals, _posteriors(marginals).T)))
+            credited = np.column_stack(list(map(words.totals, _posteriors(marginals).T * is_lettered)))
             best = posteriors.argmax(axis=1)
             columns = {
                 "lang_pred": pa.array(model.languages).take(best),
                 "score": posteriors.max(axis=1),
-                "share": credited[np.arange(len(best)), best] / np.maximum(words.lengths, 1),
+                "share": credited[np.arange(len(best)), best] / np.maximum(words.totals(is_lettered), 1),
             }
             yield pa.record_batch(columns).to_struct_array()
 

@@ -39,7 +39,7 @@ def test_the_whole_text_decides(spark, identifier):
 
 
 def test_filtering_keeps_wanted_rows_unchanged(spark, identifier):
-    pure = [prose(50, 20, syllables) for syllables in SYLLABLES.values()]
+    pure = [prose(50, 20, syllables) + " 1.2.3" * 20 for syllables in SYLLABLES.values()]
     docs = numbered(spark, [None, "12", *pure, " ".join(pure)])
     assert values(keep_identified(docs, identifier)) == values(docs)[2:5]
     assert values(keep_identified(docs, identifier, wanted=["bb"]), "doc_id") == [(3,)]
