@@ -94,10 +94,9 @@ class StoredTable:
     partition_rows: int = PARTITION_ROWS
 
     def create(self, rows: DataFrame, increment: int | None = None) -> None:
-        """Create the table or replace all of it."""
-        with cached(rows):
-            bits = self._fitting_bits(rows)
-            write_partitions(self._placed(rows, bits), self.location, _PARTITION, keep_others=False)
+        """Create the table or replace all of it. A first pass over the positions alone settles the width."""
+        bits = self._fitting_bits(rows)
+        write_partitions(self._placed(rows, bits), self.location, _PARTITION, keep_others=False)
         self._write_note("applied", self._describe(rows, [], bits, increment))
 
     def resume(self) -> bool:
@@ -160,10 +159,10 @@ class StoredTable:
 
         The first changes become the table. An ``increment`` that was merged before is skipped.
         """
-        if not self.resume():
-            self.create(changes, increment)
-        elif increment is None or not self.has_applied(increment):
-            with cached(changes):
+        with cached(changes):
+            if not self.resume():
+                self.create(changes, increment)
+            elif increment is None or not self.has_applied(increment):
                 partitions = self.partitions_of(changes)
                 self.replace(combine(self.read(partitions), changes), partitions, increment)
 
