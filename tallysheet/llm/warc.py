@@ -118,9 +118,12 @@ def resolve_revisits(records: DataFrame, *, revisits_per_task: int = 2_000) -> D
     demand = revisits.dropna(subset=keys).groupBy(keys).agg(F.ceil(F.count("*") / revisits_per_task).alias("copies"))
     popular = join_side(demand.where(F.col("copies") > 1), new_folder(spark, "popular-responses"))
     copies = F.coalesce("copies", F.lit(1))
+    keyed = F.struct(url, F.col("date").alias("response_date"), F.struct(*details, "payload").alias("response"))
+    # Filters on the keys stop at the generator, below which they would parse each record again.
     responses = (
-        where_computed(records, is_full & F.isnotnull("date") & (F.col("target_uri") != ""))
-        .select(url, F.col("date").alias("response_date"), F.struct(*details, "payload").alias("response"))
+        where_computed(records, is_full)
+        .select(F.inline(F.array(keyed)))
+        .dropna(subset=keys)
         .join(popular, keys, "left")
         .withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
         .groupBy(*keys, "copy")
