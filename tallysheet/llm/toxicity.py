@@ -97,7 +97,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     ``evidence`` lists the nearest examples as ``(example_id, cosine, toxic)``, nearest first; equally near ones
     are ordered by their texts' content. Each votes with its squared cosine, ``vote`` is the toxic share, and
     ``score`` the calibrated probability. A text without any term, such as a null or empty one, has no neighbour
-    and a vote of 0.
+    and a vote of 0. Long texts are read whole, repeated rows and null ids are scored like any other, further
+    columns are ignored, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -226,7 +227,8 @@ def _calibrate(examples: DataFrame, model: ToxicityModel) -> tuple[float, float]
             toxic = fitted.examples["toxic"].to_numpy()[rows[used]]
             yield {"vote": _votes(owners[used], cosines[used], toxic, len(batch)).round(3), "toxic": batch["toxic"]}
 
-    voted = map_batches(examples, vote_without_self, "vote double, toxic double")
+    spread = examples.repartition(examples.sparkSession.sparkContext.defaultParallelism)
+    voted = map_batches(spread, vote_without_self, "vote double, toxic double")
     histogram = sorted(voted.groupBy("vote").agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).collect())
     shared.destroy()
     votes, toxic, clean = np.array(histogram).reshape(-1, 3).T
