@@ -28,7 +28,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 _UNKNOWN_PENALTY = 10.0
 # No UTF-8 text holds this byte, so no match crosses it.
 _SEPARATOR = b"\xff"
-_LATTICE_BYTES = 1 << 18
+_LATTICE_BYTES = 1 << 16
 
 
 class Vocabulary:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallysheet.sources import files
 from tallysheet.sources.workspace import new_folder
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
@@ -39,7 +39,7 @@ def map_texts(compute: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], resul
     _prepare(SparkSession.active())
 
     def over_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from compute(texts[part] for texts in batches for part in chunks(texts))
+        yield from compute(texts[part] for texts in _releasing(batches) for part in chunks(texts))
 
     return F.arrow_udf(over_chunks, result_type)(whole_text(text))
 
@@ -49,7 +49,15 @@ def map_batches(
 ) -> DataFrame:
     """Any number of rows per batch. ``compute`` is called once per task, and yields columns by name."""
     _prepare(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: map(pa.record_batch, compute(batches)), schema)
+    return rows.mapInArrow(lambda batches: map(pa.record_batch, compute(_releasing(batches))), schema)
+
+
+def _releasing(batches: Iterator) -> Iterator:
+    """Give freed memory back after each batch. A worker outlives its tasks, and would hold on to it."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def _prepare(spark: SparkSession) -> None:
