@@ -21,6 +21,7 @@ from tallysheet.llm.tasks import map_batches
 from tallysheet.llm.words import offsets, ranges
 from tallysheet.sources.workspace import Scratch, materialize
 
+_WALKS_PER_TASK = 256
 _SCORED = "query_id long, vec_id long, score double"
 _RESULT = "query_id long, rank int, vec_id long, score double"
 
@@ -65,7 +66,9 @@ def nearest_neighbours(
         depth = _depth_for(recall, _draw(asked, wanted["rows"], trial_queries), entries, codebooks, sizes, k)
 
         layout = spark.sparkContext.broadcast(offsets(sizes))
-        probes = scratch.keep(_probes(asked, codebooks, layout, depth, block_rows))
+        # Walking is far more work than the queries' bytes suggest.
+        walkers = asked.repartition(ceil(wanted["rows"] / _WALKS_PER_TASK))
+        probes = scratch.keep(_probes(walkers, codebooks, layout, depth, block_rows))
         found = _rerank(_with_shards(entries, layout, block_rows), probes, k, block_rows, scratch)
         return materialize(_best(found, k).select("query_id", "rank", "vec_id", "score"), "neighbours")
 
