@@ -1,7 +1,8 @@
 """A fixed subword vocabulary, the lattice of all ways to spell words with it, and fitting weights to its pieces.
 
 No piece reaches across the start of a word, so a text's lattice is a chain of its words' lattices. Sums and
-maxima over whole texts are therefore found exactly from one recursion per distinct word.
+maxima over whole texts are therefore found exactly from one recursion per distinct word. A very long word, such
+as encoded data or a script without spaces, is in turn a chain of *segments* that no piece reaches across.
 """
 
 import os
@@ -29,6 +30,7 @@ _UNKNOWN_PENALTY = 10.0
 # No UTF-8 text holds this byte, so no match crosses it.
 _SEPARATOR = b"\xff"
 _LATTICE_BYTES = 1 << 16
+_SEGMENT_CHARS = 256
 
 
 class Vocabulary:
@@ -58,6 +60,8 @@ class Vocabulary:
         self.sizes = np.array([len(piece) for piece in scores], np.int32)
         self.is_fallback = np.arange(len(scores)) >= len(scored)
         self.has_byte_tokens = any(map(source.is_byte, ids))
+        self._characters = {piece for piece in scored if len(piece) == 1}
+        self._longest = max(map(len, scored))
         self.automaton = ahocorasick.Automaton()
         for number, piece in enumerate(scores):
             self.automaton.add_word(piece.decode("latin-1"), number)
@@ -73,6 +77,23 @@ class Vocabulary:
         scores = np.where(self.is_fallback, self.scores[~self.is_fallback].min(), self.scores)
         return scores - np.logaddexp.reduce(scores)
 
+    def segments(self, word: str) -> list[str]:
+        """Cut a long word at places through which all its segmentations pass. A run without one stays whole."""
+        cuts, place = [0], _SEGMENT_CHARS
+        while place < len(word):
+            before, after = word[max(place - self._longest, 0) : place], word[place : place + self._longest]
+            if self._always_ends_token(before, after):
+                cuts.append(place)
+            place += (place - cuts[-1]) // _SEGMENT_CHARS or _SEGMENT_CHARS
+        return [word[start:stop] for start, stop in pairwise([*cuts, len(word)])]
+
+    def _always_ends_token(self, before: str, after: str) -> bool:
+        """Whether no piece joins the two texts. Without byte tokens, unknown characters may share a token too."""
+        if not self.has_byte_tokens and before[-1] not in self._characters:
+            return False
+        joint, matches = len(before.encode()), self.automaton.iter((before + after).encode().decode("latin-1"))
+        return not any(joint <= last < joint + len(self.pieces[piece]) - 1 for last, piece in matches)
+
 
 def _as_log_probabilities(scores: np.ndarray) -> list[float]:
     """In single precision, as in a model file. Sums of those are exact in double precision, and so are ties."""
@@ -137,18 +158,23 @@ class Lattice:
         return np.bincount(self.pieces, uses, len(log_weights))
 
 
-def lattices(vocabulary: Vocabulary, words: pa.Array, prefix: str = WORD_START) -> Iterator[tuple[slice, Lattice]]:
-    """The lattices of words that each get ``prefix``, a bounded number of bytes at a time."""
-    for part in chunks(words, _LATTICE_BYTES):
-        yield part, Lattice(vocabulary, pc.binary_join_element_wise(prefix, words[part].cast(pa.string()), ""))
+def lattices(vocabulary: Vocabulary, words: pa.Array, prefix: str = WORD_START) -> Iterator[tuple[np.ndarray, Lattice]]:
+    """Lattices of bounded size over words that each get ``prefix``, and the number of the word behind each end."""
+    words = pc.binary_join_element_wise(prefix, words.cast(pa.string()), "")
+    is_long = pc.binary_length(words).to_numpy() > _SEGMENT_CHARS
+    cut = pa.array(map(vocabulary.segments, words.filter(is_long).to_pylist()), pa.list_(pa.string()))
+    segments = pa.concat_arrays([words.filter(~is_long), cut.flatten()])
+    owners = np.append(np.flatnonzero(~is_long), np.flatnonzero(is_long)[cut.value_parent_indices().to_numpy()])
+    for part in chunks(segments, _LATTICE_BYTES):
+        yield owners[part], Lattice(vocabulary, segments[part])
 
 
 def marginal_log_probabilities(vocabulary: Vocabulary, models: np.ndarray, words: pa.Array) -> np.ndarray:
     """``[word, model]``: the natural log of a word's probability, summed over all its segmentations."""
-    found = np.empty((len(words), len(models)))
-    for part, lattice in lattices(vocabulary, words):
+    found = np.zeros((len(words), len(models)))
+    for owners, lattice in lattices(vocabulary, words):
         for column, log_weights in enumerate(models):
-            found[part, column] = lattice.forward(log_weights)[lattice.ends]
+            np.add.at(found[:, column], owners, lattice.forward(log_weights)[lattice.ends])
     return found
 
 
@@ -177,8 +203,8 @@ def _expected_uses(word_counts: DataFrame, vocabulary: Vocabulary, models: np.nd
         for batch in batches:
             for group in pc.unique(batch["group"]).to_pylist():
                 rows = batch.filter(pc.equal(batch["group"], group))
-                for part, lattice in lattices(vocabulary, rows["word"]):
-                    uses[group] += lattice.expected_uses(shared.value[group], rows["count"][part].to_numpy())
+                for owners, lattice in lattices(vocabulary, rows["word"]):
+                    uses[group] += lattice.expected_uses(shared.value[group], rows["count"].to_numpy()[owners])
         cells = np.flatnonzero(uses)
         yield {"cell": cells, "uses": uses.ravel()[cells]}
 

@@ -56,9 +56,9 @@ def _cut_at_word_starts(texts: pa.Array) -> Words:
 
 
 def _count_words(vocabulary: Vocabulary, words: pa.Array) -> np.ndarray:
-    counts = np.empty(len(words), np.int64)
-    for part, lattice in lattices(vocabulary, words, prefix=""):
-        counts[part] = _best_path_lengths(vocabulary, lattice)
+    counts = np.zeros(len(words), np.int64)
+    for owners, lattice in lattices(vocabulary, words, prefix=""):
+        np.add.at(counts, owners, _best_path_lengths(vocabulary, lattice))
     return counts
 
 

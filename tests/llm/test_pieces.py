@@ -1,10 +1,13 @@
 """The lattice recursions against listing every segmentation."""
 
+import base64
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallysheet.llm.pieces import lattices, marginal_log_probabilities
+from tallysheet.llm.pieces import Lattice, lattices, marginal_log_probabilities
 from tests.llm.corpora import segmentations, unigram_vocabulary
 
 WORDS = ["a", "international", "été", "🦄x", "thereon,", "漢字"]
@@ -36,6 +39,20 @@ def test_a_very_long_word_does_not_underflow(vocabulary):
     assert -np.inf < found < -1_000
 
 
+def test_long_words_are_cut_into_small_lattices_without_changing_a_result(vocabulary):
+    chance, weights = random.Random(2), vocabulary.log_probabilities
+    encoded, unspaced = base64.b64encode(chance.randbytes(60_000)).decode(), "".join(chance.choices("漢字🦄the", k=900))
+    words, counts = [encoded, "short", unspaced, "x" * 700 + "international" * 50], np.array([1, 2, 3, 4])
+    whole = Lattice(vocabulary, pa.array([f"▁{word}" for word in words]))
+    parts = list(lattices(vocabulary, pa.array(words)))
+    assert len(parts) > 1 and max(len(list(lattice.layers())) for _, lattice in parts) < 2_000
+
+    found = marginal_log_probabilities(vocabulary, weights[None], pa.array(words))[:, 0]
+    np.testing.assert_allclose(found, whole.forward(weights)[whole.ends], rtol=1e-10)
+    uses = sum(lattice.expected_uses(weights, counts[owners]) for owners, lattice in parts)
+    np.testing.assert_allclose(uses, whole.expected_uses(weights, counts), rtol=1e-5)
+
+
 def test_unigram_scores_are_used_as_they_are():
     weights = unigram_vocabulary({"▁": -0.5, "a": -1.25}).log_probabilities
     assert weights[0] - weights[1] == pytest.approx(0.75)

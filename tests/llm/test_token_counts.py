@@ -18,6 +18,7 @@ def test_ties_and_unknown_characters_count_as_in_the_tokenizer(spark, byte_token
     # An equal score per character makes all segmentations tie, so the tie rule alone decides the count.
     vocabulary = unigram_vocabulary({piece: -0.5 * len(piece) for piece in pieces}, byte_tokens)
     texts = ODD_TEXTS + ["".join(chance.choices("aaabbb é😀", k=chance.randint(1, 40))) for _ in range(400)]
+    texts += ["".join(chance.choices(letters, k=5_000)) for letters in ("ab", "abé😀", "é😀")]
     expected = [(n, len(vocabulary.processor.encode(text or ""))) for n, text in enumerate(texts)]
     assert values(count_tokens(numbered(spark, texts), vocabulary), "doc_id n_tokens") == expected
 
