@@ -5,7 +5,7 @@ fixed size, counted in words, with unequal probabilities. A document's probabili
 those that reach 1 are certain. The others are ranked by their random odds divided by their inclusion odds, and
 taken in that order until the sample is full.
 
-Only ids and sizes are shuffled. They yield a plan with one row per source, by which each row decides for itself.
+Only sizes and draws are shuffled. They yield a plan with one row per source, by which each row decides for itself.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -56,9 +56,9 @@ def allocate_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     ``inclusion`` is the chance of a copy beyond the source's whole ones. A source misses its target by half a
     document at most. A null source is a source like any other, and a text without words is never taken. Draws
-    are hashes of id and size, so reruns agree, and rows of a source that share both tie and act as one document.
-    A null id draws like any other, long texts count whole, further columns are ignored, and an empty table gives no
-    rows.
+    are hashes of id and text, so reruns agree, and rows of a source that share both tie and act as one document.
+    Different texts under a null or shared id draw independently, long texts count whole, further columns are
+    ignored, and an empty table gives no rows.
     """
     with Scratch(docs.sparkSession) as scratch:
         sized = scratch.keep(docs.select(_summary().alias("doc")).select("doc.*"))
@@ -82,7 +82,8 @@ def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _summary() -> Column:
-    return F.struct("doc_id", "source", F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("long").alias("size"))
+    size = F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("long")
+    return F.struct("doc_id", "source", size.alias("size"), F.xxhash64("doc_id", "text").alias("ticket"))
 
 
 def _with_plan(rows: DataFrame, plan: DataFrame) -> DataFrame:
@@ -136,7 +137,7 @@ def _inclusion(recipe: Recipe) -> Column:
 
 def _rank(recipe: Recipe) -> Column:
     """Random odds over inclusion odds: 0 for a certain document, null for one without a chance."""
-    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), "doc_id", "size"), 12) + 0.5) / float(1 << 52)
+    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), "ticket"), 12) + 0.5) / float(1 << 52)
     inclusion = _inclusion(recipe)
     return F.try_divide(draw * (1 - inclusion), (1 - draw) * inclusion)
 

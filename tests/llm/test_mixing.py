@@ -57,6 +57,12 @@ def test_the_mix_repeats_rows_as_allocated_on_any_partitioning(spark, monkeypatc
     assert sorted(values(mix, "doc_id copy"), key=repr) == sorted(expected, key=repr)
 
 
+def test_texts_of_equal_size_without_ids_of_their_own_still_meet_the_target(spark):
+    rows = [(doc_id, f"text {n}", None, source) for doc_id, source in [(None, "a"), (1, "b")] for n in range(100)]
+    mix = allocate_mix(documents(spark, rows), Recipe(named_weights({"a": 1, "b": 1}), scale=0.3))
+    assert values(mix.groupBy("source").sum("taken")) == [("a", 60), ("b", 60)]
+
+
 def test_tables_without_words(spark):
     assert values(allocate_mix(documents(spark, []), standard_recipe())) == []
     assert values(allocate_mix(documents(spark, [(1, None)]), standard_recipe())) == [(1, None, 0, 0, 0, 0, 0, 0)]
