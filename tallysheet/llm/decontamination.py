@@ -3,7 +3,8 @@
 An item within ``k`` edits of a passage leaves at least one of ``k + 1`` pieces untouched. So exact hits of the
 pieces miss no match, and only the words around a hit need Myers' bit-parallel edit distance (1999).
 
-An edit inserts, deletes or replaces one word. Case, punctuation and spacing do not count.
+An edit inserts, deletes or replaces one word, which in a script without spaces is one character. Case,
+punctuation and spacing do not count.
 """
 
 from collections import defaultdict
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from tallysheet.llm.corpus import row_key
 from tallysheet.llm.sizing import join_side
 from tallysheet.llm.tasks import map_texts, whole_text
-from tallysheet.llm.words import plain_words, window_hashes
+from tallysheet.llm.words import window_hashes, words_or_characters
 from tallysheet.operators.columns import where_computed
 from tallysheet.operators.joins import large, lookup, stack
 from tallysheet.sources.workspace import Scratch, new_folder, with_scratch
@@ -102,7 +103,7 @@ def _hits(docs: DataFrame, benchmark: DataFrame, error_percent: int, block_bytes
 def _search(index: Broadcast) -> Column:
     def search(chunks):
         for texts in chunks:
-            words, found = plain_words(texts), [[] for _ in range(len(texts))]
+            words, found = words_or_characters(texts), [[] for _ in range(len(texts))]
             symbols = words.places_in(index.value.words.distinct)[words.ids]
             for owner, match in index.value.matches(symbols, words.bounds):
                 found[owner].append(match)
@@ -116,7 +117,7 @@ class _PieceIndex:
 
     def __init__(self, items: pa.Table, error_percent: int):
         self.item_ids = items["item_id"].to_pylist()
-        self.words = plain_words(items["text"].combine_chunks())
+        self.words = words_or_characters(items["text"].combine_chunks())
         self.sizes = self.words.lengths.tolist()
         self.budgets = [size * error_percent // 100 for size in self.sizes]
 

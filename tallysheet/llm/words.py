@@ -13,6 +13,8 @@ from tallysheet.llm.tasks import chunks, map_batches, whole_text
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# The scripts that are written without spaces between words.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Khmer}\p{Lao}\p{Myanmar}\p{Thai}]"
 _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -83,7 +85,17 @@ def spaced_words(texts: pa.Array) -> Words:
 def plain_words(texts: pa.Array) -> Words:
     """Runs of letters, marks and digits of any script, in lower case. Punctuation separates like a space."""
     spaced = spaced_words(texts)
-    return spaced.rewritten(pc.replace_substring_regex(pc.utf8_lower(spaced.distinct), r"[^\pL\pM\pN]+", " "))
+    return spaced.rewritten(_plain(spaced.distinct))
+
+
+def words_or_characters(texts: pa.Array) -> Words:
+    """Like :func:`plain_words`, except that in a script without spaces each character, with its marks, is a word."""
+    spaced = spaced_words(texts)
+    return spaced.rewritten(pc.replace_substring_regex(_plain(spaced.distinct), rf"{_UNSPACED}\pM*", r" \0 "))
+
+
+def _plain(words: pa.Array) -> pa.Array:
+    return pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL\pM\pN]+", " ")
 
 
 class WordCache:

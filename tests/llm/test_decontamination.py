@@ -69,6 +69,13 @@ def test_an_item_at_the_end_of_a_long_text_drops_only_that_row(spark):
     assert values(drop_contaminated(docs, benchmark(spark, [(None, item)]))) == values(docs)[:2]
 
 
+def test_text_without_spaces_is_edited_by_character(spark):
+    item = "小明有三个苹果，他又买了五个，现在一共有几个？"
+    texts = [f"练习题{item}答案是八个", f"请看{item.replace('明', '红').replace('，', '')}", "小明今天没有去学校，他在家里看书。"]
+    found = find_contamination(numbered(spark, texts), benchmark(spark, [(7, item)]))
+    assert values(found) == [(0, True, [(7, 0, 20)]), (1, True, [(7, 1, 20)]), (2, False, [])]
+
+
 def test_empty_tables(spark):
     assert values(find_contamination(numbered(spark, ["text"]), benchmark(spark, []))) == [(0, False, [])]
     assert values(find_contamination(documents(spark, []), benchmark(spark, [(1, "text")]))) == []
