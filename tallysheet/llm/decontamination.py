@@ -25,15 +25,14 @@ from tallysheet.llm.tasks import map_texts, whole_text
 from tallysheet.llm.words import window_hashes, words_or_characters
 from tallysheet.operators.columns import where_computed
 from tallysheet.operators.joins import large, lookup, stack
-from tallysheet.sources.workspace import Scratch, new_folder, with_scratch
+from tallysheet.sources.workspace import Scratch, materialize, new_folder
 
 _MATCHES = "array<struct<item_id: long, distance: long, item_words: long>>"
 _ARROW_MATCHES = pa.list_(pa.struct([(name, pa.int64()) for name in ("item_id", "distance", "item_words")]))
 
 
-@with_scratch
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, *, error_percent: int = 20, block_bytes: int = 8 << 20, scratch: Scratch
+    docs: DataFrame, benchmark: DataFrame, *, error_percent: int = 20, block_bytes: int = 8 << 20
 ) -> DataFrame:
     """``(doc_id, contaminated, matches)`` for every row, given a benchmark of ``(item_id, text)``.
 
@@ -46,20 +45,30 @@ def find_contamination(
     Texts are never shuffled. They are scanned once for every ``block_bytes`` of the benchmark, and only one such
     block is broadcast at a time.
     """
-    hits = _hits(docs, benchmark, error_percent, block_bytes, scratch)
-    matches = hits.groupBy("key").agg(F.sort_array(F.flatten(F.collect_list("matches"))).alias("matches"))
-    found = docs.select("doc_id", row_key()).transform(lookup, large(matches), ["key"])
-    return found.selectExpr("doc_id", "matches IS NOT NULL AS contaminated", "coalesce(matches, array()) AS matches")
+    with Scratch(docs.sparkSession) as scratch:
+        earlier, last = _search_blocks(docs, benchmark, error_percent, block_bytes, scratch)
+        found = docs.select("doc_id", row_key(), last.alias("matches"))
+        if earlier:
+            more = stack(*earlier).groupBy("key").agg(F.flatten(F.collect_list("matches")).alias("more"))
+            found = lookup(found, large(materialize(more, "contaminated")), ["key"])
+            found = found.withColumn("matches", F.concat("matches", F.coalesce("more", F.array())))
+    return found.selectExpr("doc_id", "size(matches) > 0 AS contaminated", "sort_array(matches) AS matches")
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, *, error_percent: int = 20, block_bytes: int = 8 << 20
 ) -> DataFrame:
-    """The rows, with all their columns, in which :func:`find_contamination` finds no item."""
+    """The rows, with all their columns, in which :func:`find_contamination` finds no item.
+
+    For a benchmark of one block this is a single scan without a join, however many documents are contaminated.
+    """
     with Scratch(docs.sparkSession) as scratch:
-        keys = _hits(docs, benchmark, error_percent, block_bytes, scratch).select("key")
-        contaminated = join_side(keys, new_folder(docs.sparkSession, "contaminated"))
-    return docs.select(row_key(), F.struct("*").alias("row")).join(contaminated, "key", "anti").select("row.*")
+        earlier, last = _search_blocks(docs, benchmark, error_percent, block_bytes, scratch)
+        clean = docs.where(F.size(last) == 0)
+        if not earlier:
+            return clean
+        contaminated = join_side(stack(*earlier).select("key"), new_folder(docs.sparkSession, "contaminated"))
+    return clean.select(row_key(), F.struct("*").alias("row")).join(contaminated, "key", "anti").select("row.*")
 
 
 def least_edit_distance(pattern: Sequence[int], text: Sequence[int]) -> int:
@@ -84,20 +93,26 @@ def least_edit_distance(pattern: Sequence[int], text: Sequence[int]) -> int:
     return least
 
 
-def _hits(docs: DataFrame, benchmark: DataFrame, error_percent: int, block_bytes: int, scratch: Scratch) -> DataFrame:
-    """``(key, matches)`` for each distinct row and block of the benchmark that have a match."""
+def _search_blocks(
+    docs: DataFrame, benchmark: DataFrame, error_percent: int, block_bytes: int, scratch: Scratch
+) -> tuple[list[DataFrame], Column]:
+    """The stored ``(key, matches)`` of each block but the last, and the last one's matches as a column of ``docs``."""
     if not 0 <= error_percent < 100:
         raise ValueError("error_percent must be from 0 to 99")
     distinct = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
     items, measured = scratch.keep_measured(distinct, size=F.zeroifnull(F.sum(F.octet_length("text") + 8)))
-    n_blocks, hits = max(ceil(measured["size"] / block_bytes), 1), []
-    for number in range(n_blocks):
+    n_blocks = max(ceil(measured["size"] / block_bytes), 1)
+
+    def index_of(number: int) -> Broadcast:
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number)
-        index = docs.sparkSession.sparkContext.broadcast(_PieceIndex(block.toArrow(), error_percent))
+        return docs.sparkSession.sparkContext.broadcast(_PieceIndex(block.toArrow(), error_percent))
+
+    earlier = []
+    for index in map(index_of, range(n_blocks - 1)):
         found = docs.select(row_key(), _search(index).alias("matches"))
-        hits.append(scratch.keep(where_computed(found, F.size("matches") > 0).distinct()))
+        earlier.append(scratch.keep(where_computed(found, F.size("matches") > 0).distinct()))
         index.destroy()
-    return stack(*hits)
+    return earlier, _search(index_of(n_blocks - 1))
 
 
 def _search(index: Broadcast) -> Column:

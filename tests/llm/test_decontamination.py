@@ -61,6 +61,14 @@ def test_matches_equal_brute_force(spark, block_bytes):
     assert 30 < sum(row[1] for row in expected) < 110
     repeated = benchmark(spark, [*enumerate(items), (0, items[0])])
     assert values(find_contamination(numbered(spark, texts), repeated, block_bytes=block_bytes)) == expected
+    kept = drop_contaminated(numbered(spark, texts), repeated, block_bytes=block_bytes)
+    assert values(kept, "doc_id") == [(n,) for n, contaminated, _ in expected if not contaminated]
+
+
+def test_a_benchmark_of_one_block_needs_neither_join_nor_shuffle(spark, capsys):
+    drop_contaminated(numbered(spark, ["some text"]), benchmark(spark, [(1, "an item")])).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "Join" not in plan and "Exchange" not in plan
 
 
 def test_an_item_at_the_end_of_a_long_text_drops_only_that_row(spark):
