@@ -41,7 +41,8 @@ def nearest_neighbours(
 
     Both tables hold ``(vec_id, embedding)``, and a query never finds its own id. ``score`` is the exact cosine.
     Rows with a null id, or whose vector is null, zero or has a null or non-finite component, take no part. Of rows
-    that share an id the least vector counts, and shorter vectors are padded with zeros.
+    that share an id the least vector counts, and shorter vectors are padded with zeros. A query with fewer than
+    ``k`` candidates gets them all, further columns are ignored, and if either table is empty so is the result.
 
     The codebooks, of at most ``max_centroids`` each, are fitted on a sample of at most ``sample_values`` numbers;
     every row is indexed. How many entries a query reads is measured, not set: ``trial_queries`` of them are
@@ -75,8 +76,8 @@ def nearest_neighbours(
 
 def _usable(rows: DataFrame) -> DataFrame:
     rows = rows.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"))
-    squares = F.aggregate(F.col("vector").cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x)
-    rows = rows.where(F.col("vec_id").isNotNull() & (squares > 0) & (squares < float("inf")))
+    is_finite = F.forall("vector", lambda x: F.abs(x.cast("double")) < float("inf"))
+    rows = rows.where(F.col("vec_id").isNotNull() & is_finite & F.exists("vector", lambda x: x != 0))
     return rows.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
@@ -93,7 +94,9 @@ def _draw(rows: DataFrame, count: int, limit: int) -> pa.Table:
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
+    """The vectors, each scaled by a power of two. That changes no cosine, and keeps all norms finite and positive."""
+    vectors = pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
 def _norms(vectors: np.ndarray) -> np.ndarray:

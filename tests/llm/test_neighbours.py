@@ -58,6 +58,13 @@ def test_ties_go_to_smaller_ids_and_odd_vectors_take_no_part(spark):
     assert values(found) == [(8, 1, 7, 0), (8, 2, 10, 0), (10, 1, 7, 1), (10, 2, 11, 1), (50, 1, 7, 1), (50, 2, 10, 1)]
 
 
+def test_huge_and_tiny_vectors_count_by_their_direction(spark):
+    rows = [(1, [3e200, 4e200]), (2, [3e-200, 4e-200]), (3, [1.0, 0.0]), (4, [0.0, 5e-324]), (5, [-0.0, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = values(nearest_neighbours(table, table.where("vec_id = 1")), "rank vec_id score")
+    assert found == [(1, 2, pytest.approx(1)), (2, 4, pytest.approx(0.8)), (3, 3, pytest.approx(0.6))]
+
+
 def test_fewer_candidates_than_wanted(spark):
     pair = embeddings(spark, [(1, [1.0, 0.0]), (2, [-1.0, 0.0])])
     assert values(nearest_neighbours(pair, pair)) == [(1, 1, 2, -1), (2, 1, 1, -1)]
