@@ -101,6 +101,9 @@ def resolve_revisits(records: DataFrame, *, revisits_per_task: int = 2_000) -> D
     - ``resolved``: only then are ``headers`` and ``payload`` set. The revisit's headers replace those of the same
       name, except for ``HOP_BY_HOP``, those named in its ``Connection`` and ``OF_THE_PAYLOAD``.
 
+    Records whose type is null are neither revisits nor responses. Empty and long payloads are restored whole,
+    further columns are ignored, and an empty table gives no rows.
+
     Payloads are shuffled once. A response is copied for every ``revisits_per_task`` revisits that refer to it.
     """
     spark, kind = records.sparkSession, F.col("warc_type")

@@ -118,5 +118,13 @@ def test_the_latest_earlier_response_is_chosen_on_a_hot_url(spark):
     assert values(resolved, "record_id response_id payload") == expected
 
 
+def test_empty_and_long_payloads_are_restored_whole(spark):
+    bodies = {"empty": b"", "long": random.Random(3).randbytes(3 << 20)}
+    stored = [response("r", f"http://x/{name}", 1, "ETag: 1", body=body) for name, body in bodies.items()]
+    asked = [revisit(name, f"http://x/{name}", 2, "ETag: 1") for name in bodies]
+    resolved = resolve_revisits(parsed(spark, [None, b"", *stored, *asked]))
+    assert values(resolved, "record_id payload") == list(bodies.items())
+
+
 def test_an_empty_archive(spark):
     assert values(resolve_revisits(parsed(spark, []))) == []
