@@ -16,6 +16,39 @@ from tallysheet.llm.token_counts import count_tokens
 from tallysheet.llm.toxicity import fit_toxicity, score_toxicity
 from tallysheet.sources.workspace import Scratch
 
+# What near_duplicate_groups returns, stated without hashes for DuckDB, on small tables with unique ids.
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE
+lists AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ) AS list
+    FROM documents
+),
+words AS (SELECT doc_id, len(list) AS n_words, unnest(list) AS word, generate_subscripts(list, 1) AS place FROM lists),
+shingles AS (
+    SELECT DISTINCT doc_id, list(word) OVER five_words AS shingle
+    FROM words
+    WINDOW five_words AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY place <= greatest(n_words - 4, 1)
+),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+links AS (
+    SELECT a.doc_id, b.doc_id AS other
+    FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))
+),
+reached AS (
+    SELECT doc_id, doc_id AS origin FROM documents
+    UNION
+    SELECT other, origin FROM reached JOIN links USING (doc_id)
+)
+SELECT doc_id, coalesce(size, 0) AS n_shingles, min(origin) AS component_id, doc_id = min(origin) AS kept
+FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM sized) USING (doc_id)
+GROUP BY doc_id, size
+"""
+
 
 def lattice_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's log10 probability, under models that never saw the held-out seventh."""

@@ -3,15 +3,16 @@
 import random
 from itertools import combinations
 
+import duckdb
 import numpy as np
 import pytest
 
 from tallysheet.llm import near_duplicates, sizing
 from tallysheet.llm.minhash import CirculantMinHash
 from tallysheet.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
-from tallysheet.llm.queries import near_duplicate_groups
+from tallysheet.llm.queries import NEAR_DUPLICATE_GROUPS_SQL, near_duplicate_groups
 from tests.llm.corpora import ODD_TEXTS, documents, numbered, prose
-from tests.support import values
+from tests.support import assert_same_rows, values
 
 
 def all_pairs_groups(texts: dict[int, str | None]) -> list[tuple]:
@@ -85,6 +86,14 @@ def test_sample_groups_equal_all_pairs(spark, data_dir):
     assert values(near_duplicate_groups(spark, folder)) == all_pairs_groups(texts)
 
 
+def test_sample_groups_equal_their_sql(spark, sample_folder):
+    with duckdb.connect() as database:
+        database.read_parquet(f"{sample_folder}/documents.parquet").create_view("documents")
+        expected = database.sql(NEAR_DUPLICATE_GROUPS_SQL).to_arrow_table()
+    assert not all(expected["kept"].to_pylist())
+    assert_same_rows(near_duplicate_groups(spark, sample_folder).toArrow(), expected)
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     a, b, c = (prose(seed, 50) for seed in range(3))
     staying = [(None, c), (1, a, "de"), (1, b), (5, None), (6, "")]
