@@ -35,7 +35,7 @@ def _publish(options: argparse.Namespace) -> None:
         options.json_lines,
         options.ragged,
     )
-    publish(build_session("publish"), locations, layout)
+    publish(build_session("publish"), locations, layout, options.compression)
 
 
 def _header(columns: Collection[str], argument: str) -> tuple[str, str]:
@@ -73,6 +73,7 @@ def _parser() -> argparse.ArgumentParser:
     both.add_argument("--industry-field", default=INDUSTRY_FIELD, help="the id of the tracker's industry dropdown")
     both.add_argument("--json-lines", action="store_true", help="task pages are one to a line, not one to a file")
     both.add_argument("--ragged", action="store_true", help="accept lines with more or fewer cells than their header")
+    both.add_argument("--compression", default="none", choices=["none", "gzip"], help="of the reports' CSV files")
     both.set_defaults(command=_publish)
     return parser
 

@@ -105,10 +105,10 @@ def fold_work_types(report: DataFrame) -> DataFrame:
     return report.select(*HEADERS, *usual, F.expr(other_hours).alias("other_type_hours"))
 
 
-def write_project_sheet(report: DataFrame, location: str) -> int:
+def write_project_sheet(report: DataFrame, location: str, compression: str = "none") -> int:
     """Publish the report as a sheet in key order, under its display headers."""
     types = {column: work_types.type_header(name) for column, name in work_types.type_columns(report).items()}
-    return write_sheet(report, HEADERS | types, location, order=KEYS)
+    return write_sheet(report, HEADERS | types, location, order=KEYS, compression=compression)
 
 
 def project_report(spark: SparkSession, sf_dir: str) -> DataFrame:

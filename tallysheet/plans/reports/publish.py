@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,12 +49,14 @@ class Layout:
     ragged: bool = False
 
 
-def publish(spark: SparkSession, locations: Locations, layout: Layout = Layout()) -> None:
+def publish(spark: SparkSession, locations: Locations, layout: Layout = Layout(), compression: str = "none") -> None:
     """Build both reports from the input files and replace both outputs.
 
     Every input is first read whole into a snapshot. So an unreadable file stops the job before any output
     is touched, text is parsed once, and both reports see the same data even if a file changes meanwhile.
     The outputs depend on the inputs alone: after a stop, running again repairs them.
+
+    Report lines repeat much of their text, so large reports are best written with ``compression="gzip"``.
     """
     _check(spark, **asdict(locations))
     tasks = tracker.read_task_files(spark, locations.task_pages, layout.json_lines)
@@ -62,8 +65,8 @@ def publish(spark: SparkSession, locations: Locations, layout: Layout = Layout()
         inputs = _read_inputs(locations.assignments, locations.time_logs, tasks, field_defs, layout, scratch)
         in_parallel(
             spark,
-            lambda: project.write_project_sheet(project.build_project_report(inputs), locations.project_report),
-            lambda: _write_merged(inputs, locations.merged_report, layout),
+            lambda: _write_project(inputs, locations.project_report, compression),
+            lambda: _write_merged(inputs, locations.merged_report, layout, compression),
         )
 
 
@@ -118,9 +121,14 @@ def _read_inputs(
     return ReportInputs(*in_parallel(spark, read_assignments, read_minutes, read_task_counts))
 
 
-def _write_merged(inputs: ReportInputs, location: str, layout: Layout) -> None:
+def _write_project(inputs: ReportInputs, location: str, compression: str) -> None:
+    project.write_project_sheet(project.build_project_report(inputs), location, compression)
+
+
+def _write_merged(inputs: ReportInputs, location: str, layout: Layout, compression: str = "none") -> None:
     headers = worker_month.headers_from(layout.assignment_headers, layout.log_headers)
-    worker_month.write_worker_month_sheet(worker_month.build_worker_month_report(inputs), location, headers)
+    report = worker_month.build_worker_month_report(inputs)
+    worker_month.write_worker_month_sheet(report, location, headers, compression)
 
 
 def _snapshot(scratch: Scratch, name: str, rows: DataFrame) -> DataFrame:
@@ -130,11 +138,12 @@ def _snapshot(scratch: Scratch, name: str, rows: DataFrame) -> DataFrame:
 
 
 def export_inputs(tables: Tables, locations: Locations) -> None:
-    """Write the source tables, cell for cell, in the file formats that :func:`publish` reads."""
+    """Write the source tables, cell for cell, in the file formats that :func:`publish` reads; large ones gzipped."""
+    write_sheet = partial(sheets.write_sheet, compression="gzip")
     in_parallel(
         tables.spark,
-        lambda: sheets.write_sheet(tables.assignments, schema.ASSIGNMENT_HEADERS, locations.assignments),
-        lambda: sheets.write_sheet(tables.time_logs, schema.LOG_HEADERS, locations.time_logs),
+        lambda: write_sheet(tables.assignments, schema.ASSIGNMENT_HEADERS, locations.assignments),
+        lambda: write_sheet(tables.time_logs, schema.LOG_HEADERS, locations.time_logs),
         lambda: tracker.write_task_files(tables.task_pages, locations.task_pages),
         lambda: tracker.write_field_file(tables.field_defs, locations.field_defs),
     )
@@ -154,13 +163,13 @@ def control_totals(spark: SparkSession, report: str, location: str, headers: dic
 
 
 def publish_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run the whole job from files exported from the source tables, and return its control totals."""
+    """Run the whole job from files exported from the source tables to gzipped reports; return their control totals."""
     folder = new_folder(spark, "publication")
     with Scratch(spark) as scratch:
         exported = {name: scratch.new_location() for name in ("assignments", "time_logs", "task_pages", "field_defs")}
         locations = Locations(**exported, project_report=f"{folder}/Project Report", merged_report=f"{folder}/Merged")
         export_inputs(Tables(spark, sf_dir), locations)
-        publish(spark, locations, Layout(json_lines=True))
+        publish(spark, locations, Layout(json_lines=True), compression="gzip")
     return control_totals(spark, "Project Report", locations.project_report, project.HEADERS).union(
         control_totals(spark, "Merged", locations.merged_report, worker_month.HEADERS)
     )

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallysheet.functions import cells
-from tallysheet.functions.arithmetic import hours, sums
+from tallysheet.functions.arithmetic import hours, in_hours, sums
 from tallysheet.operators import work_types
 from tallysheet.operators.columns import null_non_finite
 from tallysheet.operators.industries import task_counts
@@ -69,7 +69,12 @@ def total_batch_logs(entries: DataFrame) -> DataFrame:
 
 
 def total_worker_logs(entries: DataFrame) -> DataFrame:
-    """Hours of typed entries per activity and in all, for each batch and worker, whatever the date."""
+    """Hours of typed entries per activity and in all, for each batch and worker, whatever the date.
+
+    Minutes that come with an ``entry_count`` are totalled that way already, and need no shuffle.
+    """
+    if "entry_count" in entries.columns:
+        return entries.select("batch", "worker_id", "entry_count", *in_hours(*ACTIVITIES, "logged"))
     return entries.groupBy("batch", "worker_id").agg(F.count("*").alias("entry_count"), *hours(*ACTIVITIES, "logged"))
 
 

@@ -2,14 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallysheet.functions import cells
 from tallysheet.functions.arithmetic import sums
 from tallysheet.operators.columns import convert, null_non_finite, where_computed
 from tallysheet.operators.industries import join_industry
-from tallysheet.operators.joins import large, lookup
+from tallysheet.operators.joins import hot_hashes, stack
 from tallysheet.operators.periods import prorate_by_month, touches_any
 from tallysheet.operators.timesheets import dated_assignments
 from tallysheet.plans.reports.inputs import ReportInputs
@@ -35,6 +35,8 @@ _SHEET_KEYS = (
     "pdl",
 )
 _SHEET_VALUES = ("effective_hours", "final_hours", "bonus", "penalty", "accuracy", "billing_hours")
+_BOOKING_KEYS = (*[key for key in _SHEET_KEYS if key != "industry"], "first_day", "last_day")
+_LOG_HOURS = tuple(f"{activity}_hours" for activity in (*ACTIVITIES, "logged"))
 
 KEYS = ("report_month", *_SHEET_KEYS)
 
@@ -60,29 +62,34 @@ def build_worker_month_report(inputs: ReportInputs, months: Sequence[str] = ())
     every month, and so does all the time that the worker ever logged on the batch, which is null if there
     is none.
 
-    The period is part of the key, so rows are totalled and joined first and spread over months last. No
-    shuffle carries the spread rows.
+    The period is part of the key, so rows are totalled and joined first and spread over months last. One
+    shuffle serves the totals and both joins, and none carries the spread rows.
     """
     sheet = dated_assignments(inputs.assignments, cells.number)
     if months:
         sheet = where_computed(sheet, touches_any(months))
+    sheet = sheet.withColumns(
+        {
+            "start_date": F.col("start_at"),
+            "end_date": F.col("end_at"),
+            "resource_type": F.upper("resource_type"),
+            "accuracy": cells.ratio("accuracy"),
+        }
+    )
+    rows, task_counts = _gather_batches(sheet.select(*_BOOKING_KEYS, *MEASURES, "accuracy"), inputs)
+    # With the keys in this order, one sort serves the totals, the window and the join.
+    worker = ["batch", "block", "worker_id"]
     bookings = (
-        sheet.withColumns(
-            {
-                "start_date": F.col("start_at"),
-                "end_date": F.col("end_at"),
-                "resource_type": F.upper("resource_type"),
-                "accuracy": cells.ratio("accuracy"),
-            }
-        )
-        .groupBy(*[key for key in _SHEET_KEYS if key != "industry"], "first_day", "last_day")
-        .agg(*sums(*MEASURES), F.avg("accuracy").alias("accuracy"))
+        rows.groupBy(*worker, *[key for key in _BOOKING_KEYS if key not in worker])
+        .agg(*_booking_totals(), F.first("logged").alias("logged"))
+        .withColumn("logged", F.first("logged", ignorenulls=True).over(Window.partitionBy(worker)))
+        .where(F.col("first_day").isNotNull())
+        .select(*_BOOKING_KEYS, "block", *MEASURES, "accuracy", "logged.*")
     )
     report = (
-        join_industry(bookings, inputs.task_counts)
+        join_industry(bookings, task_counts, "block")
         .fillna({"task_count": 1})
         .transform(convert, MEASURES, lambda name: F.col(name) * F.col("task_count"))
-        .transform(lookup, large(total_worker_logs(inputs.minutes)), ["batch", "worker_id"])
         .transform(prorate_by_month, WORKED_HOURS)
         .select(*HEADERS)
         .transform(null_non_finite)
@@ -90,9 +97,45 @@ def build_worker_month_report(inputs: ReportInputs, months: Sequence[str] = ())
     return report.where(F.col("report_month").isin(*months)) if months else report
 
 
-def write_worker_month_sheet(report: DataFrame, location: str, headers: Mapping[str, str] = HEADERS) -> int:
+def _booking_totals() -> list[Column]:
+    return [*sums(*MEASURES), F.avg("accuracy").alias("accuracy")]
+
+
+def _gather_batches(sheet: DataFrame, inputs: ReportInputs) -> tuple[DataFrame, DataFrame]:
+    """The sheet stacked on the ``logged`` hours, partitioned by batch and ``block``, and task counts to match.
+
+    A batch is one block, unless a first pass over the keys finds it hot. Then it is dealt out by worker, and a hot
+    worker's rows are totalled and dealt out by booking. Each block gets its own copy of what its rows look up.
+    """
+    pair = ["batch", "worker_id"]
+    assigned = inputs.assignments.select(*[cells.text(name).alias(name) for name in pair])
+    hot_batches = hot_hashes(stack(assigned, inputs.minutes.select(pair)), ["batch"])
+    in_hot_batch = F.xxhash64("batch").isin(hot_batches)
+    hot_pairs = hot_hashes(assigned.where(in_hot_batch), pair) if hot_batches else []
+    in_hot_pair = F.xxhash64(*pair).isin(hot_pairs)
+    if hot_pairs:
+        sheet = sheet.groupBy(*_BOOKING_KEYS).agg(*_booking_totals())
+
+    blocks = int(sheet.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_worker, by_booking = (F.pmod(F.xxhash64(*keys), blocks) for keys in (pair, _BOOKING_KEYS))
+    everywhere = F.sequence(F.lit(0), F.lit(blocks - 1).cast("long"))
+
+    def placed(rows: DataFrame, hot_blocks: Column) -> DataFrame:
+        return rows.withColumn("block", F.explode_outer(F.when(in_hot_batch, hot_blocks).otherwise(F.array(F.lit(0)))))
+
+    logs = total_worker_logs(inputs.minutes).select(*pair, F.struct(*_LOG_HOURS).alias("logged"))
+    rows = stack(
+        placed(sheet, F.array(F.when(in_hot_pair, by_booking).otherwise(by_worker))),
+        placed(logs, F.when(in_hot_pair, everywhere).otherwise(F.array(by_worker))),
+    )
+    return rows.repartition("batch", "block"), placed(inputs.task_counts, everywhere)
+
+
+def write_worker_month_sheet(
+    report: DataFrame, location: str, headers: Mapping[str, str] = HEADERS, compression: str = "none"
+) -> int:
     """Publish the report as a sheet in key order, under its display headers."""
-    return write_sheet(report, headers, location, order=KEYS)
+    return write_sheet(report, headers, location, order=KEYS, compression=compression)
 
 
 def worker_month_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -40,12 +40,14 @@ _FILE_LINES = 40_000
 _LARGE_FILE_BYTES = 16 << 20
 
 
-def write_sheet(rows: DataFrame, headers: Mapping[str, str], location: str, order: Sequence[str] = ()) -> int:
+def write_sheet(
+    rows: DataFrame, headers: Mapping[str, str], location: str, order: Sequence[str] = (), compression: str = "none"
+) -> int:
     """Create or fully replace a sheet with the columns in ``headers``, and return its row count.
 
     Dates lose their time of day, and null or non-finite values become blank cells. With ``order``, lines
     ascend by those columns and the files continue each other in name order. A sheet without rows is its
-    header line alone.
+    header line alone. With ``compression="gzip"`` the same lines are written as ``.csv.gz`` files.
     """
     files.check_replaceable(rows.sparkSession, location)
     types = dict(rows.dtypes)
@@ -58,7 +60,7 @@ def write_sheet(rows: DataFrame, headers: Mapping[str, str], location: str, orde
             .select(*[_as_cell(name, types[name]).alias(header) for name, header in headers.items()])
             .write.mode("overwrite")
             .options(**_DIALECT, header=True, quoteAll=True, maxRecordsPerFile=0 if order else _FILE_LINES)
-            .csv(location)
+            .csv(location, compression=compression)
         )
     row_count = written.get["rows"]
     if row_count:

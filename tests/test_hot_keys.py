@@ -1,15 +1,19 @@
 """Jobs in which a third of the rows share one key, and what finished jobs leave behind."""
 
 import random
+from collections import Counter
 from datetime import date, datetime, timedelta
 
 import pytest
 
 from tallysheet.definitions import sql_definitions
 from tallysheet.jobs import JOBS
+from tallysheet.operators import joins
 from tallysheet.operators.joins import many_to_many
+from tallysheet.plans.reports.inputs import ReportInputs
+from tallysheet.plans.reports.worker_month import build_worker_month_report
 from tallysheet.sources import workspace
-from tests.support import assert_same_rows, records, run_sql, values, write_tables
+from tests.support import assert_same_rows, frame, records, run_sql, values, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +46,27 @@ def test_a_hot_key_changes_no_result(spark, hot_folder, job):
     assert_same_rows(JOBS[job](spark, hot_folder).toArrow(), run_sql(hot_folder, sql_definitions()[job]))
 
 
+@pytest.mark.parametrize("hot_rows", [1, 12])
+def test_dealing_out_batches_and_workers_changes_no_report_line(spark, odd_folder, monkeypatch, settings, hot_rows):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(joins, "_HOT_ROWS", hot_rows)
+    job = "worker_month_report"
+    assert_same_rows(JOBS[job](spark, odd_folder).toArrow(), run_sql(odd_folder, sql_definitions()[job]))
+
+
+@pytest.mark.parametrize("workers", [1, 400])
+def test_the_report_lines_of_a_hot_batch_are_spread_over_tasks(spark, monkeypatch, settings, workers):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": 32})
+    monkeypatch.setattr(joins, "_HOT_ROWS", 50)
+    rows = records("batch worker_id dl start_date", *[("B", f"W{n % workers}", str(n), "1/5/2024") for n in range(400)])
+    logs = records("batch worker_id qa_min", *[("B", f"W{n}", "30") for n in range(workers)])
+    tasks = spark.createDataFrame([("B", "Retail")], "batch string, industry string")
+    inputs = ReportInputs.of(frame(spark, "assignments", rows), frame(spark, "time_logs", logs), tasks)
+    lines = values(build_worker_month_report(inputs).selectExpr("spark_partition_id()", "industry", "qa_hours"))
+    assert [line[1:] for line in lines] == [("Retail", 0.5)] * 400
+    assert max(Counter(line[0] for line in lines).values()) < 100
+
+
 def test_the_product_of_one_key_is_spread_over_tasks(spark):
     left, right = (spark.range(size).selectExpr("id div 1000 AS key", f"id AS id_{size}") for size in (900, 50))
     tasks = many_to_many(left, right, ["key"], block_rows=10).selectExpr("spark_partition_id() AS task").groupBy("task")

@@ -11,6 +11,7 @@ from tallysheet.plans.reports.worker_month import build_worker_month_report
 from tallysheet.plans.workforce.engagement import worker_cohort_retention
 from tallysheet.plans.workforce.scorecards import top_workers_by_industry
 from tallysheet.sources.tables import Tables
+from tallysheet.sources.workspace import Scratch
 
 
 def physical_plan(rows) -> str:
@@ -40,6 +41,14 @@ def test_months_are_spread_after_the_last_shuffle(inputs):
     assert plan.index("explode(sequence") < plan.index("Exchange")
 
 
+def test_assignments_and_totalled_logs_are_shuffled_once(spark, inputs, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    with Scratch(spark) as scratch:
+        plan = physical_plan(build_worker_month_report(inputs.condensed(scratch.keep)))
+    # The second shuffle is that of the task counts.
+    assert plan.count("Exchange") == 2
+
+
 def test_a_filter_on_a_parsed_date_does_not_parse_it_again(spark, sample_folder):
     plan = physical_plan(worker_cohort_retention(spark, sample_folder))
     assert sum("regexp_replace(work_date" in operator for operator in plan.splitlines()) == 1

@@ -11,9 +11,10 @@ from pathlib import Path
 import pytest
 
 from tallysheet.__main__ import main
-from tallysheet.plans.reports.publish import Layout, Locations, publish
+from tallysheet.plans.reports.publish import Layout, Locations, export_inputs, publish
 from tallysheet.schema import ASSIGNMENT_HEADERS, LOG_HEADERS
 from tallysheet.sources import files, sheets
+from tallysheet.sources.tables import Tables
 from tests.support import values
 
 
@@ -136,6 +137,27 @@ def test_command_line_publishes_both_reports(spark, locations, caplog):
     assert "read 1 options of the field cf_industry" in caplog.messages
 
 
+def test_gzipped_reports_replace_plain_ones_with_the_same_lines(spark, locations):
+    def contents(decode) -> list[list[bytes]]:
+        reports = Path(locations.project_report), Path(locations.merged_report)
+        return [[decode(path.read_bytes()) for path in sorted(report.glob("part-*"))] for report in reports]
+
+    publish(spark, locations)
+    plain = contents(bytes)
+    arguments = [f"--{name.replace('_', '-')}={location}" for name, location in asdict(locations).items()]
+    main(["publish", *arguments, "--compression=gzip"])
+    assert all(plain) and contents(gzip.decompress) == plain
+
+
+def test_exported_inputs_are_gzipped_and_keep_every_cell(spark, odd_folder, tmp_path):
+    tables, exported = Tables(spark, odd_folder), Locations(*[str(tmp_path / str(n)) for n in range(6)])
+    export_inputs(tables, exported)
+    for location in (exported.assignments, exported.time_logs, exported.task_pages):
+        assert {path.suffix for path in Path(location).glob("part-*")} == {".gz"}
+    found = sheets.read_sheet(spark, exported.assignments, ASSIGNMENT_HEADERS)
+    assert values(found) == values(tables.assignments.select(*ASSIGNMENT_HEADERS).fillna(""))
+
+
 def test_an_empty_report_leaves_only_its_header(spark, locations, caplog):
     publish(spark, locations)
     Path(locations.merged_report, "part-00009-half-written.csv").write_text("left,by\na,stop")
