@@ -26,18 +26,21 @@ _HASH_BITS = 30
 _QUANTILES = 256
 # Ranges are narrowed once the changed ones hold this many times the rows that they should.
 _OVERFULL = 4
+# A partition that is appended to is compacted once it has more files than this.
+_MOST_FILES = 16
 
 
-def write_partitions(rows: DataFrame, location: str, *columns: str, keep_others: bool) -> set:
+def write_partitions(rows: DataFrame, location: str, *columns: str, keep_others: bool, rebalance: bool = True) -> set:
     """Overwrite a table, or just the partitions that ``rows`` fall in; return their values in the first column.
 
     The rebalance gives few files per partition and splits a partition that is too large for one task.
+    Rows that already lie in the order of their partitions can do without it.
     """
     if not keep_others:
         files.check_replaceable(rows.sparkSession, location)
     written = Observation()
     (
-        rows.hint("rebalance", columns[0])
+        (rows.hint("rebalance", columns[0]) if rebalance else rows)
         .observe(written, F.collect_set(columns[0]).alias("partitions"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
@@ -111,7 +114,7 @@ class StoredTable:
         change, finished = self._latest_change()
         if not change:
             raise FileNotFoundError(f"no table has been created at {self.location}")
-        folders = [self.location] if partitions is None else [f"{self.location}/{_PARTITION}={p}" for p in partitions]
+        folders = [self.location] if partitions is None else [self._folder(p) for p in partitions]
         rows, partition = self._scan(change, self.location, folders), F.col(_PARTITION)
         if not finished:
             staged = self._staged(change).where(F.lit(True) if partitions is None else partition.isin(partitions))
@@ -125,11 +128,11 @@ class StoredTable:
 
     def has_applied(self, increment: int) -> bool:
         """Whether a stream's increment is already in the table, as when it is run again after a stop."""
-        change, _ = self._latest_change()
-        last = change.get("increment")
-        if last is not None and last > increment:
-            raise ValueError(f"{self.location} is ahead of its stream; the two do not belong together")
-        return last == increment
+        return self._is_about(self._latest_change()[0], increment)
+
+    def has_begun(self, increment: int) -> bool:
+        """Whether :meth:`append` may already have stored some or all of a stream's increment."""
+        return self._is_about(self._read_note("begun"), increment)
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         change, _ = self._latest_change()
@@ -140,10 +143,27 @@ class StoredTable:
         if not partitions:
             return
         bits = self._latest_change()[0]["bits"]
-        fullness = self._apply(rows, partitions, bits, increment) / len(partitions) / self.partition_rows
-        if fullness >= _OVERFULL and bits:
-            narrower = max(min(self._fitting_bits(self.read()), bits - round(log2(fullness))), 0)
-            self._apply(self.read(), [], narrower, increment)
+        self._narrow_if_overfull(self._apply(rows, partitions, bits, increment) / len(partitions), bits, increment)
+
+    def append(self, rows: DataFrame, increment: int) -> None:
+        """Add rows as new files beside the stored ones. Each task should hold one range of positions.
+
+        Nothing is staged, so a stop may leave a part of the rows in the table. The rerun must bring only the others.
+        """
+        with cached(rows):
+            if not self.resume():
+                files.check_replaceable(self.spark, self.location)
+                self._write_note("applied", self._describe(rows, [], self._fitting_bits(rows), None))
+            bits, partitions = self._latest_change()[0]["bits"], self.partitions_of(rows)
+            if not partitions:
+                return
+            if not self.has_begun(increment):
+                self._write_note("begun", {"increment": increment})
+            self._placed(rows, bits).write.mode("append").partitionBy(_PARTITION).parquet(self.location)
+        if not self._narrow_if_overfull(self.read(partitions).count() / len(partitions), bits, increment):
+            scattered = [p for p in partitions if len(files.names_in(self.spark, self._folder(p))) > _MOST_FILES]
+            if scattered:
+                self._apply(self.read(scattered), scattered, bits, increment)
 
     def rewrite(self, rows: DataFrame) -> None:
         """Like :meth:`replace`, for the whole table, whose columns may change."""
@@ -183,6 +203,21 @@ class StoredTable:
         partitions = self.partitions_of(keys)
         self.replace(self.read(partitions).join(keys, keys.columns, "left_anti").unionByName(rows), partitions)
 
+    def _is_about(self, note: dict, increment: int) -> bool:
+        last = note.get("increment")
+        if last is not None and last > increment:
+            raise ValueError(f"{self.location} is ahead of its stream; the two do not belong together")
+        return last == increment
+
+    def _narrow_if_overfull(self, mean_rows: float, bits: int, increment: int | None) -> bool:
+        """Lay the table out anew if the partitions just changed hold too many rows each, and tell if so."""
+        fullness = mean_rows / self.partition_rows
+        if fullness < _OVERFULL or not bits:
+            return False
+        narrower = max(min(self._fitting_bits(self.read()), bits - round(log2(fullness))), 0)
+        self._apply(self.read(), [], narrower, increment)
+        return True
+
     def _fitting_bits(self, rows: DataFrame) -> int:
         """The binary logarithm of the width at which a range of typical density holds ``partition_rows``."""
         shares = ", ".join(f"{step / _QUANTILES}D" for step in range(_QUANTILES + 1))
@@ -252,5 +287,8 @@ class StoredTable:
     def _write_note(self, name: str, change: dict) -> None:
         files.write_note(self.spark, self._staging(f"{name}.json"), json.dumps(change))
 
+    def _folder(self, partition: int) -> str:
+        return f"{self.location}/{_PARTITION}={partition}"
+
     def _staging(self, name: str) -> str:
         return f"{self.location}/_change/{name}"

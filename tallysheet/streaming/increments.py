@@ -43,10 +43,12 @@ def add_to_totals(
     table.merge(fold(rows), lambda stored, new: fold(stored.unionByName(new)), increment)
 
 
-def append_increment(rows: DataFrame, location: str, increment: int, *partition_columns: str) -> None:
+def append_increment(
+    rows: DataFrame, location: str, increment: int, *partition_columns: str, rebalance: bool = True
+) -> None:
     """Append to a table in which each increment has folders of its own, so one that comes again replaces itself."""
     numbered = rows.withColumn("increment", F.lit(increment))
-    write_partitions(numbered, location, *partition_columns, "increment", keep_others=True)
+    write_partitions(numbered, location, *partition_columns, "increment", keep_others=True, rebalance=rebalance)
 
 
 def read_appended(spark: SparkSession, location: str, schema: str) -> DataFrame:

@@ -8,7 +8,7 @@ from tallysheet import schema
 from tallysheet.functions import cells
 from tallysheet.functions.arithmetic import hours, in_hours
 from tallysheet.functions.calendar import month_label
-from tallysheet.operators.joins import large, stack
+from tallysheet.operators.joins import unseen
 from tallysheet.operators.timesheets import typed_entries
 from tallysheet.sources.stored import PARTITION_ROWS, StoredTable, by_day
 from tallysheet.sources.tables import Tables
@@ -68,8 +68,9 @@ def intake_totals(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicate_entries(entries: DataFrame, folder: str, partition_rows: int = PARTITION_ROWS) -> DataStreamWriter:
     """Append each submission once: entries sent on one day whose cells agree are the same submission.
 
-    Copies within an increment are merged before they are shuffled. Copies of earlier increments are found
-    in a table of digests that is laid out by day, so the appended table is never read.
+    Copies of earlier increments are found in a table of digests that is laid out by day, so the appended table
+    is never read. One shuffle drops all copies and arranges the new rows for both tables. Digests are added
+    only once their submissions are written, so a rerun that finds them begun just adds the missing ones.
     """
     keys = ["sent_day", "content"]
     content = cells.fingerprint("work_date", *schema.LOG_HEADERS)
@@ -87,12 +88,14 @@ def deduplicate_entries(entries: DataFrame, folder: str, partition_rows: int = P
         has_history = seen.resume()
         if seen.has_applied(increment):
             return
-        with cached(arrived.distinct()) as distinct:
-            new = distinct.join(large(seen.read_around(distinct)), keys, "left_anti") if has_history else distinct
-            with cached(new):
-                by_month = new.drop("content").withColumn("sent_month", month_label("sent_day"))
-                append_increment(by_month, f"{folder}/submissions", increment, "sent_month")
-                seen.merge(new.select(keys), stack, increment)
+        is_written = seen.has_begun(increment)
+        with cached(arrived):
+            earlier = seen.read_around(arrived) if has_history else arrived.select(keys).limit(0)
+            with cached(unseen(arrived, earlier, F.expr(seen.position))) as new:
+                if not is_written:
+                    by_month = new.drop("content").withColumn("sent_month", month_label("sent_day"))
+                    append_increment(by_month, f"{folder}/submissions", increment, "sent_month", rebalance=False)
+                seen.append(new.select(keys), increment)
 
     return for_each_increment(submissions, folder, apply)
 

@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallysheet.definitions import sql_definitions
 from tallysheet.jobs import JOBS
@@ -67,6 +68,16 @@ def test_the_report_lines_of_a_hot_batch_are_spread_over_tasks(spark, monkeypatc
     assert max(Counter(line[0] for line in lines).values()) < 100
 
 
+@pytest.mark.parametrize(("copies", "merged_first"), [(2, False), (300, True)])
+def test_only_very_many_copies_are_merged_before_their_shuffle(spark, monkeypatch, capsys, copies, merged_first):
+    monkeypatch.setattr(joins, "_HOT_ROWS", 50)
+    rows = spark.range(1 - copies, 500).selectExpr("greatest(id, 0) AS key", "'x' AS cell")
+    new = joins.unseen(rows, spark.range(400, 600).toDF("key"), F.col("key") % 7)
+    new.explain()
+    assert ("Aggregate" in capsys.readouterr().out) == merged_first
+    assert values(new) == [(key, "x") for key in range(400)]
+
+
 def test_the_product_of_one_key_is_spread_over_tasks(spark):
     left, right = (spark.range(size).selectExpr("id div 1000 AS key", f"id AS id_{size}") for size in (900, 50))
     tasks = many_to_many(left, right, ["key"], block_rows=10).selectExpr("spark_partition_id() AS task").groupBy("task")

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallysheet import schema
 from tallysheet.definitions import sql_definitions
+from tallysheet.sources import stored
 from tallysheet.sources.stored import StoredTable
 from tallysheet.sources.tables import Tables
 from tallysheet.streaming import budgets, edits, intake, sittings, totals
@@ -118,6 +119,49 @@ def test_one_late_row_needs_only_its_own_partitions(spark, tmp_path, monkeypatch
     assert max(pq.read_metadata(path).num_rows for path in written) < 100
 
 
+def submit(landing: Landing, folder, workers: range, **options) -> set:
+    """Stream in one entry for each worker, and return the files of the digests."""
+    entries = [{"worker_id": f"W{n:03}", "submitted_at": datetime(2024, 1, 1 + n % 4)} for n in workers]
+    landing.deliver(arrow_table("time_logs", entries))
+    catch_up(intake.deduplicate_entries(landing.stream, str(folder), **options))
+    return set(folder.glob("digests/range*/*.parquet"))
+
+
+def assert_each_kept_once(spark, folder, workers: range) -> None:
+    assert values(intake.read_submissions(spark, str(folder)), "worker_id") == [(f"W{n:03}",) for n in workers]
+    assert spark.read.parquet(str(folder / "digests")).count() == len(workers)
+
+
+def test_stored_digests_are_not_written_again(spark, tmp_path):
+    landing, folder = Landing(spark, tmp_path / "landing"), tmp_path / "job"
+    before, after = submit(landing, folder, range(40)), submit(landing, folder, range(30, 50))
+    assert before < after
+    assert sum(pq.read_metadata(path).num_rows for path in after - before) == 10
+    assert_each_kept_once(spark, folder, range(50))
+
+
+def test_digests_are_compacted_and_narrowed_as_they_grow(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "_MOST_FILES", 2)
+    landing, folder = Landing(spark, tmp_path / "landing"), tmp_path / "job"
+    file_counts = [len(submit(landing, folder, range(size), partition_rows=20)) for size in (5, 10, 15, 200, 201)]
+    assert file_counts[:3] == [1, 2, 1] and 4 < file_counts[3] == file_counts[4] - 1
+    assert_each_kept_once(spark, folder, range(201))
+
+
+def test_a_stop_amid_the_digests_neither_loses_nor_doubles_submissions(spark, tmp_path, monkeypatch):
+    landing, folder, append = Landing(spark, tmp_path / "landing"), tmp_path / "job", StoredTable.append
+
+    def append_some_then_stop(table, rows, increment):
+        append(table, rows.where("day(sent_day) < 3"), increment)
+        raise InterruptedError("stopped for the test")
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped for the test"):
+        patched.setattr(StoredTable, "append", append_some_then_stop)
+        submit(landing, folder, range(40))
+    submit(landing, folder, range(50))
+    assert_each_kept_once(spark, folder, range(50))
+
+
 def test_a_late_entry_joins_two_sittings_across_a_month_end(spark, tmp_path):
     landing, folder = Landing(spark, tmp_path / "landing"), str(tmp_path / "job")
     before, between, after = datetime(2024, 1, 31, 23, 20), datetime(2024, 1, 31, 23, 50), datetime(2024, 2, 1, 0, 20)
